@@ -154,3 +154,6 @@ CLAIM_TYPE_FLAGS = {
         "Trvalé následky",
     ),
 }
+
+# Reminders: the types that follow a first reminder that went unpaid.
+ESCALATED_REMINDERS = ("U2", "FINAL")

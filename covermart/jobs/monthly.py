@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from covermart.operators.reshape import changed_values
 from covermart.period import HORIZON_YEARS, Period, month_end, month_span
 from covermart.plans.features import layout
-from covermart.plans.features.assembly import Groundwork, customer_features, feature_rows
-from covermart.plans.features.history import YEAR
-from covermart.sources.catalog import Sources
+from covermart.plans.features.assembly import Groundwork, build_features, feature_rows
+from covermart.plans.features.history import YEAR, without_copies
+from covermart.sources.catalog import Sources, conform
 from covermart.sources.feature_table import FeatureTable
-from covermart.sources.schemas import SCHEMAS
+from covermart.sources.schemas import AMOUNT, SCHEMAS, TOTAL
 from covermart.sources.scratch import Scratch, store
 
 log = logging.getLogger(__name__)
@@ -22,49 +23,58 @@ log = logging.getLogger(__name__)
 # Ratios and means that differ by no more than this are not reported as restated.
 RESTATEMENT_TOLERANCE = 1e-6
 
+# The history columns as the feature table stores them, with amounts widened to totals.
+HISTORY_COLUMNS = {name: TOTAL if kind == AMOUNT else kind for name, kind in SCHEMAS["history"].columns.items()}
 
-def load_history(sources: Sources, table: FeatureTable) -> list[int]:
-    """Publish the months of the ``history`` source, without copies, and return them in order."""
+
+def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] | None = None) -> list[int]:
+    """Publish ``months`` of the ``history`` source, or all that it holds, and return them in order."""
     history = sources["history"]
-    months = sorted(row.month_id for row in history.select("month_id").dropna().distinct().collect())
-    table.publish(history.distinct().hint("rebalance", "month_id"), months)
-    return months
+    if months is None:
+        months = [row.month_id for row in history.select("month_id").dropna().distinct().collect()]
+    rows = without_copies(history).hint("rebalance", "month_id")
+    table.publish(conform(rows, HISTORY_COLUMNS, "source history"), months)
+    return sorted(months)
 
 
-def with_published_history(sources: Sources, table: FeatureTable, period: Period, since: int) -> Sources:
-    """Sources whose history comes from the table from the month ``since`` on, and as before until then."""
-    needed = [month for month in table.months() if max(since, period.month(1 - YEAR)) <= month < period.month_id]
-    history = sources["history"].where(F.col("month_id") < since)
-    if needed:
-        history = history.unionByName(table.read(needed, SCHEMAS["history"].columns))
-    return sources.replace(history=history)
+def with_published_history(sources: Sources, table: FeatureTable, period: Period) -> Sources:
+    """Sources whose history is read from the table, for those earlier months that the table has."""
+    published = [month for month in table.months() if period.month(1 - YEAR) <= month < period.month_id]
+    if not published:
+        return sources
+    others = sources["history"].where(~F.col("month_id").isin(published))
+    return sources.replace(history=others.unionByName(table.read(published, HISTORY_COLUMNS)))
 
 
 def run_month(sources: Sources, period: Period, table: FeatureTable) -> None:
-    """Build the month of ``period`` from the sources and publish it, replacing any earlier run of it."""
+    """Build the month of ``period`` and publish it, replacing any earlier run of that month."""
     sources.validate()
     with Scratch(table.spark) as scratch:
-        table.publish(customer_features(sources, period, scratch), [period.month_id])
+        rows = build_features(with_published_history(sources, table, period), period, scratch)
+        table.publish(rows, [period.month_id])
     log.info("published month %d to %s", period.month_id, table.path)
 
 
 def backfill(
-    sources: Sources, first_month: int, last_month: int, table: FeatureTable, horizon_years: int = HORIZON_YEARS
+    sources: Sources,
+    first_month: int,
+    last_month: int,
+    table: FeatureTable,
+    horizon_years: int = HORIZON_YEARS,
+    rebuild: bool = False,
 ) -> list[int]:
     """Build month ends in order, each reading those before it as history; return the months built.
 
-    Months that are already published are skipped, so a stopped backfill is simply started again.
-    Once one month has been built, all later ones are too, because they depend on it.
+    Published months are skipped unless ``rebuild`` is set, so a stopped backfill is simply started
+    again. The ``history`` source counts only for the months before the first.
     """
-    published, built = set(table.months()), []
-    for month in month_span(first_month, last_month):
-        if month in published and not built:
-            log.info("month %d is already published", month)
-            continue
-        period = Period.ending(month_end(month), horizon_years)
-        run_month(with_published_history(sources, table, period, first_month), period, table)
-        built.append(month)
-    return built
+    sources = sources.replace(history=sources["history"].where(F.col("month_id") < first_month))
+    finished = [] if rebuild else table.months()
+    pending = [month for month in month_span(first_month, last_month) if month not in finished]
+    log.info("months to build: %s", pending)
+    for month in pending:
+        run_month(sources, Period.ending(month_end(month), horizon_years), table)
+    return pending
 
 
 def restate_month(
@@ -74,10 +84,11 @@ def restate_month(
 
     The result has a row per customer and changed feature, with ``old_value`` and ``new_value``, and
     is also written to ``report`` if given. If the month has not been published, the version that its
-    month-end run would have seen is published first.
+    month-end run would have seen is published first. Later months keep the history that they were
+    built on until a backfill rebuilds them.
     """
     sources.validate()
-    month = [period.month_id]
+    sources, month = with_published_history(sources, table, period), [period.month_id]
     with Scratch(table.spark) as scratch:
         groundwork = Groundwork.prepare(sources, period, scratch)
         if period.month_id not in table.months():

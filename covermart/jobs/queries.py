@@ -15,7 +15,6 @@ from covermart.period import DEFAULT_PERIOD, Period, month_span
 from covermart.plans.features import layout
 from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
-from covermart.sources.schemas import SCHEMAS
 from covermart.sources.scratch import Scratch
 
 
@@ -59,9 +58,9 @@ def history_publish(spark: SparkSession, folder: str, target: str | None = None)
     """
     sources, table = Sources.from_folder(spark, folder), _table(spark, target)
     months = monthly.load_history(sources, table)
-    table.publish(sources["history"].distinct(), months[-1:])
+    monthly.load_history(sources, table, months[-1:])
     return (
-        table.read(months, SCHEMAS["history"].columns)
+        table.read(months, monthly.HISTORY_COLUMNS)
         .groupBy("month_id")
         .agg(
             F.count("*").alias("customers"),

@@ -1,39 +1,31 @@
-"""Groups customers with similar insurance holdings by k-means."""
+"""Groups customers with similar insurance holdings."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.operators.copies import COPIES, collapse
+from covermart.models.kmeans import fit_kmeans
+from covermart.operators.copies import collapse
 from covermart.sources.scratch import Scratch, store
 
 SEGMENTS = 5
 HOLDINGS = ("c_active_ins", "sum_payment_year_ins", "c_risk_life_ins", "c_invest_life_ins")
-# k-means can settle on a poor answer, so it is started this many times and the best is kept.
-RESTARTS = 3
-
-Point = Sequence[float]
 
 
 def segment_customers(history: DataFrame, month_id: int, segments: int = SEGMENTS) -> DataFrame:
     """Each customer stored for ``month_id``, their ``segment`` and their ``distance`` to its mean.
 
-    Holdings are put on a log scale and standardised. Equal customers are clustered as one weighted
-    point: about half hold nothing at all. Segments are numbered from the fewest policies up.
+    Holdings are put on a log scale and standardised. Equal customers, such as all who hold nothing,
+    are clustered as one weighted point. Segments are numbered from the fewest policies up.
     """
     logs = (f"ln(1 + double(greatest({name}, 0))) AS {name}" for name in HOLDINGS)
     month = history.where(F.col("month_id") == month_id).selectExpr("customerid", *logs)
     customers = _standardized(store(month.distinct(), "holdings"))
     with Scratch(history.sparkSession) as scratch:
         points = scratch.store(collapse(customers.select(*HOLDINGS)), "points")
-        centres, means = _settle(points, _best_centres(points, segments), segments)
-    distance = f"sqrt({_squared_distances(means)}[segment]) AS distance"
-    return _assigned(customers, centres).selectExpr("customerid", "segment", distance)
+        clustering = fit_kmeans(points, HOLDINGS, segments)
+    return customers.select("customerid", clustering.segment().alias("segment"), clustering.distance().alias("distance"))
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
@@ -43,45 +35,3 @@ def _standardized(customers: DataFrame) -> DataFrame:
         for name, (mean, spread) in zip(HOLDINGS, moments)
     )
     return customers.selectExpr("customerid", *scaled)
-
-
-def _best_centres(points: DataFrame, segments: int) -> list[Point]:
-    some = [tuple(row) for row in points.select(*HOLDINGS).take(segments + 1)]
-    if len(some) <= segments:
-        return some or [(0.0,) * len(HOLDINGS)]
-    vectors = points.select(array_to_vector(F.array(*HOLDINGS)).alias("features"), COPIES)
-    fits = (KMeans(k=segments, weightCol=COPIES, maxIter=100, tol=1e-3, seed=seed).fit(vectors) for seed in range(RESTARTS))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
-
-
-def _settle(points: DataFrame, centres: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
-    """Centres in order, none without points, and the exact mean of each one's points.
-
-    While a segment is missing, the point farthest from its centre starts a new one.
-    """
-    weighted_means = [F.expr(f"sum({name} * {COPIES}) / sum({COPIES})") for name in HOLDINGS]
-    farthest = F.expr(f"max(struct(gap, {', '.join(HOLDINGS)})) AS farthest")
-    while True:
-        centres = sorted(centres)
-        used = sorted(_assigned(points, centres).groupBy("segment").agg(farthest, *weighted_means).collect())
-        if not used:
-            return centres, centres
-        centres = [centres[row.segment] for row in used]
-        gap, *outlier = max(row.farthest for row in used)
-        if len(used) == segments or gap == 0:
-            return centres, [row[2:] for row in used]
-        centres.append(tuple(outlier))
-
-
-def _squared_distances(centres: Sequence[Point]) -> str:
-    def to(centre: Point) -> str:
-        return " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(HOLDINGS, centre))
-
-    return f"array({', '.join(map(to, centres))})"
-
-
-def _assigned(rows: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Rows with the ``segment`` of their nearest centre, and the squared distance to it as ``gap``."""
-    measured = rows.selectExpr("*", f"{_squared_distances(centres)} AS gaps")
-    return measured.selectExpr("*", "int(array_position(gaps, array_min(gaps))) - 1 AS segment", "array_min(gaps) AS gap")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,9 @@ class Measure:
 
     def column(self, name: str, value: str | None = None) -> Column:
         """The aggregate as a named column, optionally of a stand-in for its value."""
-        picked = f"IF({self.where}, {value or self.value}, NULL)"
-        call = f"count(DISTINCT {picked})" if self.function == DISTINCT else f"{self.function}({picked})"
-        return F.expr(f"{call} AS {name}")
+        value = value or self.value
+        call = f"count(DISTINCT {value})" if self.function == DISTINCT else f"{self.function}({value})"
+        return F.expr(f"{call} AS {name}" if self.where == "true" else f"{call} FILTER (WHERE {self.where}) AS {name}")
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,10 @@ class Feature:
         return f"CAST({formula} AS {self.data_type}) AS {self.name}"
 
 
-def name_measures(features: Iterable[Feature]) -> dict[Measure, str]:
+def name_measures(features: Iterable[Feature], prefix: str) -> dict[Measure, str]:
     """A column name for each distinct measure, so that features which share one compute it once."""
     distinct = dict.fromkeys(measure for feature in features for measure in feature.measures)
-    return {measure: f"_m{position}" for position, measure in enumerate(distinct)}
+    return {measure: f"{prefix}_{position}" for position, measure in enumerate(distinct)}
 
 
 def aggregate(rows: DataFrame, group_by: Sequence[str], measures: Mapping[Measure, str]) -> DataFrame:
@@ -74,30 +74,35 @@ class Star:
         A key with 1,000 rows on each of three sides joins to a billion rows. Here each side is
         aggregated by key first, and a sum is then multiplied by the row counts of the other sides.
         A measure's value is a column of one side or an expression over the hub; its condition and
-        ``group_by`` read the hub.
+        ``group_by`` read the hub. A sum over a side that no row of the group matched is null.
         """
         side_of = {name: at for at, side in enumerate(self.sides) for name in side.columns if name != self.key}
-        on_sides = [measure for measure in measures if measure.value in side_of]
-        weighted = any(measure.function == SUM for measure in measures)
-        needed = range(len(self.sides)) if weighted else sorted({side_of[m.value] for m in on_sides})
-
-        def joined_value(measure: Measure) -> str:
-            own_side, value = side_of.get(measure.value), f"({measure.value})"
-            if own_side is not None:
-                value = f"coalesce({_partial(measure)}, {self.defaults.get(measure.value, 0)})"
+        partials = {_partial(measure): measure for measure in measures if measure.value in side_of}
+        needed = sorted({side_of[measure.value] for measure in partials.values()})
+        if any(measure.function == SUM for measure in measures):
+            needed = range(len(self.sides))
+
+        def over_joined_rows(measure: Measure) -> str:
+            own_side = side_of.get(measure.value, "hub")
+            value = f"({measure.value})" if own_side == "hub" else _partial(measure)
+            if own_side != "hub" and (measure.function != SUM or measure.value in self.defaults):
+                value = f"coalesce({value}, {self.defaults.get(measure.value, 0)})"
             if measure.function != SUM:
                 return value
-            weight = " * ".join(["1L", *(f"greatest(_rows{at}, 1)" for at in needed if at != own_side)])
-            return f"{value} * ({weight})"
-
-        partials = {_partial(measure): measure for measure in on_sides}
-        rows = spread_join(self.hub, self._by_key(needed, partials), self.key, "left") if needed else self.hub
-        extras = [
-            extra.selectExpr("*", *(f"{m.value} AS {name}" for name, m in partials.items() if m.value in extra.columns))
-            for extra in self.extras
-        ]
-        totals = (measure.column(name, joined_value(measure)) for measure, name in measures.items())
-        return union_all([rows, *extras]).groupBy(*group_by).agg(*totals)
+            # Nearly every weight is 1, and multiplying decimals is slow.
+            return f"IF(_weight_{own_side} = 1, {value}, {value} * _weight_{own_side})"
+
+        def weight(own_side: int | str) -> str:
+            others = (f"greatest(_rows_{at}, 1)" for at in needed if at != own_side)
+            return f"{' * '.join(['1L', *others])} AS _weight_{own_side}"
+
+        def as_joined(extra: DataFrame) -> DataFrame:
+            own = (f"{m.value} AS {name}" for name, m in partials.items() if m.value in extra.columns)
+            return extra.selectExpr(*self.hub.columns, *own)
+
+        joined = spread_join(self.hub, self._by_key(needed, partials), self.key, "left") if needed else self.hub
+        rows = union_all([joined, *map(as_joined, self.extras)]).selectExpr("*", *map(weight, ["hub", *needed]))
+        return rows.groupBy(*group_by).agg(*(m.column(name, over_joined_rows(m)) for m, name in measures.items()))
 
     def _by_key(self, needed: Sequence[int], partials: Mapping[str, Measure]) -> DataFrame:
         """One row per key, with each needed side's row count and its share of the measures."""
@@ -106,8 +111,8 @@ class Star:
             tagged.where(f"{self.key} IS NOT NULL")
             .groupBy(self.key)
             .agg(
-                *(F.expr(f"count_if(_side = {at}) AS _rows{at}") for at in needed),
-                *(F.expr(f"{m.function}({m.value}) AS {name}") for name, m in partials.items()),
+                *(F.expr(f"count_if(_side = {at}) AS _rows_{at}") for at in needed),
+                *(replace(m, where=f"{m.value} IS NOT NULL").column(name) for name, m in partials.items()),
             )
         )
 

@@ -43,7 +43,7 @@ def heavy_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts, parties and numbers that hold about 1% or more of a large table."""
     sources = Sources.from_folder(spark, folder)
     return union_all(
-        quality.heavy_keys(sources.table(table, [key]), key).selectExpr(f"'{table}' AS table_name", "*")
+        quality.heavy_keys(sources.table(table), key).selectExpr(f"'{table}' AS table_name", "*")
         for table, key in quality.JOIN_KEYS.items()
     )
 

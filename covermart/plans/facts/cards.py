@@ -13,6 +13,7 @@ from covermart.functions.flags import label_flags
 from covermart.operators.joins import spread_join
 from covermart.operators.ranking import nth_smallest
 from covermart.period import Period
+from covermart.plans.facts.layout import as_facts
 from covermart.sources.catalog import Sources
 
 
@@ -47,29 +48,42 @@ def tier_prices(staged: DataFrame, period: Period) -> DataFrame:
     return nth_smallest(pool, "payment_value", rules.TIER_PRICE_POSITIONS).toDF("tier", "price")
 
 
-def card_covers(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
-    """One row for each card of the month and each service that covers it on the as-of date."""
-    day = period.as_of
+def card_covers(sources: Sources, period: Period) -> DataFrame:
+    """One unpriced row for each card of the month and each service that covers it on the as-of date."""
+    today = f"DATE'{period.as_of}'"
     cards = sources["card"].where(f"month_id = {period.month_id}")
-    free_codes = sources["product_category"].where(rules.FREE_COVER_CARDS)
-    free_cards = sources["product"].join(free_codes, "prod_src_val", "left_semi")
-    # There is exactly one price row per tier in the rules, so this broadcast cannot grow.
-    prices = F.broadcast(tier_prices(staged, period).withColumnRenamed("tier", "prod_nm_cz"))
-    covers = (
-        spread_join(cards, service_spans(sources, day).where(valid_on(day)), "card_id")
-        .join(sources.lookup(free_cards.selectExpr("prod_id AS prod_id_card", "true AS free")), "prod_id_card", "left")
-        .join(prices, "prod_nm_cz", "left")
-    )
-    return covers.select("*", *label_flags("prod_nm_cz", rules.TIER_FLAGS)).selectExpr(
+    services = service_spans(sources, period.as_of).where(valid_on(period.as_of))
+    flagged = services.select("*", *label_flags("prod_nm_cz", rules.TIER_FLAGS))
+    return spread_join(cards, flagged, "card_id").selectExpr(
         "account_owner AS customerid",
         f"'{rules.CARD_NUMBER}' AS cont_acct",
         f"'{rules.CARD_PRODUCT}' AS prod_src_val",
         "1 AS active",
         "1 AS i_nonlife_ins",
         "1 AS card_travel_ins",
-        f"datediff(DATE'{day}', start_dt) AS days_from_agreement",
-        f"datediff(DATE'{day}', start_dt) AS days_from_start",
-        f"datediff(end_dt, DATE'{day}') AS days_to_end",
-        f"IF(free AND prod_nm_cz = '{rules.FREE_TIER}', 0, price) AS payment_year",
+        f"datediff({today}, start_dt) AS days_from_agreement",
+        f"datediff({today}, start_dt) AS days_from_start",
+        f"datediff(end_dt, {today}) AS days_to_end",
         *rules.TIER_FLAGS,
+        "prod_nm_cz AS tier",
+        "prod_id_card",
     )
+
+
+def price_covers(covers: DataFrame, sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
+    """Covers with their tier's price as ``payment_year``. The lowest tier is free on some cards."""
+    free_codes = sources["product_category"].where(rules.FREE_COVER_CARDS)
+    free_products = sources["product"].join(free_codes, "prod_src_val", "left_semi")
+    free_cards = sources.lookup(free_products.selectExpr("prod_id AS prod_id_card", "true AS free"))
+    # There is exactly one price row per tier in the rules, so this broadcast cannot grow.
+    prices = F.broadcast(tier_prices(staged, period))
+    return (
+        covers.join(free_cards, "prod_id_card", "left")
+        .join(prices, "tier", "left")
+        .selectExpr(*covers.columns, f"IF(free AND tier = '{rules.FREE_TIER}', 0, price) AS payment_year")
+    )
+
+
+def build_card_facts(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
+    """The priced card covers, in the full fact layout."""
+    return as_facts(price_covers(card_covers(sources, period), sources, staged, period), period)

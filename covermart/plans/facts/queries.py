@@ -14,7 +14,7 @@ from covermart.plans.contracts.reconciliation import reconcile_contracts
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.plans.contracts.versions import products_on
 from covermart.plans.facts import cards, details, events, policies
-from covermart.plans.facts.layout import HEADLINE_COLUMNS, as_facts
+from covermart.plans.facts.layout import HEADLINE_COLUMNS
 from covermart.plans.facts.lines import with_lines
 from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
@@ -76,7 +76,7 @@ def card_facts(
 ) -> DataFrame:
     """The travel cover on payment cards, as priced facts."""
     sources = Sources.from_folder(spark, folder)
-    facts = as_facts(cards.card_covers(sources, stage_contracts(sources, period), period), period)
+    facts = cards.build_card_facts(sources, stage_contracts(sources, period), period)
     return store(facts, "card_facts", target).select(HEADLINE_COLUMNS)
 
 
@@ -96,6 +96,6 @@ def contract_facts(
     """Card covers and policies together: the fact table that the customer features describe."""
     sources = Sources.from_folder(spark, folder)
     staged = store(stage_contracts(sources, period), "staged")
-    covers = as_facts(cards.card_covers(sources, staged, period), period)
+    covers = cards.build_card_facts(sources, staged, period)
     facts = covers.unionByName(policies.build_policy_facts(sources, staged, period))
     return store(facts, "contract_facts", target).select(HEADLINE_COLUMNS)

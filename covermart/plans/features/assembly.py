@@ -12,11 +12,11 @@ from covermart.operators.aggregates import Feature
 from covermart.period import Period
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.plans.features import history, layout
-from covermart.plans.features.current import compute_current
+from covermart.plans.features.current import compute_current, rereads_staged
 from covermart.plans.features.definitions import current_features
-from covermart.plans.features.roles import add_roles, life_roles
+from covermart.plans.features.roles import ROLE_FORMULAS, life_roles
 from covermart.sources.catalog import Sources
-from covermart.sources.scratch import Scratch
+from covermart.sources.scratch import Scratch, store
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Groundwork:
     def prepare(cls, sources: Sources, period: Period, scratch: Scratch) -> Groundwork:
         """Stage and store the contracts, which have several readers, and plan the other parts."""
         staged = scratch.store(stage_contracts(sources, period), "staged")
-        summary = history.summarize_history(sources["history"], period, _history_features(period))
+        summary = history.summarize_history(sources["history"], _history_features(period))
         return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
 
     def stored(self, scratch: Scratch) -> Groundwork:
@@ -44,26 +44,34 @@ class Groundwork:
 def feature_rows(sources: Sources, groundwork: Groundwork) -> DataFrame:
     """The month's rows of the feature table: two keys and 139 features for every customer."""
     period = groundwork.period
-    current = compute_current(sources, groundwork.staged, period, list(current_features(period).values()))
-    rows = history.add_history_features(current, groundwork.history_summary, _history_features(period))
-    rows = add_roles(rows, groundwork.roles)
-    return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *layout.FEATURES)
+    features = list(current_features(period).values())
+    rows = compute_current(sources, groundwork.staged, period, features, [groundwork.roles, groundwork.history_summary])
+    formulas = history.history_formulas(_history_features(period)) | ROLE_FORMULAS
+    columns = (formulas.get(name, name) for name in layout.FEATURES)
+    return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *columns)
 
 
-def customer_features(sources: Sources, period: Period, scratch: Scratch) -> DataFrame:
+def build_features(sources: Sources, period: Period, scratch: Scratch) -> DataFrame:
     """The month's rows of the feature table, from the raw sources."""
     return feature_rows(sources, Groundwork.prepare(sources, period, scratch))
 
 
-def compute_with_history(
-    sources: Sources, staged: DataFrame, period: Period, features: Sequence[Feature]
+def selected_features(
+    sources: Sources, period: Period, features: Sequence[Feature], beside: Sequence[DataFrame] = ()
 ) -> DataFrame:
+    """``customerid`` and some features of the current month, computing only what they need."""
+    staged = stage_contracts(sources, period)
+    if rereads_staged(features):
+        staged = store(staged, "staged")
+    return compute_current(sources, staged, period, features, beside)
+
+
+def selected_history_features(sources: Sources, period: Period, features: Sequence[Feature]) -> DataFrame:
     """``customerid`` and some history features, computing only the current features that they name."""
     named = set(re.findall(r"\w+", " ".join(feature.formula for feature in features)))
     needed = [feature for name, feature in current_features(period).items() if name in named]
-    summary = history.summarize_history(sources["history"], period, features)
-    rows = history.add_history_features(compute_current(sources, staged, period, needed), summary, features)
-    return rows.select("customerid", *(feature.name for feature in features))
+    rows = selected_features(sources, period, needed, [history.summarize_history(sources["history"], features)])
+    return rows.selectExpr("customerid", *history.history_formulas(features).values())
 
 
 def _history_features(period: Period) -> list[Feature]:

@@ -11,47 +11,67 @@ from covermart.operators.copies import COPIES, collapse
 from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.facts import details, policies
-from covermart.plans.facts.cards import card_covers
+from covermart.plans.facts.cards import card_covers, price_covers
 from covermart.plans.facts.layout import as_facts, fact_defaults
 from covermart.plans.features.definitions import DERIVED_DETAILS
 from covermart.sources.catalog import Sources
 
+PRICE = "payment_year"
+
 
 def month_customers(sources: Sources, period: Period) -> DataFrame:
     """The customers of the month, with the number of times that each is listed as ``copies``."""
     return collapse(sources["customer_base"].where(f"month_id = {period.month_id}").select("customerid"))
 
 
+def rereads_staged(features: Sequence[Feature]) -> bool:
+    """Whether ``features`` read the staged contracts more than once, so that storing them pays."""
+    return any(m.function == DISTINCT or m.value == PRICE for feature in features for m in feature.measures)
+
+
 def compute_current(
-    sources: Sources, staged: DataFrame, period: Period, features: Sequence[Feature]
+    sources: Sources,
+    staged: DataFrame,
+    period: Period,
+    features: Sequence[Feature],
+    beside: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """``customerid`` and ``features`` for every customer of the month, with or without contracts.
 
     The values are those of grouping the fact table by customer, but the facts are never formed:
     details are aggregated by number and policies by customer, both before their shuffle. A customer
-    who is listed several times has every fact that many times. ``staged`` is read more than once.
+    who is listed several times has every fact that many times.
+
+    The columns of the frames ``beside``, which have one row per customer at most, are passed along.
+    They are joined first, so that the wide row of features goes through a single join.
     """
-    names = name_measures(features)
+    names = name_measures(features, "current")
     distinct_counts = {measure: name for measure, name in names.items() if measure.function == DISTINCT}
     others = {measure: name for measure, name in names.items() if measure.function != DISTINCT}
-    cards = card_covers(sources, staged, period)
+    cards = card_covers(sources, period)
 
-    rows = month_customers(sources, period)
-    if others:
-        facts = _fact_star(sources, staged, cards, period, {measure.value for measure in others})
-        rows = rows.join(facts.aggregate(["customerid"], others), "customerid", "left")
+    blocks = list(beside)
     if distinct_counts:
         # Kept apart on narrow rows: inside the wide aggregate, Spark would repeat every row per count.
         columns = ["customerid", *(measure.value for measure in distinct_counts)]
         held = union_all(part.select(columns) for part in (policies.started(staged, period.as_of), cards))
-        rows = rows.join(aggregate(held, ["customerid"], distinct_counts), "customerid", "left")
+        blocks.append(aggregate(held, ["customerid"], distinct_counts))
+    if others:
+        facts = _fact_star(sources, staged, cards, period, {measure.value for measure in others})
+        blocks.append(facts.aggregate(["customerid"], others))
 
+    rows = month_customers(sources, period)
+    for block in blocks:
+        rows = rows.join(block, "customerid", "left")
     values = {m: f"({name} * {COPIES})" if m.function == SUM else name for m, name in names.items()}
-    return rows.selectExpr("customerid", *(feature.sql(values) for feature in features))
+    passed_along = [name for block in beside for name in block.columns if name != "customerid"]
+    return rows.selectExpr("customerid", *(feature.sql(values) for feature in features), *passed_along)
 
 
 def _fact_star(sources: Sources, staged: DataFrame, cards: DataFrame, period: Period, read: set[str]) -> Star:
-    """The fact table in its parts, without one-row details of which no column is ``read``."""
+    """The fact table in its parts. Parts that multiply no row are left out unless they are ``read``."""
+    if PRICE in read:
+        cards = price_covers(cards, sources, staged, period)
     single = (details.count_insured(sources, period.as_of.year), details.areas_by_group(sources))
     sides = [
         *(policies.by_number(side) for side in single if read.intersection(side.columns)),

@@ -17,6 +17,7 @@ from covermart.functions.flags import flag
 from covermart.operators.aggregates import MAX, SUM, Feature, Measure, aggregate, name_measures
 from covermart.period import Period
 from covermart.plans.features.definitions import LIFE_LINES, NONLIFE_LINES
+from covermart.plans.features.layout import KEY_COLUMNS
 from covermart.sources.schemas import COUNT, INT, TOTAL
 
 QUARTER, YEAR = 3, 12
@@ -105,20 +106,26 @@ def life_mix(period: Period) -> list[Feature]:
 GROUPS = (change, trailing, life_mix)
 
 
-def summarize_history(history: DataFrame, period: Period, features: Sequence[Feature]) -> DataFrame:
+def without_copies(history: DataFrame) -> DataFrame:
+    """One row per customer and stored month. Rows that share these two are copies.
+
+    Unlike ``distinct``, grouping by the key lets Spark read only the features that are used later.
+    """
+    features = (F.expr(f"max({name}) AS {name}") for name in history.columns if name not in KEY_COLUMNS)
+    return history.groupBy(*KEY_COLUMNS).agg(*features)
+
+
+def summarize_history(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per customer with what ``features`` need from the stored months, from a single scan."""
-    names = name_measures(features)
+    names = name_measures(features, "stored")
     months = " OR ".join(dict.fromkeys(measure.where for measure in names))
-    columns = dict.fromkeys(measure.value for measure in names)
-    stored = history.where(months).select("customerid", "month_id", *columns).distinct()
-    return aggregate(stored, ["customerid"], names)
+    return aggregate(without_copies(history.where(months)), ["customerid"], names)
 
 
-def add_history_features(current: DataFrame, summary: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """``current`` with ``features`` added, given their summary of the stored months."""
-    names = name_measures(features)
-    joined = current.join(summary, "customerid", "left")
-    return joined.selectExpr(f"* EXCEPT ({', '.join(names.values())})", *(f.sql(names) for f in features))
+def history_formulas(features: Sequence[Feature]) -> dict[str, str]:
+    """SQL for each feature, over the current features and the summary made for these ``features``."""
+    names = name_measures(features, "stored")
+    return {feature.name: feature.sql(names) for feature in features}
 
 
 def rolling_windows(history: DataFrame) -> DataFrame:
@@ -126,10 +133,7 @@ def rolling_windows(history: DataFrame) -> DataFrame:
 
     Copies are removed first, so a customer's window holds one row per month at most.
     """
-    months = history.select(
-        "customerid", "month_id", "sum_payout_ins_m", "c_claim_ins_m", "i_owed_ins_m", "c_active_ins", "sum_payment_year_ins"
-    ).distinct()
-    months = months.withColumn("month", month_number("month_id")).where("month IS NOT NULL")
+    months = without_copies(history).withColumn("month", month_number("month_id")).where("month IS NOT NULL")
     by_month = Window.partitionBy("customerid").orderBy("month")
     windows = {suffix: by_month.rangeBetween(1 - length, 0) for suffix, length in WINDOWS.items()}
 

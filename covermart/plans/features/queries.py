@@ -2,64 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.operators.aggregates import Feature
 from covermart.period import DEFAULT_PERIOD, Period
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.plans.features import definitions, history, layout
-from covermart.plans.features.assembly import compute_with_history
-from covermart.plans.features.current import compute_current, month_customers
-from covermart.plans.features.roles import add_roles, life_roles
+from covermart.plans.features.assembly import build_features, selected_features, selected_history_features
+from covermart.plans.features.current import month_customers
+from covermart.plans.features.roles import ROLE_FORMULAS, life_roles
 from covermart.sources.catalog import Sources
-from covermart.sources.scratch import store
-
-
-def _current(spark: SparkSession, folder: str, period: Period, features: Sequence[Feature]) -> DataFrame:
-    sources = Sources.from_folder(spark, folder)
-    return compute_current(sources, store(stage_contracts(sources, period), "staged"), period, features)
-
-
-def _with_history(spark: SparkSession, folder: str, period: Period, features: Sequence[Feature]) -> DataFrame:
-    sources = Sources.from_folder(spark, folder)
-    return compute_with_history(sources, store(stage_contracts(sources, period), "staged"), period, features)
+from covermart.sources.scratch import Scratch, store
 
 
 def features_portfolio(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Policies held and cancelled, and how recently one started, ended, was cancelled or paid out."""
-    return _current(spark, folder, period, definitions.portfolio(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.portfolio(period))
 
 
 def features_line_counts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Running, closed and newly opened policies in each product line."""
-    return _current(spark, folder, period, definitions.line_counts(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.line_counts(period))
 
 
 def features_premiums(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Annual premium in total and by line, capital, and payment frequencies of active policies."""
-    return _current(spark, folder, period, definitions.premiums(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.premiums(period))
 
 
 def features_line_timing(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per product line, the days until a policy next ends and since one last started."""
-    return _current(spark, folder, period, definitions.line_timing(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.line_timing(period))
 
 
 def features_property(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Insured properties by region and type, their floor areas, and pool and liability cover."""
-    return _current(spark, folder, period, definitions.properties(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.properties(period))
 
 
 def features_claims_arrears(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The month's claims, denials, payouts, reminders and premium owed."""
-    return _current(spark, folder, period, definitions.claims_and_arrears(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.claims_and_arrears(period))
 
 
 def features_travel(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Size and ages of travelling parties, luggage cover, days travelled and kinds of travel cover."""
-    return _current(spark, folder, period, definitions.travel(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.travel(period))
 
 
 def customer_month(
@@ -67,31 +54,37 @@ def customer_month(
 ) -> DataFrame:
     """Write all 113 features of the current month to ``target``, and return the headline ones."""
     declared = definitions.current_features(period)
-    rows = _current(spark, folder, period, [declared[name] for name in layout.CURRENT_FEATURES])
+    rows = selected_features(Sources.from_folder(spark, folder), period, [declared[name] for name in layout.CURRENT_FEATURES])
     stored = store(rows.selectExpr(f"{period.month_id} AS month_id", "*"), "customer_month", target)
     return stored.select(layout.CURRENT_HEADLINES)
 
 
 def features_change(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The rise in active policies since last month, and the change in premium over a quarter."""
-    return _with_history(spark, folder, period, history.change(period))
+    return selected_history_features(Sources.from_folder(spark, folder), period, history.change(period))
 
 
 def features_trailing(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Payouts, claims, denials, travel, reminders and debt over the last quarter and year."""
-    return _with_history(spark, folder, period, history.trailing(period))
+    return selected_history_features(Sources.from_folder(spark, folder), period, history.trailing(period))
 
 
 def features_life_mix(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Whether life and non-life cover was held or opened during the last quarter and year."""
-    return _with_history(spark, folder, period, history.life_mix(period))
+    return selected_history_features(Sources.from_folder(spark, folder), period, history.life_mix(period))
 
 
 def features_life_roles(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Whether the customer is life-assured on a policy in force, and whether a company pays for one."""
     sources = Sources.from_folder(spark, folder)
     roles = life_roles(sources, stage_contracts(sources, period), period.as_of)
-    return add_roles(month_customers(sources, period).select("customerid"), roles)
+    customers = month_customers(sources, period).join(roles, "customerid", "left")
+    return customers.selectExpr("customerid", *ROLE_FORMULAS.values())
+
+
+def customer_features(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """All 141 columns of the month's feature rows, as a dry run that publishes nothing."""
+    return build_features(Sources.from_folder(spark, folder), period, Scratch(spark))
 
 
 def history_rolling_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from covermart.plans.contracts.staging import in_force
 from covermart.plans.identity.links import company_payers, matched_links
 from covermart.sources.catalog import Sources
 
-ROLE_FEATURES = ("i_key_employee_ins", "i_life_assured_ins")
+# SQL for each feature once the roles are left-joined to the customers.
+ROLE_FORMULAS = {name: f"coalesce({name}, 0) AS {name}" for name in ("i_key_employee_ins", "i_life_assured_ins")}
 
 
 def life_roles(sources: Sources, staged: DataFrame, day: date) -> DataFrame:
@@ -32,8 +33,3 @@ def life_roles(sources: Sources, staged: DataFrame, day: date) -> DataFrame:
         .groupBy("customerid")
         .agg(F.expr("max(company_paid) AS i_key_employee_ins"), F.expr("1 AS i_life_assured_ins"))
     )
-
-
-def add_roles(customers: DataFrame, roles: DataFrame) -> DataFrame:
-    """``customers`` with both role flags, which are 0 for those who have no role."""
-    return customers.join(roles, "customerid", "left").fillna(0, subset=list(ROLE_FEATURES))

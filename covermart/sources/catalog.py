@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from covermart.operators.copies import collapse
 from covermart.operators.reshape import union_all
-from covermart.sources.schemas import CODE_BOOK, SCHEMAS, SOURCE_COLUMN, SOURCES_BY_TABLE, TEXT
+from covermart.sources.schemas import (
+    CODE_BOOK,
+    SCHEMAS,
+    SOURCE_COLUMN,
+    SOURCES_BY_TABLE,
+    source_columns,
+    table_columns,
+)
 
 # The code book is broadcast only while it has no more rows than this.
 BROADCAST_ROW_LIMIT = 200_000
@@ -29,7 +36,9 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
 
 
 def conform(frame: DataFrame, columns: Mapping[str, str], owner: str) -> DataFrame:
-    """Select ``columns`` under their declared names and types, matching names in any case."""
+    """Exactly ``columns``, under their declared names and types. Stored names match in any case."""
+    if dict(frame.dtypes) == columns:
+        return frame
     stored = {name.lower(): name for name in frame.columns}
     missing = [name for name in columns if name not in stored]
     if missing:
@@ -43,70 +52,78 @@ class Sources:
     Tables are opened on first use, so a query needs only the tables that it reads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], frames: Mapping[str, DataFrame]) -> None:
+    def __init__(self, table: Callable[[str], DataFrame], frames: Mapping[str, DataFrame]) -> None:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise SourceError(f"there is no source named {', '.join(unknown)}")
-        self._open_table = open_table
+        self._table = table
         self._frames = dict(frames)
+        self._bound: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Sources:
-        """Sources stored as ``<folder>/<table>.<file_format>``, in a format that carries its schema."""
-        return cls(cache(lambda table: spark.read.load(table_path(folder, table, file_format), file_format)), {})
+    def from_tables(cls, open_table: Callable[[str], DataFrame]) -> Sources:
+        """Sources stored in twelve tables, which ``open_table`` reads by name."""
+
+        @cache
+        def table(name: str) -> DataFrame:
+            try:
+                return conform(open_table(name), table_columns(name), f"table {name}")
+            except AnalysisException as error:
+                raise SourceError(f"table {name} cannot be read: {str(error).splitlines()[0]}") from error
+
+        return cls(table, {})
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: str) -> Sources:
-        """Sources stored as the catalog tables ``<database>.<table>``."""
-        return cls(cache(lambda table: spark.table(f"{database}.{table}")), {})
+    def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Sources:
+        """Sources stored as ``<folder>/<table>.<file_format>``, in a format that carries its schema."""
+        return cls.from_tables(lambda name: spark.read.load(table_path(folder, name, file_format), file_format))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
         """Sources handed over as one DataFrame per source name."""
 
-        def no_table(table: str) -> DataFrame:
-            missing = [name for name in SOURCES_BY_TABLE[table] if name not in frames]
+        def no_table(name: str) -> DataFrame:
+            missing = [source for source in SOURCES_BY_TABLE[name] if source not in frames]
             raise SourceError(f"no DataFrame was given for the source(s) {', '.join(missing)}")
 
         return cls(no_table, frames)
 
     def replace(self, **frames: DataFrame) -> Sources:
         """These sources with some of them swapped for other DataFrames."""
-        return Sources(self._open_table, self._frames | frames)
+        return Sources(self._table, self._frames | frames)
 
     def arrived_by(self, day: date) -> Sources:
         """These sources without the feed rows that were loaded after ``day``."""
         dated = (name for name, schema in SCHEMAS.items() if "load_dt" in schema.columns)
-        return self.replace(**{name: self[name].where(F.col("load_dt") <= day) for name in dated})
+        return self.replace(**{name: self[name].where(f"load_dt <= DATE'{day}'") for name in dated})
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.stack([name], SCHEMAS[name].columns).drop(SOURCE_COLUMN)
+        if name not in self._bound:
+            self._bound[name] = self._rows([name]).selectExpr(*SCHEMAS[name].columns)
+        return self._bound[name]
+
+    def table(self, name: str) -> DataFrame:
+        """A whole stored table, whichever sources its rows belong to."""
+        return self._table(name)
 
-    def stack(self, names: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    def stack(self, names: Sequence[str], columns: Iterable[str]) -> DataFrame:
         """The rows of several sources as ``src_name`` and ``columns``, scanning each table once.
 
         A column is null in the rows of a source that does not declare it.
         """
-        names = list(names)
-        declared = _declared_columns(names)
-        rows = union_all(map(self._bind, self._stored_together(names)))
-
-        def own_values(column: str) -> str:
-            owners = [name for name in names if column in SCHEMAS[name].columns]
-            if owners == names:
-                return column
-            return f"IF({_is_source(owners)}, {column}, CAST(NULL AS {declared[column]})) AS {column}"
-
-        return rows.selectExpr(SOURCE_COLUMN, *map(own_values, columns))
-
-    def table(self, table: str, columns: Iterable[str]) -> DataFrame:
-        """Declared columns of a whole stored table, whichever sources its rows belong to."""
-        try:
-            frame = self._open_table(table)
-        except AnalysisException as error:
-            raise SourceError(f"table {table} cannot be read: {str(error).splitlines()[0]}") from error
-        declared = {SOURCE_COLUMN: TEXT} | _declared_columns(SOURCES_BY_TABLE[table])
-        return conform(frame, {column: declared[column] for column in columns}, f"table {table}")
+        types = source_columns(names)
+
+        def rows_of(group: Sequence[str]) -> DataFrame:
+            origin = SOURCE_COLUMN if len(group) > 1 else f"'{group[0]}' AS {SOURCE_COLUMN}"
+            return self._rows(group).selectExpr(origin, *(value(group, column) for column in columns))
+
+        def value(group: Sequence[str], column: str) -> str:
+            owners = [name for name in group if column in SCHEMAS[name].columns]
+            if not owners:
+                return f"CAST(NULL AS {types[column]}) AS {column}"
+            return column if owners == group else f"IF({_is_source(owners)}, {column}, NULL) AS {column}"
+
+        return union_all(map(rows_of, self._stored_together(names)))
 
     def lookup(self, entries: DataFrame) -> DataFrame:
         """The distinct rows, with ``copies``, of a selection from the code book, ready to be joined.
@@ -121,7 +138,7 @@ class Sources:
         faults = []
         for names in self._stored_together(SCHEMAS):
             try:
-                self._bind(names)
+                self._stored(names[0])
             except SourceError as fault:
                 faults.append(str(fault))
         if faults:
@@ -137,20 +154,16 @@ class Sources:
             groups[name if name in self._frames else SCHEMAS[name].table].append(name)
         return list(groups.values())
 
-    def _bind(self, names: Sequence[str]) -> DataFrame:
-        """``src_name`` and the declared columns of sources that are stored together."""
-        first, columns = SCHEMAS[names[0]], _declared_columns(names)
-        if first.name in self._frames:
-            rows = conform(self._frames[first.name], columns, f"source {first.name}")
-        elif first.shares_table:
-            return self.table(first.table, [SOURCE_COLUMN, *columns]).where(_is_source(names))
-        else:
-            rows = self.table(first.table, columns)
-        return rows.selectExpr(f"'{first.name}' AS {SOURCE_COLUMN}", "*")
-
+    def _stored(self, name: str) -> DataFrame:
+        """The DataFrame or table that holds a source."""
+        if name in self._frames:
+            return conform(self._frames[name], SCHEMAS[name].columns, f"source {name}")
+        return self._table(SCHEMAS[name].table)
 
-def _declared_columns(names: Iterable[str]) -> dict[str, str]:
-    return {column: kind for name in names for column, kind in SCHEMAS[name].columns.items()}
+    def _rows(self, group: Sequence[str]) -> DataFrame:
+        """The rows of sources that are stored together."""
+        shared = SCHEMAS[group[0]].shares_table and group[0] not in self._frames
+        return self._stored(group[0]).where(_is_source(group)) if shared else self._stored(group[0])
 
 
 def _is_source(names: Iterable[str]) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.sources import files
+from covermart.sources.schemas import ddl
 
 MONTH = "month_id"
 # Written into a month's folder once all its files are in place. Parquet readers skip it.
@@ -32,16 +33,14 @@ class FeatureTable:
         Spark swaps a month's folder only after all new files are written, so a run that fails
         earlier keeps the old month, and one that fails during the swap leaves it unmarked.
         """
-        months = list(months)
-        writer = rows.where(F.col(MONTH).isin(months)).write.mode("overwrite")
+        files_before = {month: self._files(month) for month in months}
+        writer = rows.where(F.col(MONTH).isin(list(files_before))).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
-        for month in months:
-            folder = self._folder(month)
-            marker = f"{folder}/{PUBLISHED_MARKER}"
-            # Spark does not touch a month that has no rows, yet its old rows must go too.
-            if files.exists(self.spark, marker) or not files.exists(self.spark, folder):
-                rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(folder)
-            files.touch(self.spark, marker)
+        for month, before in files_before.items():
+            if self._files(month) == before:
+                # Spark does not touch a month that has no rows, yet its old rows must go too.
+                rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(self._folder(month))
+            files.touch(self.spark, f"{self._folder(month)}/{PUBLISHED_MARKER}")
 
     def read(self, months: Iterable[int], columns: Mapping[str, str] | None = None) -> DataFrame:
         """The rows of published ``months``; the files of other months are not even listed.
@@ -54,11 +53,13 @@ class FeatureTable:
             raise LookupError(f"{self.path} has no published month {', '.join(map(str, unpublished))}")
         reader = self.spark.read.option("basePath", self.path)
         if columns is not None:
-            schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
             if not months:
-                return self.spark.createDataFrame([], schema)
-            reader = reader.schema(schema)
+                return self.spark.createDataFrame([], ddl(columns))
+            reader = reader.schema(ddl(columns))
         return reader.parquet(*map(self._folder, months)).selectExpr(MONTH, f"* EXCEPT ({MONTH})")
 
     def _folder(self, month: int | str) -> str:
         return f"{self.path}/{MONTH}={month}"
+
+    def _files(self, month: int) -> list[str]:
+        return files.matching(self.spark, f"{self._folder(month)}/*.parquet")

@@ -27,8 +27,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that hold a file matching the glob ``pattern``, in name order."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern``, in name order."""
     file_system, location = resolve(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return sorted({status.getPath().getParent().toString() for status in matches})
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
+    """The folder of each file that matches the glob ``pattern``."""
+    return [path.rpartition("/")[0] for path in matching(spark, pattern)]

@@ -5,6 +5,7 @@ A table that stores several sources tells them apart by its ``src_name`` column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 SOURCE_COLUMN = "src_name"
@@ -25,8 +26,8 @@ COMPACT_DATES = ("dat_storna", "d_vzniku_pu", "dat_hlasenia_pu", "d_revidacie",
 
 # The features that a run reads back from earlier months.
 STORED_FEATURES = {
-    "sum_payment_year_ins": TOTAL,
-    "sum_payout_ins_m": TOTAL,
+    "sum_payment_year_ins": AMOUNT,
+    "sum_payout_ins_m": AMOUNT,
     "i_work_travel_ins": INT,
     "i_owed_ins_m": INT,
     "i_reminder_ins_m": INT,
@@ -162,3 +163,19 @@ SOURCES_BY_TABLE = {table: tuple(sources) for table, sources in _COLUMNS_BY_TABL
 CODE_BOOK = SOURCES_BY_TABLE["code_book"]
 # What the insurer delivers. Feeds know a contract by its number, cpz, not by its warehouse id.
 FEEDS = tuple(name for name, schema in SCHEMAS.items() if "cpz" in schema.columns)
+
+
+def source_columns(names: Iterable[str]) -> dict[str, str]:
+    """The names and types of the columns of some sources."""
+    return {column: kind for name in names for column, kind in SCHEMAS[name].columns.items()}
+
+
+def table_columns(table: str) -> dict[str, str]:
+    """The names and types of the columns that a stored table must have."""
+    names = SOURCES_BY_TABLE[table]
+    return source_columns(names) | ({SOURCE_COLUMN: TEXT} if SCHEMAS[names[0]].shares_table else {})
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Names and types as a schema that Spark's readers accept."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

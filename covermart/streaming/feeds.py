@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covermart.sources import files
 from covermart.sources.catalog import SourceError, table_path
-from covermart.sources.schemas import SCHEMAS, SOURCE_COLUMN, SOURCES_BY_TABLE, TEXT
+from covermart.sources.schemas import ddl, table_columns
 
 # No feed row is ever too late, so state is never dropped. It belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -20,15 +20,13 @@ STATE_SETTINGS = {
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed table as a stream of its Parquet files, under its declared schema."""
-    source = SCHEMAS[SOURCES_BY_TABLE[table][0]]
-    columns = ({SOURCE_COLUMN: TEXT} if source.shares_table else {}) | source.columns
     path = table_path(folder, table)
     if not files.exists(spark, path):
         raise SourceError(f"table {table} cannot be read: {path} does not exist")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    reader = spark.readStream.schema(ddl(table_columns(table)))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def dated(options: argparse.ArgumentParser, required: bool = True) -> argparse.ArgumentParser:
         options.add_argument("--as-of", type=date.fromisoformat, required=required, help="yyyy-mm-dd")
-        options.add_argument("--horizon", type=date.fromisoformat, help=f"default: {HORIZON_YEARS} years earlier")
+        options.add_argument("--horizon", type=date.fromisoformat, help="default: five years before --as-of")
         return options
 
     job(load_history)

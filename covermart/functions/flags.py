@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_of(column: str, values: Iterable[str | int]) -> str:
+    """SQL that is true where ``column`` is exactly one of ``values``."""
+
+    def literal(value: str | int) -> str:
+        if isinstance(value, int):
+            return str(value)
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return f"{column} IN ({', '.join(map(literal, values))})"
+
+
 def flag(condition: Column | str) -> Column:
     """1 where the condition (a Column or SQL text) is true; 0 where it is false or unknown."""
     if isinstance(condition, str):
@@ -15,7 +26,11 @@ def flag(condition: Column | str) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def label_flags(column: str, labels_by_flag: Mapping[str, Sequence[object]]) -> list[Column]:
+def flags(conditions: Mapping[str, str]) -> list[Column]:
+    """One named flag for each named SQL condition."""
+    return [F.expr(f"IF({condition}, 1, 0) AS {name}") for name, condition in conditions.items()]
+
+
+def label_flags(column: str, labels_by_flag: Mapping[str, Sequence[str | int]]) -> list[Column]:
     """One named flag per entry, set where ``column`` is exactly one of the entry's labels."""
-    value = F.col(column)
-    return [flag(value.isin(*labels)).alias(name) for name, labels in labels_by_flag.items()]
+    return flags({name: is_one_of(column, labels) for name, labels in labels_by_flag.items()})

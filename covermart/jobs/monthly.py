@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 RESTATEMENT_TOLERANCE = 1e-6
 
 # The history columns as the feature table stores them, with amounts widened to totals.
-HISTORY_COLUMNS = {name: TOTAL if kind == AMOUNT else kind for name, kind in SCHEMAS["history"].columns.items()}
+HISTORY_COLUMNS = {
+    name: TOTAL if kind == AMOUNT else kind for name, kind in SCHEMAS["history"].columns.items()
+}
 
 
 def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] | None = None) -> list[int]:
@@ -95,7 +97,8 @@ def restate_month(
             groundwork = groundwork.stored(scratch)
             table.publish(feature_rows(sources.arrived_by(period.as_of), groundwork), month)
         restated = scratch.store(feature_rows(sources, groundwork), "restated")
-        changes = changed_values(table.read(month), restated, "customerid", layout.FEATURES, RESTATEMENT_TOLERANCE)
+        published = table.read(month)
+        changes = changed_values(published, restated, "customerid", layout.FEATURES, RESTATEMENT_TOLERANCE)
         # The report reads the old month, so it is stored before that month is replaced.
         changes = store(changes.withColumnRenamed("column", "feature"), "changes", report)
         table.publish(restated, month)

@@ -67,7 +67,8 @@ def fit_kmeans(points: DataFrame, axes: Sequence[str], k: int) -> Clustering:
         centres = sorted(centres)
         step = Clustering(axes, centres, centres)
         farthest = F.max(F.struct(step.distance(), *axes)).alias("farthest")
-        parts = sorted(points.groupBy(step.segment().alias("segment")).agg(farthest, *weighted_means).collect())
+        by_segment = points.groupBy(step.segment().alias("segment"))
+        parts = sorted(by_segment.agg(farthest, *weighted_means).collect())
         fitted = Clustering(axes, [centres[part.segment] for part in parts], [part[2:] for part in parts])
         gap, *outlier = max(part.farthest for part in parts)
         if len(parts) < k and gap > 0:
@@ -94,7 +95,7 @@ def _best_seeds(summary: np.ndarray, k: int) -> list[Point]:
             odds = weights * gaps(centres).min(axis=1)
         for _ in range(20):
             nearest = gaps(centres).argmin(axis=1)
-            centres = [np.average(cells, axis=0, weights=weights * (nearest == n)) for n in np.unique(nearest)]
+            centres = [np.average(cells, 0, weights * (nearest == n)) for n in np.unique(nearest)]
         return centres
 
     best = min((attempt() for _ in range(SEEDINGS)), key=lambda centres: weights @ gaps(centres).min(axis=1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.functions.dates import compact_date
+from covermart.functions.flags import is_one_of
 from covermart.models.logistic import fit_scorecard
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
@@ -27,10 +28,16 @@ from covermart.sources.scratch import store
 
 OUTCOME_MONTHS = 2
 TRAINING_DATES = 2
-# How far back reminders and denied claims are counted, in days.
-LOOKBACK_DAYS = 90
-RECENT_DAYS = 60
 
+# The warning signs that are counted per contract number: which events, and of how many past days.
+SIGNS = {
+    "reminders": ("is_reminder", 90),
+    "recent_reminders": ("is_reminder", 60),
+    "escalations": (is_one_of("typ_upom", rules.ESCALATED_REMINDERS), 90),
+    "denials": ("NOT is_reminder", 90),
+}
+
+_YEARS_HELD = "floor(months_between(seen_on, began) / 12)"
 INPUTS = {
     "reminders": "ln(1 + reminders)",
     "recent_reminders": "ln(1 + recent_reminders)",
@@ -39,8 +46,8 @@ INPUTS = {
     "claim_denied": "denials > 0",
     "ends_in_window": "ends <= window_end",
     "just_started": "datediff(seen_on, began) <= 30",
-    "anniversary_in_window": "floor(months_between(window_end, began) / 12) > floor(months_between(seen_on, began) / 12)",
-    "years_held": "ln(1 + floor(months_between(seen_on, began) / 12))",
+    "anniversary_in_window": f"floor(months_between(window_end, began) / 12) > {_YEARS_HELD}",
+    "years_held": f"ln(1 + {_YEARS_HELD})",
 }
 
 
@@ -54,7 +61,7 @@ def score_lapses(sources: Sources, period: Period, training_dates: int = TRAININ
 
 
 def _observations(sources: Sources, periods: Sequence[Period]) -> DataFrame:
-    """One row per as-of date (newest first in ``periods``) and policy that ran on it, with its outcome."""
+    """One row per period and policy that ran in it. A ``step`` is a position in ``periods``, newest first."""
     days = [period.as_of for period in periods]
     window_ends = [add_months_eom(days[0], OUTCOME_MONTHS), *days[:-1]]
     hot_contracts = find_hot_contracts(sources)
@@ -64,51 +71,49 @@ def _observations(sources: Sources, periods: Sequence[Period]) -> DataFrame:
         .selectExpr("cont_id", "cont_acct AS cpz", "dt_start_ins", "dt_end_ins", f"{step} AS step")
         for step, period in enumerate(periods)
     )
-    observed = spread_join(running, _warning_signs(sources, days), "cpz", "left").selectExpr(
-        "* EXCEPT (signs)", "signs[step] AS sign"
-    )
-    window_of = " ".join(
-        f"WHEN canceled > DATE'{day}' AND canceled <= DATE'{end}' THEN {step}"
-        for step, (day, end) in enumerate(zip(days, window_ends))
-    )
-    outcomes = recorded_cancellations(sources).selectExpr("cont_id", f"CASE {window_of} END AS step", "1 AS lapsed")
-    signs = observed.schema["sign"].dataType.names
+    warned = spread_join(running, _warning_signs(sources, days), "cpz", "left")
     return (
-        union_all([observed, outcomes.where("step IS NOT NULL")])
+        union_all([warned, _lapses(sources, days, window_ends)])
         .groupBy("cont_id", "step")
         .agg(
             F.expr("min(dt_start_ins) AS began"),
             F.expr("max(dt_end_ins) AS ends"),
             F.expr("coalesce(max(lapsed), 0) AS lapsed"),
-            *(F.expr(f"max(sign.{name}) AS {name}") for name in signs),
+            *(F.expr(f"max({sign}[step]) AS {sign}") for sign in SIGNS),
         )
         .where("began IS NOT NULL")
         .withColumns({"seen_on": F.get(F.lit(days), "step"), "window_end": F.get(F.lit(window_ends), "step")})
     )
 
 
-def _warning_signs(sources: Sources, days: Sequence[date]) -> DataFrame:
-    """Per number, an array with the reminder and denial counts that were known on each of ``days``."""
-    reminders = sources["reminder"].select(
-        "cpz",
-        "load_dt",
-        compact_date("d_tlac_upom").alias("dated"),
-        F.lit(True).alias("reminder"),
-        F.col("typ_upom").isin(*rules.ESCALATED_REMINDERS).alias("escalated"),
-    )
-    denials = sources["claim"].where(is_denied()).select(
-        "cpz", "load_dt", compact_date("d_revidacie").alias("dated"), F.lit(False).alias("reminder")
+def _lapses(sources: Sources, days: Sequence[date], window_ends: Sequence[date]) -> DataFrame:
+    """The cancelled contracts, each with the ``step`` whose outcome window holds its cancel date."""
+    windows = " ".join(
+        f"WHEN canceled > DATE'{day}' AND canceled <= DATE'{end}' THEN {step}"
+        for step, (day, end) in enumerate(zip(days, window_ends))
     )
+    lapses = recorded_cancellations(sources).selectExpr("cont_id", f"CASE {windows} END AS step")
+    return lapses.where("step IS NOT NULL").withColumn("lapsed", F.lit(1))
+
+
+def _warning_signs(sources: Sources, days: Sequence[date]) -> DataFrame:
+    """Per number and sign, an array with the count that was known on each of ``days``."""
+
+    def dated(rows: DataFrame, column: str, is_reminder: bool) -> DataFrame:
+        return rows.withColumns({"dated": compact_date(column), "is_reminder": F.lit(is_reminder)})
 
     def known(day: date, within: int) -> str:
         return f"load_dt <= DATE'{day}' AND datediff(DATE'{day}', dated) BETWEEN 0 AND {within - 1}"
 
-    def counts(day: date) -> str:
-        return f"""struct(
-            count_if(reminder AND {known(day, LOOKBACK_DAYS)}) AS reminders,
-            count_if(reminder AND {known(day, RECENT_DAYS)}) AS recent_reminders,
-            count_if(escalated AND {known(day, LOOKBACK_DAYS)}) AS escalations,
-            count_if(NOT reminder AND {known(day, LOOKBACK_DAYS)}) AS denials)"""
+    def counts(event: str, within: int) -> str:
+        return ", ".join(f"count_if({event} AND {known(day, within)})" for day in days)
 
-    events = union_all([reminders, denials]).where(known(max(days), (max(days) - min(days)).days + LOOKBACK_DAYS))
-    return events.groupBy("cpz").agg(F.expr(f"array({', '.join(map(counts, days))}) AS signs"))
+    reminders = dated(sources["reminder"], "d_tlac_upom", is_reminder=True)
+    denials = dated(sources["claim"].where(is_denied()), "d_revidacie", is_reminder=False)
+    reach = (max(days) - min(days)).days + max(within for _, within in SIGNS.values())
+    return (
+        union_all([reminders, denials])
+        .where(known(max(days), reach))
+        .groupBy("cpz")
+        .agg(*(F.expr(f"array({counts(*rule)}) AS {sign}") for sign, rule in SIGNS.items()))
+    )

@@ -40,7 +40,8 @@ def fit_scorecard(examples: DataFrame, inputs: Mapping[str, str], label: str) ->
     the optimiser's many passes run over those and the examples themselves are read once.
     """
     spark = examples.sparkSession
-    rows = examples.selectExpr(*(f"{_number(sql)} AS {name}" for name, sql in inputs.items()), f"{label} AS label")
+    numbers = (f"{_number(sql)} AS {name}" for name, sql in inputs.items())
+    rows = examples.selectExpr(*numbers, f"{label} AS label")
     # One neutral example of each class keeps the fit defined when the data shows only one, or none.
     neutral = spark.range(2, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in inputs), "id AS label")
     with Scratch(spark) as scratch:
@@ -48,4 +49,5 @@ def fit_scorecard(examples: DataFrame, inputs: Mapping[str, str], label: str) ->
         size = cells.agg(F.sum(COPIES)).first()[0]
         learner = LogisticRegression(weightCol=COPIES, regParam=PRIOR_PRECISION / size, standardization=False)
         model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*inputs))))
-    return Scorecard(float(model.intercept), dict(zip(inputs.values(), model.coefficients.toArray().tolist())))
+    weights = model.coefficients.toArray().tolist()
+    return Scorecard(float(model.intercept), dict(zip(inputs.values(), weights)))

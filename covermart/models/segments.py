@@ -25,7 +25,9 @@ def segment_customers(history: DataFrame, month_id: int, segments: int = SEGMENT
     with Scratch(history.sparkSession) as scratch:
         points = scratch.store(collapse(customers.select(*HOLDINGS)), "points")
         clustering = fit_kmeans(points, HOLDINGS, segments)
-    return customers.select("customerid", clustering.segment().alias("segment"), clustering.distance().alias("distance"))
+    return customers.select(
+        "customerid", clustering.segment().alias("segment"), clustering.distance().alias("distance")
+    )
 
 
 def _standardized(customers: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 
 SUM, MIN, MAX, DISTINCT = "sum", "min", "max", "count_distinct"
+EVERY_ROW = "true"
 
 
 @dataclass(frozen=True)
@@ -20,13 +22,12 @@ class Measure:
 
     function: str
     value: str
-    where: str = "true"
+    where: str = EVERY_ROW
 
-    def column(self, name: str, value: str | None = None) -> Column:
-        """The aggregate as a named column, optionally of a stand-in for its value."""
-        value = value or self.value
-        call = f"count(DISTINCT {value})" if self.function == DISTINCT else f"{self.function}({value})"
-        return F.expr(f"{call} AS {name}" if self.where == "true" else f"{call} FILTER (WHERE {self.where}) AS {name}")
+    def column(self, name: str) -> Column:
+        opening = "count(DISTINCT " if self.function == DISTINCT else f"{self.function}("
+        condition = "" if self.where == EVERY_ROW else f"FILTER (WHERE {self.where})"
+        return F.expr(f"{opening}{self.value}) {condition} AS {name}")
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Feature:
     name: str
     data_type: str
     formula: str
-    measures: tuple[Measure, ...] = ()
+    measures: tuple[Measure, ...]
 
     def sql(self, values: Mapping[Measure, str]) -> str:
         formula = self.formula.format(*(values[measure] for measure in self.measures))
@@ -56,14 +57,14 @@ def aggregate(rows: DataFrame, group_by: Sequence[str], measures: Mapping[Measur
 
 @dataclass(frozen=True)
 class Star:
-    """The rows of ``hub`` left-joined to all ``sides`` on ``key``, and the ready rows of ``extras``.
+    """The rows of ``hub`` left-joined to all named ``sides`` on ``key``, and the ready rows of ``extras``.
 
     Sides hold no nulls and share no column but the key. Where a side has no match, or an extra row
-    lacks one of its columns, the column takes its value in ``defaults``, or else 0.
+    lacks one of a side's columns, the column takes its value in ``defaults``, or else 0.
     """
 
     hub: DataFrame
-    sides: Sequence[DataFrame]
+    sides: Mapping[str, DataFrame]
     key: str
     defaults: Mapping[str, int]
     extras: Sequence[DataFrame] = ()
@@ -76,45 +77,51 @@ class Star:
         A measure's value is a column of one side or an expression over the hub; its condition and
         ``group_by`` read the hub. A sum over a side that no row of the group matched is null.
         """
-        side_of = {name: at for at, side in enumerate(self.sides) for name in side.columns if name != self.key}
-        partials = {_partial(measure): measure for measure in measures if measure.value in side_of}
-        needed = sorted({side_of[measure.value] for measure in partials.values()})
-        if any(measure.function == SUM for measure in measures):
-            needed = range(len(self.sides))
-
-        def over_joined_rows(measure: Measure) -> str:
-            own_side = side_of.get(measure.value, "hub")
-            value = f"({measure.value})" if own_side == "hub" else _partial(measure)
-            if own_side != "hub" and (measure.function != SUM or measure.value in self.defaults):
-                value = f"coalesce({value}, {self.defaults.get(measure.value, 0)})"
-            if measure.function != SUM:
-                return value
-            # Nearly every weight is 1, and multiplying decimals is slow.
-            return f"IF(_weight_{own_side} = 1, {value}, {value} * _weight_{own_side})"
-
-        def weight(own_side: int | str) -> str:
-            others = (f"greatest(_rows_{at}, 1)" for at in needed if at != own_side)
-            return f"{' * '.join(['1L', *others])} AS _weight_{own_side}"
-
-        def as_joined(extra: DataFrame) -> DataFrame:
+        on_sides = [measure for measure in measures if measure.value in self._side_of]
+        read = {self._side_of[measure.value] for measure in on_sides}
+        # Every side multiplies a sum, but an extreme depends only on the side that it reads.
+        summed = any(measure.function == SUM for measure in measures)
+        sides = [name for name in self.sides if summed or name in read]
+        rows = self._folded_rows(sides, {_partial(measure): measure for measure in on_sides})
+        return aggregate(rows, group_by, {self._folded(measure): name for measure, name in measures.items()})
+
+    @cached_property
+    def _side_of(self) -> dict[str, str]:
+        owners = {column: name for name, side in self.sides.items() for column in side.columns}
+        owners.pop(self.key, None)
+        return owners
+
+    def _folded_rows(self, sides: Sequence[str], partials: Mapping[str, Measure]) -> DataFrame:
+        """Hub and extra rows with their key's partial aggregates, and a weight for each input's values."""
+
+        def as_folded(extra: DataFrame) -> DataFrame:
             own = (f"{m.value} AS {name}" for name, m in partials.items() if m.value in extra.columns)
             return extra.selectExpr(*self.hub.columns, *own)
 
-        joined = spread_join(self.hub, self._by_key(needed, partials), self.key, "left") if needed else self.hub
-        rows = union_all([joined, *map(as_joined, self.extras)]).selectExpr("*", *map(weight, ["hub", *needed]))
-        return rows.groupBy(*group_by).agg(*(m.column(name, over_joined_rows(m)) for m, name in measures.items()))
-
-    def _by_key(self, needed: Sequence[int], partials: Mapping[str, Measure]) -> DataFrame:
-        """One row per key, with each needed side's row count and its share of the measures."""
-        tagged = union_all(self.sides[at].selectExpr("*", f"{at} AS _side") for at in needed)
-        return (
-            tagged.where(f"{self.key} IS NOT NULL")
-            .groupBy(self.key)
-            .agg(
-                *(F.expr(f"count_if(_side = {at}) AS _rows_{at}") for at in needed),
-                *(replace(m, where=f"{m.value} IS NOT NULL").column(name) for name, m in partials.items()),
-            )
-        )
+        def weight(owner: str) -> str:
+            others = (f"greatest(_rows_{side}, 1)" for side in sides if side != owner)
+            return f"{' * '.join(['1L', *others])} AS _weight_{owner}"
+
+        rows = spread_join(self.hub, self._by_key(sides, partials), self.key, "left") if sides else self.hub
+        return union_all([rows, *map(as_folded, self.extras)]).selectExpr("*", *map(weight, ["hub", *sides]))
+
+    def _by_key(self, sides: Sequence[str], partials: Mapping[str, Measure]) -> DataFrame:
+        """One row per key, with each side's row count and its partial aggregates."""
+        rows = union_all(self.sides[side].selectExpr("*", f"1 AS _of_{side}") for side in sides)
+        measures = {Measure(SUM, f"_of_{side}"): f"_rows_{side}" for side in sides}
+        measures |= {replace(m, where=f"{m.value} IS NOT NULL"): name for name, m in partials.items()}
+        return aggregate(rows.where(f"{self.key} IS NOT NULL"), [self.key], measures)
+
+    def _folded(self, measure: Measure) -> Measure:
+        """The measure over folded rows that equals ``measure`` over joined rows."""
+        owner = self._side_of.get(measure.value, "hub")
+        value = f"({measure.value})" if owner == "hub" else _partial(measure)
+        if owner != "hub" and (measure.function != SUM or measure.value in self.defaults):
+            value = f"coalesce({value}, {self.defaults.get(measure.value, 0)})"
+        if measure.function == SUM:
+            # Nearly every weight is 1, and multiplying decimals is slow.
+            value = f"IF(_weight_{owner} = 1, {value}, {value} * _weight_{owner})"
+        return replace(measure, value=value)
 
 
 def _partial(measure: Measure) -> str:

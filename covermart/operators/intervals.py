@@ -40,7 +40,9 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts_period = F.expr("IF(depth = step, 1, 0)")
     numbered = _boundaries(intervals, keys).withColumn("period", F.sum(starts_period).over(_so_far(keys)))
     periods = numbered.groupBy(*keys, "period").agg(
-        F.min("day").alias("period_start"), F.max("day").alias("period_end"), F.sum("opened").alias("versions")
+        F.min("day").alias("period_start"),
+        F.max("day").alias("period_end"),
+        F.sum("opened").alias("versions"),
     )
     previous_end = F.lag("period_end").over(Window.partitionBy(*keys).orderBy("period"))
     return periods.withColumn("gap_days", F.datediff("period_start", previous_end)).drop("period")
@@ -61,7 +63,9 @@ def interval_coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def max_on_days(days: DataFrame, intervals: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
+def max_on_days(
+    days: DataFrame, intervals: DataFrame, key: str, day: str, values: Sequence[str]
+) -> DataFrame:
     """Add to each distinct row of ``days`` the largest ``values`` among the intervals that hold its day.
 
     This is a range join done as an equi-join. A key's days are tiled by blocks of 1, 2, 4, ... days.
@@ -87,7 +91,8 @@ def max_on_days(days: DataFrame, intervals: DataFrame, key: str, day: str, value
         )
         .where("_from < _to")
         .selectExpr("*", levels("_to - _from"))
-        .selectExpr("*", "shiftright(_from - 1, _level) + 1 AS _first", "shiftright(_to, _level) - 1 AS _last")
+        .withColumn("_first", F.expr("shiftright(_from - 1, _level) + 1"))
+        .withColumn("_last", F.expr("shiftright(_to, _level) - 1"))
         .where("_first <= _last")
         .selectExpr("*", "explode(array(_first, _last)) AS _block")
         .groupBy(key, "_level", "_block")

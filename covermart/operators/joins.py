@@ -91,8 +91,8 @@ def star_join(
 
 def _plan_splits(hot_rows: Sequence[DataFrame], key: str, rows_per_salt: int) -> dict[object, list[int]]:
     """For each key that needs splitting: the position of the input to split, and the salts to use."""
-    tagged = union_all(rows.selectExpr(key, f"{position} AS _input") for position, rows in enumerate(hot_rows))
-    counts = (F.expr(f"count_if(_input = {position})") for position in range(len(hot_rows)))
+    tagged = union_all(rows.selectExpr(key, f"{at} AS _input") for at, rows in enumerate(hot_rows))
+    counts = (F.expr(f"count_if(_input = {at})") for at in range(len(hot_rows)))
     splits = {}
     for value, *sizes in tagged.groupBy(key).agg(*counts).collect():
         joined_rows = math.prod(max(size, 1) for size in sizes)

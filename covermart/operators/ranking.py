@@ -32,9 +32,9 @@ def nth_smallest(frame: DataFrame, column: str, positions: Mapping[str, tuple[in
     depth = max(n for n, _ in positions.values())
     distinct = collapse(counted(frame).selectExpr(f"{column} AS value", COPIES))
     smallest = distinct.orderBy(F.asc_nulls_first("value")).limit(depth)
+    repeated = f"transform(smallest, s -> array_repeat(s.value, int(least(s.{COPIES}, {depth}))))"
     lists = smallest.selectExpr(f"sort_array(collect_list(struct(value, {COPIES}))) AS smallest").selectExpr(
-        "smallest.value AS once",
-        f"flatten(transform(smallest, s -> array_repeat(s.value, int(least(s.{COPIES}, {depth}))))) AS repeated",
+        "smallest.value AS once", f"flatten({repeated}) AS repeated"
     )
     answers = (
         F.struct(F.lit(label).alias("label"), F.get("repeated" if repeats else "once", n - 1).alias("value"))

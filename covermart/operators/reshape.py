@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.functions.flags import is_one_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Every row of every frame, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def pivoted(
-    aggregate: Callable[[Column], Column], value: str, by: str, codes: Mapping[str, object]
-) -> list[Column]:
-    """Aggregates that pivot ``value`` into one named column for each code of the column ``by``.
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame with the given column names and types."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))
+
+
+def pivoted(function: str, value: str, by: str, codes: Mapping[str, str | int]) -> list[Column]:
+    """Aggregates that pivot ``function(value)`` into one named column per code of the column ``by``.
 
     They go into a plain ``agg`` and cost one shuffle, where ``GroupedData.pivot`` takes two.
     """
-    code_column, value_column = F.col(by), F.col(value)
-    return [aggregate(F.when(code_column == code, value_column)).alias(name) for name, code in codes.items()]
+    return [
+        F.expr(f"{function}({value}) FILTER (WHERE {is_one_of(by, [code])}) AS {name}")
+        for name, code in codes.items()
+    ]
 
 
 def totals_by_label(rows: DataFrame, label: str, labels: Iterable[str], **counts: Column) -> DataFrame:
@@ -48,7 +55,7 @@ def changed_values(
         differs = f"NOT ({before} <=> {after})"
         if types[name] == "double":
             differs = f"coalesce(abs({before} - {after}) > {tolerance}, {differs})"
-        entry = f"named_struct('column', '{name}', 'old_value', double({before}), 'new_value', double({after}))"
+        entry = f"struct('{name}' AS column, double({before}) AS old_value, double({after}) AS new_value)"
         return f"IF({differs}, {entry}, NULL)"
 
     def packed(rows: DataFrame, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def statement(
 
     ``given`` replaces or adds steps by finished SQL. Feed rows loaded after ``loaded_by`` are unseen.
     """
-    days = {"as_of": period.as_of, "horizon": period.horizon, "month_ago": period.month_ago, "loaded_by": loaded_by}
+    days = dict(as_of=period.as_of, horizon=period.horizon, month_ago=period.month_ago, loaded_by=loaded_by)
     values = {key: f"DATE '{day}'" for key, day in days.items()}
     values |= {"cap": period.cap, "month_id": period.month_id, "month_days": period.month_days}
     values |= {f"month_{back}": period.month(-back) for back in range(1, 12)}

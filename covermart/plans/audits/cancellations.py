@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.functions.identifiers import normalize_number
 from covermart.functions.flags import flag
+from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import COPIES, join_counted
 from covermart.operators.joins import spread_join
 from covermart.operators.ranking import distinct_sample
@@ -35,7 +35,8 @@ def conflicts(reports: DataFrame) -> DataFrame:
     )
 
     def of_winner(template: str) -> str:
-        return f"CASE {' '.join(f'WHEN {feed} > 0 THEN {template.format(feed)}' for feed in CANCELLATION_FEEDS)} END"
+        branches = (f"WHEN {feed} > 0 THEN {template.format(feed)}" for feed in CANCELLATION_FEEDS)
+        return f"CASE {' '.join(branches)} END"
 
     return per_number.where("dates > 1").selectExpr(
         "cpz",
@@ -50,9 +51,9 @@ def conflicts(reports: DataFrame) -> DataFrame:
 
 def fill_rates(staged: DataFrame, reports: DataFrame) -> DataFrame:
     """Per product: rows and cancel dates before and after reconciliation, and the growth of each."""
-    verdicts, dated = verdict_counts()
-    per_number = reports.groupBy(F.col("cpz").alias("cont_acct")).agg(verdicts.alias("verdicts"), dated.alias("dated"))
+    per_number = reports.groupBy("cpz").agg(*verdict_counts()).toDF("cont_acct", "verdicts", "dated")
     rows_after = f"{COPIES} * coalesce(verdicts, 1)"
+    dated_by_feeds = f"{COPIES} * coalesce(dated, 0)"
     return (
         spread_join(staged, per_number.where("verdicts > 1 OR dated > 0"), "cont_acct", "left")
         .groupBy("prod_src_val")
@@ -60,7 +61,7 @@ def fill_rates(staged: DataFrame, reports: DataFrame) -> DataFrame:
             F.expr(f"sum({COPIES}) AS rows_before"),
             F.expr(f"sum(nvl2(dt_canceled_ins, {COPIES}, 0)) AS filled_before"),
             F.expr(f"sum({rows_after}) AS rows_after"),
-            F.expr(f"sum(nvl2(dt_canceled_ins, {rows_after}, {COPIES} * coalesce(dated, 0))) AS filled_after"),
+            F.expr(f"sum(nvl2(dt_canceled_ins, {rows_after}, {dated_by_feeds})) AS filled_after"),
         )
         .selectExpr("*", "filled_after - filled_before AS gain", "rows_after - rows_before AS row_growth")
     )
@@ -93,17 +94,20 @@ def number_ledger(staged: DataFrame, reports: DataFrame) -> DataFrame:
     Both what-if runs of the investigation follow from these counts, so it takes one aggregate and
     no reconciliation at all.
     """
-    evidence = union_all(
-        [
-            staged.selectExpr("cont_acct AS number", "dt_canceled_ins", COPIES),
-            reports.select("src_name", "reported", F.posexplode(F.array("cpz", normalize_number("cpz"))).alias("form", "number")),
-        ]
+    # Every report appears twice: under its raw number (form 0) and under its normalised one (form 1).
+    forms = F.posexplode(F.array("cpz", normalize_number("cpz"))).alias("form", "number")
+    contracts = staged.selectExpr("cont_acct AS number", "dt_canceled_ins", COPIES)
+    evidence = union_all([contracts, reports.select("src_name", "reported", forms)])
+    verdicts, dated = verdict_counts("form = 0")
+    alt_verdicts, alt_dated = verdict_counts("form = 1")
+    feed_rows = (
+        F.expr(f"count_if(form = 0 AND src_name = '{feed}') AS {prefix}")
+        for feed, prefix in FEED_PREFIXES.items()
     )
-    (verdicts, dated), (alt_verdicts, alt_dated) = verdict_counts("form = 0"), verdict_counts("form = 1")
     return evidence.groupBy("number").agg(
         F.expr(f"coalesce(sum({COPIES}), 0) AS staged"),
         F.expr(f"sum(nvl2(dt_canceled_ins, {COPIES}, 0)) AS filled"),
-        *(F.expr(f"count_if(form = 0 AND src_name = '{feed}') AS {name}") for feed, name in FEED_PREFIXES.items()),
+        *feed_rows,
         verdicts.alias("verdicts"),
         dated.alias("dated"),
         alt_verdicts.alias("alt_verdicts"),

@@ -40,9 +40,10 @@ def premium_quantiles(months: DataFrame) -> DataFrame:
         *KEY_COLUMNS, f"CAST(sum_payment_year_ins AS {AMOUNT}) AS premium"
     )
     quantiles = F.percentile_approx("premium", [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
+    named = (f"quantiles[{at}] AS p{percentile}" for at, percentile in enumerate(PERCENTILES))
     return (
         paying.distinct()
         .groupBy("month_id")
         .agg(F.count("*").alias("customers"), quantiles.alias("quantiles"))
-        .selectExpr("month_id", "customers", *(f"quantiles[{at}] AS p{p}" for at, p in enumerate(PERCENTILES)))
+        .selectExpr("month_id", "customers", *named)
     )

@@ -1,4 +1,4 @@
-"""Audits of what happens to contracts on the way to the features: which are lost, which multiplied."""
+"""Audits of what happens to rows on the way to the features: which are lost, multiplied or late."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
+from covermart.functions.dates import compact_date, month_key
 from covermart.operators.aggregates import MAX, SUM, Measure, Star
 from covermart.operators.copies import COPIES
+from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.contracts import versions
-from covermart.plans.contracts.holders import holders, insurance_contracts
+from covermart.plans.contracts.holders import holders, insurance_contracts, number_owners
 from covermart.plans.facts import policies
+from covermart.plans.facts.events import with_claim_dates
 from covermart.sources.catalog import Sources
 from covermart.sources.schemas import AMOUNT, TOTAL
 
@@ -29,7 +32,9 @@ def staging_outcomes(sources: Sources, period: Period) -> DataFrame:
         [
             insurance_contracts(sources).selectExpr("cont_id", "1 AS in_scope"),
             holders(sources, day).selectExpr("cont_id", f"{COPIES} AS holders"),
-            versions.terms_on(sources, day).selectExpr("cont_id", "1 AS terms", f"int(dt_end_ins < {horizon}) AS old_terms"),
+            versions.terms_on(sources, day).selectExpr(
+                "cont_id", "1 AS terms", f"int(dt_end_ins < {horizon}) AS old_terms"
+            ),
             versions.products_on(sources, day).selectExpr("cont_id", f"{COPIES} AS products"),
             versions.statuses_on(sources, day).selectExpr(
                 "cont_id",
@@ -40,7 +45,8 @@ def staging_outcomes(sources: Sources, period: Period) -> DataFrame:
             versions.recorded_cancellations(sources).selectExpr("cont_id", "1 AS cancel_dates"),
         ]
     )
-    counts = parts.groupBy("cont_id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns if name != "cont_id")
+    counts = parts.groupBy("cont_id").agg(*sums)
     remembered = "terms * (statuses - long_cancelled) - old_terms * lately_cancelled"
     outcome = """CASE WHEN holders = 0 THEN 'no_holder'
                       WHEN terms = 0 THEN 'no_terms'
@@ -80,3 +86,24 @@ def multiplied_policies(sources: Sources, staged: DataFrame, period: Period) ->
             f"CAST(coalesce(counted - once, 0) AS {TOTAL}) AS overstated",
         )
     )
+
+
+def late_arrivals(sources: Sources, period: Period) -> DataFrame:
+    """Per customer and month: the feed rows that count for the month but were loaded after its end."""
+    claims = with_claim_dates(sources["claim"]).where("last_day(occurred) = last_day(reviewed)")
+    cancellations = sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "dat_storna", "load_dt"])
+    kinds = {
+        "late_claims": (claims, F.col("occurred")),
+        "late_reminders": (sources["reminder"], compact_date("d_tlac_upom")),
+        "late_cancellations": (cancellations, compact_date("dat_storna")),
+    }
+    events = union_all(
+        rows.select("cpz", "load_dt", month_key(day).alias("month_id"), F.lit(1).alias(kind))
+        for kind, (rows, day) in kinds.items()
+    )
+    totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
+    totals.append(F.max("load_dt").alias("load_dt"))
+    late = events.where(month_key("load_dt") > F.col("month_id"))
+    per_number = late.groupBy("cpz", "month_id").agg(*totals)
+    owned = spread_join(per_number, number_owners(sources, period.as_of), "cpz")
+    return owned.groupBy("customerid", "month_id").agg(*totals).withColumnRenamed("load_dt", "last_loaded")

@@ -53,7 +53,7 @@ def match_rates(sources: Sources) -> DataFrame:
     Known numbers are normalised already, so a raw number matches exactly when normalising leaves it
     alone and the normalised one matches. One join answers both questions.
     """
-    normalized = _feed_numbers(sources).select("src_name", F.col("cpz").alias("raw"), normalize_number("cpz").alias("cpz"))
+    normalized = _feed_numbers(sources).withColumns({"raw": F.col("cpz"), "cpz": normalize_number("cpz")})
     per_number = normalized.groupBy("src_name", "cpz").agg(
         F.expr("count(*) AS feed_rows"), F.expr("count_if(raw = cpz) AS unchanged")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, Window
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from covermart import rules
 from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, has_days, month_key
-from covermart.functions.flags import flag
 from covermart.operators.copies import COPIES, collapse
 from covermart.operators.intervals import interval_coverage, merge_intervals
 from covermart.operators.reshape import totals_by_label, union_all
+from covermart.plans.facts.events import with_claim_dates
 from covermart.sources.catalog import Sources
-from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SOURCES_BY_TABLE
+from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SOURCES_BY_TABLE, SourceSchema
 
 # The labels that some rule recognises, by source and column.
 KNOWN_LABELS = {
@@ -46,33 +47,29 @@ def load_report(sources: Sources) -> DataFrame:
     """For each source: its rows, and how many are repeats, are never valid, or hold a malformed date."""
     sources.validate()
 
-    def distinct_rows(names: tuple[str, ...]) -> DataFrame:
-        columns = dict.fromkeys(column for name in names for column in SCHEMAS[name].columns)
-        versioned = [name for name in names if SCHEMAS[name].versioned]
-        bad_interval, bad_date = F.lit(False), F.lit(False)
-        if versioned:
-            bad_interval = F.col("src_name").isin(versioned) & ~has_days().eqNullSafe(True)
-        for column in columns.keys() & COMPACT_DATES:
-            bad_date |= F.col(column).isNotNull() & compact_date(column).isNull()
-        rows = collapse(sources.stack(names, columns))
-        return rows.select("src_name", COPIES, flag(bad_interval).alias("bad_interval"), flag(bad_date).alias("bad_date"))
-
-    copies = F.col(COPIES)
+    def distinct_rows(source: SourceSchema) -> DataFrame:
+        never_valid = ~has_days().eqNullSafe(True) if source.versioned else F.lit(False)
+        malformed = F.lit(False)
+        for column in sorted(source.columns.keys() & COMPACT_DATES):
+            malformed |= F.col(column).isNotNull() & compact_date(column).isNull()
+        return collapse(sources[source.name]).select(F.lit(source.name), COPIES, never_valid, malformed)
+
+    rows = reduce(lambda some, more: some.union(more), map(distinct_rows, SCHEMAS.values()))
     return totals_by_label(
-        union_all(map(distinct_rows, SOURCES_BY_TABLE.values())),
+        rows.toDF("src_name", COPIES, "never_valid", "malformed"),
         "src_name",
         SCHEMAS,
-        row_count=copies,
-        repeated_rows=copies - 1,
-        bad_intervals=copies * F.col("bad_interval"),
-        bad_dates=copies * F.col("bad_date"),
+        row_count=F.col(COPIES),
+        repeated_rows=F.col(COPIES) - 1,
+        bad_intervals=F.when(F.col("never_valid"), F.col(COPIES)),
+        bad_dates=F.when(F.col("malformed"), F.col(COPIES)),
     )
 
 
 def unknown_labels(sources: Sources) -> DataFrame:
     """The labels that no rule recognises, and that therefore set no flag, with their rows."""
     unknown = union_all(
-        sources[source].where(~F.col(field).isin(known)).selectExpr(f"'{field}' AS field", f"{field} AS label")
+        sources[source].where(~F.col(field).isin(known)).select(F.lit(field), field).toDF("field", "label")
         for (source, field), known in KNOWN_LABELS.items()
     )
     return unknown.groupBy("field", "label").agg(F.count("*").alias("row_count"))
@@ -82,7 +79,12 @@ def faulty_versions(sources: Sources) -> DataFrame:
     """The series of contract versions that overlap or leave gaps."""
     names = [name for name in SOURCES_BY_TABLE["contract_version"] if SCHEMAS[name].versioned]
     versions = sources.stack(names, ["cont_id", "meas_cd", "start_dt", "end_dt"])
-    return interval_coverage(versions, ["src_name", "cont_id", "meas_cd"]).where("overlap_days + gap_days > 0")
+    # This shuffles and sorts the largest table, so a source travels as a small number and not as text.
+    numbered = versions.withColumn("src_name", F.array_position(F.lit(names), F.col("src_name")).cast("int"))
+    series = interval_coverage(numbered, ["cont_id", "src_name", "meas_cd"])
+    return series.where("overlap_days + gap_days > 0").select(
+        F.element_at(F.lit(names), F.col("src_name")).alias("src_name"), F.expr("* EXCEPT (src_name)")
+    )
 
 
 def cover_periods(sources: Sources) -> DataFrame:
@@ -92,7 +94,7 @@ def cover_periods(sources: Sources) -> DataFrame:
 
 def claim_timeliness(sources: Sources) -> DataFrame:
     """Claims and payouts per month of occurrence, by whether that month's run counted them, or why not."""
-    claims = sources["claim"].withColumns({"occurred": compact_date("d_vzniku_pu"), "reviewed": compact_date("d_revidacie")})
+    claims = with_claim_dates(sources["claim"])
     outcome = F.expr(
         """CASE WHEN reviewed IS NULL THEN 'unreviewed'
                 WHEN last_day(reviewed) != last_day(occurred) THEN 'other_month'
@@ -126,11 +128,12 @@ def numbers_delivered(sources: Sources) -> DataFrame:
     The running estimate merges the monthly sketches, so the feeds are read once. Numbers are hashed
     first because the sketch would skip an empty string.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("cpz"), HLL_PRECISION)
     monthly = (
         sources.stack(EVENT_FEEDS, ["cpz", "load_dt"])
         .where("cpz IS NOT NULL")
         .groupBy("src_name", month_key("load_dt").alias("month_id"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("cpz"), HLL_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
     so_far = Window.partitionBy("src_name").orderBy("month_id")
     return monthly.select(

@@ -121,6 +121,11 @@ def fact_fanout_audit(spark: SparkSession, folder: str, period: Period = DEFAULT
     return lineage.multiplied_policies(sources, stage_contracts(sources, period), period)
 
 
+def stale_customer_months(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The customers and months whose month-end run missed late feed rows: the months worth restating."""
+    return lineage.late_arrivals(Sources.from_folder(spark, folder), period)
+
+
 def history_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fill rate, range and mean of every stored feature in every month."""
     return drift.profile_features(Sources.from_folder(spark, folder)["history"])

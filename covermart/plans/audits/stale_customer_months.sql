@@ -1,0 +1,15 @@
+-- Feed rows loaded in a later month than they count for, by the customers who hold their numbers.
+WITH events(kind, cpz, happened, load_dt) AS (
+    SELECT 'claim', cpz, occurred, load_dt FROM dated_claims WHERE date_diff('month', occurred, reviewed) = 0
+    UNION ALL SELECT 'reminder', cpz, printed, load_dt FROM dated_reminders
+    UNION ALL SELECT 'cancellation', cpz, dt_canceled, load_dt FROM dated_cancellations WHERE feed IS NOT NULL
+)
+SELECT customerid, strftime(happened, '%Y%m')::INT AS month_id,
+       count(*) FILTER (kind = 'claim') AS late_claims,
+       count(*) FILTER (kind = 'reminder') AS late_reminders,
+       count(*) FILTER (kind = 'cancellation') AS late_cancellations,
+       max(load_dt) AS last_loaded
+FROM events
+JOIN (SELECT DISTINCT customerid, cont_acct AS cpz FROM contract_holders) USING (cpz)
+WHERE load_dt > last_day(happened)
+GROUP BY ALL

@@ -7,6 +7,7 @@ def _source_faults(source: SourceSchema) -> str:
     rows = f"SELECT {', '.join(f't.{name}' for name in source.columns)} FROM {source.table} t"
     if source.shares_table:
         rows += f" WHERE src_name = '{source.name}'"
+    never_valid = "(start_dt < end_dt) IS NOT TRUE" if source.versioned else "false"
     malformed = [
         rf"({name} IS NOT NULL AND try_strptime(regexp_extract({name}, '\A[0-9]{{8}}\z'), '%Y%m%d') IS NULL)"
         for name in source.columns
@@ -15,7 +16,7 @@ def _source_faults(source: SourceSchema) -> str:
     return f"""
 SELECT '{source.name}' AS src_name, count(*) AS row_count,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({rows}))) AS repeated_rows,
-       count(*) FILTER ({"(start_dt < end_dt) IS NOT TRUE" if source.versioned else "false"}) AS bad_intervals,
+       count(*) FILTER ({never_valid}) AS bad_intervals,
        count(*) FILTER ({" OR ".join(malformed) or "false"}) AS bad_dates
 FROM ({rows})
 """

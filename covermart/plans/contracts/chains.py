@@ -16,7 +16,8 @@ def chain_roots(sources: Sources, scratch: Scratch) -> DataFrame:
     links = sources["contract_relation"].selectExpr("child_cont_id AS node", "cont_id AS parent")
     for end in ("node", "parent"):
         links = spread_join(links, contracts.toDF(end), end, "left_semi")
-    children = nearest_roots(links, scratch).selectExpr("node AS cont_id", "root", "depth", "true AS has_parent")
+    roots = nearest_roots(links, scratch)
+    children = roots.selectExpr("node AS cont_id", "root", "depth", "true AS has_parent")
     return contracts.join(children, "cont_id", "left").selectExpr(
         "cont_id", "IF(has_parent, root, cont_id) AS root_id", "IF(has_parent, depth, 0) AS depth"
     )

@@ -50,7 +50,8 @@ def insurance_contracts(sources: Sources) -> DataFrame:
 
 def warehouse_numbers(sources: Sources) -> DataFrame:
     """Every contract's own number, as stored and as ``normalized`` for the feeds."""
-    return sources["contract"].select("cont_id", "cont_acct", normalize_number("cont_acct").alias("normalized"))
+    normalized = normalize_number("cont_acct")
+    return sources["contract"].select("cont_id", "cont_acct", normalized.alias("normalized"))
 
 
 def child_numbers(sources: Sources) -> DataFrame:
@@ -93,3 +94,9 @@ def holders(sources: Sources, day: date, hot_contracts: Sequence[int] | None = N
     )
     number = normalize_number(F.coalesce("child_acct", "cont_acct"))
     return numbered.select("customerid", "cont_id", number.alias("cont_acct"), "typ", COPIES)
+
+
+def number_owners(sources: Sources, day: date) -> DataFrame:
+    """The distinct pairs of ``cpz`` and ``customerid``: whom a feed row with that number concerns."""
+    held = holders(sources, day).where("cont_acct IS NOT NULL")
+    return held.selectExpr("cont_acct AS cpz", "customerid").distinct()

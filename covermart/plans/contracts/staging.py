@@ -31,7 +31,9 @@ def find_hot_contracts(sources: Sources) -> list[int]:
     return find_hot_keys(sources.stack(MULTIPLYING_SOURCES, ["cont_id"]), "cont_id")
 
 
-def stage_contracts(sources: Sources, period: Period, hot_contracts: Sequence[int] | None = None) -> DataFrame:
+def stage_contracts(
+    sources: Sources, period: Period, hot_contracts: Sequence[int] | None = None
+) -> DataFrame:
     """Holder, number, product, status, dates and amounts of each contract, with ``copies``.
 
     Overlapping versions all count, so a contract has a row for each combination of them. Cancelled

@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.functions.dates import valid_on
-from covermart.functions.flags import flag
+from covermart.functions.flags import is_one_of
 from covermart.operators.copies import COPIES, join_counted
 from covermart.operators.reshape import pivoted, union_all
 from covermart.sources.catalog import Sources
@@ -39,15 +38,11 @@ def products_on(sources: Sources, day: date) -> DataFrame:
 
 def status_types_on(sources: Sources, day: date) -> DataFrame:
     """The valid status descriptions. One is ``active`` unless it is a closed status or unknown."""
-    status = F.col("cont_stat_type_ds")
+    closed = is_one_of("cont_stat_type_ds", rules.CLOSED_STATUSES)
     return (
         sources["status_type"]
         .where(valid_on(day))
-        .select(
-            "cont_stat_type_cd",
-            status.alias("status"),
-            flag(~status.isin(*rules.CLOSED_STATUSES)).alias("active"),
-        )
+        .selectExpr("cont_stat_type_cd", "cont_stat_type_ds AS status", f"IF(NOT {closed}, 1, 0) AS active")
     )
 
 
@@ -63,15 +58,15 @@ def statuses_on(sources: Sources, day: date) -> DataFrame:
 def measures_on(sources: Sources, day: date) -> DataFrame:
     """One row per contract with any measure: the largest valid value of each amount and date."""
     posted = union_all(
-        sources[name].where(valid_on(day) & F.col("meas_cd").isin(*codes.values()))
+        sources[name].where(valid_on(day)).where(is_one_of("meas_cd", codes.values()))
         for name, codes in [
             ("contract_value", rules.AMOUNT_MEASURES),
             ("contract_date_history", rules.DATE_MEASURES),
         ]
     )
     return posted.groupBy("cont_id").agg(
-        *pivoted(F.max, "cont_val_am", "meas_cd", rules.AMOUNT_MEASURES),
-        *pivoted(F.max, "cont_dt_hist_dt", "meas_cd", rules.DATE_MEASURES),
+        *pivoted("max", "cont_val_am", "meas_cd", rules.AMOUNT_MEASURES),
+        *pivoted("max", "cont_dt_hist_dt", "meas_cd", rules.DATE_MEASURES),
     )
 
 

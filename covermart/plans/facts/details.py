@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.arithmetic import total
-from covermart.functions.flags import label_flags
+from covermart.functions.flags import is_one_of, label_flags
 from covermart.functions.identifiers import age_from_id
 from covermart.operators.copies import COPIES, join_counted
 from covermart.operators.reshape import pivoted
@@ -72,7 +71,7 @@ def property_flags(sources: Sources) -> DataFrame:
 
 def areas_by_space(sources: Sources) -> DataFrame:
     """Each number's square metres, in one column per kind of space; null for a space it lacks."""
-    return sources["property_area"].groupBy("cpz").agg(*pivoted(F.sum, "m2", "popis", rules.AREA_LABELS))
+    return sources["property_area"].groupBy("cpz").agg(*pivoted("sum", "m2", "popis", rules.AREA_LABELS))
 
 
 def areas_by_group(sources: Sources) -> DataFrame:
@@ -82,8 +81,6 @@ def areas_by_group(sources: Sources) -> DataFrame:
         "house_area": rules.HOUSE_AREAS,
         "built_area": rules.BUILDING_AREAS + rules.HOUSE_AREAS,
     }
-    sums = (
-        total(F.when(F.col("popis").isin([rules.AREA_LABELS[space] for space in spaces]), F.col("m2"))).alias(name)
-        for name, spaces in groups.items()
-    )
+    tests = {name: is_one_of("popis", map(rules.AREA_LABELS.get, areas)) for name, areas in groups.items()}
+    sums = (F.expr(f"coalesce(sum(m2) FILTER (WHERE {test}), 0) AS {name}") for name, test in tests.items())
     return sources["property_area"].groupBy("cpz").agg(*sums)

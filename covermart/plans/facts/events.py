@@ -18,6 +18,12 @@ def _in_last_month(column: str, period: Period) -> Column:
     return compact_date_between(column, period.month_ago + timedelta(days=1), period.as_of)
 
 
+def with_claim_dates(claims: DataFrame) -> DataFrame:
+    """Claims with the days on which they ``occurred`` and were ``reviewed``."""
+    days = {"occurred": compact_date("d_vzniku_pu"), "reviewed": compact_date("d_revidacie")}
+    return claims.withColumns(days)
+
+
 def is_denied() -> Column:
     """True for claims that were refused, or settled for exactly nothing."""
     return (F.col("likvidny") == rules.DENIED_OUTCOME) | F.expr("plnenie = 0")
@@ -43,13 +49,13 @@ def month_claims(sources: Sources, period: Period) -> DataFrame:
     A claim reviewed in a later month than it occurred is counted in neither; the
     ``uncounted_claims`` audit measures that. The report date may also be the day before the month.
     """
-    claims = sources["claim"].where(_in_last_month("d_vzniku_pu", period) & _in_last_month("d_revidacie", period))
-    dated = claims.withColumns({"occurred": compact_date("d_vzniku_pu"), "reviewed": compact_date("d_revidacie")})
-    return dated.select(
+    counted = _in_last_month("d_vzniku_pu", period) & _in_last_month("d_revidacie", period)
+    days_since_review = f"datediff(DATE'{period.as_of}', reviewed)"
+    return with_claim_dates(sources["claim"].where(counted)).select(
         "cpz",
         "occurred",
         "reviewed",
-        F.expr(f"IF(plnenie > 0, datediff(DATE'{period.as_of}', reviewed), {period.cap}) AS days_from_payout"),
+        F.expr(f"IF(plnenie > 0, {days_since_review}, {period.cap}) AS days_from_payout"),
         flag(compact_date_between("dat_hlasenia_pu", period.month_ago, period.as_of)).alias("hlasenie_pu"),
         F.expr("1 AS vznik_pu"),
         F.expr("1 AS revidacia_pu"),

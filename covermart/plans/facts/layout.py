@@ -53,7 +53,7 @@ FACT_COLUMNS = {
 }
 
 # The columns in which a null means "unknown" and stays. In all others it means "none".
-NULLABLE_COLUMNS = ("customerid", "cont_acct", "prod_src_val", "days_to_end", "payment_year", "num_payment_year")
+NULLABLE = ("customerid", "cont_acct", "prod_src_val", "days_to_end", "payment_year", "num_payment_year")
 
 # A cross-section of the fact that is narrow enough to look at.
 HEADLINE_COLUMNS = """
@@ -79,6 +79,7 @@ def as_facts(rows: DataFrame, period: Period) -> DataFrame:
         default = defaults.get(name, 0)
         if name not in present:
             return str(default)
-        return name if name in NULLABLE_COLUMNS else f"coalesce({name}, {default})"
+        return name if name in NULLABLE else f"coalesce({name}, {default})"
 
-    return rows.selectExpr(*(f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items()))
+    typed = (f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items())
+    return rows.selectExpr(*typed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.flags import flag
+from covermart.functions.flags import flags
 from covermart.sources.catalog import Sources
 
 LINE_COLUMNS = ("i_nonlife_ins", *rules.LINE_FLAGS, "leasing")
@@ -18,7 +18,7 @@ def product_lines(sources: Sources) -> DataFrame:
         sources["product_category"].select(
             "prod_src_val",
             F.expr(f"src_syst_cd <=> {rules.INSURER_SYSTEM} AS insurer"),
-            *(flag(rule).alias(name) for name, rule in (rules.LINE_FLAGS | rules.PRODUCT_TRAITS).items()),
+            *flags(rules.LINE_FLAGS | rules.PRODUCT_TRAITS),
         )
     )
     # Lines come from the insurer's rows only. A code without any keeps its traits and is in no line.

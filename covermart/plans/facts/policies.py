@@ -75,17 +75,15 @@ def by_number(feed_rows: DataFrame) -> DataFrame:
     return feed_rows.withColumnRenamed("cpz", "cont_acct")
 
 
-def multiplying_details(sources: Sources, period: Period) -> list[DataFrame]:
-    """The details of which a number can have several: trips, properties, reminders and claims."""
-    return [
-        by_number(rows).distinct()
-        for rows in (
-            details.travel_flags(sources["travel_detail"]),
-            details.property_flags(sources).drop(COPIES),
-            events.month_reminders(sources, period).drop("printed"),
-            events.month_claims(sources, period).drop("occurred", "reviewed"),
-        )
-    ]
+def multiplying_details(sources: Sources, period: Period) -> dict[str, DataFrame]:
+    """The distinct rows of each kind of detail of which a number can have several."""
+    kinds = {
+        "trips": details.travel_flags(sources["travel_detail"]),
+        "properties": details.property_flags(sources).drop(COPIES),
+        "reminders": events.month_reminders(sources, period).drop("printed"),
+        "claims": events.month_claims(sources, period).drop("occurred", "reviewed"),
+    }
+    return {name: by_number(rows).distinct() for name, rows in kinds.items()}
 
 
 def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
@@ -103,7 +101,7 @@ def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> D
         optional=[
             by_number(details.count_insured(sources, period.as_of.year)),
             by_number(details.areas_by_space(sources)),
-            *multiplying_details(sources, period),
+            *multiplying_details(sources, period).values(),
         ],
     )
     return as_facts(combined, period)

@@ -28,7 +28,8 @@ def contract_lines(spark: SparkSession, folder: str, period: Period = DEFAULT_PE
 
 def policy_terms(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Day counts, recent cancellation, payment frequency and trip days of every started policy."""
-    return expand(policies.derive_terms(reconcile_contracts(Sources.from_folder(spark, folder), period), period))
+    reconciled = reconcile_contracts(Sources.from_folder(spark, folder), period)
+    return expand(policies.derive_terms(reconciled, period))
 
 
 def travel_details(spark: SparkSession, folder: str) -> DataFrame:

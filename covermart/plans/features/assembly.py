@@ -45,7 +45,8 @@ def feature_rows(sources: Sources, groundwork: Groundwork) -> DataFrame:
     """The month's rows of the feature table: two keys and 139 features for every customer."""
     period = groundwork.period
     features = list(current_features(period).values())
-    rows = compute_current(sources, groundwork.staged, period, features, [groundwork.roles, groundwork.history_summary])
+    beside = [groundwork.roles, groundwork.history_summary]
+    rows = compute_current(sources, groundwork.staged, period, features, beside)
     formulas = history.history_formulas(_history_features(period)) | ROLE_FORMULAS
     columns = (formulas.get(name, name) for name in layout.FEATURES)
     return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *columns)
@@ -70,7 +71,8 @@ def selected_history_features(sources: Sources, period: Period, features: Sequen
     """``customerid`` and some history features, computing only the current features that they name."""
     named = set(re.findall(r"\w+", " ".join(feature.formula for feature in features)))
     needed = [feature for name, feature in current_features(period).items() if name in named]
-    rows = selected_features(sources, period, needed, [history.summarize_history(sources["history"], features)])
+    summary = history.summarize_history(sources["history"], features)
+    rows = selected_features(sources, period, needed, [summary])
     return rows.selectExpr("customerid", *history.history_formulas(features).values())
 
 

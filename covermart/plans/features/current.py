@@ -72,13 +72,12 @@ def _fact_star(sources: Sources, staged: DataFrame, cards: DataFrame, period: Pe
     """The fact table in its parts. Parts that multiply no row are left out unless they are ``read``."""
     if PRICE in read:
         cards = price_covers(cards, sources, staged, period)
-    single = (details.count_insured(sources, period.as_of.year), details.areas_by_group(sources))
-    sides = [
-        *(policies.by_number(side) for side in single if read.intersection(side.columns)),
-        *(
-            side.selectExpr("*", *(sql for beside, sql in DERIVED_DETAILS.items() if beside in side.columns))
-            for side in policies.multiplying_details(sources, period)
-        ),
-    ]
+    single = {
+        "insured": details.count_insured(sources, period.as_of.year),
+        "areas": details.areas_by_group(sources),
+    }
+    sides = {name: policies.by_number(side) for name, side in single.items() if read & set(side.columns)}
+    for name, side in policies.multiplying_details(sources, period).items():
+        sides[name] = side.selectExpr("*", *DERIVED_DETAILS.get(name, []))
     hub = policies.policy_variants(sources, staged, period)
     return Star(hub, sides, "cont_acct", fact_defaults(period), [as_facts(cards, period)])

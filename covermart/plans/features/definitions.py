@@ -6,7 +6,7 @@ and give it a place in ``layout``.
 
 from __future__ import annotations
 
-from covermart.operators.aggregates import DISTINCT, MAX, MIN, SUM, Feature, Measure
+from covermart.operators.aggregates import DISTINCT, EVERY_ROW, MAX, MIN, SUM, Feature, Measure
 from covermart.period import Period
 from covermart.sources.schemas import COUNT, INT, TOTAL
 
@@ -36,19 +36,19 @@ REGIONS = {"west": "west", "central": "middle", "east": "east", "capital": "capi
 ACTIVE = "active = 1"
 RUNNING = "active = 1 AND days_to_end > 0"
 
-# Columns that features need beyond the fact layout, by the detail column that each is derived beside.
+# Columns that features need beyond the fact layout, by the detail that they are derived on.
 DERIVED_DETAILS = {
-    "plnenie_pu": "IF(plnenie_pu > 0, 1, 0) AS paid",
-    "sum_owed": "IF(sum_owed > 0, 1, 0) AS owes",
-    "travel_ins_manual_labor": "greatest(travel_ins_manual_labor, travel_ins_nonmanual_labor) AS work_cover",
+    "claims": ["IF(plnenie_pu > 0, 1, 0) AS paid"],
+    "reminders": ["IF(sum_owed > 0, 1, 0) AS owes"],
+    "trips": ["greatest(travel_ins_manual_labor, travel_ins_nonmanual_labor) AS work_cover"],
 }
 
 
-def summed(name: str, value: str, where: str = "true", data_type: str = COUNT) -> Feature:
+def summed(name: str, value: str, where: str = EVERY_ROW, data_type: str = COUNT) -> Feature:
     return Feature(name, data_type, "coalesce({0}, 0)", (Measure(SUM, value, where),))
 
 
-def highest(name: str, value: str, where: str = "true", data_type: str = INT) -> Feature:
+def highest(name: str, value: str, where: str = EVERY_ROW, data_type: str = INT) -> Feature:
     return Feature(name, data_type, "coalesce({0}, 0)", (Measure(MAX, value, where),))
 
 
@@ -62,7 +62,7 @@ def ratio(name: str, numerator: str, denominator: str) -> Feature:
     return Feature(name, "double", formula, (Measure(SUM, numerator), Measure(SUM, denominator)))
 
 
-def fewest_days(name: str, days: str, cap: int, where: str = "true") -> Feature:
+def fewest_days(name: str, days: str, cap: int, where: str = EVERY_ROW) -> Feature:
     """The least day count, where ``cap`` is both the ceiling and the answer if no row qualifies."""
     return Feature(name, INT, f"least({{0}}, {cap})", (Measure(MIN, days, where),))
 
@@ -110,7 +110,7 @@ def premiums(period: Period) -> list[Feature]:
         return summed(name, "payment_year", f"{ACTIVE} AND {among}", TOTAL)
 
     return [
-        premium("sum_payment_year_ins", "true"),
+        premium("sum_payment_year_ins", EVERY_ROW),
         premium("sum_payment_year_life_ins", "i_nonlife_ins = 0"),
         premium("sum_payment_year_nonlife_ins", "i_nonlife_ins = 1"),
         summed("c_payment_year_ins", "num_payment_year", ACTIVE),
@@ -155,7 +155,7 @@ def properties(period: Period) -> list[Feature]:
     ]
 
 
-def claims_and_arrears(period: Period) -> list[Feature]:
+def claims_arrears(period: Period) -> list[Feature]:
     return [
         summed("c_claim_ins_m", "hlasenie_pu"),
         summed("c_event_ins_m", "vznik_pu"),
@@ -196,7 +196,7 @@ def travel(period: Period) -> list[Feature]:
     ]
 
 
-GROUPS = (portfolio, line_counts, premiums, line_timing, properties, claims_and_arrears, travel)
+GROUPS = (portfolio, line_counts, premiums, line_timing, properties, claims_arrears, travel)
 
 
 def current_features(period: Period) -> dict[str, Feature]:

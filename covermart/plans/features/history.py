@@ -6,14 +6,14 @@ months. Months are addressed by the calendar, so a month that a customer missed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.functions.arithmetic import ratio_or_zero
 from covermart.functions.dates import month_number
-from covermart.functions.flags import flag
 from covermart.operators.aggregates import MAX, SUM, Feature, Measure, aggregate, name_measures
 from covermart.period import Period
 from covermart.plans.features.definitions import LIFE_LINES, NONLIFE_LINES
@@ -78,31 +78,45 @@ def trailing(period: Period) -> list[Feature]:
 
 
 def life_mix(period: Period) -> list[Feature]:
-    """Whether life and non-life cover was opened, and held, in the last quarter and year."""
-
-    def exceeds(more: Sequence[str], less: Sequence[str]) -> str:
-        return f"{' + '.join(more)} > {' + '.join(less) or 0}"
-
-    def now_or_before(stem: str, suffix: str, now: str, more: Sequence[str], less: Sequence[str]) -> Feature:
-        """1 if ``now`` holds, or if the stored sums of ``more`` exceed those of ``less``."""
-        sums = tuple(Measure(SUM, column, stored_months(period, WINDOWS[suffix])) for column in (*more, *less))
-        slots = [f"{{{position}}}" for position in range(len(sums))]
-        before = exceeds(slots[: len(more)], slots[len(more) :])
-        return Feature(f"{stem}_{suffix}", INT, f"IF({now} OR {before}, 1, 0)", sums)
+    """Whether life and non-life cover was opened, and held, in the last quarter and year.
 
+    Non-life cover is not stored by line, so it shows as more policies than the life lines explain.
+    """
+    held_life, held_other = Excess(HELD_LIFE), Excess(["c_active_ins"], HELD_LIFE)
     opened, held = [], []
-    for suffix, opened_life in STORED_OPENED_LIFE.items():
+    for suffix, window in WINDOWS.items():
+        months, life_openings = stored_months(period, window), STORED_OPENED_LIFE[suffix]
+        other_openings = Excess(["c_opened_ins"], life_openings)
         opened += [
-            now_or_before("i_opened_life_ins", suffix, exceeds(OPENED_LIFE, []), opened_life, []),
-            now_or_before("i_opened_nonlife_ins", suffix, exceeds(OPENED_NONLIFE, []), ["c_opened_ins"], opened_life),
+            _either(f"i_opened_life_ins_{suffix}", Excess(OPENED_LIFE), Excess(life_openings), months),
+            _either(f"i_opened_nonlife_ins_{suffix}", Excess(OPENED_NONLIFE), other_openings, months),
         ]
         held += [
-            now_or_before("i_life_ins", suffix, exceeds(HELD_LIFE, []), HELD_LIFE, []),
-            now_or_before("i_nonlife_ins", suffix, exceeds(["c_active_ins"], HELD_LIFE), ["c_active_ins"], HELD_LIFE),
+            _either(f"i_life_ins_{suffix}", held_life, held_life, months),
+            _either(f"i_nonlife_ins_{suffix}", held_other, held_other, months),
         ]
     return opened + held
 
 
+@dataclass(frozen=True)
+class Excess:
+    """The test that the counts ``more`` add up to more than the counts ``less``, or than 0."""
+
+    more: Sequence[str]
+    less: Sequence[str] = ()
+
+    def sql(self, term: Callable[[str], str] = str) -> str:
+        return f"{' + '.join(map(term, self.more))} > {' + '.join(map(term, self.less)) or 0}"
+
+
+def _either(name: str, now: Excess, before: Excess, months: str) -> Feature:
+    """1 if ``now`` holds for the current month, or ``before`` for the sums over the stored ``months``."""
+    columns = [*before.more, *before.less]
+    sums = tuple(Measure(SUM, column, months) for column in columns)
+    stored = before.sql(lambda column: f"{{{columns.index(column)}}}")
+    return Feature(name, INT, f"IF({now.sql()} OR {stored}, 1, 0)", sums)
+
+
 GROUPS = (change, trailing, life_mix)
 
 
@@ -134,20 +148,28 @@ def rolling_windows(history: DataFrame) -> DataFrame:
     Copies are removed first, so a customer's window holds one row per month at most.
     """
     months = without_copies(history).withColumn("month", month_number("month_id")).where("month IS NOT NULL")
-    by_month = Window.partitionBy("customerid").orderBy("month")
-    windows = {suffix: by_month.rangeBetween(1 - length, 0) for suffix, length in WINDOWS.items()}
-
-    def months_ago(column: str, count: int):
-        return F.zeroifnull(F.max(column).over(by_month.rangeBetween(-count, -count)))
 
-    rise = F.zeroifnull("c_active_ins") - months_ago("c_active_ins", 1)
-    earlier_premium = months_ago("sum_payment_year_ins", QUARTER)
-    return months.select(
+    def over(aggregate_sql: str, first: int, last: int) -> str:
+        """The aggregate over the customer's months from ``first`` to ``last`` months ago, or 0."""
+        frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
+        return f"coalesce({aggregate_sql} OVER (PARTITION BY customerid ORDER BY month {frame}), 0)"
+
+    roll_ups = {
+        "payout": ("sum(sum_payout_ins_m)", TOTAL),
+        "claims": ("sum(c_claim_ins_m)", COUNT),
+        "owed": ("max(IF(i_owed_ins_m = 1, 1, 0))", INT),
+    }
+    rolled = months.selectExpr(
         "customerid",
         "month_id",
-        *(F.zeroifnull(F.sum("sum_payout_ins_m").over(w)).cast(TOTAL).alias(f"payout_{s}") for s, w in windows.items()),
-        *(F.zeroifnull(F.sum("c_claim_ins_m").over(w)).alias(f"claims_{s}") for s, w in windows.items()),
-        *(F.max(flag("i_owed_ins_m = 1")).over(w).alias(f"owed_{s}") for s, w in windows.items()),
-        F.greatest(rise, F.lit(0)).alias("active_rise"),
-        ratio_or_zero(F.zeroifnull("sum_payment_year_ins") - earlier_premium, earlier_premium).alias("premium_change"),
+        *(
+            f"CAST({over(aggregate_sql, window - 1, 0)} AS {data_type}) AS {stem}_{suffix}"
+            for stem, (aggregate_sql, data_type) in roll_ups.items()
+            for suffix, window in WINDOWS.items()
+        ),
+        f"greatest(coalesce(c_active_ins, 0) - {over('max(c_active_ins)', 1, 1)}, 0) AS active_rise",
+        "coalesce(sum_payment_year_ins, 0) AS premium",
+        f"{over('max(sum_payment_year_ins)', QUARTER, QUARTER)} AS earlier",
     )
+    premium_change = ratio_or_zero(F.col("premium") - F.col("earlier"), F.col("earlier"))
+    return rolled.withColumn("premium_change", premium_change).drop("premium", "earlier")

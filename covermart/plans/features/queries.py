@@ -41,7 +41,7 @@ def features_property(spark: SparkSession, folder: str, period: Period = DEFAULT
 
 def features_claims_arrears(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The month's claims, denials, payouts, reminders and premium owed."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.claims_and_arrears(period))
+    return selected_features(Sources.from_folder(spark, folder), period, definitions.claims_arrears(period))
 
 
 def features_travel(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -54,7 +54,8 @@ def customer_month(
 ) -> DataFrame:
     """Write all 113 features of the current month to ``target``, and return the headline ones."""
     declared = definitions.current_features(period)
-    rows = selected_features(Sources.from_folder(spark, folder), period, [declared[name] for name in layout.CURRENT_FEATURES])
+    in_order = [declared[name] for name in layout.CURRENT_FEATURES]
+    rows = selected_features(Sources.from_folder(spark, folder), period, in_order)
     stored = store(rows.selectExpr(f"{period.month_id} AS month_id", "*"), "customer_month", target)
     return stored.select(layout.CURRENT_HEADLINES)
 

@@ -14,14 +14,17 @@ from covermart.plans.identity.links import company_payers, matched_links
 from covermart.sources.catalog import Sources
 
 # SQL for each feature once the roles are left-joined to the customers.
-ROLE_FORMULAS = {name: f"coalesce({name}, 0) AS {name}" for name in ("i_key_employee_ins", "i_life_assured_ins")}
+ROLE_FORMULAS = {
+    name: f"coalesce({name}, 0) AS {name}" for name in ("i_key_employee_ins", "i_life_assured_ins")
+}
 
 
 def life_roles(sources: Sources, staged: DataFrame, day: date) -> DataFrame:
     """The customers who are life-assured on a policy in force; a key employee's is paid by a company."""
+    running = staged.where(in_force(day))
     evidence = union_all(
         [
-            staged.where(in_force(day)).selectExpr("cont_acct AS cpz", "true AS in_force", "0 AS company_paid"),
+            running.selectExpr("cont_acct AS cpz", "true AS in_force", "0 AS company_paid"),
             company_payers(sources).selectExpr("cpz", "false AS in_force", "1 AS company_paid"),
         ]
     )

@@ -28,7 +28,9 @@ def cluster_parties(sources: Sources, day: date, scratch: Scratch) -> DataFrame:
         F.min("party_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return parties.join(spread_join(members, clusters, "component"), "party_id", "left").selectExpr(
-        "party_id", "coalesce(cluster_id, party_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+        "party_id",
+        "coalesce(cluster_id, party_id) AS cluster_id",
+        "coalesce(cluster_size, 1) AS cluster_size",
     )
 
 

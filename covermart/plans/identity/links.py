@@ -27,16 +27,44 @@ def open_persons(sources: Sources, day: date) -> DataFrame:
     )
 
 
+def _candidates(sources: Sources, day: date) -> DataFrame:
+    """The customers that each national id could belong to, with their ``standing``; the least is best.
+
+    The party of the lowest source system stands first, and then the newest person row.
+    """
+    people = sources["party"].where(f"party_subtp_cd = {rules.PERSON_SUBTYPE}")
+    relations = customer_relations(sources, day)
+    customers = relations.groupBy("party_id").agg(F.min("customerid").alias("customerid"))
+    return spread_join(open_persons(sources, day), people.join(customers, "party_id"), "party_id").selectExpr(
+        "party_indiv_rc", "customerid", "struct(src_syst_cd, -unix_date(start_dt)) AS standing"
+    )
+
+
 def customer_by_national_id(sources: Sources, day: date) -> DataFrame:
-    """One customer per national id.
+    """One customer per national id: of the candidates with the best standing, the smallest."""
+    winners = best_per_key(_candidates(sources, day), ["party_indiv_rc"], [F.col("standing")], ["customerid"])
+    return winners.select("customerid", "party_indiv_rc")
 
-    The party of the lowest source system wins, then the newest person row, then the smallest customer.
+
+def contested_ids(sources: Sources, day: date) -> DataFrame:
+    """The national ids whose parties lead to several ``customers``, and the one that is chosen.
+
+    ``arbitrary`` is 1 where another customer stands just as well and loses only by its larger id.
     """
-    customers = customer_relations(sources, day).groupBy("party_id").agg(F.min("customerid").alias("customerid"))
-    people = sources["party"].where(f"party_subtp_cd = {rules.PERSON_SUBTYPE}").select("party_id", "src_syst_cd")
-    candidates = spread_join(open_persons(sources, day), people.join(customers, "party_id"), "party_id")
-    order = [F.col("src_syst_cd"), -F.unix_date("start_dt"), F.col("customerid")]
-    return best_per_key(candidates, ["party_indiv_rc"], order, ["customerid"]).select("customerid", "party_indiv_rc")
+    claims = (
+        _candidates(sources, day)
+        .where("party_indiv_rc IS NOT NULL")
+        .groupBy("party_indiv_rc", "customerid")
+        .agg(F.min("standing").alias("standing"))
+    )
+    smallest_best = "min_by(customerid, struct(standing, customerid))"
+    largest_best = "min_by(customerid, struct(standing, ~customerid))"
+    per_id = claims.groupBy("party_indiv_rc").agg(
+        F.expr("count(*) AS customers"),
+        F.expr(f"{smallest_best} AS customerid"),
+        F.expr(f"int({smallest_best} != {largest_best}) AS arbitrary"),
+    )
+    return per_id.where("customers > 1")
 
 
 def _assured(sources: Sources) -> DataFrame:
@@ -51,7 +79,8 @@ def stated_links(sources: Sources) -> DataFrame:
 def matched_links(sources: Sources, day: date) -> DataFrame:
     """``cpz`` and ``customerid`` of the life-assured persons whose national id finds a customer."""
     assured = _assured(sources).selectExpr("cpz", "ni_number AS party_indiv_rc")
-    return spread_join(assured, customer_by_national_id(sources, day), "party_indiv_rc").select("cpz", "customerid")
+    customers = customer_by_national_id(sources, day)
+    return spread_join(assured, customers, "party_indiv_rc").select("cpz", "customerid")
 
 
 def company_payers(sources: Sources) -> DataFrame:
@@ -73,7 +102,9 @@ def compare_links(sources: Sources, day: date) -> DataFrame:
             matched_links(sources, day).withColumn("stated", F.lit(False)),
         ]
     )
-    agreement = "CASE WHEN matched_rows = 0 THEN 'direct_only' WHEN direct_rows = 0 THEN 'matched_only' ELSE 'both' END"
+    agreement = """CASE WHEN matched_rows = 0 THEN 'direct_only'
+                        WHEN direct_rows = 0 THEN 'matched_only'
+                        ELSE 'both' END"""
     return (
         links.where("cpz IS NOT NULL")
         .groupBy("cpz", "customerid")

@@ -17,6 +17,11 @@ def identity_map(spark: SparkSession, folder: str, period: Period = DEFAULT_PERI
     return links.customer_by_national_id(Sources.from_folder(spark, folder), period.as_of)
 
 
+def identity_conflicts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """National ids that several customers share, so that life cover may be credited to the wrong one."""
+    return links.contested_ids(Sources.from_folder(spark, folder), period.as_of)
+
+
 def assured_links(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Life-assured persons, linked to customers through their national id."""
     return links.matched_links(Sources.from_folder(spark, folder), period.as_of)

@@ -3,7 +3,9 @@
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 
-_HOLDINGS = "SELECT cont_id, customerid, max(active) AS active, max(insurance_premium) AS premium FROM ({}) GROUP BY ALL"
+_HOLDINGS = """
+SELECT cont_id, customerid, max(active) AS active, max(insurance_premium) AS premium FROM ({}) GROUP BY ALL
+"""
 
 CHANGED_CONTRACTS_SQL = f"""
 SELECT cont_id, customerid,

@@ -38,10 +38,11 @@ def in_force_by_month(sources: Sources, months: Sequence[int]) -> DataFrame:
     def mask(conditions: Sequence[str]) -> str:
         return " | ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
 
+    in_term = versions.in_term_spans(sources).where(in_range)
     evidence = union_all(
         [
             insurance_contracts(sources).selectExpr("cont_id", "true AS in_scope"),
-            versions.in_term_spans(sources).where(in_range).selectExpr("cont_id", f"{mask(valid)} AS in_term"),
+            in_term.selectExpr("cont_id", f"{mask(valid)} AS in_term"),
             versions.recorded_cancellations(sources),
             versions.premium_versions(sources).where(in_range),
         ]
@@ -102,9 +103,10 @@ def cover_on_claim_days(sources: Sources, period: Period) -> DataFrame:
     held = holders(sources, period.as_of).selectExpr("cont_id", "cont_acct AS cpz")
     contracts = store(spread_join(held, claimed, "cpz", "left_semi").distinct(), "claimed_contracts")
 
+    in_term = versions.in_term_spans(sources).selectExpr("*", "1 AS in_term")
     # Versions with equal dates are merged first: a group policy posts a premium for every member.
     spans = (
-        union_all([versions.in_term_spans(sources).selectExpr("*", "1 AS in_term"), versions.premium_versions(sources)])
+        union_all([in_term, versions.premium_versions(sources)])
         .groupBy("cont_id", "start_dt", "end_dt")
         .agg(F.max("in_term").alias("in_term"), F.max("annual_premium").alias("annual_premium"))
     )
@@ -112,5 +114,8 @@ def cover_on_claim_days(sources: Sources, period: Period) -> DataFrame:
         claim_days, spread_join(spans, contracts, "cont_id"), "cpz", "occurred", ["in_term", "annual_premium"]
     )
     return cover.join(contracts.groupBy("cpz").count(), "cpz", "left").selectExpr(
-        "cpz", "occurred", "claims", "coalesce(count, 0) AS contracts", "coalesce(in_term, 0) AS in_term", "annual_premium"
+        *claim_days.columns,
+        "coalesce(count, 0) AS contracts",
+        "coalesce(in_term, 0) AS in_term",
+        "annual_premium",
     )

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.functions.flags import is_one_of
 from covermart.operators.copies import collapse
 from covermart.operators.reshape import union_all
 from covermart.sources.schemas import (
@@ -43,7 +44,8 @@ def conform(frame: DataFrame, columns: Mapping[str, str], owner: str) -> DataFra
     missing = [name for name in columns if name not in stored]
     if missing:
         raise SourceError(f"{owner} lacks the column(s) {', '.join(missing)}")
-    return frame.selectExpr(*(f"CAST(`{stored[name]}` AS {kind}) AS {name}" for name, kind in columns.items()))
+    typed = (f"CAST(`{stored[name]}` AS {kind}) AS {name}" for name, kind in columns.items())
+    return frame.selectExpr(*typed)
 
 
 class Sources:
@@ -76,7 +78,8 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Sources:
         """Sources stored as ``<folder>/<table>.<file_format>``, in a format that carries its schema."""
-        return cls.from_tables(lambda name: spark.read.load(table_path(folder, name, file_format), file_format))
+        reader = spark.read.format(file_format)
+        return cls.from_tables(lambda name: reader.load(table_path(folder, name, file_format)))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
@@ -106,7 +109,7 @@ class Sources:
         """A whole stored table, whichever sources its rows belong to."""
         return self._table(name)
 
-    def stack(self, names: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    def stack(self, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """The rows of several sources as ``src_name`` and ``columns``, scanning each table once.
 
         A column is null in the rows of a source that does not declare it.
@@ -121,7 +124,9 @@ class Sources:
             owners = [name for name in group if column in SCHEMAS[name].columns]
             if not owners:
                 return f"CAST(NULL AS {types[column]}) AS {column}"
-            return column if owners == group else f"IF({_is_source(owners)}, {column}, NULL) AS {column}"
+            if owners == group:
+                return column
+            return f"IF({is_one_of(SOURCE_COLUMN, owners)}, {column}, NULL) AS {column}"
 
         return union_all(map(rows_of, self._stored_together(names)))
 
@@ -162,9 +167,6 @@ class Sources:
 
     def _rows(self, group: Sequence[str]) -> DataFrame:
         """The rows of sources that are stored together."""
+        stored = self._stored(group[0])
         shared = SCHEMAS[group[0]].shares_table and group[0] not in self._frames
-        return self._stored(group[0]).where(_is_source(group)) if shared else self._stored(group[0])
-
-
-def _is_source(names: Iterable[str]) -> str:
-    return f"{SOURCE_COLUMN} IN ({', '.join(map(repr, names))})"
+        return stored.where(is_one_of(SOURCE_COLUMN, group)) if shared else stored

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.operators.reshape import no_rows
 from covermart.sources import files
 from covermart.sources.schemas import ddl
 
@@ -54,7 +55,7 @@ class FeatureTable:
         reader = self.spark.read.option("basePath", self.path)
         if columns is not None:
             if not months:
-                return self.spark.createDataFrame([], ddl(columns))
+                return no_rows(self.spark, columns)
             reader = reader.schema(ddl(columns))
         return reader.parquet(*map(self._folder, months)).selectExpr(MONTH, f"* EXCEPT ({MONTH})")
 

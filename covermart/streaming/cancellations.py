@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from covermart.functions.dates import compact_date
 from covermart.operators.ranking import best_per_key
 from covermart.rules import CANCELLATION_FEEDS
+from covermart.sources.schemas import DATE, INT, TEXT
 from covermart.streaming import feeds
 from covermart.streaming.upsert import PartitionedTable, journal_of
 
@@ -16,8 +17,8 @@ DEFAULT_BUCKETS = 16
 
 
 def cancel_dates_table(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = "cpz string, src_name string, dt_canceled date, load_dt date, bucket int"
-    return PartitionedTable(spark, path, schema, "bucket")
+    columns = dict(cpz=TEXT, src_name=TEXT, dt_canceled=DATE, load_dt=DATE, bucket=INT)
+    return PartitionedTable(spark, path, columns, "bucket")
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
@@ -50,4 +51,4 @@ def start_cancel_dates(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, winning_reports, journal_of(checkpoint, batch_id))
 
-    return feeds.start(cancellations.sparkSession, reports.writeStream.foreachBatch(merge), checkpoint, interval)
+    return feeds.start(table.spark, reports.writeStream.foreachBatch(merge), checkpoint, interval)

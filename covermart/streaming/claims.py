@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, month_key
-from covermart.operators.ranking import best_per_key
 from covermart.plans.facts.events import is_denied
+from covermart.sources.schemas import COUNT, INT, TEXT, TOTAL
 from covermart.streaming import feeds
-from covermart.streaming.upsert import PartitionedTable, journal_of
+from covermart.streaming.upsert import PartitionedTable, journal_of, latest_totals
 
 
 def claim_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = "cpz string, month_id int, claims bigint, paid bigint, denied bigint, payouts decimal(28,2)"
-    return PartitionedTable(spark, path, schema, "month_id")
+    columns = dict(cpz=TEXT, month_id=INT, claims=COUNT, paid=COUNT, denied=COUNT, payouts=TOTAL)
+    return PartitionedTable(spark, path, columns, "month_id")
 
 
 def monthly_claim_totals(claims: DataFrame) -> DataFrame:
@@ -34,13 +34,12 @@ def monthly_claim_totals(claims: DataFrame) -> DataFrame:
     )
 
 
-def start_claim_totals(claims: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_claim_totals(
+    claims: DataFrame, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Stream claims into the totals table at ``target``. A batch rewrites only the months it touches."""
     table = claim_totals_table(claims.sparkSession, target)
-
-    def newest(totals: DataFrame) -> DataFrame:
-        # Claims are only ever added, so the total with the most of them is the latest.
-        return best_per_key(totals, ["cpz", "month_id"], [-F.col("claims")], ["claims", "paid", "denied", "payouts"])
+    newest = latest_totals(["cpz", "month_id"], "claims")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, newest, journal_of(checkpoint, batch_id))

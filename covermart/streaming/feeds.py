@@ -32,7 +32,9 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
     """Start a query that polls every ``interval``, or else takes in what has arrived and ends.
 
     The state settings apply to this query alone, and only where the session has not chosen its own.

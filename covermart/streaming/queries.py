@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.period import DEFAULT_PERIOD, Period
-from covermart.plans.contracts.holders import holders
+from covermart.plans.contracts.holders import number_owners
 from covermart.sources.catalog import Sources
+from covermart.sources.schemas import ddl
 from covermart.sources.scratch import Scratch
 from covermart.streaming import cancellations, claims, reminders
 from covermart.streaming.feeds import read_feed
@@ -32,7 +33,8 @@ def stream_claim_totals(spark: SparkSession, folder: str, target: str | None = N
 def stream_cancellation_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The current cancel date of each contract number, merged from the three arriving feeds."""
     table, checkpoint = _locations(spark, target)
-    cancellations.start_cancel_dates(read_feed(spark, folder, "cancellation"), table, checkpoint).awaitTermination()
+    feed = read_feed(spark, folder, "cancellation")
+    cancellations.start_cancel_dates(feed, table, checkpoint).awaitTermination()
     return cancellations.cancel_dates_table(spark, table).read().drop("bucket")
 
 
@@ -41,16 +43,18 @@ def stream_reminder_arrears(
 ) -> DataFrame:
     """Each customer's monthly reminders and arrears, with redelivered reminders counted once."""
     table, checkpoint = _locations(spark, target)
-    held = holders(Sources.from_folder(spark, folder), period.as_of)
+    feed = read_feed(spark, folder, "reminder")
     with Scratch(spark) as scratch:
-        owners = scratch.store(held.selectExpr("cont_acct AS cpz", "customerid").distinct(), "owners")
-        reminders.start_arrears(read_feed(spark, folder, "reminder"), owners, table, checkpoint).awaitTermination()
+        owners = scratch.store(number_owners(Sources.from_folder(spark, folder), period.as_of), "owners")
+        reminders.start_arrears(feed, owners, table, checkpoint).awaitTermination()
     return reminders.arrears_table(spark, table).read()
 
 
-def stream_reminders_before_cancellation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_reminders_before_cancellation(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """The cancellations that followed a payment reminder within 90 days, matched across two streams."""
     table, checkpoint = _locations(spark, target)
     streams = read_feed(spark, folder, "reminder"), read_feed(spark, folder, "cancellation")
     reminders.start_reminded_cancellations(*streams, table, checkpoint).awaitTermination()
-    return spark.read.schema(reminders.PAIR_SCHEMA).parquet(table)
+    return spark.read.schema(ddl(reminders.PAIR_COLUMNS)).parquet(table)

@@ -9,17 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, month_key
 from covermart.operators.joins import spread_join
-from covermart.operators.ranking import best_per_key
+from covermart.sources.schemas import COUNT, DATE, ID, INT, TEXT, TOTAL
 from covermart.streaming import feeds
-from covermart.streaming.upsert import PartitionedTable, journal_of
+from covermart.streaming.upsert import PartitionedTable, journal_of, latest_totals
 
 FOLLOW_UP_DAYS = 90
-PAIR_SCHEMA = "cpz string, dt_canceled date, printed date, days_between int"
+
+NUMBER_COLUMNS = dict(cpz=TEXT, month_id=INT, reminders=COUNT, sum_owed=TOTAL, last_printed=DATE)
+ARREARS_COLUMNS = dict(
+    customerid=ID, month_id=INT, reminders=COUNT, policies=COUNT, sum_owed=TOTAL, last_printed=DATE
+)
+PAIR_COLUMNS = dict(cpz=TEXT, dt_canceled=DATE, printed=DATE, days_between=INT)
 
 
 def arrears_table(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = "customerid bigint, month_id int, reminders bigint, policies bigint, sum_owed decimal(28,2), last_printed date"
-    return PartitionedTable(spark, path, schema, "month_id")
+    return PartitionedTable(spark, path, ARREARS_COLUMNS, "month_id")
 
 
 def _printed(reminders: DataFrame) -> DataFrame:
@@ -36,12 +40,8 @@ def start_arrears(
     """
     spark = reminders.sparkSession
     by_customer = arrears_table(spark, target)
-    schema = "cpz string, month_id int, reminders bigint, sum_owed decimal(28,2), last_printed date"
-    by_number = PartitionedTable(spark, f"{checkpoint}/by_number", schema, "month_id")
-
-    def newest(totals: DataFrame) -> DataFrame:
-        # Reminders are only ever added, so the total with the most of them is the latest.
-        return best_per_key(totals, ["cpz", "month_id"], [-F.col("reminders")], ["reminders", "sum_owed", "last_printed"])
+    by_number = PartitionedTable(spark, f"{checkpoint}/by_number", NUMBER_COLUMNS, "month_id")
+    newest = latest_totals(["cpz", "month_id"], "reminders")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         months = by_number.upsert(batch, newest, journal_of(checkpoint, batch_id))
@@ -59,7 +59,8 @@ def start_arrears(
             F.max("printed").alias("last_printed"),
         )
     )
-    return feeds.start(spark, totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint, interval)
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    return feeds.start(spark, writer, checkpoint, interval)
 
 
 def _per_customer(number_totals: DataFrame, owners: DataFrame) -> DataFrame:
@@ -75,23 +76,27 @@ def _per_customer(number_totals: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def reminded_cancellations(reminders: DataFrame, cancellations: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+def reminded_cancellations(
+    reminders: DataFrame, cancellations: DataFrame, days: int = FOLLOW_UP_DAYS
+) -> DataFrame:
     """Pair each distinct cancellation with each distinct reminder of its number up to ``days`` before.
 
     Both sides join on a slot of time as well as the number, and a reminder waits in its own slot and
     the next. A row thus meets the rows of half a year, not its number's whole past. There is no
     watermark, because either side may arrive any time after the other.
     """
-    width = days + 1
+
+    def slot(day: str) -> str:
+        return f"floor(unix_date({day}) / {days + 1})"
+
+    slots = f"sequence({slot('printed')}, {slot(f'printed + {days}')})"
     printed = _printed(reminders).select("cpz", "printed").dropDuplicates()
-    waiting = printed.selectExpr(
-        "*", f"explode(sequence(floor(unix_date(printed) / {width}), floor((unix_date(printed) + {days}) / {width}))) AS slot"
-    )
+    waiting = printed.selectExpr("*", f"explode({slots}) AS slot")
     canceled = (
         cancellations.select("cpz", compact_date("dat_storna").alias("dt_canceled"))
         .dropna()
         .dropDuplicates()
-        .selectExpr("*", f"floor(unix_date(dt_canceled) / {width}) AS slot")
+        .selectExpr("*", f"{slot('dt_canceled')} AS slot")
     )
     return (
         canceled.join(waiting, ["cpz", "slot"])
@@ -104,5 +109,6 @@ def start_reminded_cancellations(
     reminders: DataFrame, cancellations: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of reminder and cancellation, exactly once, to the table at ``target``."""
-    writer = reminded_cancellations(reminders, cancellations).writeStream.format("parquet").option("path", target)
+    pairs = reminded_cancellations(reminders, cancellations)
+    writer = pairs.writeStream.format("parquet").option("path", target)
     return feeds.start(reminders.sparkSession, writer, checkpoint, interval)

@@ -2,59 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from covermart.operators.reshape import union_all
+from covermart.operators.ranking import best_per_key
+from covermart.operators.reshape import no_rows, union_all
 from covermart.sources import files
+from covermart.sources.schemas import ddl
 from covermart.sources.scratch import OwnFolder
 
-# Marks a copy of merged partitions as complete.
+# Marks a saved copy of merged partitions as complete.
 COMPLETE_MARKER = "_COMPLETE"
 
+# Picks one row per key from stored and new rows. Offering a row twice must not change its pick.
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table at ``path`` with the columns of the DDL ``schema``, partitioned by one of them."""
+    """A Parquet table at ``path``, partitioned by one of its ``columns`` that has few values."""
 
     spark: SparkSession
     path: str
-    schema: str
+    columns: Mapping[str, str]
     partition: str
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        folders = [self.path] if partitions is None else self._folders(partitions)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-        return rows.select(StructType.fromDDL(self.schema).names)
+        folders = self._stored_folders(partitions)
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        return self._reader().option("basePath", self.path).parquet(*folders).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into, and no others."""
         writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
 
-    def upsert(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], journal: str) -> list[int]:
-        """Merge ``batch`` into the partitions that it touches, and return those.
+    def upsert(self, batch: DataFrame, resolve: Resolver, journal: str) -> list[int]:
+        """Merge ``batch`` into the partitions that it touches, and return those. A replay is harmless.
 
-        ``resolve`` picks one row per key from stored and new rows. It must pick the same when a row
-        is offered twice, which makes replaying a batch harmless. Partitions are swapped one by one,
-        so their new content is first saved under ``journal``, a folder for this batch alone. If a
-        run stops in mid-swap, the replay finds there whatever the table lost.
+        Partitions are swapped one by one, so their new content is first saved under ``journal``, a
+        path for this batch alone. If a run stops in mid-swap, the replay finds there whatever the
+        table lost.
         """
         batch.persist()
         try:
             touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
             saved = files.folders_holding(self.spark, f"{journal}-*/*/{COMPLETE_MARKER}")
-            known = [self.read(touched), *(self.spark.read.schema(self.schema).parquet(path) for path in saved)]
-            merged = resolve(union_all([*known, batch]))
-            if saved or any(files.exists(self.spark, folder) for folder in self._folders(touched)):
+            merged = resolve(union_all([self.read(touched), *map(self._reader().parquet, saved), batch]))
+            if saved or self._stored_folders(touched):
                 self._replace_safely(merged, journal)
             elif touched:
                 self.replace(merged)
@@ -68,11 +68,27 @@ class PartitionedTable:
         path = folder.path("merged")
         rows.write.parquet(path)
         files.touch(self.spark, f"{path}/{COMPLETE_MARKER}")
-        self.replace(self.spark.read.schema(self.schema).parquet(path))
+        self.replace(self._reader().parquet(path))
         folder.remove()
 
-    def _folders(self, partitions: Sequence[int]) -> list[str]:
-        return [f"{self.path}/{self.partition}={value}" for value in partitions]
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self.columns))
+
+    def _stored_folders(self, partitions: Sequence[int] | None) -> list[str]:
+        folders = files.matching(self.spark, f"{self.path}/{self.partition}=*")
+        if partitions is None:
+            return folders
+        return [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
+
+
+def latest_totals(keys: Sequence[str], count: str) -> Resolver:
+    """Resolves running totals. Rows are only ever added, so the highest ``count`` is the latest."""
+
+    def resolve(totals: DataFrame) -> DataFrame:
+        values = [name for name in totals.columns if name not in keys]
+        return best_per_key(totals, keys, [-F.col(count)], values)
+
+    return resolve
 
 
 def journal_of(checkpoint: str, batch_id: int) -> str:

@@ -68,7 +68,8 @@ class Tables:
     def product(self, code: int, level2: int, level3: int, level4: int | None = None) -> None:
         self.add("product", prod_id=code, prod_src_val=str(code), src_syst_cd=790)
         levels = {"lvl2_category": level2, "lvl3_category": level3, "lvl4_category": level4}
-        self.add("product_category", prod_src_val=str(code), src_syst_cd=790, src_syst_dsc="INSURANCE", **levels)
+        insurer = {"src_syst_cd": 790, "src_syst_dsc": "INSURANCE"}
+        self.add("product_category", prod_src_val=str(code), **insurer, **levels)
 
     def party(self, customer: int, system: int = 790) -> int:
         party = next(self._ids)
@@ -94,9 +95,10 @@ class Tables:
         contract = next(self._ids)
         number = number or f"{contract:010}"
         self.add("contract", cont_id=contract, cont_acct=number, src_syst_cd=790, cont_type_cd=3)
+        terms = dict(cont_gen_sign_dt="2010-01-01", cont_gen_open_dt=start, cont_gen_matur_dt=end)
         parts = [
             ("party_contract", dict(party_id=self.party(customer), party_role_cd=168)),
-            ("contract_terms", dict(cont_gen_sign_dt="2010-01-01", cont_gen_open_dt=start, cont_gen_matur_dt=end)),
+            ("contract_terms", terms),
             ("contract_product", dict(prod_id=product)),
             ("contract_status", dict(cont_stat_type_cd=status, start_dt=status_since)),
             ("contract_value", dict(meas_cd=30655, cont_val_am=premium)),
@@ -131,10 +133,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     connection.execute(f"CREATE TABLE expected AS {sql}")
     # The nudge keeps doubles that end in an exact half from rounding different ways.
     columns = ", ".join(
-        f'round("{name}"::DOUBLE + 1e-9, 6)' if kind == "double" else f'"{name}"' for name, kind in result.dtypes
+        f'round("{name}"::DOUBLE + 1e-9, 6)' if kind == "double" else f'"{name}"'
+        for name, kind in result.dtypes
     )
     for one, other in (("actual", "expected"), ("expected", "actual")):
-        extra = connection.sql(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}").fetchall()
+        difference = f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}"
+        extra = connection.sql(difference).fetchall()
         assert not extra, f"{len(extra)} {one} rows are not {other}: {result.columns} {extra[:3]}"
     return connection.sql("SELECT count(*) FROM actual").fetchall()[0][0]
 

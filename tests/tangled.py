@@ -23,6 +23,7 @@ NUMBERS = [
 PAST = ["2015-06-01", "2020-04-29", "2020-04-30", "2024-09-30", "2025-03-20", "2025-03-31", "2025-04-01"]
 NOW = ["2025-04-12", "2025-04-29", "2025-04-30"]
 FUTURE = ["2025-05-01", "2025-05-31", "2025-06-29", "2025-06-30", "2031-01-01", "2999-12-31"]
+ANY_DAY = [*PAST, *NOW, *FUTURE * 3, None]
 COMPACT = [
     *["20250401", "20250415", "20250430"] * 4,
     *("20240501", "20240430", "20250131", "20250331", "20250501", "20250620"),
@@ -70,7 +71,7 @@ POOLS = {
     "cont_single_acct_in": ["Y", "Y", "y", None],
     "cont_gen_sign_dt": [*PAST * 2, "2025-04-30", None],
     "cont_gen_open_dt": [*PAST, *PAST, *NOW, "2025-05-01", None],
-    **dict.fromkeys(["cont_gen_matur_dt", "cont_dt_hist_dt", "cont_dt_actl_dt"], [*PAST, *NOW, *FUTURE * 3, None]),
+    **dict.fromkeys(["cont_gen_matur_dt", "cont_dt_hist_dt", "cont_dt_actl_dt"], ANY_DAY),
     **dict.fromkeys(["prod_id", "child_prod_id", "prod_id_card"], [*range(1, 14), None]),
     "cont_stat_type_cd": [*[1, 2, 3, 4] * 3, None],
     "cont_stat_type_ds": ["Running", "Running", "Running", "Storno pojistky", "storno pojistky ", None],
@@ -110,12 +111,13 @@ POOLS = {
 # How many rows each source gets, where that is not the usual number.
 USUAL_ROWS = 45
 ROWS = {
-    **dict.fromkeys(["customer_base", "party_contract", "contract_terms", "contract_product", "contract_status"], 400),
+    **dict.fromkeys(["party_contract", "contract_terms", "contract_product", "contract_status"], 400),
     **dict.fromkeys(["contract_date_current", "contract_date_history", "life_person"], 200),
     **dict.fromkeys(["party_relation", "person", "claim", "property_area", "travel_person"], 170),
     **dict.fromkeys(["product", "product_name", "product_hierarchy", "status_type", "municipality"], 3),
     **dict.fromkeys(["product_category", "postcode"], 8),
     **dict.fromkeys(rules.CANCELLATION_FEEDS, 24),
+    "customer_base": 400,
     "contract_value": 1_600,
 }
 

@@ -1,7 +1,6 @@
 """Aggregating a star without forming it gives what grouping the joined rows gives."""
 
 import random
-from dataclasses import replace
 
 import pytest
 
@@ -25,27 +24,30 @@ def test_a_star_aggregates_like_its_joined_rows(spark, seed):
     draw = random.Random(seed)
 
     def rows(size, *names):
-        values = [[draw.choice([*range(8), None]), *(draw.randint(-3, 3) for _ in names)] for _ in range(size)]
+        keys = draw.choices([*range(8), None], k=size)
+        values = [[key, *(draw.randint(-3, 3) for _ in names)] for key in keys]
         return frame(spark, values, key="int", **dict.fromkeys(names, "int"))
 
     hub, claims, delays = rows(30, "owner", "premium"), rows(12, "paid"), rows(9, "days")
     extra = rows(5, "owner", "premium", "paid")
     joined = hub.join(claims, "key", "left").join(delays, "key", "left").unionByName(extra, True)
     expected = aggregate(joined.fillna({"paid": 0, "days": 99}), ["owner"], MEASURES)
-    actual = Star(hub, [claims, delays], "key", {"days": 99}, [extra]).aggregate(["owner"], MEASURES)
+    star = Star(hub, {"claims": claims, "delays": delays}, "key", {"days": 99}, [extra])
+    actual = star.aggregate(["owner"], MEASURES)
     assert bag(actual.fillna(0)) == bag(expected.fillna(0))
 
 
 def test_a_star_of_a_trillion_rows_is_aggregated_without_forming_them(spark):
     hub = frame(spark, [(1, 7, 2)], key="int", owner="int", premium="int")
-    star = Star(hub, [], "key", {})
-    sides = [spark.range(10_000).selectExpr("1 AS key", f"id AS {name}") for name in ("paid", "days", "other")]
-    totals = replace(star, sides=sides).aggregate(["owner"], MEASURES).first()
+    names = ("paid", "days", "other")
+    sides = {name: spark.range(10_000).selectExpr("1 AS key", f"id AS {name}") for name in names}
+    totals = Star(hub, sides, "key", {}).aggregate(["owner"], MEASURES).first()
     assert (totals.rows, totals.premium, totals.paid) == (10**12, 2 * 10**12, sum(range(10_000)) * 10**8)
 
 
 def test_the_best_row_has_nulls_first_and_settles_ties_by_value(spark):
-    rows = frame(spark, [(1, 5, "a"), (1, None, "b"), (None, 2, "d"), (None, 2, "c")], key="int", rank="int", v="string")
+    values = [(1, 5, "a"), (1, None, "b"), (None, 2, "d"), (None, 2, "c")]
+    rows = frame(spark, values, key="int", rank="int", v="string")
     assert set(bag(best_per_key(rows, ["key"], [rows["rank"]], ["v"]))) == {(1, "b"), (None, "c")}
 
 
@@ -65,7 +67,8 @@ def test_positions_count_values_or_rows(spark, values, expected):
 
 
 def test_a_sample_is_distinct_repeatable_and_whole_for_small_groups(spark):
-    rows = frame(spark, [("big", n % 50) for n in range(200)] + [("few", 1), ("few", 1), ("few", None)], g="string", v="int")
+    values = [("big", n % 50) for n in range(200)] + [("few", 1), ("few", 1), ("few", None)]
+    rows = frame(spark, values, g="string", v="int")
     sample = bag(distinct_sample(rows, "g", "v", 5))
     assert sum(sample.values()) == len(sample) == 6 and ("few", 1) in sample
     assert bag(distinct_sample(rows.repartition(7), "g", "v", 5)) == sample

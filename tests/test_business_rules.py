@@ -269,7 +269,8 @@ def an_employee_is_assured_on_the_policy_of_a_company(tables, customer):
 def a_national_id_belongs_to_the_party_of_the_lowest_system(tables, customer):
     person(tables, customer, "8001010002", system=100)
     person(tables, BANK, "8001010002", system=1)
-    tables.add("life_person", cpz=tables.policy(BANK, LIFE), person_type="Life Assured", ni_number="8001010002")
+    number = tables.policy(BANK, LIFE)
+    tables.add("life_person", cpz=number, person_type="Life Assured", ni_number="8001010002")
 
 
 def code_book() -> Tables:

@@ -17,13 +17,16 @@ def test_list_describes_every_query(capsys):
 def test_run_publishes_the_month_of_any_date(spark, small, tmp_path):
     assert main(["run", "--sources", small, "--as-of", "2025-03-31", "--target", f"{tmp_path}/table"]) == 0
     published = spark.read.parquet(f"{tmp_path}/table")
-    assert assert_matches_sql(published, statement("customer_features", DEFAULT_PERIOD.shifted(-1)), small) > 0
+    march = statement("customer_features", DEFAULT_PERIOD.shifted(-1))
+    assert assert_matches_sql(published, march, small) > 0
 
 
 def test_a_query_is_written_as_of_the_date_given(spark, small, tmp_path):
     output = f"{tmp_path}/claims"
-    assert main(["query", "recent_claims", "--sources", small, "--as-of", "2025-05-31", "--output", output]) == 0
-    assert assert_matches_sql(spark.read.parquet(output), statement("recent_claims", DEFAULT_PERIOD.shifted(1)), small)
+    options = ["--sources", small, "--as-of", "2025-05-31", "--output", output]
+    assert main(["query", "recent_claims", *options]) == 0
+    may = statement("recent_claims", DEFAULT_PERIOD.shifted(1))
+    assert assert_matches_sql(spark.read.parquet(output), may, small) > 0
 
 
 def test_a_column_is_protected_and_recovered(spark, small, tmp_path):
@@ -31,8 +34,8 @@ def test_a_column_is_protected_and_recovered(spark, small, tmp_path):
     (tmp_path / "secret").write_text("not a real secret\n")
     paths = [f"{small}/reminder.parquet", f"{tmp_path}/protected", f"{tmp_path}/recovered"]
     for action, source, copy in zip(("protect", "unprotect"), paths, paths[1:]):
-        options = ["--input", source, "--output", copy, "--column", "cpz", "--secret-file", f"{tmp_path}/secret"]
-        assert main(["tokens", action, *options]) == 0
+        options = ["--input", source, "--output", copy, "--column", "cpz"]
+        assert main(["tokens", action, *options, "--secret-file", f"{tmp_path}/secret"]) == 0
     clear, protected, recovered = (bag(spark.read.parquet(path)) for path in paths)
     assert clear == recovered != protected
 

@@ -39,7 +39,8 @@ def test_distinct_numbers_are_within_five_percent(spark, folder):
         FROM events now GROUP BY src_name, month_id ORDER BY ALL
         """
     )
-    for estimate, truth in zip(sorted(queries.approx_distinct_numbers(spark, folder).collect()), exact.fetchall(), strict=True):
+    estimates = sorted(queries.approx_distinct_numbers(spark, folder).collect())
+    for estimate, truth in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
@@ -59,16 +60,18 @@ def test_premium_quantiles_are_real_values_of_nearly_the_right_rank(spark, folde
 def test_heavy_keys_include_all_above_one_percent_and_none_below_half(spark, folder):
     rows = queries.heavy_join_keys(spark, folder).collect()
     for table, key in JOIN_KEYS.items():
-        counts = dict(database(folder).sql(f"SELECT {key}::TEXT, count(*) FROM {table} GROUP BY ALL").fetchall())
+        per_key = f"SELECT {key}::TEXT, count(*) FROM {table} GROUP BY ALL"
+        counts = dict(database(folder).sql(per_key).fetchall())
         size = sum(counts.values())
         reported = {row.key_value: row for row in rows if row.table_name == table}
-        assert {value for value, n in counts.items() if value is not None and n >= size / 100} <= reported.keys()
+        assert {value for value, n in counts.items() if n >= size / 100} - {None} <= reported.keys()
         for value, row in reported.items():
             assert value is not None and row.table_rows == size and counts[value] >= size / 200
             assert abs(row.key_rows - counts[value]) <= size / 200
 
 
 def test_a_heavy_key_is_found_among_far_more_keys_than_the_sketch_tracks(spark):
-    keys = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 10 = 2 THEN NULL ELSE id END AS key"
+    keys = """CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 10 = 2 THEN NULL
+                   ELSE id END AS key"""
     (found,) = heavy_keys(spark.range(1_000_000, numPartitions=16).selectExpr(keys), "key").collect()
     assert found.key_value == "-1" and found.key_rows == pytest.approx(10_000, abs=1_000)

@@ -32,7 +32,8 @@ def test_only_eight_digits_naming_a_real_day_are_a_date(spark):
 
 def test_a_range_of_compact_dates_includes_both_ends_and_no_broken_text(spark):
     within = flag(compact_date_between("text", date(2025, 3, 31), date(2025, 4, 30)))
-    expected = {"20250330": 0, "20250331": 1, "20250399": 0, "2025041x": 0, "20250430": 1, "20250501": 0, None: 0}
+    outside = ["20250330", "20250399", "2025041x", "20250501", None]
+    expected = {"20250331": 1, "20250430": 1} | dict.fromkeys(outside, 0)
     assert evaluate(spark, within, expected, text="string") == expected
 
 
@@ -43,11 +44,13 @@ def test_a_version_holds_from_its_start_until_before_its_end(spark):
         ("2025-01-01", None): 0,
         (None, "2999-12-31"): 0,
     }
-    assert evaluate(spark, flag(valid_on(date(2025, 4, 30))), expected, start_dt="date", end_dt="date") == expected
+    holds = flag(valid_on(date(2025, 4, 30)))
+    assert evaluate(spark, holds, expected, start_dt="date", end_dt="date") == expected
 
 
 def test_months_are_numbered_across_years(spark):
-    numbers = evaluate(spark, month_number("month"), [202412, 202501, 202413, 202500, -202501, None], month="int")
+    months = [202412, 202501, 202413, 202500, -202501, None]
+    numbers = evaluate(spark, month_number("month"), months, month="int")
     assert numbers.pop(202501) - numbers.pop(202412) == 1
     assert set(numbers.values()) == {None}
 
@@ -65,7 +68,8 @@ def test_the_first_dash_decides_how_a_number_is_normalised(spark):
         None: None,
     }
     assert evaluate(spark, normalize_number("number"), expected, number="string") == expected
-    assert evaluate(spark, normalize_number(normalize_number("number")), expected, number="string") == expected
+    twice = normalize_number(normalize_number("number"))
+    assert evaluate(spark, twice, expected, number="string") == expected
 
 
 def test_age_wraps_at_a_hundred_and_needs_two_digits(spark):
@@ -75,7 +79,8 @@ def test_age_wraps_at_a_hundred_and_needs_two_digits(spark):
 
 def test_a_quotient_rounds_half_away_from_zero(spark):
     expected = {(120, 10): 12, (120, 48): 3, (-120, 48): -3, (119.99, 48): 2, (120, 0): None, (None, 1): None}
-    assert evaluate(spark, rounded_quotient("a", "b"), expected, a="decimal(18,2)", b="decimal(18,2)") == expected
+    amounts = {"a": "decimal(18,2)", "b": "decimal(18,2)"}
+    assert evaluate(spark, rounded_quotient("a", "b"), expected, **amounts) == expected
 
 
 def test_strict_extremes_and_guarded_ratios(spark):

@@ -57,16 +57,18 @@ def roots_by_walking(links):
     found, level, depth = {}, {root: root for root in children.keys() - has_parent}, 0
     while level:
         depth += 1
-        offers = sorted((root, child) for node, root in level.items() for child in children[node] - found.keys())
-        level = {child: root for root, child in reversed(offers)}
+        offers = sorted((root, child) for node, root in level.items() for child in children[node])
+        level = {child: root for root, child in reversed(offers) if child not in found}
         found |= {child: (root, depth) for child, root in level.items()}
     return {node: found.get(node, (None, None)) for node in has_parent}
 
 
+@pytest.mark.parametrize("last_edges", [0, 1_000])
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_are_found_in_few_passes(spark, name):
+def test_components_are_found_in_few_passes(spark, name, last_edges):
+    edges = frame(spark, GRAPHS[name], a="bigint", b="bigint")
     with CountingScratch(spark) as scratch:
-        labels = connected_components(frame(spark, GRAPHS[name], a="bigint", b="bigint"), scratch).collect()
+        labels = connected_components(edges, scratch, last_edges).collect()
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)
@@ -79,5 +81,6 @@ def test_components_are_found_in_few_passes(spark, name):
 def test_nearest_roots_are_found_in_few_passes(spark, name):
     with CountingScratch(spark) as scratch:
         rows = nearest_roots(frame(spark, GRAPHS[name], node="bigint", parent="bigint"), scratch).collect()
-    assert sorted((node, (root, depth)) for node, root, depth in rows) == sorted(roots_by_walking(GRAPHS[name]).items())
+    expected = [(node, *answer) for node, answer in roots_by_walking(GRAPHS[name]).items()]
+    assert sorted(rows) == sorted(expected)
     assert scratch.tables < 20

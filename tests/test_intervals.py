@@ -22,7 +22,8 @@ def spans():
     """``key``, start, end and value, with copies and with empty, reversed and unbounded spans."""
     draw = random.Random(4)
     starts = [draw.randrange(150) for _ in range(110)]
-    rows = [(draw.choice(KEYS), s, s + draw.choice([-2, 0, 1, 1, 3, 8, 16, 70]), draw.randint(-9, 9)) for s in starts]
+    lengths = [-2, 0, 1, 1, 3, 8, 16, 70]
+    rows = [(draw.choice(KEYS), start, start + draw.choice(lengths), draw.randint(-9, 9)) for start in starts]
     return [*rows, *rows[:10], (0, None, 50, 99), (1, 10, None, 99), (2, 200, 210, None), (2, 210, 220, 1)]
 
 

@@ -48,7 +48,8 @@ def test_a_month_without_rows_replaces_its_old_rows_too(spark, table):
 
 def test_a_failed_write_keeps_the_old_month(spark, table):
     table.publish(months(spark, (202504, 1)), [202504])
-    failing = spark.range(9).selectExpr("202504 AS month_id", "IF(id = 8, raise_error('lost'), id) AS customerid")
+    customer = "IF(id = 8, raise_error('lost'), id) AS customerid"
+    failing = spark.range(9).selectExpr("202504 AS month_id", customer)
     with pytest.raises(PySparkException, match="lost"):
         table.publish(failing, [202504])
     assert list(bag(table.read([202504]))) == [(202504, 1)]

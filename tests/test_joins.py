@@ -19,7 +19,8 @@ EAGER_SKEW_HANDLING = NO_BROADCAST | {
 
 
 def random_side(spark, draw, name, size):
-    rows = [(draw.choice([0, 0, 0, 1, 2, 3, 4, 5, None]), draw.choice([*range(6), None])) for _ in range(size)]
+    keys, values = [0, 0, 0, 1, 2, 3, 4, 5, None], [*range(6), None]
+    rows = [(draw.choice(keys), draw.choice(values)) for _ in range(size)]
     return frame(spark, rows, key="bigint", **{name: "int"})
 
 
@@ -29,7 +30,8 @@ def largest_share(rows):
 
 
 def one_hot_key(spark, rows=60_000):
-    return spark.range(rows, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    ids = spark.range(rows, numPartitions=8)
+    return ids.selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
 
 
 def test_collapsing_and_expanding_restores_the_rows(spark):

@@ -13,8 +13,8 @@ from tests.support import Tables, database, frame
 
 
 def auc(scores: pd.Series, outcomes: pd.Series) -> float:
-    positives = outcomes.sum()
-    return (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / positives / (outcomes == 0).sum()
+    positives, negatives = (outcomes == 1).sum(), (outcomes == 0).sum()
+    return (scores.rank()[outcomes == 1].mean() - (positives + 1) / 2) / negatives
 
 
 def by_key(rows) -> pd.DataFrame:
@@ -68,11 +68,12 @@ def test_lapse_scores_beat_counting_reminders(medium, lapses):
 def test_lapse_scores_ignore_all_that_became_known_later(spark, medium, lapses, tmp_path):
     known_versions = """SELECT * REPLACE (if(end_dt > '2025-04-30', DATE '2999-12-31', end_dt) AS end_dt)
                         FROM {} WHERE (start_dt > '2025-04-30') IS NOT TRUE"""
+    known_dates = " AND (cont_dt_actl_dt > '2025-04-30') IS NOT TRUE"
     folder = altered(
         medium,
         tmp_path / "known",
         party_version=known_versions.format("party_version"),
-        contract_version=known_versions.format("contract_version") + " AND (cont_dt_actl_dt > '2025-04-30') IS NOT TRUE",
+        contract_version=known_versions.format("contract_version") + known_dates,
         reminder="SELECT * FROM reminder WHERE load_dt <= '2025-04-30'",
         claim="SELECT * FROM claim WHERE load_dt <= '2025-04-30'",
     )
@@ -94,7 +95,8 @@ def test_arrears_scores_beat_counting_months_in_debt(medium, arrears):
 
 def test_arrears_scores_ignore_the_month_they_predict(spark, medium, arrears, tmp_path):
     earlier = "SELECT * FROM customer_snapshot WHERE month_id < 202503"
-    blind = by_key(queries.arrears_propensity(spark, altered(medium, tmp_path / "known", customer_snapshot=earlier)))
+    folder = altered(medium, tmp_path / "known", customer_snapshot=earlier)
+    blind = by_key(queries.arrears_propensity(spark, folder))
     assert blind.owed_next.sum() == 0
     pd.testing.assert_series_equal(blind.score, arrears.score, rtol=0, atol=1e-9)
 
@@ -121,23 +123,28 @@ def least_cost(points: np.ndarray, starts: int = 40) -> float:
 @pytest.mark.parametrize("tables", ["medium", "tangled"])
 def test_segments_are_a_good_clustering_with_exact_distances(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    stored = database(folder).sql(f"SELECT * FROM ({statement('stored_months')}) WHERE month_id = 202503").df()
-    logs = np.log1p(stored.set_index("customerid").sort_index()[list(HOLDINGS)].astype(float).fillna(0).clip(lower=0))
+    stored = database(folder).sql(statement("stored_months")).df().query("month_id == 202503")
+    holdings = stored.set_index("customerid").sort_index()[list(HOLDINGS)].astype(float)
+    logs = np.log1p(holdings.fillna(0).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     result = by_key(queries.customer_segments(spark, folder))
     assert list(result.index) == list(points.index) and set(result.segment) == set(range(5))
 
     means = points.groupby(result.segment).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
-    assert result.distance.to_numpy() == pytest.approx(distances[range(len(points)), result.segment], abs=1e-9)
+    to_own_mean = distances[range(len(points)), result.segment]
+    assert result.distance.to_numpy() == pytest.approx(to_own_mean, abs=1e-9)
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.99
     assert (result.distance**2).sum() <= 1.5 * least_cost(points.to_numpy())
 
 
-@pytest.mark.parametrize("premiums", [[5] * 3, [0, None, -4, 9], [0, 1, 1.01, 1.02, 10**9], [0, 1, 1.01, 1.02, 1.03, 10**9]])
+@pytest.mark.parametrize(
+    "premiums", [[5] * 3, [0, None, -4, 9], [0, 1, 1.01, 1.02, 10**9], [0, 1, 1.01, 1.02, 1.03, 10**9]]
+)
 def test_few_distinct_customers_fill_as_many_segments_as_they_can(spark, premiums):
     rows = [(202503, customer, 1, premium, None, 0) for customer, premium in enumerate(premiums)]
-    history = frame(spark, rows, month_id="int", customerid="bigint", **dict.fromkeys(HOLDINGS, "decimal(18,2)"))
+    holdings = dict.fromkeys(HOLDINGS, "decimal(18,2)")
+    history = frame(spark, rows, month_id="int", customerid="bigint", **holdings)
     distinct = len({max(premium or 0, 0) for premium in premiums})
     assert set(by_key(segment_customers(history, 202503)).segment) == set(range(min(distinct, 5)))
 
@@ -148,6 +155,8 @@ def test_tangled_rows_all_get_a_probability(spark, tangled, query):
     assert len(scores) > 0 and scores.between(0, 1).all()
 
 
-@pytest.mark.parametrize("query", [queries.lapse_propensity, queries.arrears_propensity, queries.customer_segments])
+@pytest.mark.parametrize(
+    "query", [queries.lapse_propensity, queries.arrears_propensity, queries.customer_segments]
+)
 def test_empty_sources_give_no_rows(spark, tmp_path, query):
     assert query(spark, Tables().write(tmp_path)).collect() == []

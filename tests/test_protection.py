@@ -36,7 +36,8 @@ def key_material():
 
 
 def test_values_come_back_exactly_from_stored_tokens(tokenizer, values):
-    assert bag(tokenizer.unprotect(store(tokenizer.protect(values, "number"), "tokens"), "number")) == bag(values)
+    stored = store(tokenizer.protect(values, "number"), "tokens")
+    assert bag(tokenizer.unprotect(stored, "number")) == bag(values)
 
 
 def test_tokens_depend_on_the_value_and_the_secret_alone(spark, tokenizer, values):
@@ -65,14 +66,15 @@ def test_neither_secret_nor_key_shows_in_a_plan(tokenizer, values, capsys):
     assert "aesencrypt" in plans and SECRET not in plans and key_material()[:8].hex() not in plans
 
 
-def test_the_protected_table_holds_no_clear_number_and_rekeys_to_normalised_ones(spark, tokenizer, tangled, tmp_path):
+def test_the_protected_table_hides_its_numbers_and_can_be_normalised(spark, tokenizer, tangled, tmp_path):
     expected = database(tangled).sql(statement("normalized_numbers")).fetchall()
     shared, normalised = Counter(row[1] for row in expected), Counter(row[2] for row in expected)
     shared[None] = normalised[None] = 0
 
-    sharing = numbers.protect_contracts(Sources.from_folder(spark, tangled), tokenizer, f"{tmp_path}/contract")
-    assert set(bag(tokenizer.unprotect(sharing, "token"))) == {(id_, old, shared[old]) for id_, old, _ in expected}
-    protected = spark.read.parquet(f"{tmp_path}/contract")
+    sources = Sources.from_folder(spark, tangled)
+    sharing = tokenizer.unprotect(numbers.protect_contracts(sources, tokenizer, f"{tmp_path}/table"), "token")
+    assert set(bag(sharing)) == {(id_, old, shared[old]) for id_, old, _ in expected}
+    protected = spark.read.parquet(f"{tmp_path}/table")
     assert {row.cont_acct for row in protected.collect()} & shared.keys() == {None}
 
     pairs = numbers.normalize_protected(protected, tokenizer)
@@ -88,7 +90,8 @@ def test_a_protected_feed_is_recovered(spark, tokenizer, tangled):
 def test_reconciling_on_tokens_gives_the_rows_of_reconciling_in_clear(spark, tokenizer, tangled):
     clear = Sources.from_folder(spark, tangled)
     columns = {"contract": "cont_acct"} | dict.fromkeys(CANCELLATION_FEEDS, "cpz")
-    protected = clear.replace(**{name: store(tokenizer.protect(clear[name], c), name) for name, c in columns.items()})
+    tables = {name: store(tokenizer.protect(clear[name], column), name) for name, column in columns.items()}
+    protected = clear.replace(**tables)
     reconciled = numbers.reconcile_protected(protected, tokenizer, DEFAULT_PERIOD)
     opened = tokenizer.unprotect(reconciled, "token").withColumnRenamed("token", "cont_acct")
     assert assert_matches_sql(opened, statement("reconciled_contracts"), tangled) > 0

@@ -13,7 +13,8 @@ MOTOR = 411
 
 
 def plan_of(spark, folder, name):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2_000}
+    with settings(spark, as_if_large):
         return physical_plan(QUERIES[name](spark, folder))
 
 

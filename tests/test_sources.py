@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from covermart.operators.copies import expand
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
-from covermart.operators.copies import expand
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.plans.contracts.versions import statuses_on
 from covermart.sources import catalog
@@ -54,7 +54,8 @@ def test_one_frame_per_source_gives_the_same_contracts_as_shared_tables(spark, t
     stored = Sources.from_folder(spark, tangled)
     separate = Sources.from_frames({name: stored[name] for name in SCHEMAS})
     separate.validate()
-    assert_matches_sql(expand(stage_contracts(separate, DEFAULT_PERIOD)), statement("staged_contracts"), tangled)
+    staged = expand(stage_contracts(separate, DEFAULT_PERIOD))
+    assert assert_matches_sql(staged, statement("staged_contracts"), tangled) > 0
 
 
 def test_orc_tables_are_read_like_parquet(spark, small, tmp_path):
@@ -95,7 +96,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=conf, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -47,7 +47,8 @@ def deliveries(tangled, tmp_path):
 def test_each_restart_takes_in_the_new_files_once(spark, deliveries, tmp_path, name):
     for parts in [(2,), (), (0, 1)]:
         folder = deliveries.deliver(*parts)
-        rows = assert_matches_sql(QUERIES[name](spark, folder, target=f"{tmp_path}/out"), statement(name), folder)
+        table = QUERIES[name](spark, folder, target=f"{tmp_path}/out")
+        rows = assert_matches_sql(table, statement(name), folder)
     assert rows > 0
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
-# The most copies of one row that are written out in one piece.
-EXPANSION_CHUNK = 50_000
+# Up to this many copies of a row are written out in one piece.
+LEAST_CHUNK = 1_000
 
 
 def value_columns(frame: DataFrame) -> list[str]:
@@ -47,11 +47,19 @@ def join_counted(
     return joined.selectExpr(f"* EXCEPT ({COPIES}, _factor)", f"{COPIES} * coalesce(_factor, 1) AS {COPIES}")
 
 
-def expand(frame: DataFrame, chunk: int = EXPANSION_CHUNK) -> DataFrame:
-    """Write every row out ``copies`` times, dealing large counts over all tasks in chunks."""
+def expand(frame: DataFrame, least_chunk: int = LEAST_CHUNK) -> DataFrame:
+    """Write every row out ``copies`` times, dealing large counts over all tasks in chunks.
+
+    Chunks grow with the square root of the count, so neither their number nor their size gets large.
+    Under adaptive execution the one shuffle becomes a rebalance, which also splits a heap of equal
+    rows that were never collapsed.
+    """
+    chunk = f"greatest({least_chunk}L, bigint(sqrt({COPIES})))"
+    piece = [*value_columns(frame), "_done"]
     return (
-        frame.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk}L)) AS _done")
-        .repartition(*value_columns(frame), "_done")
-        .selectExpr("*", f"explode(sequence(1L, least({COPIES} - _done, {chunk}L))) AS _copy")
+        frame.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk})) AS _done")
+        .repartition(*piece)
+        .hint("rebalance", *piece)
+        .selectExpr("*", f"explode(sequence(1L, least({COPIES} - _done, {chunk}))) AS _copy")
         .drop(COPIES, "_done", "_copy")
     )

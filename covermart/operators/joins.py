@@ -21,8 +21,8 @@ HOT_KEY_ROWS = 1_000
 PROBE_FRACTION = 0.01
 # Only the heaviest keys are salted. Any other holds under 1/1000 of the rows and is joined as it is.
 MAX_HOT_KEYS = 1_000
-# The joined rows of one key that a single task should produce.
-ROWS_PER_SALT = 200_000
+# A hot key gets a salt for every so many of its joined rows, up to more salts than a stage has cores.
+ROWS_PER_SALT = 1_000
 MAX_SALTS = 10_000
 
 

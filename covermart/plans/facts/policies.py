@@ -25,6 +25,7 @@ from covermart.plans.facts import details, events
 from covermart.plans.facts.layout import as_facts
 from covermart.plans.facts.lines import with_lines
 from covermart.sources.catalog import Sources
+from covermart.sources.scratch import store
 
 
 def started(contracts: DataFrame, day: date) -> DataFrame:
@@ -87,15 +88,16 @@ def multiplying_details(sources: Sources, period: Period) -> dict[str, DataFrame
 
 
 def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
-    """Every fact of every started policy, in the full layout. ``staged`` is read more than once."""
+    """Every fact of every started policy, in the full layout."""
+    variants = store(policy_variants(sources, staged, period), "policy_variants")
     numbers = [
-        staged,
+        variants,
         by_number(sources.stack(["travel_detail", "property_detail"], ["cpz"])),
         by_number(events.month_reminders(sources, period)),
         by_number(events.month_claims(sources, period)),
     ]
     combined = star_join(
-        policy_variants(sources, staged, period),
+        variants,
         "cont_acct",
         find_hot_keys(union_all(rows.select("cont_acct") for rows in numbers), "cont_acct"),
         optional=[

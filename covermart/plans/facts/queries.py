@@ -86,8 +86,7 @@ def policy_facts(
 ) -> DataFrame:
     """Every started policy with its line, travel, property, claim and reminder details."""
     sources = Sources.from_folder(spark, folder)
-    staged = store(stage_contracts(sources, period), "staged")
-    facts = policies.build_policy_facts(sources, staged, period)
+    facts = policies.build_policy_facts(sources, stage_contracts(sources, period), period)
     return store(facts, "policy_facts", target).select(HEADLINE_COLUMNS)
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings that suit these jobs. None of them changes a result.
 SETTINGS = {
-    # A monthly run compiles a few hundred classes; the default cache of 100 would drop them all.
+    # A month compiles a few hundred classes. These let later steps and months use them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the whole plan again after every stage; the short form is cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Skips recording the Python call site of every Column, which slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -37,13 +37,20 @@ def one_hot_key(spark, rows=60_000):
 def test_collapsing_and_expanding_restores_the_rows(spark):
     rows = random_side(spark, random.Random(1), "value", 200)
     assert collapse(rows).count() == rows.distinct().count()
-    assert bag(expand(collapse(collapse(rows)), chunk=3)) == bag(rows)
+    assert bag(expand(collapse(collapse(rows)), least_chunk=3)) == bag(rows)
 
 
 def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
     one_row = frame(spark, [(7, 100_000)], value="int", copies="bigint")
     with settings(spark, FIXED_PARTITIONS):
-        assert largest_share(expand(one_row, chunk=500)) < 0.25
+        assert largest_share(expand(one_row)) < 0.25
+
+
+def test_equal_rows_that_were_never_collapsed_are_written_by_many_tasks(spark):
+    equal_rows = spark.range(400_000, numPartitions=8).selectExpr("id DIV 1000000 AS value", "1L AS copies")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert largest_share(expand(equal_rows)) < 0.25
+    assert physical_plan(expand(equal_rows)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermart.functions.identifiers import normalize_number
 from covermart.jobs import monthly
-from covermart.period import HORIZON_YEARS, Period
+from covermart.period import DEFAULT_PERIOD, HORIZON_YEARS, Period
 from covermart.protection.tokens import Tokenizer
 from covermart.registry import QUERIES
 from covermart.session import build_session
@@ -50,7 +50,8 @@ def restate(spark: SparkSession, options: argparse.Namespace) -> None:
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query; write its result to a new folder, or show the first rows."""
     function = QUERIES[options.name]
-    arguments = {"period": _period(options) if options.as_of else None, "target": options.target}
+    dated = options.as_of or options.horizon
+    arguments = {"period": _period(options) if dated else None, "target": options.target}
     given = {name: value for name, value in arguments.items() if value is not None}
     refused = given.keys() - inspect.signature(function).parameters.keys()
     if refused:
@@ -80,7 +81,8 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
 
 
 def _period(options: argparse.Namespace) -> Period:
-    return Period(options.as_of, options.horizon) if options.horizon else Period.ending(options.as_of)
+    as_of = options.as_of or DEFAULT_PERIOD.as_of
+    return Period(as_of, options.horizon) if options.horizon else Period.ending(as_of)
 
 
 def _parser() -> argparse.ArgumentParser:

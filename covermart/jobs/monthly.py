@@ -39,20 +39,18 @@ def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] |
     return sorted(months)
 
 
-def with_published_history(sources: Sources, table: FeatureTable, period: Period) -> Sources:
-    """Sources whose history is read from the table, for those earlier months that the table has."""
+def earlier_months(sources: Sources, table: FeatureTable, period: Period) -> DataFrame:
+    """The history of a run: from the table for the months published there, else from the source."""
     published = [month for month in table.months() if period.month(1 - YEAR) <= month < period.month_id]
-    if not published:
-        return sources
-    others = sources["history"].where(~F.col("month_id").isin(published))
-    return sources.replace(history=others.unionByName(table.read(published, HISTORY_COLUMNS)))
+    others = without_copies(sources["history"].where(~F.col("month_id").isin(published)))
+    return others.unionByName(table.read(published, HISTORY_COLUMNS)) if published else others
 
 
 def run_month(sources: Sources, period: Period, table: FeatureTable) -> None:
     """Build the month of ``period`` and publish it, replacing any earlier run of that month."""
     sources.validate()
     with Scratch(table.spark) as scratch:
-        rows = build_features(with_published_history(sources, table, period), period, scratch)
+        rows = build_features(sources, earlier_months(sources, table, period), period, scratch)
         table.publish(rows, [period.month_id])
     log.info("published month %d to %s", period.month_id, table.path)
 
@@ -90,9 +88,9 @@ def restate_month(
     built on until a backfill rebuilds them.
     """
     sources.validate()
-    sources, month = with_published_history(sources, table, period), [period.month_id]
+    month = [period.month_id]
     with Scratch(table.spark) as scratch:
-        groundwork = Groundwork.prepare(sources, period, scratch)
+        groundwork = Groundwork.prepare(sources, earlier_months(sources, table, period), period, scratch)
         if period.month_id not in table.months():
             groundwork = groundwork.stored(scratch)
             table.publish(feature_rows(sources.arrived_by(period.as_of), groundwork), month)

@@ -20,7 +20,7 @@ from covermart.models.logistic import fit_scorecard
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 from covermart.period import Period, add_months_eom
-from covermart.plans.contracts.staging import find_hot_contracts, in_force, stage_contracts
+from covermart.plans.contracts.staging import in_force, stage_periods
 from covermart.plans.contracts.versions import recorded_cancellations
 from covermart.plans.facts.events import is_denied
 from covermart.sources.catalog import Sources
@@ -64,12 +64,9 @@ def _observations(sources: Sources, periods: Sequence[Period]) -> DataFrame:
     """One row per period and policy that ran in it. A ``step`` is a position in ``periods``, newest first."""
     days = [period.as_of for period in periods]
     window_ends = [add_months_eom(days[0], OUTCOME_MONTHS), *days[:-1]]
-    hot_contracts = find_hot_contracts(sources)
     running = union_all(
-        stage_contracts(sources, period, hot_contracts)
-        .where(in_force(period.as_of))
-        .selectExpr("cont_id", "cont_acct AS cpz", "dt_start_ins", "dt_end_ins", f"{step} AS step")
-        for step, period in enumerate(periods)
+        staged.where(in_force(days[step])).selectExpr("*", "cont_acct AS cpz", f"{step} AS step")
+        for step, staged in enumerate(stage_periods(sources, periods))
     )
     warned = spread_join(running, _warning_signs(sources, days), "cpz", "left")
     return (

@@ -60,7 +60,7 @@ class Star:
     """The rows of ``hub`` left-joined to all named ``sides`` on ``key``, and the ready rows of ``extras``.
 
     Sides hold no nulls and share no column but the key. Where a side has no match, or an extra row
-    lacks one of a side's columns, the column takes its value in ``defaults``, or else 0.
+    lacks a column, the column takes its value in ``defaults``, or else 0.
     """
 
     hub: DataFrame
@@ -95,8 +95,10 @@ class Star:
         """Hub and extra rows with their key's partial aggregates, and a weight for each input's values."""
 
         def as_folded(extra: DataFrame) -> DataFrame:
+            lacking = (name for name in self.hub.columns if name not in extra.columns)
+            filled = (f"{self.defaults.get(name, 0)} AS {name}" for name in lacking)
             own = (f"{m.value} AS {name}" for name, m in partials.items() if m.value in extra.columns)
-            return extra.selectExpr(*self.hub.columns, *own)
+            return extra.selectExpr("*", *filled, *own)
 
         def weight(owner: str) -> str:
             others = (f"greatest(_rows_{side}, 1)" for side in sides if side != owner)

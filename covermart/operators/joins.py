@@ -19,7 +19,7 @@ from covermart.operators.reshape import union_all
 # A key is looked at more closely from about this many rows, as estimated from this share of the rows.
 HOT_KEY_ROWS = 1_000
 PROBE_FRACTION = 0.01
-# Only the heaviest keys are salted. Any other holds under 1/1000 of the rows and is joined as it is.
+# Only the heaviest keys are salted. Any other holds about 1/1000 of the rows at most and is left as it is.
 MAX_HOT_KEYS = 1_000
 # A hot key gets a salt for every so many of its joined rows, up to more salts than a stage has cores.
 ROWS_PER_SALT = 1_000
@@ -81,6 +81,7 @@ def star_join(
         inputs = [counted(frame.where(~is_hot)).unionByName(hot) for frame, hot in zip(inputs, hot_rows)]
 
     kinds = ["inner"] * len(required) + ["left"] * len(optional)
+    # An inner join drops null keys before the shuffle. With left joins only, they need a salt too.
     if splits or not required:
         return _salted_chain(inputs, kinds, key, splits)
     joined = inputs[0]
@@ -94,6 +95,7 @@ def _plan_splits(hot_rows: Sequence[DataFrame], key: str, rows_per_salt: int) ->
     tagged = union_all(rows.selectExpr(key, f"{at} AS _input") for at, rows in enumerate(hot_rows))
     counts = (F.expr(f"count_if(_input = {at})") for at in range(len(hot_rows)))
     splits = {}
+    # One row per hot key, of which there are at most ``MAX_HOT_KEYS``.
     for value, *sizes in tagged.groupBy(key).agg(*counts).collect():
         joined_rows = math.prod(max(size, 1) for size in sizes)
         salts = min(math.ceil(joined_rows / rows_per_salt), max(sizes), MAX_SALTS)
@@ -109,7 +111,8 @@ def _salted_chain(
     split = F.lit([0, 1])
     if splits:
         by_key = F.create_map(*(F.lit(part) for entry in splits.items() for part in entry))
-        split = F.coalesce(F.try_element_at(by_key, F.col(key)), split)
+        # A map is searched entry by entry, so the other keys are turned away by a set first.
+        split = F.when(F.col(key).isin(list(splits)), by_key[F.col(key)]).otherwise(split)
     split_input, salts = split[0], split[1]
 
     def salts_of(position: int, frame: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from covermart.sources.schemas import AMOUNT
 
 PERCENTILES = (10, 50, 90, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 10_000
 
 
 def profile_features(months: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from covermart import rules
 from covermart.functions.dates import valid_on
 from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import COPIES, collapse, join_counted
-from covermart.operators.joins import find_hot_keys, spread_join, star_join
+from covermart.operators.joins import MAX_HOT_KEYS, find_hot_keys, spread_join, star_join
 from covermart.sources.catalog import Sources
 
 # The sources in which one contract can have any number of holders or numbers.
@@ -69,6 +69,19 @@ def child_numbers(sources: Sources) -> DataFrame:
     return spread_join(links, children, "child_cont_id").select("cont_id", "cont_acct").distinct()
 
 
+def find_hot_contracts(sources: Sources, names: Sequence[str]) -> list[int]:
+    """The contracts with very many rows in the named sources, or with a holder of very many customers.
+
+    One probe serves both kinds of id, since mistaking one kind for the other does no harm.
+    """
+    ids = sources.stack([*names, "party_relation"], ["cont_id", "child_party_id"])
+    hot_ids = find_hot_keys(ids.selectExpr("coalesce(cont_id, child_party_id) AS id"), "id")
+    if not hot_ids:
+        return []
+    held = sources["party_contract"].where(F.col("party_id").isin(hot_ids)).select("cont_id").dropna()
+    return [*hot_ids, *(row.cont_id for row in held.distinct().take(MAX_HOT_KEYS - len(hot_ids)))]
+
+
 def holders(sources: Sources, day: date, hot_contracts: Sequence[int] | None = None) -> DataFrame:
     """Customer, contract, feed number and party subtype of every holder on ``day``, with ``copies``.
 
@@ -77,7 +90,7 @@ def holders(sources: Sources, day: date, hot_contracts: Sequence[int] | None = N
     and children. A caller that has already looked for hot contracts passes them in.
     """
     if hot_contracts is None:
-        hot_contracts = find_hot_keys(sources.stack(HOLDER_SOURCES, ["cont_id"]), "cont_id")
+        hot_contracts = find_hot_contracts(sources, HOLDER_SOURCES)
     holdings = (
         sources["party_contract"]
         .where(valid_on(day))

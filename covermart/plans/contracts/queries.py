@@ -43,7 +43,8 @@ def contract_measures(spark: SparkSession, folder: str, period: Period = DEFAULT
     """Instalment, premium, capital, first-payment and entry date of every insurance contract."""
     sources = Sources.from_folder(spark, folder)
     contracts = holders.insurance_contracts(sources).select("cont_id")
-    return contracts.join(versions.measures_on(sources, period.as_of), "cont_id", "left")
+    amounts, dates = versions.measures_on(sources, period.as_of)
+    return contracts.join(amounts, "cont_id", "left").join(dates, "cont_id", "left")
 
 
 def staged_contracts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

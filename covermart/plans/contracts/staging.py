@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.operators.copies import COPIES
-from covermart.operators.joins import find_hot_keys, star_join
+from covermart.operators.joins import star_join
 from covermart.period import Period
 from covermart.plans.contracts import versions
-from covermart.plans.contracts.holders import HOLDER_SOURCES, holders
+from covermart.plans.contracts.holders import HOLDER_SOURCES, find_hot_contracts, holders
 from covermart.sources.catalog import Sources
 
 # The sources whose rows multiply a contract. Measures do not: they are aggregated before the join.
@@ -24,25 +24,37 @@ MULTIPLYING_SOURCES = (
     "contract_status",
     "contract_date_current",
 )
+STAGING_SOURCES = (
+    *MULTIPLYING_SOURCES,
+    "party",
+    "party_relation",
+    "contract",
+    "contract_value",
+    "contract_date_history",
+    "product",
+    "status_type",
+)
 
 
-def find_hot_contracts(sources: Sources) -> list[int]:
-    """The contracts with very many versions, on any date."""
-    return find_hot_keys(sources.stack(MULTIPLYING_SOURCES, ["cont_id"]), "cont_id")
-
-
-def stage_contracts(
-    sources: Sources, period: Period, hot_contracts: Sequence[int] | None = None
-) -> DataFrame:
+def stage_contracts(sources: Sources, period: Period) -> DataFrame:
     """Holder, number, product, status, dates and amounts of each contract, with ``copies``.
 
     Overlapping versions all count, so a contract has a row for each combination of them. Cancelled
     contracts whose status or end dates from before the horizon are left out. A cancel date is kept
     only if it precedes both the as-of date and the contract's end.
     """
+    return stage_periods(sources, [period])[0]
+
+
+def stage_periods(sources: Sources, periods: Sequence[Period]) -> list[DataFrame]:
+    """The staged contracts of each period, after one search for hot contracts."""
+    sources.validate(STAGING_SOURCES)
+    hot_contracts = find_hot_contracts(sources, MULTIPLYING_SOURCES)
+    return [_stage(sources, period, hot_contracts) for period in periods]
+
+
+def _stage(sources: Sources, period: Period, hot_contracts: Sequence[int]) -> DataFrame:
     day = period.as_of
-    if hot_contracts is None:
-        hot_contracts = find_hot_contracts(sources)
     combined = star_join(
         holders(sources, day, hot_contracts),
         "cont_id",
@@ -52,7 +64,7 @@ def stage_contracts(
             versions.products_on(sources, day),
             versions.statuses_on(sources, day),
         ],
-        optional=[versions.recorded_cancellations(sources), versions.measures_on(sources, day)],
+        optional=[versions.recorded_cancellations(sources), *versions.measures_on(sources, day)],
     )
     before_horizon = f"least(status_start, dt_end_ins) < DATE'{period.horizon}'"
     remembered = combined.where(f"NOT (status <=> '{rules.CANCELLED_STATUS}' AND {before_horizon})")
@@ -77,6 +89,11 @@ def stage_contracts(
     )
 
 
+def core_contracts(sources: Sources, period: Period) -> DataFrame:
+    """The staged contracts without the columns that no later step reads: what is worth storing."""
+    return stage_contracts(sources, period).drop("status", "dt_first_payment", "typ")
+
+
 def in_force(day: date) -> Column:
     """True for staged contracts that are open, have started, and have neither ended nor been cancelled."""
     return F.expr(

@@ -10,7 +10,7 @@ from covermart import rules
 from covermart.functions.dates import valid_on
 from covermart.functions.flags import is_one_of
 from covermart.operators.copies import COPIES, join_counted
-from covermart.operators.reshape import pivoted, union_all
+from covermart.operators.reshape import pivoted
 from covermart.sources.catalog import Sources
 
 
@@ -55,19 +55,23 @@ def statuses_on(sources: Sources, day: date) -> DataFrame:
     )
 
 
-def measures_on(sources: Sources, day: date) -> DataFrame:
-    """One row per contract with any measure: the largest valid value of each amount and date."""
-    posted = union_all(
-        sources[name].where(valid_on(day)).where(is_one_of("meas_cd", codes.values()))
-        for name, codes in [
-            ("contract_value", rules.AMOUNT_MEASURES),
-            ("contract_date_history", rules.DATE_MEASURES),
-        ]
-    )
-    return posted.groupBy("cont_id").agg(
-        *pivoted("max", "cont_val_am", "meas_cd", rules.AMOUNT_MEASURES),
-        *pivoted("max", "cont_dt_hist_dt", "meas_cd", rules.DATE_MEASURES),
-    )
+def measures_on(sources: Sources, day: date) -> list[DataFrame]:
+    """Amounts, and dates, each as one row per contract with the largest valid value of every measure.
+
+    The two are kept apart so that Spark can skip a whole source when none of its columns is read.
+    """
+    postings = [
+        ("contract_value", "cont_val_am", rules.AMOUNT_MEASURES),
+        ("contract_date_history", "cont_dt_hist_dt", rules.DATE_MEASURES),
+    ]
+    return [
+        sources[name]
+        .where(valid_on(day))
+        .where(is_one_of("meas_cd", codes.values()))
+        .groupBy("cont_id")
+        .agg(*pivoted("max", value, "meas_cd", codes))
+        for name, value, codes in postings
+    ]
 
 
 def premium_versions(sources: Sources) -> DataFrame:

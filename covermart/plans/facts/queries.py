@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covermart.operators.copies import COPIES, expand
 from covermart.period import DEFAULT_PERIOD, Period
 from covermart.plans.contracts.reconciliation import reconcile_contracts
-from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.contracts.staging import core_contracts, stage_contracts
 from covermart.plans.contracts.versions import products_on
 from covermart.plans.facts import cards, details, events, policies
 from covermart.plans.facts.layout import HEADLINE_COLUMNS
@@ -95,7 +95,7 @@ def contract_facts(
 ) -> DataFrame:
     """Card covers and policies together: the fact table that the customer features describe."""
     sources = Sources.from_folder(spark, folder)
-    staged = store(stage_contracts(sources, period), "staged")
+    staged = store(core_contracts(sources, period), "staged")
     covers = cards.build_card_facts(sources, staged, period)
     facts = covers.unionByName(policies.build_policy_facts(sources, staged, period))
     return store(facts, "contract_facts", target).select(HEADLINE_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from covermart.operators.aggregates import Feature
 from covermart.period import Period
-from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.contracts.staging import core_contracts
 from covermart.plans.features import history, layout
 from covermart.plans.features.current import compute_current, rereads_staged
 from covermart.plans.features.definitions import current_features
@@ -29,10 +29,10 @@ class Groundwork:
     roles: DataFrame
 
     @classmethod
-    def prepare(cls, sources: Sources, period: Period, scratch: Scratch) -> Groundwork:
+    def prepare(cls, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> Groundwork:
         """Stage and store the contracts, which have several readers, and plan the other parts."""
-        staged = scratch.store(stage_contracts(sources, period), "staged")
-        summary = history.summarize_history(sources["history"], _history_features(period))
+        staged = scratch.store(core_contracts(sources, period), "staged")
+        summary = history.summarize_history(earlier, _history_features(period))
         return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
 
     def stored(self, scratch: Scratch) -> Groundwork:
@@ -52,16 +52,17 @@ def feature_rows(sources: Sources, groundwork: Groundwork) -> DataFrame:
     return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *columns)
 
 
-def build_features(sources: Sources, period: Period, scratch: Scratch) -> DataFrame:
-    """The month's rows of the feature table, from the raw sources."""
-    return feature_rows(sources, Groundwork.prepare(sources, period, scratch))
+def build_features(sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> DataFrame:
+    """The month's rows of the feature table, from the sources and the ``earlier`` months without copies."""
+    return feature_rows(sources, Groundwork.prepare(sources, earlier, period, scratch))
 
 
 def selected_features(
     sources: Sources, period: Period, features: Sequence[Feature], beside: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """``customerid`` and some features of the current month, computing only what they need."""
-    staged = stage_contracts(sources, period)
+    sources.validate()
+    staged = core_contracts(sources, period)
     if rereads_staged(features):
         staged = store(staged, "staged")
     return compute_current(sources, staged, period, features, beside)
@@ -71,7 +72,7 @@ def selected_history_features(sources: Sources, period: Period, features: Sequen
     """``customerid`` and some history features, computing only the current features that they name."""
     named = set(re.findall(r"\w+", " ".join(feature.formula for feature in features)))
     needed = [feature for name, feature in current_features(period).items() if name in named]
-    summary = history.summarize_history(sources["history"], features)
+    summary = history.summarize_history(history.without_copies(sources["history"]), features)
     rows = selected_features(sources, period, needed, [summary])
     return rows.selectExpr("customerid", *history.history_formulas(features).values())
 

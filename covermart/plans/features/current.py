@@ -12,7 +12,7 @@ from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.facts import details, policies
 from covermart.plans.facts.cards import card_covers, price_covers
-from covermart.plans.facts.layout import as_facts, fact_defaults
+from covermart.plans.facts.layout import fact_defaults
 from covermart.plans.features.definitions import DERIVED_DETAILS
 from covermart.sources.catalog import Sources
 
@@ -80,4 +80,4 @@ def _fact_star(sources: Sources, staged: DataFrame, cards: DataFrame, period: Pe
     for name, side in policies.multiplying_details(sources, period).items():
         sides[name] = side.selectExpr("*", *DERIVED_DETAILS.get(name, []))
     hub = policies.policy_variants(sources, staged, period)
-    return Star(hub, sides, "cont_acct", fact_defaults(period), [as_facts(cards, period)])
+    return Star(hub, sides, "cont_acct", fact_defaults(period), [cards])

@@ -129,11 +129,11 @@ def without_copies(history: DataFrame) -> DataFrame:
     return history.groupBy(*KEY_COLUMNS).agg(*features)
 
 
-def summarize_history(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """One row per customer with what ``features`` need from the stored months, from a single scan."""
+def summarize_history(stored: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One row per customer with what ``features`` need from ``stored`` months, which hold no copies."""
     names = name_measures(features, "stored")
     months = " OR ".join(dict.fromkeys(measure.where for measure in names))
-    return aggregate(without_copies(history.where(months)), ["customerid"], names)
+    return aggregate(stored.where(months), ["customerid"], names)
 
 
 def history_formulas(features: Sequence[Feature]) -> dict[str, str]:

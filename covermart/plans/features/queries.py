@@ -85,7 +85,8 @@ def features_life_roles(spark: SparkSession, folder: str, period: Period = DEFAU
 
 def customer_features(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """All 141 columns of the month's feature rows, as a dry run that publishes nothing."""
-    return build_features(Sources.from_folder(spark, folder), period, Scratch(spark))
+    sources = Sources.from_folder(spark, folder)
+    return build_features(sources, history.without_copies(sources["history"]), period, Scratch(spark))
 
 
 def history_rolling_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cache, cached_property
 
@@ -78,8 +79,11 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Sources:
         """Sources stored as ``<folder>/<table>.<file_format>``, in a format that carries its schema."""
-        reader = spark.read.format(file_format)
-        return cls.from_tables(lambda name: reader.load(table_path(folder, name, file_format)))
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.load(table_path(folder, name, file_format), file_format)
+
+        return cls.from_tables(open_table)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
@@ -138,14 +142,21 @@ class Sources:
         """
         return F.broadcast(collapse(entries.coalesce(1))) if self._code_book_is_small else collapse(entries)
 
-    def validate(self) -> None:
-        """Raise one ``SourceError`` that lists every missing table and column."""
-        faults = []
-        for names in self._stored_together(SCHEMAS):
+    def validate(self, names: Iterable[str] = SCHEMAS) -> None:
+        """Open the named sources, or all, and raise one ``SourceError`` that lists whatever is missing.
+
+        Opening a table lists its files and reads a footer, so the tables are opened side by side.
+        """
+
+        def fault_of(group: Sequence[str]) -> str | None:
             try:
-                self._stored(names[0])
+                self._stored(group[0])
             except SourceError as fault:
-                faults.append(str(fault))
+                return str(fault)
+            return None
+
+        with ThreadPoolExecutor(len(SOURCES_BY_TABLE)) as pool:
+            faults = [fault for fault in pool.map(fault_of, self._stored_together(names)) if fault]
         if faults:
             raise SourceError("\n".join(faults))
 

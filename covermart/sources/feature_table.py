@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermart.operators.reshape import no_rows
 from covermart.sources import files
-from covermart.sources.schemas import ddl
+from covermart.sources.schemas import INT, ddl
 
 MONTH = "month_id"
 # Written into a month's folder once all its files are in place. Parquet readers skip it.
@@ -46,17 +46,17 @@ class FeatureTable:
     def read(self, months: Iterable[int], columns: Mapping[str, str] | None = None) -> DataFrame:
         """The rows of published ``months``; the files of other months are not even listed.
 
-        ``columns`` gives names and types to read, for months that do not all hold the same features.
+        ``columns`` gives the names and types to read. By default they are those of the latest month,
+        and a feature that an earlier month lacks is null in it.
         """
-        months = list(months)
+        months = sorted(months)
         unpublished = sorted(set(months).difference(self.months()))
         if unpublished:
             raise LookupError(f"{self.path} has no published month {', '.join(map(str, unpublished))}")
-        reader = self.spark.read.option("basePath", self.path)
-        if columns is not None:
-            if not months:
-                return no_rows(self.spark, columns)
-            reader = reader.schema(ddl(columns))
+        if not months:
+            return no_rows(self.spark, columns or {MONTH: INT})
+        columns = columns or {MONTH: INT, **dict(self.spark.read.parquet(self._folder(months[-1])).dtypes)}
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         return reader.parquet(*map(self._folder, months)).selectExpr(MONTH, f"* EXCEPT ({MONTH})")
 
     def _folder(self, month: int | str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covermart.sources import files
-from covermart.sources.catalog import SourceError, table_path
+from covermart.sources.catalog import SourceError, Sources, table_path
 from covermart.sources.schemas import ddl, table_columns
 
 # No feed row is ever too late, so state is never dropped. It belongs on disk, not on the heap.
@@ -15,6 +15,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,9 +25,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     path = table_path(folder, table)
     if not files.exists(spark, path):
         raise SourceError(f"table {table} cannot be read: {path} does not exist")
+    delivered = f"{path}/*.parquet"
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
+        path = delivered = f"{path[:-1]}[{path[-1]}]"
+    if files.matching(spark, delivered):
+        # Under a declared schema a missing column would silently read as null, so the table is checked.
+        Sources.from_folder(spark, folder).table(table)
     reader = spark.readStream.schema(ddl(table_columns(table)))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

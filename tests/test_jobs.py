@@ -63,6 +63,12 @@ def test_reading_lists_only_the_months_asked_for_and_refuses_unfinished_ones(spa
         table.read([202504, 202505])
 
 
+def test_a_feature_added_later_is_null_in_earlier_months(spark, table):
+    table.publish(months(spark, (202503, 1)), [202503])
+    table.publish(months(spark, (202504, 1)).selectExpr("*", "7 AS added"), [202504])
+    assert set(bag(table.read(table.months()))) == {(202503, 1, None), (202504, 1, 7)}
+
+
 def test_a_run_reads_its_history_from_the_table_and_publishes_every_column(spark, tangled, table):
     sources = Sources.from_folder(spark, tangled)
     monthly.load_history(sources, table)

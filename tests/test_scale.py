@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from covermart.plain_sql import statement
 from covermart.plans.features.queries import customer_features
 from covermart.registry import QUERIES
-from tests.support import Tables, physical_plan, settings
+from tests.support import Tables, assert_matches_sql, physical_plan, settings
 
 FORBIDDEN_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD")
 MOTOR = 411
@@ -68,3 +69,19 @@ def test_features_are_exact_where_the_joined_rows_could_never_be_formed(spark, e
 def test_staged_rows_are_counted_without_being_formed(spark, explosive):
     counts = [row.staged_rows for row in QUERIES["staging_drop_reasons"](spark, explosive).collect()]
     assert sorted(counts) == [1, 3_000**4]
+
+
+def test_a_contract_whose_holder_has_very_many_customers_is_salted(spark, tmp_path):
+    tables = Tables()
+    tables.product(MOTOR, 3200, 3220)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    tables.policy(1, MOTOR)
+    tables.policy(2, MOTOR)
+    holding = next(row for row in tables.rows["party_version"] if row["src_name"] == "party_contract")
+    holder = holding["party_id"]
+    for customer in range(10_000, 15_000):
+        tables.add("party_relation", party_id=customer, child_party_id=holder, party_rltd_rsn_cd=4)
+    folder = tables.write(tmp_path)
+    staged = QUERIES["staged_contracts"](spark, folder)
+    assert "_salt" in physical_plan(staged)
+    assert assert_matches_sql(staged, statement("staged_contracts"), folder) == 5_002

@@ -94,11 +94,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=conf, sparkContext=context)
+def stand_in_session(master, conf):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    named = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_local_session_without_one_gets_one_temporary_folder():
+    local = stand_in_session("local[2]", {})
+    assert Path(shared_folder(local)).is_dir() and shared_folder(local) == shared_folder(local)

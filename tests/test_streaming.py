@@ -87,6 +87,11 @@ def test_empty_feeds_give_empty_tables(spark, tmp_path, name):
     assert QUERIES[name](spark, Tables().write(tmp_path)).collect() == []
 
 
-def test_a_missing_feed_is_named(spark, tmp_path):
-    with pytest.raises(SourceError, match="table claim"):
+def test_a_missing_feed_or_column_is_named_but_an_empty_folder_is_a_stream(spark, tmp_path):
+    with pytest.raises(SourceError, match="table claim cannot be read"):
+        feeds.read_feed(spark, str(tmp_path), "claim")
+    (tmp_path / "claim.parquet").mkdir()
+    assert feeds.read_feed(spark, str(tmp_path), "claim").isStreaming
+    spark.range(1).toDF("cpz").write.mode("append").parquet(f"{tmp_path}/claim.parquet")
+    with pytest.raises(SourceError, match="table claim lacks the column"):
         feeds.read_feed(spark, str(tmp_path), "claim")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.functions.identifiers import normalize_number
@@ -133,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Faulty sources or options end it with a message and the exit code 2."""
+    """Run one command. Faulty sources, paths or options end it with a message and the exit code 2."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, function in QUERIES.items():
@@ -143,7 +144,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("covermart").setLevel(logging.INFO)
     try:
         options.run(build_session(f"covermart {options.command}"), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"covermart: {error}", file=sys.stderr)
         return 2
     return 0

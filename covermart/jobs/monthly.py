@@ -41,7 +41,11 @@ def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] |
 
 def earlier_months(sources: Sources, table: FeatureTable, period: Period) -> DataFrame:
     """The history of a run: from the table for the months published there, else from the source."""
-    published = [month for month in table.months() if period.month(1 - YEAR) <= month < period.month_id]
+    needed = set(range(period.month(1 - YEAR), period.month_id))
+    unfinished = sorted(needed.intersection(table.unfinished_months()))
+    if unfinished:
+        log.warning("months %s of %s are unfinished; the history source stands in", unfinished, table.path)
+    published = sorted(needed.intersection(table.months()))
     others = without_copies(sources["history"].where(~F.col("month_id").isin(published)))
     return others.unionByName(table.read(published, HISTORY_COLUMNS)) if published else others
 

@@ -17,7 +17,7 @@ def lapse_propensity(spark: SparkSession, folder: str, period: Period = DEFAULT_
 
 
 def arrears_propensity(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each customer's chance of owing premium in the last stored month, judged a month before it."""
+    """Each customer's chance of owing premium in the last stored month, as seen a month before it."""
     return score_arrears(Sources.from_folder(spark, folder)["history"], period.month(-2))
 
 

@@ -13,8 +13,8 @@ WITH free_cards AS (
            (service.end_dt - $as_of)::INT AS days_to_end,
            $cap AS days_from_canceled, $cap AS days_from_payout,
            if(tier = 'Standard' AND prod_id_card IN (SELECT prod_id FROM free_cards), 0, price) AS payment_year,
-           if(tier LIKE '% family', 1, 0) AS travel_ins_family,
-           if(tier LIKE 'Exclusive%', 1, 0) AS travel_ins_exclusive
+           if(tier IN ('Standard family', 'Exclusive family'), 1, 0) AS travel_ins_family,
+           if(tier IN ('Exclusive', 'Exclusive family'), 1, 0) AS travel_ins_exclusive
     FROM card_record card
     JOIN card_services service USING (card_id)
     LEFT JOIN card_tier_prices ON tier = prod_nm_cz

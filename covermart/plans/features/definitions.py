@@ -1,7 +1,8 @@
 """The features of the current month, each declared as an aggregate over a customer's facts.
 
 A group is a function from the period to its features. To add a feature, declare it in its group
-and give it a place in ``layout``.
+and give it a place in ``layout``. Its condition reads the policy's own fact columns. Its value is an
+expression over those, or else one column of a detail, which ``DERIVED_DETAILS`` can add.
 """
 
 from __future__ import annotations

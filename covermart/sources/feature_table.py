@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from covermart.operators.reshape import no_rows
 from covermart.sources import files
 from covermart.sources.schemas import INT, ddl
 
+log = logging.getLogger(__name__)
+
 MONTH = "month_id"
 # Written into a month's folder once all its files are in place. Parquet readers skip it.
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -25,8 +28,13 @@ class FeatureTable:
 
     def months(self) -> list[int]:
         """The months whose publishing ran to its end."""
-        folders = files.folders_holding(self.spark, f"{self._folder('*')}/{PUBLISHED_MARKER}")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return _months_of(files.folders_holding(self.spark, f"{self._folder('*')}/{PUBLISHED_MARKER}"))
+
+    def unfinished_months(self) -> list[int]:
+        """The months whose publishing was stopped. They are never read."""
+        published = self.months()
+        started = _months_of(files.matching(self.spark, self._folder("*")))
+        return [month for month in started if month not in published]
 
     def publish(self, rows: DataFrame, months: Iterable[int]) -> None:
         """Replace ``months`` by their part of ``rows``, and leave every other month alone.
@@ -34,12 +42,13 @@ class FeatureTable:
         Spark swaps a month's folder only after all new files are written, so a run that fails
         earlier keeps the old month, and one that fails during the swap leaves it unmarked.
         """
-        files_before = {month: self._files(month) for month in months}
+        files_before = {month: self._first_file(month) for month in months}
         writer = rows.where(F.col(MONTH).isin(list(files_before))).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         for month, before in files_before.items():
-            if self._files(month) == before:
+            if self._first_file(month) == before:
                 # Spark does not touch a month that has no rows, yet its old rows must go too.
+                log.warning("month %d of %s is published without any rows", month, self.path)
                 rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(self._folder(month))
             files.touch(self.spark, f"{self._folder(month)}/{PUBLISHED_MARKER}")
 
@@ -62,5 +71,10 @@ class FeatureTable:
     def _folder(self, month: int | str) -> str:
         return f"{self.path}/{MONTH}={month}"
 
-    def _files(self, month: int) -> list[str]:
-        return files.matching(self.spark, f"{self._folder(month)}/*.parquet")
+    def _first_file(self, month: int) -> str | None:
+        """File names carry the id of the job that wrote them, so one is enough to notice a rewrite."""
+        return next(files.matching(self.spark, f"{self._folder(month)}/*.parquet"), None)
+
+
+def _months_of(folders: Iterable[str]) -> list[int]:
+    return sorted(int(folder.rpartition("=")[2]) for folder in folders)

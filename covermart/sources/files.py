@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match the glob ``pattern``, in name order."""
     file_system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def folders_holding(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, month_key
+from covermart.operators.ranking import best_per_key
 from covermart.plans.facts.events import is_denied
 from covermart.sources.schemas import COUNT, INT, TEXT, TOTAL
 from covermart.streaming import feeds
-from covermart.streaming.upsert import PartitionedTable, journal_of, latest_totals
+from covermart.streaming.upsert import PartitionedTable, journal_of
 
 
 def claim_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -34,15 +35,20 @@ def monthly_claim_totals(claims: DataFrame) -> DataFrame:
     )
 
 
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    """Claims are only ever added, so of two totals the one with more claims is the later."""
+    values = ["claims", "paid", "denied", "payouts"]
+    return best_per_key(totals, ["cpz", "month_id"], [-F.col("claims")], values)
+
+
 def start_claim_totals(
     claims: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Stream claims into the totals table at ``target``. A batch rewrites only the months it touches."""
     table = claim_totals_table(claims.sparkSession, target)
-    newest = latest_totals(["cpz", "month_id"], "claims")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, newest, journal_of(checkpoint, batch_id))
+        table.upsert(batch, _latest_totals, journal_of(checkpoint, batch_id))
 
     writer = monthly_claim_totals(claims).writeStream.outputMode("update").foreachBatch(merge)
     return feeds.start(claims.sparkSession, writer, checkpoint, interval)

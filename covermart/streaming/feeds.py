@@ -29,7 +29,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = delivered = f"{path[:-1]}[{path[-1]}]"
-    if files.matching(spark, delivered):
+    if any(files.matching(spark, delivered)):
         # Under a declared schema a missing column would silently read as null, so the table is checked.
         Sources.from_folder(spark, folder).table(table)
     reader = spark.readStream.schema(ddl(table_columns(table)))
@@ -46,10 +46,14 @@ def start(
     The state settings apply to this query alone, and only where the session has not chosen its own.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and the default of 200 stores swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:

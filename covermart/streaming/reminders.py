@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, month_key
 from covermart.operators.joins import spread_join
-from covermart.sources.schemas import COUNT, DATE, ID, INT, TEXT, TOTAL
+from covermart.sources.schemas import AMOUNT, COUNT, DATE, ID, INT, TEXT, TOTAL
 from covermart.streaming import feeds
-from covermart.streaming.upsert import PartitionedTable, journal_of, latest_totals
+from covermart.streaming.upsert import PartitionedTable, journal_of
 
 FOLLOW_UP_DAYS = 90
 
-NUMBER_COLUMNS = dict(cpz=TEXT, month_id=INT, reminders=COUNT, sum_owed=TOTAL, last_printed=DATE)
+LEDGER_COLUMNS = dict(cpz=TEXT, printed=DATE, typ_upom=TEXT, dlzne_poistne=AMOUNT, month_id=INT)
 ARREARS_COLUMNS = dict(
     customerid=ID, month_id=INT, reminders=COUNT, policies=COUNT, sum_owed=TOTAL, last_printed=DATE
 )
@@ -35,37 +35,32 @@ def start_arrears(
 ) -> StreamingQuery:
     """Stream reminders into monthly arrears per customer; a reminder delivered again counts once.
 
-    ``owners`` holds distinct pairs of ``cpz`` and ``customerid``. The stream totals reminders per
-    number, and only those totals meet the owners, so a number with many reminders skews no join.
+    ``owners`` holds distinct pairs of ``cpz`` and ``customerid``. The state is a ledger of distinct
+    reminders, by month, beside the checkpoint. A batch is merged into its months, which drops copies
+    before they are shuffled, and only those months' arrears are worked out again.
     """
     spark = reminders.sparkSession
-    by_customer = arrears_table(spark, target)
-    by_number = PartitionedTable(spark, f"{checkpoint}/by_number", NUMBER_COLUMNS, "month_id")
-    newest = latest_totals(["cpz", "month_id"], "reminders")
+    arrears = arrears_table(spark, target)
+    ledger = PartitionedTable(spark, f"{checkpoint}/ledger", LEDGER_COLUMNS, "month_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        months = by_number.upsert(batch, newest, journal_of(checkpoint, batch_id))
+        months = ledger.upsert(batch, lambda rows: rows.distinct(), journal_of(checkpoint, batch_id))
         if months:
-            by_customer.replace(_per_customer(by_number.read(months), owners))
+            arrears.replace(_per_customer(ledger.read(months), owners))
 
-    totals = (
-        _printed(reminders)
-        .select("cpz", "printed", "typ_upom", "dlzne_poistne")
-        .dropDuplicates()
-        .groupBy("cpz", month_key("printed").alias("month_id"))
-        .agg(
-            F.count("*").alias("reminders"),
-            total("dlzne_poistne").alias("sum_owed"),
-            F.max("printed").alias("last_printed"),
-        )
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    return feeds.start(spark, writer, checkpoint, interval)
+    entries = _printed(reminders).withColumn("month_id", month_key("printed")).select(*LEDGER_COLUMNS)
+    return feeds.start(spark, entries.writeStream.foreachBatch(merge), checkpoint, interval)
 
 
-def _per_customer(number_totals: DataFrame, owners: DataFrame) -> DataFrame:
+def _per_customer(reminders: DataFrame, owners: DataFrame) -> DataFrame:
+    """Reminders are totalled by number before they meet the owners, so a busy number is one row."""
+    per_number = reminders.groupBy("cpz", "month_id").agg(
+        F.count("*").alias("reminders"),
+        F.sum("dlzne_poistne").alias("sum_owed"),
+        F.max("printed").alias("last_printed"),
+    )
     return (
-        spread_join(number_totals, owners, "cpz")
+        spread_join(per_number, owners, "cpz")
         .groupBy("customerid", "month_id")
         .agg(
             F.sum("reminders").alias("reminders"),

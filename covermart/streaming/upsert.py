@@ -6,9 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
-from covermart.operators.ranking import best_per_key
 from covermart.operators.reshape import no_rows, union_all
 from covermart.sources import files
 from covermart.sources.schemas import ddl
@@ -77,20 +75,10 @@ class PartitionedTable:
     def _stored_folders(self, partitions: Sequence[int] | None) -> list[str]:
         folders = files.matching(self.spark, f"{self.path}/{self.partition}=*")
         if partitions is None:
-            return folders
+            return list(folders)
         return [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
 
 
-def latest_totals(keys: Sequence[str], count: str) -> Resolver:
-    """Resolves running totals. Rows are only ever added, so the highest ``count`` is the latest."""
-
-    def resolve(totals: DataFrame) -> DataFrame:
-        values = [name for name in totals.columns if name not in keys]
-        return best_per_key(totals, keys, [-F.col(count)], values)
-
-    return resolve
-
-
 def journal_of(checkpoint: str, batch_id: int) -> str:
     """Where a query keeps the merged partitions of one batch while it swaps them in."""
     return f"{checkpoint}/merging/batch-{batch_id}"

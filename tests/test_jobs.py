@@ -59,6 +59,7 @@ def test_reading_lists_only_the_months_asked_for_and_refuses_unfinished_ones(spa
     table.publish(months(spark, (202503, 1), (202504, 1)), [202503, 202504])
     spark.range(1).toDF("customerid").write.parquet(f"{table.path}/month_id=202505")
     assert all("month_id=202504" in path for path in table.read([202504]).inputFiles())
+    assert table.unfinished_months() == [202505]
     with pytest.raises(LookupError, match="202505"):
         table.read([202504, 202505])
 

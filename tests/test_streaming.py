@@ -52,7 +52,9 @@ def test_each_restart_takes_in_the_new_files_once(spark, deliveries, tmp_path, n
     assert rows > 0
 
 
-@pytest.mark.parametrize("name", ["stream_claim_totals", "stream_cancellation_upsert"])
+@pytest.mark.parametrize(
+    "name", ["stream_claim_totals", "stream_cancellation_upsert", "stream_reminder_arrears"]
+)
 def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, deliveries, tmp_path, monkeypatch, name):
     def run():
         return QUERIES[name](spark, deliveries.folder, target=f"{tmp_path}/out")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covermart.functions.identifiers import normalize_number
 from covermart.jobs import monthly
 from covermart.period import DEFAULT_PERIOD, HORIZON_YEARS, Period
+from covermart.protection.numbers import with_normalized_tokens
 from covermart.protection.tokens import Tokenizer
 from covermart.registry import QUERIES
 from covermart.session import build_session
@@ -66,7 +67,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def tokens(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a Parquet table with one column protected, recovered, or normalised while protected."""
-    tokenizer = Tokenizer(spark, options.secret_file.read_bytes().rstrip(b"\r\n"))
+    tokenizer = _tokenizer(spark, options)
     actions = {
         "protect": tokenizer.protect,
         "unprotect": tokenizer.unprotect,
@@ -75,10 +76,16 @@ def tokens(spark: SparkSession, options: argparse.Namespace) -> None:
     actions[options.action](spark.read.parquet(options.input), options.column).write.parquet(options.output)
 
 
+def _tokenizer(spark: SparkSession, options: argparse.Namespace) -> Tokenizer:
+    return Tokenizer(spark, options.secret_file.read_bytes().rstrip(b"\r\n"))
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.format == "catalog":
-        return Sources.from_tables(lambda table: spark.table(f"{options.sources}.{table}"))
-    return Sources.from_folder(spark, options.sources, options.format)
+        sources = Sources.from_tables(lambda table: spark.table(f"{options.sources}.{table}"))
+    else:
+        sources = Sources.from_folder(spark, options.sources, options.format)
+    return with_normalized_tokens(sources, _tokenizer(spark, options)) if options.secret_file else sources
 
 
 def _period(options: argparse.Namespace) -> Period:
@@ -101,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--sources", required=True, help="folder, or database, of the twelve tables")
         options.add_argument("--format", default="parquet", choices=("parquet", "orc", "catalog"))
         options.add_argument("--target", required=True, help="folder of the feature table")
+        options.add_argument("--secret-file", type=Path, help="the secret, if contract numbers are tokens")
         return options
 
     def dated(options: argparse.ArgumentParser, required: bool = True) -> argparse.ArgumentParser:
@@ -144,7 +152,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("covermart").setLevel(logging.INFO)
     try:
         options.run(build_session(f"covermart {options.command}"), options)
-    except (ValueError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"covermart: {error}", file=sys.stderr)
         return 2
     return 0

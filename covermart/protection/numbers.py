@@ -9,8 +9,7 @@ from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import expand
 from covermart.operators.joins import spread_join
 from covermart.period import Period
-from covermart.plans.contracts.reconciliation import cancellation_reports, reconcile
-from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.contracts.reconciliation import reconcile_contracts
 from covermart.protection.tokens import Tokenizer
 from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
@@ -46,12 +45,18 @@ def normalize_protected(
     return _with_sharers(pairs.selectExpr("*", "IF(old_token != new_token, 1, 0) AS changed"), "new_token")
 
 
-def reconcile_protected(sources: Sources, tokenizer: Tokenizer, period: Period) -> DataFrame:
-    """Reconciled contracts from sources whose contract and cancellation numbers are tokens.
+def with_normalized_tokens(sources: Sources, tokenizer: Tokenizer) -> Sources:
+    """Prepare sources whose contract numbers are all tokens, so that any job can run on them.
 
-    Tokens hold no dash, so staging passes them through. They are then normalised under the secret
-    and matched to the feeds' tokens, which are never opened.
+    Jobs only compare numbers, except that they normalise those of the warehouse. That step is done
+    here, under the secret, and stored; tokens hold no dash, so staging then leaves them alone. The
+    feeds' tokens are never opened.
     """
-    staged = tokenizer.rekey(stage_contracts(sources, period), "cont_acct", normalize_number)
-    reconciled = reconcile(staged, cancellation_reports(sources), period.as_of)
+    normalized = tokenizer.rekey(sources["contract"], "cont_acct", normalize_number)
+    return sources.replace(contract=store(normalized, "normalized_contract"))
+
+
+def reconcile_protected(sources: Sources, tokenizer: Tokenizer, period: Period) -> DataFrame:
+    """Reconciled contracts, under their ``token``, from sources whose contract numbers are tokens."""
+    reconciled = reconcile_contracts(with_normalized_tokens(sources, tokenizer), period)
     return expand(reconciled).withColumnRenamed("cont_acct", "token")

@@ -8,12 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from covermart.jobs.monthly import run_month
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 from covermart.protection import numbers, tokens
 from covermart.protection.tokens import Tokenizer
-from covermart.rules import CANCELLATION_FEEDS
 from covermart.sources.catalog import Sources
+from covermart.sources.feature_table import FeatureTable
+from covermart.sources.schemas import FEEDS
 from covermart.sources.scratch import store
 from tests.support import assert_matches_sql, bag, database, frame
 
@@ -87,11 +89,22 @@ def test_a_protected_feed_is_recovered(spark, tokenizer, tangled):
     assert bag(numbers.recover_feed(tokenizer.protect(feed, "cpz"), tokenizer).drop("token")) == bag(feed)
 
 
-def test_reconciling_on_tokens_gives_the_rows_of_reconciling_in_clear(spark, tokenizer, tangled):
-    clear = Sources.from_folder(spark, tangled)
-    columns = {"contract": "cont_acct"} | dict.fromkeys(CANCELLATION_FEEDS, "cpz")
+def protected_sources(spark, tokenizer, folder):
+    clear = Sources.from_folder(spark, folder)
+    columns = {"contract": "cont_acct"} | dict.fromkeys(FEEDS, "cpz")
     tables = {name: store(tokenizer.protect(clear[name], column), name) for name, column in columns.items()}
-    protected = clear.replace(**tables)
+    return clear.replace(**tables)
+
+
+def test_reconciling_on_tokens_gives_the_rows_of_reconciling_in_clear(spark, tokenizer, tangled):
+    protected = protected_sources(spark, tokenizer, tangled)
     reconciled = numbers.reconcile_protected(protected, tokenizer, DEFAULT_PERIOD)
     opened = tokenizer.unprotect(reconciled, "token").withColumnRenamed("token", "cont_acct")
     assert assert_matches_sql(opened, statement("reconciled_contracts"), tangled) > 0
+
+
+def test_features_from_tokens_are_the_features_from_clear_numbers(spark, tokenizer, small, tmp_path):
+    sources = numbers.with_normalized_tokens(protected_sources(spark, tokenizer, small), tokenizer)
+    table = FeatureTable(spark, f"{tmp_path}/features")
+    run_month(sources, DEFAULT_PERIOD, table)
+    assert assert_matches_sql(table.read(table.months()), statement("customer_features"), small) > 0

@@ -36,6 +36,7 @@ class Clustering:
     means: Sequence[Point]
 
     def segment(self) -> Column:
+        """The position of a row's nearest centre."""
         gaps = _squared_distances(self.axes, self.centres)
         return F.expr(f"int(array_position({gaps}, array_min({gaps}))) - 1")
 

@@ -25,6 +25,7 @@ class Scorecard:
     coefficients: Mapping[str, float]
 
     def probability(self) -> Column:
+        """The chance of the outcome, for rows that have the columns which the inputs read."""
         terms = (f"{weight!r}D * {_number(sql)}" for sql, weight in self.coefficients.items())
         return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(terms)})))")
 

@@ -25,6 +25,7 @@ class Measure:
     where: str = EVERY_ROW
 
     def column(self, name: str) -> Column:
+        """The aggregate as a named column."""
         opening = "count(DISTINCT " if self.function == DISTINCT else f"{self.function}("
         condition = "" if self.where == EVERY_ROW else f"FILTER (WHERE {self.where})"
         return F.expr(f"{opening}{self.value}) {condition} AS {name}")
@@ -40,6 +41,7 @@ class Feature:
     measures: tuple[Measure, ...]
 
     def sql(self, values: Mapping[Measure, str]) -> str:
+        """The typed and named column, given SQL for the value of each measure."""
         formula = self.formula.format(*(values[measure] for measure in self.measures))
         return f"CAST({formula} AS {self.data_type}) AS {self.name}"
 

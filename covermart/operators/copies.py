@@ -47,6 +47,11 @@ def join_counted(
     return joined.selectExpr(f"* EXCEPT ({COPIES}, _factor)", f"{COPIES} * coalesce(_factor, 1) AS {COPIES}")
 
 
+def repeat_in_place(frame: DataFrame) -> DataFrame:
+    """Write every row out ``copies`` times without a shuffle, for counts that a small table bounds."""
+    return frame.selectExpr("*", f"explode(sequence(1L, {COPIES})) AS _copy").drop(COPIES, "_copy")
+
+
 def expand(frame: DataFrame, least_chunk: int = LEAST_CHUNK) -> DataFrame:
     """Write every row out ``copies`` times, dealing large counts over all tasks in chunks.
 
@@ -56,10 +61,9 @@ def expand(frame: DataFrame, least_chunk: int = LEAST_CHUNK) -> DataFrame:
     """
     chunk = f"greatest({least_chunk}L, bigint(sqrt({COPIES})))"
     piece = [*value_columns(frame), "_done"]
-    return (
+    return repeat_in_place(
         frame.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk})) AS _done")
         .repartition(*piece)
         .hint("rebalance", *piece)
-        .selectExpr("*", f"explode(sequence(1L, least({COPIES} - _done, {chunk}))) AS _copy")
-        .drop(COPIES, "_done", "_copy")
+        .selectExpr(*value_columns(frame), f"least({COPIES} - _done, {chunk}) AS {COPIES}")
     )

@@ -71,7 +71,7 @@ def max_on_days(
     This is a range join done as an equi-join. A key's days are tiled by blocks of 1, 2, 4, ... days.
     An interval posts its values to its first and last whole block of each size, which together cover
     it; a day reads the one block of each size that it lies in. Intervals are clipped to the span of
-    their key's days first, so a key with one day has one block.
+    their key's days first, so a key with one day has one block. Keys and days must not be null.
     """
     spans = days.groupBy(key).agg(
         F.expr(f"min({day}) AS _origin"), F.expr(f"datediff(max({day}), min({day})) + 1 AS _length")
@@ -99,8 +99,9 @@ def max_on_days(
         .agg(*largest)
     )
     lookups = (
-        days.join(spans, key)
+        spread_join(days, spans, key)
         .selectExpr("*", levels("_length"))
         .selectExpr("*", f"shiftright(datediff({day}, _origin), _level) AS _block")
     )
-    return lookups.join(blocks, [key, "_level", "_block"], "left").groupBy(*days.columns).agg(*largest)
+    found = spread_join(lookups, blocks, [key, "_level", "_block"], "left")
+    return found.groupBy(*days.columns).agg(*largest)

@@ -26,8 +26,8 @@ ROWS_PER_SALT = 1_000
 MAX_SALTS = 10_000
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``left.join(right, key, how)``, shaped so that adaptive execution can always split a hot key.
+def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)``, shaped so that adaptive execution can always split a hot key.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and no later
     step relies on the join's partitioning. That rules out an input that was just grouped or joined
@@ -36,8 +36,9 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
     An inner join may be hot on either side; a left, semi or anti join only on the left.
     """
-    lane = f"hash({key}) & 1 AS _lane"
-    return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [key, "_lane"], how).drop("_lane")
+    keys = [on] if isinstance(on, str) else list(on)
+    lane = f"hash({keys[0]}) & 1 AS _lane"
+    return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, "_lane"], how).drop("_lane")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:

@@ -25,6 +25,7 @@ def _files() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether a ``.sql`` file of that name exists."""
     return name in _files()
 
 

@@ -37,6 +37,7 @@ JOIN_KEYS = {
 # Keys are reported from this share of a table. A sketch of this many keys miscounts by under 0.1% of it.
 HEAVY_SHARE = 0.0075
 KEYS_TRACKED = 5_000
+SKETCH_MERGERS = 512
 
 EVENT_FEEDS = (*rules.CANCELLATION_FEEDS, "claim", "reminder")
 # 2^15 HyperLogLog buckets give a standard error of 0.6%.
@@ -111,12 +112,19 @@ def claim_timeliness(sources: Sources) -> DataFrame:
 def heavy_keys(table: DataFrame, key: str) -> DataFrame:
     """``key_value``, estimated ``key_rows`` and exact ``table_rows`` of a table's outsized keys.
 
-    Each task keeps a frequent-items sketch of fixed size, so nothing is shuffled by key.
+    Each task keeps a frequent-items sketch of fixed size, so nothing is shuffled by key. The sketches
+    are merged in two steps, so that no task has to read those of all the others.
     """
+    parts = table.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))).agg(
+        F.expr(f"approx_top_k_accumulate({key}, {KEYS_TRACKED}) AS sketch"), F.expr("count(*) AS size")
+    )
+    # Spark fails on combining no sketches. Under a grouping, an empty partition combines nothing.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr("approx_top_k_combine(sketch) AS sketch"), F.expr("sum(size) AS table_rows")
+    )
     most = int(1 / HEAVY_SHARE) + 1
-    sketch = table.selectExpr(f"approx_top_k({key}, {most}, {KEYS_TRACKED}) AS top", "count(*) AS table_rows")
     return (
-        sketch.selectExpr("inline(top)", "table_rows")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "table_rows")
         .where(f"item IS NOT NULL AND count >= {HEAVY_SHARE} * table_rows")
         .selectExpr("string(item) AS key_value", "count AS key_rows", "table_rows")
     )

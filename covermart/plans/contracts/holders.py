@@ -82,15 +82,19 @@ def find_hot_contracts(sources: Sources, names: Sequence[str]) -> list[int]:
     return [*hot_ids, *(row.cont_id for row in held.distinct().take(MAX_HOT_KEYS - len(hot_ids)))]
 
 
-def holders(sources: Sources, day: date, hot_contracts: Sequence[int] | None = None) -> DataFrame:
-    """Customer, contract, feed number and party subtype of every holder on ``day``, with ``copies``.
+def join_holders(
+    sources: Sources,
+    day: date,
+    hot_contracts: Sequence[int],
+    required: Sequence[DataFrame] = (),
+    optional: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Every holder of an insurance contract on ``day``, with ``copies``, and further parts by contract.
 
     A contract goes by its children's numbers, or else by its own, normalised. One party can hold a
     large share of all contracts (the bank does), and a group policy can have any number of holders
-    and children. A caller that has already looked for hot contracts passes them in.
+    and children.
     """
-    if hot_contracts is None:
-        hot_contracts = find_hot_contracts(sources, HOLDER_SOURCES)
     holdings = (
         sources["party_contract"]
         .where(valid_on(day))
@@ -98,15 +102,20 @@ def holders(sources: Sources, day: date, hot_contracts: Sequence[int] | None = N
         .select("party_id", "cont_id")
     )
     customers = collapse(insurer_parties(sources, day).drop("party_src_val"))
-    numbered = star_join(
+    joined = star_join(
         join_counted(holdings, customers, "party_id", join=spread_join).drop("party_id"),
         "cont_id",
         hot_contracts,
-        required=[insurance_contracts(sources)],
-        optional=[child_numbers(sources).withColumnRenamed("cont_acct", "child_acct")],
+        required=[insurance_contracts(sources), *required],
+        optional=[child_numbers(sources).withColumnRenamed("cont_acct", "child_acct"), *optional],
     )
-    number = normalize_number(F.coalesce("child_acct", "cont_acct"))
-    return numbered.select("customerid", "cont_id", number.alias("cont_acct"), "typ", COPIES)
+    return joined.withColumn("cont_acct", normalize_number(F.coalesce("child_acct", "cont_acct")))
+
+
+def holders(sources: Sources, day: date) -> DataFrame:
+    """Customer, contract, feed number and party subtype of every holder on ``day``, with ``copies``."""
+    joined = join_holders(sources, day, find_hot_contracts(sources, HOLDER_SOURCES))
+    return joined.select("customerid", "cont_id", "cont_acct", "typ", COPIES)
 
 
 def number_owners(sources: Sources, day: date) -> DataFrame:

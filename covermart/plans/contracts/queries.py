@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.operators.copies import expand
+from covermart.operators.copies import expand, repeat_in_place
 from covermart.period import DEFAULT_PERIOD, Period
 from covermart.plans.contracts import holders, versions
 from covermart.plans.contracts.chains import chain_roots
@@ -36,7 +36,7 @@ def contract_holders(spark: SparkSession, folder: str, period: Period = DEFAULT_
 
 def contract_status_flags(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each contract's status on the as-of date, and whether it counts as open."""
-    return expand(versions.statuses_on(Sources.from_folder(spark, folder), period.as_of))
+    return repeat_in_place(versions.statuses_on(Sources.from_folder(spark, folder), period.as_of))
 
 
 def contract_measures(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

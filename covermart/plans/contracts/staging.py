@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.operators.copies import COPIES
-from covermart.operators.joins import star_join
 from covermart.period import Period
 from covermart.plans.contracts import versions
-from covermart.plans.contracts.holders import HOLDER_SOURCES, find_hot_contracts, holders
+from covermart.plans.contracts.holders import HOLDER_SOURCES, find_hot_contracts, join_holders
 from covermart.sources.catalog import Sources
 
 # The sources whose rows multiply a contract. Measures do not: they are aggregated before the join.
@@ -55,9 +54,9 @@ def stage_periods(sources: Sources, periods: Sequence[Period]) -> list[DataFrame
 
 def _stage(sources: Sources, period: Period, hot_contracts: Sequence[int]) -> DataFrame:
     day = period.as_of
-    combined = star_join(
-        holders(sources, day, hot_contracts),
-        "cont_id",
+    combined = join_holders(
+        sources,
+        day,
         hot_contracts,
         required=[
             versions.terms_on(sources, day),

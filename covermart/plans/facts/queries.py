@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.operators.copies import COPIES, expand
+from covermart.operators.copies import COPIES, expand, repeat_in_place
 from covermart.period import DEFAULT_PERIOD, Period
 from covermart.plans.contracts.reconciliation import reconcile_contracts
 from covermart.plans.contracts.staging import core_contracts, stage_contracts
@@ -44,7 +44,7 @@ def insured_counts(spark: SparkSession, folder: str, period: Period = DEFAULT_PE
 
 def property_details(spark: SparkSession, folder: str) -> DataFrame:
     """The type and region of each insured property."""
-    return expand(details.property_flags(Sources.from_folder(spark, folder)))
+    return repeat_in_place(details.property_flags(Sources.from_folder(spark, folder)))
 
 
 def property_areas(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,14 +46,17 @@ DERIVED_DETAILS = {
 
 
 def summed(name: str, value: str, where: str = EVERY_ROW, data_type: str = COUNT) -> Feature:
+    """The sum of a value, and 0 if no row qualifies."""
     return Feature(name, data_type, "coalesce({0}, 0)", (Measure(SUM, value, where),))
 
 
 def highest(name: str, value: str, where: str = EVERY_ROW, data_type: str = INT) -> Feature:
+    """The largest value, and 0 if no row qualifies."""
     return Feature(name, data_type, "coalesce({0}, 0)", (Measure(MAX, value, where),))
 
 
 def different(name: str, column: str) -> Feature:
+    """The number of distinct values of a column of the staged contracts."""
     return Feature(name, COUNT, "coalesce({0}, 0)", (Measure(DISTINCT, column),))
 
 
@@ -74,6 +77,7 @@ def most_days(name: str, days: str, cap: int) -> Feature:
 
 
 def portfolio(period: Period) -> list[Feature]:
+    """Policies held and cancelled, and how recently one started, ended, was cancelled or paid out."""
     cap = period.cap
     return [
         highest("i_active_ins", "active"),
@@ -91,6 +95,7 @@ def portfolio(period: Period) -> list[Feature]:
 
 
 def line_counts(period: Period) -> list[Feature]:
+    """Running, closed and newly opened policies of each line."""
     states = {
         "c": RUNNING,
         "c_closed": "active = 0",
@@ -107,6 +112,8 @@ def line_counts(period: Period) -> list[Feature]:
 
 
 def premiums(period: Period) -> list[Feature]:
+    """Premium, capital and payment frequencies of the active policies."""
+
     def premium(name: str, among: str) -> Feature:
         return summed(name, "payment_year", f"{ACTIVE} AND {among}", TOTAL)
 
@@ -125,6 +132,7 @@ def premiums(period: Period) -> list[Feature]:
 
 
 def line_timing(period: Period) -> list[Feature]:
+    """Days until a policy of each line next ends, and since one last started."""
     not_ended = f"{ACTIVE} AND days_to_end >= 0"
     return [
         *(
@@ -139,6 +147,7 @@ def line_timing(period: Period) -> list[Feature]:
 
 
 def properties(period: Period) -> list[Feature]:
+    """Insured properties by region and type, with their areas and extra cover."""
     areas = {"area_household": "household_area", "area_house": "house_area", "area": "built_area"}
     return [
         *(
@@ -157,6 +166,7 @@ def properties(period: Period) -> list[Feature]:
 
 
 def claims_arrears(period: Period) -> list[Feature]:
+    """The month's claims and payouts, and its reminders and debt."""
     return [
         summed("c_claim_ins_m", "hlasenie_pu"),
         summed("c_event_ins_m", "vznik_pu"),
@@ -174,6 +184,7 @@ def claims_arrears(period: Period) -> list[Feature]:
 
 
 def travel(period: Period) -> list[Feature]:
+    """Who travels, for how long, and with what cover."""
     head_counts = {
         "person": "num_insured",
         "senior": "num_insured_senior",

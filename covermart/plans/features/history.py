@@ -106,6 +106,7 @@ class Excess:
     less: Sequence[str] = ()
 
     def sql(self, term: Callable[[str], str] = str) -> str:
+        """The test, with ``term`` giving the SQL for each count."""
         return f"{' + '.join(map(term, self.more))} > {' + '.join(map(term, self.less)) or 0}"
 
 

@@ -100,19 +100,18 @@ def cover_on_claim_days(sources: Sources, period: Period) -> DataFrame:
     held = holders(sources, period.as_of).selectExpr("cont_id", "cont_acct AS cpz")
     contracts = store(spread_join(held, claimed, "cpz", "left_semi").distinct(), "claimed_contracts")
 
-    in_term = versions.in_term_spans(sources).selectExpr("*", "1 AS in_term")
-    # Versions with equal dates are merged first: a group policy posts a premium for every member.
-    spans = (
-        union_all([in_term, versions.premium_versions(sources)])
-        .groupBy("cont_id", "start_dt", "end_dt")
-        .agg(F.max("in_term").alias("in_term"), F.max("annual_premium").alias("annual_premium"))
-    )
-    cover = max_on_days(
-        claim_days, spread_join(spans, contracts, "cont_id"), "cpz", "occurred", ["in_term", "annual_premium"]
+    # Cover is looked up under a number's one contract or, if it has several, under the number. So
+    # neither a contract with many numbers nor a number with many contracts multiplies any rows.
+    unit = F.expr("IF(contracts = 1, concat('c', first_contract), concat('n', cpz)) AS unit")
+    numbers = contracts.groupBy("cpz").agg(
+        F.count("*").alias("contracts"), F.min("cont_id").alias("first_contract")
     )
-    return cover.join(contracts.groupBy("cpz").count(), "cpz", "left").selectExpr(
-        *claim_days.columns,
-        "coalesce(count, 0) AS contracts",
-        "coalesce(in_term, 0) AS in_term",
-        "annual_premium",
+    members = spread_join(contracts, numbers, "cpz").select("cont_id", unit).distinct()
+    days = claim_days.join(numbers, "cpz", "left").select(
+        *claim_days.columns, F.zeroifnull("contracts").alias("contracts"), unit
     )
+
+    in_term = versions.in_term_spans(sources).selectExpr("*", "1 AS in_term")
+    spans = spread_join(union_all([in_term, versions.premium_versions(sources)]), members, "cont_id")
+    cover = max_on_days(days, spans, "unit", "occurred", ["in_term", "annual_premium"])
+    return cover.fillna({"in_term": 0}).drop("unit")

@@ -47,6 +47,8 @@ STORED_FEATURES = {
 
 @dataclass(frozen=True)
 class SourceSchema:
+    """A source, the table that stores it, and the names and types of its own columns."""
+
     name: str
     table: str
     columns: dict[str, str]

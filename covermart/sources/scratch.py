@@ -44,6 +44,7 @@ class OwnFolder:
         return store(frame, label, self.path(label))
 
     def remove(self) -> None:
+        """Delete the folder with everything in it."""
         self._file_system.delete(self._location, True)
 
 

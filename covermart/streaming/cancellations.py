@@ -17,6 +17,7 @@ DEFAULT_BUCKETS = 16
 
 
 def cancel_dates_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table with the winning report of each number."""
     columns = dict(cpz=TEXT, src_name=TEXT, dt_canceled=DATE, load_dt=DATE, bucket=INT)
     return PartitionedTable(spark, path, columns, "bucket")
 

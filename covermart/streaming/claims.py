@@ -16,6 +16,7 @@ from covermart.streaming.upsert import PartitionedTable, journal_of
 
 
 def claim_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table with one row of totals per number and month."""
     columns = dict(cpz=TEXT, month_id=INT, claims=COUNT, paid=COUNT, denied=COUNT, payouts=TOTAL)
     return PartitionedTable(spark, path, columns, "month_id")
 

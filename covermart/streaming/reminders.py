@@ -23,6 +23,7 @@ PAIR_COLUMNS = dict(cpz=TEXT, dt_canceled=DATE, printed=DATE, days_between=INT)
 
 
 def arrears_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table with one row of arrears per customer and month."""
     return PartitionedTable(spark, path, ARREARS_COLUMNS, "month_id")
 
 

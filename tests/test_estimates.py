@@ -7,7 +7,7 @@ import pytest
 from covermart.plain_sql import statement
 from covermart.plans.audits import queries
 from covermart.plans.audits.quality import JOIN_KEYS, heavy_keys
-from tests.support import bag, database
+from tests.support import Tables, bag, database, settings
 
 
 @pytest.fixture(params=["medium", "tangled"])
@@ -70,8 +70,23 @@ def test_heavy_keys_include_all_above_one_percent_and_none_below_half(spark, fol
             assert abs(row.key_rows - counts[value]) <= size / 200
 
 
-def test_a_heavy_key_is_found_among_far_more_keys_than_the_sketch_tracks(spark):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_heavy_key_is_found_among_far_more_keys_than_the_sketch_tracks(spark, adaptive):
     keys = """CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 10 = 2 THEN NULL
                    ELSE id END AS key"""
-    (found,) = heavy_keys(spark.range(1_000_000, numPartitions=16).selectExpr(keys), "key").collect()
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": 40}):
+        (found,) = heavy_keys(spark.range(1_000_000, numPartitions=16).selectExpr(keys), "key").collect()
     assert found.key_value == "-1" and found.key_rows == pytest.approx(10_000, abs=1_000)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.key_sample,
+        queries.heavy_join_keys,
+        queries.approx_distinct_numbers,
+        queries.approx_premium_quantiles,
+    ],
+)
+def test_empty_sources_give_no_rows(spark, tmp_path, query):
+    assert query(spark, Tables().write(tmp_path)).collect() == []

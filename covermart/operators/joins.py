@@ -65,21 +65,24 @@ def star_join(
     hot_keys: Sequence,
     required: Sequence[DataFrame] = (),
     optional: Sequence[DataFrame] = (),
+    distinct_inputs: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner-join ``required`` and left-join ``optional`` to ``hub``, giving rows with ``copies``.
 
-    Every input is shuffled once and all joins share that partitioning. For ``hot_keys`` alone,
-    copies are collapsed first; if a key is still large, the input with most of its rows is split
-    into salts and the other inputs' rows are repeated for each salt.
+    Every input is shuffled once and all joins share that partitioning. For ``hot_keys`` alone, copies
+    are collapsed first, unless these are ``distinct_inputs`` already. If a key is still large, the
+    input with most of its rows is split into salts and the others' rows are repeated for each salt.
     """
     inputs = [hub, *required, *optional]
     splits = {}
     if hot_keys:
         is_hot = F.col(key).isin(list(hot_keys)).eqNullSafe(True)
-        hot_rows = [collapse(frame.where(is_hot)) for frame in inputs]
+        hot_rows = [frame.where(is_hot) for frame in inputs]
+        if not distinct_inputs:
+            hot_rows = [collapse(rows) for rows in hot_rows]
+            inputs = [counted(frame.where(~is_hot)).unionByName(hot) for frame, hot in zip(inputs, hot_rows)]
         splits = _plan_splits(hot_rows, key, rows_per_salt)
-        inputs = [counted(frame.where(~is_hot)).unionByName(hot) for frame, hot in zip(inputs, hot_rows)]
 
     kinds = ["inner"] * len(required) + ["left"] * len(optional)
     # An inner join drops null keys before the shuffle. With left joins only, they need a salt too.

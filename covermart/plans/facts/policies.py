@@ -105,5 +105,6 @@ def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> D
             by_number(details.areas_by_space(sources)),
             *multiplying_details(sources, period).values(),
         ],
+        distinct_inputs=True,
     )
     return as_facts(combined, period)

@@ -43,7 +43,11 @@ class FeatureTable:
         earlier keeps the old month, and one that fails during the swap leaves it unmarked.
         """
         files_before = {month: self._first_file(month) for month in months}
-        writer = rows.where(F.col(MONTH).isin(list(files_before))).write.mode("overwrite")
+        rows = rows.where(F.col(MONTH).isin(list(files_before)))
+        if len(files_before) == 1:
+            # A constant partition column spares Spark from sorting the rows before it writes them.
+            rows = rows.withColumn(MONTH, F.lit(*files_before))
+        writer = rows.write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         for month, before in files_before.items():
             if self._first_file(month) == before:

@@ -94,6 +94,14 @@ def test_a_star_join_is_a_chain_of_plain_joins_whichever_input_is_split(spark, s
     assert bag(expand(star_join(hub, "key", hot_keys, required, optional, rows_per_salt=2))) == bag(plain)
 
 
+def test_distinct_inputs_are_salted_without_being_collapsed(spark):
+    draw = random.Random(6)
+    hub, side = random_side(spark, draw, "a", 12).distinct(), random_side(spark, draw, "b", 40).distinct()
+    joined = star_join(hub, "key", range(6), optional=[side], distinct_inputs=True, rows_per_salt=1)
+    assert bag(expand(joined)) == bag(hub.join(side, "key", "left"))
+    assert "Union" not in physical_plan(joined)
+
+
 def test_a_star_join_splits_a_key_that_is_hot_on_the_optional_side(spark):
     hub, side = spark.range(60_000).toDF("key"), one_hot_key(spark)
     with settings(spark, FIXED_PARTITIONS):

@@ -4,15 +4,26 @@ import re
 
 import pytest
 
+from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
+from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.facts.policies import build_policy_facts
 from covermart.plans.features.queries import customer_features
 from covermart.registry import QUERIES
+from covermart.sources.catalog import Sources
 from tests.support import Tables, assert_matches_sql, physical_plan, settings
 
 FORBIDDEN_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD")
 MOTOR = 411
 
 
+def motor_code_book():
+    tables = Tables()
+    tables.product(MOTOR, 3200, 3220)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    return tables
+
+
 def plan_of(spark, folder, name):
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2_000}
     with settings(spark, as_if_large):
@@ -43,9 +54,7 @@ def test_filters_reach_the_scans_and_unused_columns_are_not_read(spark, small, n
 @pytest.fixture(scope="module")
 def explosive(tmp_path_factory):
     """Two policies that plain joins would turn into 3,000^7 and 2,000^3 rows."""
-    tables = Tables()
-    tables.product(MOTOR, 3200, 3220)
-    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    tables = motor_code_book()
     for customer in (1, 2):
         tables.add("customer_base", customerid=customer, month_id=202504)
     copied = tables.policy(1, MOTOR, times=3_000)
@@ -72,9 +81,7 @@ def test_staged_rows_are_counted_without_being_formed(spark, explosive):
 
 
 def test_a_contract_whose_holder_has_very_many_customers_is_salted(spark, tmp_path):
-    tables = Tables()
-    tables.product(MOTOR, 3200, 3220)
-    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    tables = motor_code_book()
     tables.policy(1, MOTOR)
     tables.policy(2, MOTOR)
     holding = next(row for row in tables.rows["party_version"] if row["src_name"] == "party_contract")
@@ -85,3 +92,17 @@ def test_a_contract_whose_holder_has_very_many_customers_is_salted(spark, tmp_pa
     staged = QUERIES["staged_contracts"](spark, folder)
     assert "_salt" in physical_plan(staged)
     assert assert_matches_sql(staged, statement("staged_contracts"), folder) == 5_002
+
+
+def test_the_facts_of_a_policy_with_very_many_claims_are_salted_and_whole(spark, tmp_path):
+    tables = motor_code_book()
+    group, _ = tables.policy(1, MOTOR), tables.policy(2, MOTOR)
+    for amount in range(5_000):
+        tables.add("claim", cpz=group, d_vzniku_pu="20250405", d_revidacie="20250410", plnenie=amount)
+    for amount in range(2):
+        tables.add("reminder", cpz=group, d_tlac_upom="20250405", dlzne_poistne=amount)
+    folder = tables.write(tmp_path)
+    sources = Sources.from_folder(spark, folder)
+    facts = build_policy_facts(sources, stage_contracts(sources, DEFAULT_PERIOD), DEFAULT_PERIOD)
+    assert group in physical_plan(facts)
+    assert assert_matches_sql(facts, statement("policy_facts"), folder) == 10_001

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
+from covermart.period import Period
 from covermart.plain_sql import has_statement, statement
 from covermart.plans.audits.statements import SOURCE_FAULTS_SQL
 from covermart.plans.portfolio.statements import CHANGED_CONTRACTS_SQL
@@ -42,6 +44,12 @@ def test_query_returns_the_rows_of_its_sql(comparisons, name, tables):
     assert comparisons[name, tables].result() > 0
 
 
+def test_features_follow_a_mid_month_date_and_a_short_horizon(spark, tangled):
+    period = Period(as_of=date(2025, 4, 15), horizon=date(2025, 2, 1))
+    features = QUERIES["customer_features"](spark, tangled, period)
+    assert assert_matches_sql(features, statement("customer_features", period), tangled) > 0
+
+
 def test_only_samples_estimates_and_models_have_no_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "key_sample",

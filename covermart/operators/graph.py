@@ -6,9 +6,6 @@ most. A node's neighbours are only ever aggregated, never gathered, so hubs are
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +13,31 @@ from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 from covermart.sources.scratch import Scratch
 
-# Below this many edges, another ten passes would cost ten passes' latency and do next to no work.
-LAST_EDGES = 10_000
 # A depth is a 32-bit integer. Only a route that keeps doubling around a cycle outgrows that.
 _MAX_DEPTH = 2**31 - 1
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label the nodes of undirected ``edges`` (``a``, ``b``): equal ``component``, connected ``node``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node takes
-    the name of whichever of itself and its neighbours hashes lowest, and edges within a name vanish.
-    Whatever the shape of the graph, the expected number of passes is logarithmic in the size of the
-    largest component. Once contraction has left at most ``last_edges``, they are merged in one step.
-    Nodes with only self-links are left out.
+    the name of whichever of itself and its neighbours hashes lowest, and edges within a name vanish,
+    until none is left. Whatever the shape of the graph, the expected number of passes is logarithmic
+    in the size of the largest component. A label is one of its component's nodes. Nodes with only
+    self-links are left out.
     """
     renamings = []
     edges = scratch.store(_simple(edges), "edges")
-    while True:
+    while not edges.isEmpty():
         names = scratch.store(_lowest_neighbours(edges, seed=len(renamings)), "names")
         renamings.append(names)
         for end in ("a", "b"):
             named = spread_join(edges, names.withColumnRenamed("node", end), end)
             edges = named.drop(end).withColumnRenamed("component", end)
         edges = scratch.store(_simple(edges), "edges")
-        remainder = edges.take(last_edges + 1)
-        if len(remainder) <= last_edges:
-            break
 
     # The later renamings are the smaller ones, so they are composed first.
-    labels = edges.sparkSession.createDataFrame(_merge(remainder))
+    labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for names in reversed(renamings):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = spread_join(names, later, "component", "left").selectExpr(
@@ -54,18 +46,6 @@ def connected_components(edges: DataFrame, scratch: Scratch, last_edges: int = L
     return labels
 
 
-def _merge(edges: Iterable[tuple[int, int]]) -> pa.Table:
-    """``node`` and ``component`` for a short list of edges; a smaller group always joins the larger."""
-    groups: dict[int, list[int]] = {}
-    for edge in edges:
-        small, large = sorted((groups.setdefault(node, [node]) for node in edge), key=len)
-        if small is not large:
-            large += small
-            groups.update(dict.fromkeys(small, large))
-    labels = {"node": list(groups), "component": [group[0] for group in groups.values()]}
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in labels.items()})
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

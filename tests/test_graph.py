@@ -63,12 +63,11 @@ def roots_by_walking(links):
     return {node: found.get(node, (None, None)) for node in has_parent}
 
 
-@pytest.mark.parametrize("last_edges", [0, 1_000])
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_are_found_in_few_passes(spark, name, last_edges):
+def test_components_are_found_in_few_passes(spark, name):
     edges = frame(spark, GRAPHS[name], a="bigint", b="bigint")
     with CountingScratch(spark) as scratch:
-        labels = connected_components(edges, scratch, last_edges).collect()
+        labels = connected_components(edges, scratch).collect()
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.copies import collapse, counted, join_counted, value_columns
-from covermart.operators.reshape import union_all
+from covermart.operators.reshape import union_all, unused_name
 
 # A key is looked at more closely from about this many rows, as estimated from this share of the rows.
 HOT_KEY_ROWS = 1_000
@@ -37,8 +37,9 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     An inner join may be hot on either side; a left, semi or anti join only on the left.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lane = f"hash({keys[0]}) & 1 AS _lane"
-    return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, "_lane"], how).drop("_lane")
+    name = unused_name("lane", left, right)
+    lane = f"hash({keys[0]}) & 1 AS {name}"
+    return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, name], how).drop(name)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:

@@ -16,6 +16,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of ``frames`` has, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame with the given column names and types."""
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()))

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.llm.embedding_dedup import embedding_groups
 from covermart.llm.frames import read_table
+from covermart.llm.html_extraction import extract_main_text
 from covermart.llm.language import fit_language_model, label_languages
+from covermart.llm.line_dedup import remove_repeated_lines
 from covermart.llm.mixing import cycled_weights, plan_mix
+from covermart.llm.neighbours import nearest_neighbours
+from covermart.llm.piece_vocabulary import Vocabulary, load_vocabulary
+from covermart.llm.pieces import encode
 from covermart.llm.secret_scan import BASE_RULES, BlobLedger, scan_versions
 from covermart.llm.simhash import near_duplicate_groups
 from covermart.sources.scratch import Scratch
 
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The embeddings whose id is a multiple of this are searched for.
+QUERY_SPACING = 20
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_vocabulary(model_file: str | None = None) -> Vocabulary:
+    """The SentencePiece model at ``model_file``, by default the one in the folder ``TOKENIZER_DIR``."""
+    return load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
 def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
@@ -48,6 +64,12 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return label_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, and its source's target."""
     docs = read_table(spark, folder, "documents")
@@ -55,7 +77,30 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return shares.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has, and the runs that it lost."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed_runs")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it stands for the group."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, among all, for every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), k=20)
+
+
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    encoded = encode(read_table(spark, folder, "documents"), piece_vocabulary(model_file))
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")

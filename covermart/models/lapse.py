@@ -20,7 +20,7 @@ from covermart.models.logistic import fit_scorecard
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 from covermart.period import Period, add_months_eom
-from covermart.plans.contracts.staging import in_force, stage_periods
+from covermart.plans.contracts.staging import in_force, stage_contracts
 from covermart.plans.contracts.versions import recorded_cancellations
 from covermart.plans.facts.events import is_denied
 from covermart.sources.catalog import Sources
@@ -66,7 +66,7 @@ def _observations(sources: Sources, periods: Sequence[Period]) -> DataFrame:
     window_ends = [add_months_eom(days[0], OUTCOME_MONTHS), *days[:-1]]
     running = union_all(
         staged.where(in_force(days[step])).selectExpr("*", "cont_acct AS cpz", f"{step} AS step")
-        for step, staged in enumerate(stage_periods(sources, periods))
+        for step, staged in enumerate(stage_contracts(sources, period) for period in periods)
     )
     warned = spread_join(running, _warning_signs(sources, days), "cpz", "left")
     return (

@@ -1,29 +1,33 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-``spread_join`` is for two inputs and leaves the splitting to adaptive execution. ``star_join`` is
-for many inputs on one key, which adaptive execution cannot split, and salts the hot keys itself.
-Both return exactly the rows of the plain join.
+``spread_join`` is for two inputs and leaves the splitting to adaptive execution. ``star_join`` is for
+many inputs on one key, where a few rows on each side multiply into very many. Adaptive execution sees
+only the small inputs, so ``star_join`` counts the rows itself. Both return the rows of the plain join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.copies import collapse, counted, join_counted, value_columns
 from covermart.operators.reshape import union_all, unused_name
+from covermart.sources.scratch import Scratch
 
-# A key is looked at more closely from about this many rows, as estimated from this share of the rows.
-HOT_KEY_ROWS = 1_000
-PROBE_FRACTION = 0.01
-# Only the heaviest keys are salted. Any other holds about 1/1000 of the rows at most and is left as it is.
-MAX_HOT_KEYS = 1_000
-# A hot key gets a salt for every so many of its joined rows, up to more salts than a stage has cores.
-ROWS_PER_SALT = 1_000
-MAX_SALTS = 10_000
+# A key is split until each of its salts has about this many joined rows, at most.
+ROWS_PER_SALT = 10_000
+
+
+@dataclass(frozen=True)
+class Side:
+    """An input of ``star_join``, its kind of join, and whether it is known to have one row per key."""
+
+    rows: DataFrame
+    how: str = "inner"
+    unique: bool = False
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,100 +46,88 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, name], how).drop(name)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold very many of ``rows``, for ``star_join``. This runs one light job.
-
-    The list is an estimate. It steers how a join is partitioned and never what the join returns.
-    """
-    heaviest = (
-        rows.select(key)
-        .where(f"{key} IS NOT NULL")
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return [row[key] for row in heaviest]
-
-
 def star_join(
     hub: DataFrame,
     key: str,
-    hot_keys: Sequence,
-    required: Sequence[DataFrame] = (),
-    optional: Sequence[DataFrame] = (),
+    sides: Sequence[Side],
+    scratch: Scratch | None = None,
     distinct_inputs: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner-join ``required`` and left-join ``optional`` to ``hub``, giving rows with ``copies``.
+    """Join each of ``sides`` to ``hub``, giving rows with ``copies``. Inputs share no column but ``key``.
 
-    Every input is shuffled once and all joins share that partitioning. For ``hot_keys`` alone, copies
-    are collapsed first, unless these are ``distinct_inputs`` already. If a key is still large, the
-    input with most of its rows is split into salts and the others' rows are repeated for each salt.
+    The inputs that can multiply rows are read once, into one table in ``scratch``. On the way, the
+    copies of every row are collapsed, unless these are ``distinct_inputs`` already. Where the product of
+    a key's row counts is large, its inputs are cut into shares, and each combination of shares is a
+    salt (Afrati and Ullman, 2010). The counts are exact, and any number of keys can be split.
     """
-    inputs = [hub, *required, *optional]
-    splits = {}
-    if hot_keys:
-        is_hot = F.col(key).isin(list(hot_keys)).eqNullSafe(True)
-        hot_rows = [frame.where(is_hot) for frame in inputs]
-        if not distinct_inputs:
-            hot_rows = [collapse(rows) for rows in hot_rows]
-            inputs = [counted(frame.where(~is_hot)).unionByName(hot) for frame, hot in zip(inputs, hot_rows)]
-        splits = _plan_splits(hot_rows, key, rows_per_salt)
-
-    kinds = ["inner"] * len(required) + ["left"] * len(optional)
-    # An inner join drops null keys before the shuffle. With left joins only, they need a salt too.
-    if splits or not required:
-        return _salted_chain(inputs, kinds, key, splits)
+    scratch = scratch or Scratch(hub.sparkSession)
+    multiplying = {0: counted(hub)}
+    for position, side in enumerate(sides, start=1):
+        if not side.unique:
+            multiplying[position] = counted(side.rows).where(f"{key} IS NOT NULL")
+    stacked = union_all(rows.selectExpr("*", f"{at} AS _input") for at, rows in multiplying.items())
+    stacked = scratch.store(stacked if distinct_inputs else collapse(stacked), "inputs")
+    inputs = [
+        stacked.where(f"_input = {at}").select(multiplying[at].columns) if at in multiplying else rows
+        for at, rows in enumerate([hub, *(side.rows for side in sides)])
+    ]
+
+    splits = _splits(stacked, key, len(inputs), rows_per_salt)
+    if not splits.isEmpty():
+        return _salted_chain(inputs, sides, key, scratch.store(splits, "splits"))
     joined = inputs[0]
-    for side, how in zip(inputs[1:], kinds):
-        joined = join_counted(joined, side, key, how)
+    for rows, side in zip(inputs[1:], sides):
+        joined = join_counted(joined, rows, key, side.how)
     return joined
 
 
-def _plan_splits(hot_rows: Sequence[DataFrame], key: str, rows_per_salt: int) -> dict[object, list[int]]:
-    """For each key that needs splitting: the position of the input to split, and the salts to use."""
-    tagged = union_all(rows.selectExpr(key, f"{at} AS _input") for at, rows in enumerate(hot_rows))
-    counts = (F.expr(f"count_if(_input = {at})") for at in range(len(hot_rows)))
-    splits = {}
-    # One row per hot key, of which there are at most ``MAX_HOT_KEYS``.
-    for value, *sizes in tagged.groupBy(key).agg(*counts).collect():
-        joined_rows = math.prod(max(size, 1) for size in sizes)
-        salts = min(math.ceil(joined_rows / rows_per_salt), max(sizes), MAX_SALTS)
-        if salts > 1:
-            splits[value] = [sizes.index(max(sizes)), salts]
-    return splits
+def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> DataFrame:
+    """Each ``_key`` with too many joined rows, and the running products of its shares as ``_strides``."""
+    sizes = [f"greatest(count_if(_input = {at}), 1)" for at in range(inputs)]
+    # Inputs that are small stay whole, and the others get equally large shares of what that leaves.
+    root = "pow(state.room, 1 / state.inputs)"
+    share_rows = f"""aggregate(
+        sort_array(sizes),
+        struct(double({rows_per_salt}) AS room, {inputs} AS inputs, 1D AS rows),
+        (state, size) -> struct(state.room / least(size, {root}), state.inputs - 1, {root}),
+        state -> state.rows)"""
+    strides = "aggregate(sizes, array(1L), (all, size) -> array_append(all, array_max(all) * ceil(size / rows)))"
+    return (
+        stacked.groupBy(key)
+        .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"1D * {' * '.join(sizes)} AS joined"))
+        .where(f"joined > {rows_per_salt}")
+        # Within a struct, the null key of unmatched hub rows is split like any other.
+        .selectExpr(f"struct({key}) AS _key", "sizes", f"{share_rows} AS rows")
+        .selectExpr("_key", f"{strides} AS _strides")
+    )
 
 
-def _salted_chain(
-    inputs: Sequence[DataFrame], kinds: Sequence[str], key: str, splits: dict[object, list[int]]
-) -> DataFrame:
+def _salted_chain(inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame) -> DataFrame:
     """Join on the key and a salt. Salts follow from row content, so a retried task repeats them."""
-    split = F.lit([0, 1])
-    if splits:
-        by_key = F.create_map(*(F.lit(part) for entry in splits.items() for part in entry))
-        # A map is searched entry by entry, so the other keys are turned away by a set first.
-        split = F.when(F.col(key).isin(list(splits)), by_key[F.col(key)]).otherwise(split)
-    split_input, salts = split[0], split[1]
-
-    def salts_of(position: int, frame: DataFrame) -> Column:
-        if not splits:
-            return F.lit([0])
-        own = F.array(F.pmod(F.hash(*value_columns(frame)), salts))
-        return F.when(split_input == position, own).otherwise(F.sequence(F.lit(0), salts - 1))
-
-    hub, *sides = inputs
-    # Rows without a key match nothing, so they can go to any task.
-    scattered = F.when(F.col(key).isNull(), F.expr("array(hash(*))")).otherwise(salts_of(0, hub))
-    joined = hub.withColumn("_salt", F.explode(scattered))
-    for position, (side, how) in enumerate(zip(sides, kinds), start=1):
-        salted = side.withColumn("_salt", F.explode(salts_of(position, side)))
-        if any(position == split_position for split_position, _ in splits.values()):
-            # A salt that got none of the split input's rows must not pass for a key without a match.
-            joined = join_counted(joined, salted.withColumn("_found", F.lit(True)), [key, "_salt"], how)
-            joined = joined.where(F.col("_found") | (split_input != position)).drop("_found")
-        else:
-            joined = join_counted(joined, salted, [key, "_salt"], how)
-    return joined.drop("_salt")
+
+    def stride(position: int) -> str:
+        return f"coalesce(_strides[{position}], 1)"
+
+    def shares(position: int) -> str:
+        return f"({stride(position + 1)} DIV {stride(position)})"
+
+    def salted(position: int) -> DataFrame:
+        """A salt has one digit per input. A row takes its own digit from its hash, and all other digits."""
+        rows, low = inputs[position], stride(position)
+        own = f"pmod(xxhash64({', '.join(value_columns(rows))}), {shares(position)})"
+        others = f"explode(sequence(0L, {stride(len(inputs))} DIV {shares(position)} - 1)) AS _others"
+        salt = f"(_others DIV {low} * {shares(position)} + {own}) * {low} + _others % {low} AS _salt"
+        split = spread_join(rows.withColumn("_key", F.struct(key)), splits, "_key", "left")
+        return split.selectExpr("*", others).selectExpr(*rows.columns, "_strides", salt)
+
+    # The count is given, or adaptive execution would merge the salts again because their inputs are small.
+    settings = splits.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    joined = salted(0).repartition(int(tasks or settings.get("spark.sql.shuffle.partitions")), key, "_salt")
+    for position, side in enumerate(sides, start=1):
+        rows = salted(position).drop("_strides").withColumn("_found", F.lit(True))
+        joined = join_counted(joined, rows, [key, "_salt"], side.how)
+        # A share that got none of a split input's rows must not pass for a key without a match.
+        joined = joined.where(f"_found OR {shares(position)} = 1").drop("_found")
+    return joined.drop("_salt", "_strides")

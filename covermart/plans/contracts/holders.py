@@ -12,11 +12,9 @@ from covermart import rules
 from covermart.functions.dates import valid_on
 from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import COPIES, collapse, join_counted
-from covermart.operators.joins import MAX_HOT_KEYS, find_hot_keys, spread_join, star_join
+from covermart.operators.joins import Side, spread_join, star_join
 from covermart.sources.catalog import Sources
-
-# The sources in which one contract can have any number of holders or numbers.
-HOLDER_SOURCES = ("party_contract", "contract_relation")
+from covermart.sources.scratch import Scratch
 
 
 def customer_relations(sources: Sources, day: date) -> DataFrame:
@@ -69,53 +67,39 @@ def child_numbers(sources: Sources) -> DataFrame:
     return spread_join(links, children, "child_cont_id").select("cont_id", "cont_acct").distinct()
 
 
-def find_hot_contracts(sources: Sources, names: Sequence[str]) -> list[int]:
-    """The contracts with very many rows in the named sources, or with a holder of very many customers.
-
-    One probe serves both kinds of id, since mistaking one kind for the other does no harm.
-    """
-    ids = sources.stack([*names, "party_relation"], ["cont_id", "child_party_id"])
-    hot_ids = find_hot_keys(ids.selectExpr("coalesce(cont_id, child_party_id) AS id"), "id")
-    if not hot_ids:
-        return []
-    held = sources["party_contract"].where(F.col("party_id").isin(hot_ids)).select("cont_id").dropna()
-    return [*hot_ids, *(row.cont_id for row in held.distinct().take(MAX_HOT_KEYS - len(hot_ids)))]
+def customer_holdings(sources: Sources, day: date) -> DataFrame:
+    """``cont_id``, ``customerid`` and party subtype of each holder of any contract, with ``copies``."""
+    holdings = (
+        sources["party_contract"]
+        .where(valid_on(day))
+        .where(f"party_role_cd = {rules.HOLDER_ROLE}")
+        .select("party_id", "cont_id")
+    )
+    customers = collapse(insurer_parties(sources, day).drop("party_src_val"))
+    return join_counted(holdings, customers, "party_id", join=spread_join).drop("party_id")
 
 
 def join_holders(
-    sources: Sources,
-    day: date,
-    hot_contracts: Sequence[int],
-    required: Sequence[DataFrame] = (),
-    optional: Sequence[DataFrame] = (),
+    sources: Sources, day: date, parts: Sequence[Side] = (), scratch: Scratch | None = None
 ) -> DataFrame:
-    """Every holder of an insurance contract on ``day``, with ``copies``, and further parts by contract.
+    """Every holder of an insurance contract on ``day``, with ``copies``, and further ``parts`` by contract.
 
     A contract goes by its children's numbers, or else by its own, normalised. One party can hold a
     large share of all contracts (the bank does), and a group policy can have any number of holders
     and children.
     """
-    holdings = (
-        sources["party_contract"]
-        .where(valid_on(day))
-        .where(f"party_role_cd = {rules.HOLDER_ROLE}")
-        .select("party_id", "cont_id")
-    )
-    customers = collapse(insurer_parties(sources, day).drop("party_src_val"))
-    joined = star_join(
-        join_counted(holdings, customers, "party_id", join=spread_join).drop("party_id"),
-        "cont_id",
-        hot_contracts,
-        required=[insurance_contracts(sources), *required],
-        optional=[child_numbers(sources).withColumnRenamed("cont_acct", "child_acct"), *optional],
-    )
+    sides = [
+        Side(insurance_contracts(sources), unique=True),
+        Side(child_numbers(sources).withColumnRenamed("cont_acct", "child_acct"), "left"),
+        *parts,
+    ]
+    joined = star_join(customer_holdings(sources, day), "cont_id", sides, scratch)
     return joined.withColumn("cont_acct", normalize_number(F.coalesce("child_acct", "cont_acct")))
 
 
 def holders(sources: Sources, day: date) -> DataFrame:
     """Customer, contract, feed number and party subtype of every holder on ``day``, with ``copies``."""
-    joined = join_holders(sources, day, find_hot_contracts(sources, HOLDER_SOURCES))
-    return joined.select("customerid", "cont_id", "cont_acct", "typ", COPIES)
+    return join_holders(sources, day).select("customerid", "cont_id", "cont_acct", "typ", COPIES)
 
 
 def number_owners(sources: Sources, day: date) -> DataFrame:

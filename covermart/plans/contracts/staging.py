@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +9,23 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.operators.copies import COPIES
+from covermart.operators.joins import Side
 from covermart.period import Period
 from covermart.plans.contracts import versions
-from covermart.plans.contracts.holders import HOLDER_SOURCES, find_hot_contracts, join_holders
+from covermart.plans.contracts.holders import join_holders
 from covermart.sources.catalog import Sources
+from covermart.sources.scratch import Scratch
 
-# The sources whose rows multiply a contract. Measures do not: they are aggregated before the join.
-MULTIPLYING_SOURCES = (
-    *HOLDER_SOURCES,
-    "contract_terms",
-    "contract_product",
-    "contract_status",
-    "contract_date_current",
-)
 STAGING_SOURCES = (
-    *MULTIPLYING_SOURCES,
     "party",
     "party_relation",
+    "party_contract",
     "contract",
+    "contract_relation",
+    "contract_terms",
+    "contract_product",
+    "contract_status",
+    "contract_date_current",
     "contract_value",
     "contract_date_history",
     "product",
@@ -35,36 +33,23 @@ STAGING_SOURCES = (
 )
 
 
-def stage_contracts(sources: Sources, period: Period) -> DataFrame:
+def stage_contracts(sources: Sources, period: Period, scratch: Scratch | None = None) -> DataFrame:
     """Holder, number, product, status, dates and amounts of each contract, with ``copies``.
 
     Overlapping versions all count, so a contract has a row for each combination of them. Cancelled
     contracts whose status or end dates from before the horizon are left out. A cancel date is kept
     only if it precedes both the as-of date and the contract's end.
     """
-    return stage_periods(sources, [period])[0]
-
-
-def stage_periods(sources: Sources, periods: Sequence[Period]) -> list[DataFrame]:
-    """The staged contracts of each period, after one search for hot contracts."""
     sources.validate(STAGING_SOURCES)
-    hot_contracts = find_hot_contracts(sources, MULTIPLYING_SOURCES)
-    return [_stage(sources, period, hot_contracts) for period in periods]
-
-
-def _stage(sources: Sources, period: Period, hot_contracts: Sequence[int]) -> DataFrame:
     day = period.as_of
-    combined = join_holders(
-        sources,
-        day,
-        hot_contracts,
-        required=[
-            versions.terms_on(sources, day),
-            versions.products_on(sources, day),
-            versions.statuses_on(sources, day),
-        ],
-        optional=[versions.recorded_cancellations(sources), *versions.measures_on(sources, day)],
-    )
+    parts = [
+        Side(versions.terms_on(sources, day)),
+        Side(versions.products_on(sources, day)),
+        Side(versions.statuses_on(sources, day).drop("cont_stat_type_cd")),
+        Side(versions.recorded_cancellations(sources), "left"),
+        *(Side(measures, "left", unique=True) for measures in versions.measures_on(sources, day)),
+    ]
+    combined = join_holders(sources, day, parts, scratch)
     before_horizon = f"least(status_start, dt_end_ins) < DATE'{period.horizon}'"
     remembered = combined.where(f"NOT (status <=> '{rules.CANCELLED_STATUS}' AND {before_horizon})")
     return remembered.selectExpr(
@@ -88,9 +73,9 @@ def _stage(sources: Sources, period: Period, hot_contracts: Sequence[int]) -> Da
     )
 
 
-def core_contracts(sources: Sources, period: Period) -> DataFrame:
+def core_contracts(sources: Sources, period: Period, scratch: Scratch | None = None) -> DataFrame:
     """The staged contracts without the columns that no later step reads: what is worth storing."""
-    return stage_contracts(sources, period).drop("status", "dt_first_payment", "typ")
+    return stage_contracts(sources, period, scratch).drop("status", "dt_first_payment", "typ")
 
 
 def in_force(day: date) -> Column:

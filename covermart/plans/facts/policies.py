@@ -17,15 +17,13 @@ from covermart import rules
 from covermart.functions.arithmetic import greatest_strict, least_strict, rounded_quotient
 from covermart.functions.flags import flag
 from covermart.operators.copies import COPIES
-from covermart.operators.joins import find_hot_keys, star_join
-from covermart.operators.reshape import union_all
+from covermart.operators.joins import Side, star_join
 from covermart.period import Period
 from covermart.plans.contracts.reconciliation import cancellation_reports, reconcile
 from covermart.plans.facts import details, events
 from covermart.plans.facts.layout import as_facts
 from covermart.plans.facts.lines import with_lines
 from covermart.sources.catalog import Sources
-from covermart.sources.scratch import store
 
 
 def started(contracts: DataFrame, day: date) -> DataFrame:
@@ -89,22 +87,8 @@ def multiplying_details(sources: Sources, period: Period) -> dict[str, DataFrame
 
 def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
     """Every fact of every started policy, in the full layout."""
-    variants = store(policy_variants(sources, staged, period), "policy_variants")
-    numbers = [
-        variants,
-        by_number(sources.stack(["travel_detail", "property_detail"], ["cpz"])),
-        by_number(events.month_reminders(sources, period)),
-        by_number(events.month_claims(sources, period)),
-    ]
-    combined = star_join(
-        variants,
-        "cont_acct",
-        find_hot_keys(union_all(rows.select("cont_acct") for rows in numbers), "cont_acct"),
-        optional=[
-            by_number(details.count_insured(sources, period.as_of.year)),
-            by_number(details.areas_by_space(sources)),
-            *multiplying_details(sources, period).values(),
-        ],
-        distinct_inputs=True,
-    )
-    return as_facts(combined, period)
+    per_number = [details.count_insured(sources, period.as_of.year), details.areas_by_space(sources)]
+    sides = [Side(by_number(rows), "left", unique=True) for rows in per_number]
+    sides += [Side(rows, "left") for rows in multiplying_details(sources, period).values()]
+    variants = policy_variants(sources, staged, period)
+    return as_facts(star_join(variants, "cont_acct", sides, distinct_inputs=True), period)

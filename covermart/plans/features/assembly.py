@@ -31,7 +31,7 @@ class Groundwork:
     @classmethod
     def prepare(cls, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> Groundwork:
         """Stage and store the contracts, which have several readers, and plan the other parts."""
-        staged = scratch.store(core_contracts(sources, period), "staged")
+        staged = scratch.store(core_contracts(sources, period, scratch), "staged")
         summary = history.summarize_history(earlier, _history_features(period))
         return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
 

@@ -15,7 +15,7 @@ from covermart.operators.reshape import union_all
 from covermart.period import Period, month_end
 from covermart.plans.contracts import versions
 from covermart.plans.contracts.holders import holders, insurance_contracts
-from covermart.plans.contracts.staging import stage_periods
+from covermart.plans.contracts.staging import stage_contracts
 from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
 
@@ -71,8 +71,10 @@ def in_force_by_month(sources: Sources, months: Sequence[int]) -> DataFrame:
 def changes_between(sources: Sources, old: Period, new: Period) -> DataFrame:
     """The holdings that were added or removed, or changed status or premium, between two as-of dates."""
     both = union_all(
-        staged.withColumnsRenamed({"active": f"{side}_active", "insurance_premium": f"{side}_premium"})
-        for side, staged in zip(("old", "new"), stage_periods(sources, [old, new]))
+        stage_contracts(sources, period).withColumnsRenamed(
+            {"active": f"{side}_active", "insurance_premium": f"{side}_premium"}
+        )
+        for side, period in {"old": old, "new": new}.items()
     )
     compared = ("old_active", "new_active", "old_premium", "new_premium")
     change_type = """CASE WHEN old_active IS NULL THEN 'added'

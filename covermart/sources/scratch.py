@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='covermart-')}"
+    return tempfile.mkdtemp(prefix="covermart-")
 
 
 class OwnFolder:

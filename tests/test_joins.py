@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermart.operators.copies import collapse, expand, join_counted
-from covermart.operators.joins import find_hot_keys, spread_join, star_join
+from covermart.operators.joins import Side, spread_join, star_join
 from tests.support import bag, frame, physical_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -78,38 +78,49 @@ def test_a_spread_join_is_split_where_a_plain_join_to_an_aggregate_is_not(spark)
     assert "skew=true" in physical_plan(spread)
 
 
-def test_the_probe_finds_the_hot_key_only(spark):
-    assert find_hot_keys(one_hot_key(spark), "key") == [0]
-
-
-@pytest.mark.parametrize("hot_keys", [[], [0], [0, 1, 2, 3, 4, 5, 99]])
+@pytest.mark.parametrize("rows_per_salt", [2, 50, 10**9])
 @pytest.mark.parametrize("sizes", [(40, 6, 6, 3), (6, 40, 6, 3), (6, 6, 40, 3), (9, 0, 40, 40)])
-def test_a_star_join_is_a_chain_of_plain_joins_whichever_input_is_split(spark, sizes, hot_keys):
+def test_a_star_join_is_a_chain_of_plain_joins_whichever_inputs_are_split(spark, sizes, rows_per_salt):
     draw = random.Random(sum(sizes))
     hub, needed, *optional = (random_side(spark, draw, name, size) for name, size in zip("abcd", sizes))
-    required = [needed] if sizes[1] else []
-    plain = hub.join(needed, "key") if required else hub
-    for side in optional:
-        plain = plain.join(side, "key", "left")
-    assert bag(expand(star_join(hub, "key", hot_keys, required, optional, rows_per_salt=2))) == bag(plain)
+    sides = [Side(needed)] if sizes[1] else []
+    sides += [Side(rows, "left") for rows in optional]
+    sides.append(Side(spark.range(3).selectExpr("id AS key", "id AS e"), "left", unique=True))
+    plain = hub
+    for side in sides:
+        plain = plain.join(side.rows, "key", side.how)
+    assert bag(expand(star_join(hub, "key", sides, rows_per_salt=rows_per_salt))) == bag(plain)
 
 
-def test_distinct_inputs_are_salted_without_being_collapsed(spark):
+def test_distinct_inputs_are_salted_too(spark):
     draw = random.Random(6)
     hub, side = random_side(spark, draw, "a", 12).distinct(), random_side(spark, draw, "b", 40).distinct()
-    joined = star_join(hub, "key", range(6), optional=[side], distinct_inputs=True, rows_per_salt=1)
+    joined = star_join(hub, "key", [Side(side, "left")], distinct_inputs=True, rows_per_salt=1)
     assert bag(expand(joined)) == bag(hub.join(side, "key", "left"))
-    assert "Union" not in physical_plan(joined)
 
 
 def test_a_star_join_splits_a_key_that_is_hot_on_the_optional_side(spark):
     hub, side = spark.range(60_000).toDF("key"), one_hot_key(spark)
     with settings(spark, FIXED_PARTITIONS):
         assert largest_share(hub.join(side, "key", "left")) > 0.4
-        assert largest_share(star_join(hub, "key", [0], optional=[side], rows_per_salt=500)) < 0.2
+        assert largest_share(star_join(hub, "key", [Side(side, "left")], rows_per_salt=500)) < 0.2
+
+
+def test_a_star_join_splits_a_key_with_a_few_dozen_distinct_rows_on_each_side(spark):
+    hub, *sides = (spark.range(36).selectExpr("7 AS key", f"id AS {name}") for name in "abcd")
+    joined = star_join(hub, "key", list(map(Side, sides)))
+    assert joined.distinct().count() == joined.count() == 36**4
+    assert largest_share(joined) < 0.25
+
+
+def test_a_star_join_splits_any_number_of_keys(spark):
+    hub, side = (spark.range(24_000).selectExpr("id % 1200 AS key", f"id AS {name}") for name in "ab")
+    tasks = star_join(hub, "key", [Side(side)], rows_per_salt=25).withColumn("task", F.spark_partition_id())
+    assert tasks.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 1_200
 
 
 def test_a_star_join_scatters_rows_without_a_key(spark):
     hub = spark.range(60_000).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "id")
+    sides = [Side(one_hot_key(spark, 100), "left")]
     with settings(spark, FIXED_PARTITIONS):
-        assert largest_share(star_join(hub, "key", [], optional=[one_hot_key(spark, 100)])) < 0.2
+        assert largest_share(star_join(hub, "key", sides, rows_per_salt=500)) < 0.2

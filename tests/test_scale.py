@@ -6,7 +6,8 @@ import pytest
 
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
-from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.contracts.holders import customer_holdings
+from covermart.plans.contracts.staging import core_contracts, stage_contracts
 from covermart.plans.facts.policies import build_policy_facts
 from covermart.plans.features.queries import customer_features
 from covermart.registry import QUERIES
@@ -14,6 +15,7 @@ from covermart.sources.catalog import Sources
 from tests.support import Tables, assert_matches_sql, physical_plan, settings
 
 FORBIDDEN_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD")
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2_000}
 MOTOR = 411
 
 
@@ -25,8 +27,7 @@ def motor_code_book():
 
 
 def plan_of(spark, folder, name):
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2_000}
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         return physical_plan(QUERIES[name](spark, folder))
 
 
@@ -42,7 +43,6 @@ def test_plans_hold_only_equi_joins_and_built_in_functions(spark, small, name):
     [
         ("recent_reminders", "GreaterThanOrEqual(d_tlac_upom,20250401)", "load_dt"),
         ("contract_measures", "LessThanOrEqual(start_dt,2025-04-30)", "cont_gen_sign_dt"),
-        ("contract_holders", "EqualTo(src_name,party_contract)", "party_src_val"),
         ("features_change", "EqualTo(month_id,202501)", "c_claim_ins_m"),
     ],
 )
@@ -51,6 +51,20 @@ def test_filters_reach_the_scans_and_unused_columns_are_not_read(spark, small, n
     assert pushed in plan and unread not in plan
 
 
+def test_filters_reach_the_scans_of_the_holdings(spark, small):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(customer_holdings(Sources.from_folder(spark, small), DEFAULT_PERIOD.as_of))
+    assert "EqualTo(src_name,party_contract)" in plan and "party_src_val" not in plan
+
+
+def test_a_contract_is_one_row_however_often_its_parts_repeat(spark, tmp_path):
+    tables, repeats = motor_code_book(), (2, 60, 200, 3_000)
+    for times in repeats:
+        tables.policy(times, MOTOR, times=times)
+    staged = core_contracts(Sources.from_folder(spark, tables.write(tmp_path)), DEFAULT_PERIOD)
+    assert sorted(staged.select("customerid", "copies").collect()) == [(times, times**4) for times in repeats]
+
+
 @pytest.fixture(scope="module")
 def explosive(tmp_path_factory):
     """Two policies that plain joins would turn into 3,000^7 and 2,000^3 rows."""
@@ -86,23 +100,23 @@ def test_a_contract_whose_holder_has_very_many_customers_is_salted(spark, tmp_pa
     tables.policy(2, MOTOR)
     holding = next(row for row in tables.rows["party_version"] if row["src_name"] == "party_contract")
     holder = holding["party_id"]
-    for customer in range(10_000, 15_000):
+    for customer in range(10_000, 25_000):
         tables.add("party_relation", party_id=customer, child_party_id=holder, party_rltd_rsn_cd=4)
     folder = tables.write(tmp_path)
     staged = QUERIES["staged_contracts"](spark, folder)
     assert "_salt" in physical_plan(staged)
-    assert assert_matches_sql(staged, statement("staged_contracts"), folder) == 5_002
+    assert assert_matches_sql(staged, statement("staged_contracts"), folder) == 15_002
 
 
 def test_the_facts_of_a_policy_with_very_many_claims_are_salted_and_whole(spark, tmp_path):
     tables = motor_code_book()
     group, _ = tables.policy(1, MOTOR), tables.policy(2, MOTOR)
-    for amount in range(5_000):
+    for amount in range(6_000):
         tables.add("claim", cpz=group, d_vzniku_pu="20250405", d_revidacie="20250410", plnenie=amount)
     for amount in range(2):
         tables.add("reminder", cpz=group, d_tlac_upom="20250405", dlzne_poistne=amount)
     folder = tables.write(tmp_path)
     sources = Sources.from_folder(spark, folder)
     facts = build_policy_facts(sources, stage_contracts(sources, DEFAULT_PERIOD), DEFAULT_PERIOD)
-    assert group in physical_plan(facts)
-    assert assert_matches_sql(facts, statement("policy_facts"), folder) == 10_001
+    assert "_salt" in physical_plan(facts)
+    assert assert_matches_sql(facts, statement("policy_facts"), folder) == 12_001

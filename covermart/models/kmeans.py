@@ -1,4 +1,4 @@
-"""Weighted k-means: well-chosen seeds, then Lloyd's steps as Spark aggregates over all points.
+"""Weighted k-means: k-means++ seeds and Lloyd's steps, both as Spark aggregates over all points.
 
 Spark ML's ``KMeans`` ignores weights when it seeds and takes no seeds from outside. Where one point
 stands for half of all customers, it ends on several times the least possible cost.
@@ -6,23 +6,22 @@ stands for half of all customers, it ends on several times the least possible co
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.copies import COPIES
 
-# Seeds are chosen on a summary: the means of at most this many cells of a grid with this spacing.
-SUMMARY_CELLS = 2_000
-GRID_SPACING = 0.2
+# This many seedings advance side by side, and are compared after this many steps.
 SEEDINGS = 30
-# Steps end once no centre moves further than this.
+TRIAL_STEPS = 5
+# Steps end once no centre moves further than this. Running out of steps is an error.
 TOLERANCE = 1e-3
-MAX_STEPS = 100
+MAX_STEPS = 500
 
 Point = tuple[float, ...]
 
@@ -52,24 +51,18 @@ def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> str:
     return f"array({', '.join(map(to, centres))})"
 
 
-def fit_kmeans(points: DataFrame, axes: Sequence[str], k: int) -> Clustering:
+def fit_kmeans(points: DataFrame, axes: Sequence[str], k: int, max_steps: int = MAX_STEPS) -> Clustering:
     """Cluster standardised points with ``copies``. All ``k`` segments are used if there are k points."""
-    weighted_means = [F.expr(f"sum({axis} * {COPIES}) / sum({COPIES}) AS {axis}") for axis in axes]
-    cells = points.groupBy(*(F.expr(f"floor({axis} / {GRID_SPACING})") for axis in axes)).agg(
-        F.sum(COPIES).alias("weight"), *weighted_means
-    )
-    importance = F.expr(f"weight * (1 + {_squared_distances(axes, [(0.0,) * len(axes)])}[0])")
-    summary = cells.select("weight", *axes).orderBy(importance.desc(), *axes).take(SUMMARY_CELLS)
-    if not summary:
+    if points.isEmpty():
         return Clustering(axes, [(0.0,) * len(axes)], [(0.0,) * len(axes)])
 
-    centres = _best_seeds(np.array(summary, dtype=float), k)
-    for _ in range(MAX_STEPS):
+    centres = _best_seeds(points, axes, k)
+    for _ in range(max_steps):
         centres = sorted(centres)
         step = Clustering(axes, centres, centres)
         farthest = F.max(F.struct(step.distance(), *axes)).alias("farthest")
         by_segment = points.groupBy(step.segment().alias("segment"))
-        parts = sorted(by_segment.agg(farthest, *weighted_means).collect())
+        parts = sorted(by_segment.agg(farthest, *_weighted_means(axes)).collect())
         fitted = Clustering(axes, [centres[part.segment] for part in parts], [part[2:] for part in parts])
         gap, *outlier = max(part.farthest for part in parts)
         if len(parts) < k and gap > 0:
@@ -77,27 +70,41 @@ def fit_kmeans(points: DataFrame, axes: Sequence[str], k: int) -> Clustering:
         elif max(map(math.dist, fitted.centres, fitted.means)) > TOLERANCE:
             centres = fitted.means
         else:
-            break
-    return fitted
-
-
-def _best_seeds(summary: np.ndarray, k: int) -> list[Point]:
-    """The cheapest of several k-means++ runs on the summary, whose first column is the weight."""
-    weights, cells = summary[:, 0], summary[:, 1:]
-    draw = np.random.default_rng(0)
-
-    def gaps(centres: list[np.ndarray]) -> np.ndarray:
-        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
-    def attempt() -> list[np.ndarray]:
-        centres, odds = [], weights
-        while len(centres) < k and odds.sum() > 0:
-            centres.append(draw.choice(cells, p=odds / odds.sum()))
-            odds = weights * gaps(centres).min(axis=1)
-        for _ in range(20):
-            nearest = gaps(centres).argmin(axis=1)
-            centres = [np.average(cells, 0, weights * (nearest == n)) for n in np.unique(nearest)]
-        return centres
-
-    best = min((attempt() for _ in range(SEEDINGS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
-    return [tuple(centre.tolist()) for centre in best]
+            return fitted
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
+
+
+def _weighted_means(axes: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum({axis} * {COPIES}) / sum({COPIES}) AS {axis}") for axis in axes]
+
+
+def _best_seeds(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
+    """The cheapest of several k-means++ runs. One pass over the points serves all runs at once."""
+    point = f"array({', '.join(axes)})"
+
+    def measured(runs: Sequence[Sequence[Point]]) -> DataFrame:
+        """Each point once per ``run``, with its ``nearest`` centre there and the squared ``gap`` to it."""
+        centres = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+        gap = " + ".join(f"pow({axis} - centre[{at}], 2)" for at, axis in enumerate(axes))
+        return (
+            points.select("*", F.posexplode(centres).alias("run", "centres"))
+            .selectExpr("*", f"transform(centres, centre -> {gap}) AS gaps")
+            .selectExpr("*", "array_min(gaps) AS gap", "array_position(gaps, array_min(gaps)) AS nearest")
+        )
+
+    runs: list[list[Point]] = [[] for _ in range(SEEDINGS)]
+    for turn in range(k):
+        # The least of exponential waiting times draws a point in proportion to its rate.
+        uniform = f"(shiftrightunsigned(xxhash64({point}, run, {turn}), 12) + 0.5D) / {2**52}"
+        draw = F.expr(f"min_by({point}, -ln({uniform}) / ({COPIES} * coalesce(gap, 1)))")
+        for run, centre in measured(runs).where("NOT gap <=> 0").groupBy("run").agg(draw).collect():
+            runs[run].append(tuple(centre))
+
+    for _ in range(TRIAL_STEPS):
+        cost = F.expr(f"sum(gap * {COPIES})")
+        parts = measured(runs).groupBy("run", "nearest").agg(cost, *_weighted_means(axes)).collect()
+        runs, costs = [[] for _ in range(SEEDINGS)], [0.0] * SEEDINGS
+        for run, _, part_cost, *mean in sorted(parts):
+            runs[run].append(tuple(mean))
+            costs[run] += part_cost
+    return runs[costs.index(min(costs))]

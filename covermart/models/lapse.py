@@ -27,6 +27,7 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
 
 OUTCOME_MONTHS = 2
+# Bounds the labelled rows: the model learns from all policies that ran on this many earlier dates.
 TRAINING_DATES = 2
 
 # The warning signs that are counted per contract number: which events, and of how many past days.
@@ -52,7 +53,12 @@ INPUTS = {
 
 
 def score_lapses(sources: Sources, period: Period, training_dates: int = TRAINING_DATES) -> DataFrame:
-    """``cont_id`` and ``score`` of each running policy, and whether it has since ``lapsed``."""
+    """``cont_id`` and ``score`` of each running policy, and whether it has since ``lapsed``.
+
+    The model is fitted on ``training_dates`` earlier dates, two months apart. Each costs one more staging.
+    """
+    if training_dates < 1:
+        raise ValueError("the lapse model needs at least one training date")
     periods = [period.shifted(-OUTCOME_MONTHS * step) for step in range(training_dates + 1)]
     observations = store(_observations(sources, periods), "lapse_observations")
     scorecard = fit_scorecard(observations.where(F.col("window_end") <= period.as_of), INPUTS, "lapsed")

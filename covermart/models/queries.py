@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.models.arrears import score_arrears
-from covermart.models.lapse import score_lapses
+from covermart.models.lapse import TRAINING_DATES, score_lapses
 from covermart.models.segments import segment_customers
 from covermart.period import DEFAULT_PERIOD, Period
 from covermart.sources.catalog import Sources
 
 
-def lapse_propensity(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each running policy's chance of being cancelled within two months of the as-of date."""
-    return score_lapses(Sources.from_folder(spark, folder), period)
+def lapse_propensity(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, training_dates: int = TRAINING_DATES
+) -> DataFrame:
+    """Each running policy's chance of being cancelled within two months of the as-of date.
+
+    It is learned from the policies that ran on ``training_dates`` earlier dates, two months apart.
+    """
+    return score_lapses(Sources.from_folder(spark, folder), period, training_dates)
 
 
 def arrears_propensity(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from covermart.models import queries
+from covermart.models.kmeans import fit_kmeans
 from covermart.models.segments import HOLDINGS, segment_customers
 from covermart.plain_sql import statement
 from tests.support import Tables, database, frame
@@ -138,6 +139,20 @@ def test_segments_are_a_good_clustering_with_exact_distances(request, spark, tab
     assert (result.distance**2).sum() <= 1.5 * least_cost(points.to_numpy())
 
 
+def test_a_wide_thin_cloud_gets_its_share_of_the_centres_beside_many_heavy_points(spark):
+    draw = np.random.default_rng(1)
+    heavy = draw.uniform(0, 12, size=(4_000, 2))
+    thin = draw.uniform(0, 12, size=(3_000, 2)) - 60
+    rows = [(*point, 3) for point in heavy.tolist()] + [(*point, 1) for point in thin.tolist()]
+    points = spark.createDataFrame(pd.DataFrame(rows, columns=["x", "y", "copies"])).coalesce(2).cache()
+    means = np.array(fit_kmeans(points, ["x", "y"], 5).means)
+    repeated = np.vstack([heavy] * 3 + [thin])
+    cost = ((repeated[:, None] - means) ** 2).sum(axis=2).min(axis=1).sum()
+    assert (means[:, 0] < 0).sum() == 1 and cost <= 1.05 * least_cost(repeated)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_kmeans(points, ["x", "y"], 5, max_steps=1)
+
+
 @pytest.mark.parametrize(
     "premiums", [[5] * 3, [0, None, -4, 9], [0, 1, 1.01, 1.02, 10**9], [0, 1, 1.01, 1.02, 1.03, 10**9]]
 )

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.dates import compact_date, month_key
+from covermart.functions.dates import compact_date_between
 from covermart.operators.aggregates import MAX, SUM, Measure, Star
 from covermart.operators.copies import COPIES
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
-from covermart.period import Period
+from covermart.period import Period, month_end
 from covermart.plans.contracts import versions
 from covermart.plans.contracts.holders import holders, insurance_contracts, number_owners
 from covermart.plans.facts import policies
-from covermart.plans.facts.events import with_claim_dates
 from covermart.sources.catalog import Sources
 from covermart.sources.schemas import AMOUNT, TOTAL
 
@@ -88,22 +89,31 @@ def multiplied_policies(sources: Sources, staged: DataFrame, period: Period) ->
     )
 
 
-def late_arrivals(sources: Sources, period: Period) -> DataFrame:
-    """Per customer and month: the feed rows that count for the month but were loaded after its end."""
-    claims = with_claim_dates(sources["claim"]).where("last_day(occurred) = last_day(reviewed)")
-    cancellations = sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "dat_storna", "load_dt"])
+def late_arrivals(sources: Sources, months: Sequence[int]) -> DataFrame:
+    """Per customer and month: the feed rows that the month's run would read, but that came after its end.
+
+    Those are the claims and reminders of the month, and cancellation rows of any date or none, because
+    reconciliation reads them all. A row concerns whoever held its number at the month's end.
+    """
+    return union_all(_late_for(sources, month) for month in sorted(set(months)))
+
+
+def _late_for(sources: Sources, month: int) -> DataFrame:
+    end = month_end(month)
+
+    def in_month(rows: DataFrame, *dates: str) -> DataFrame:
+        for column in dates:
+            rows = rows.where(compact_date_between(column, end.replace(day=1), end))
+        return rows
+
     kinds = {
-        "late_claims": (claims, F.col("occurred")),
-        "late_reminders": (sources["reminder"], compact_date("d_tlac_upom")),
-        "late_cancellations": (cancellations, compact_date("dat_storna")),
+        "late_claims": in_month(sources["claim"], "d_vzniku_pu", "d_revidacie"),
+        "late_reminders": in_month(sources["reminder"], "d_tlac_upom"),
+        "late_cancellations": sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "load_dt"]),
     }
-    events = union_all(
-        rows.select("cpz", "load_dt", month_key(day).alias("month_id"), F.lit(1).alias(kind))
-        for kind, (rows, day) in kinds.items()
-    )
+    events = union_all(rows.select("cpz", "load_dt", F.lit(1).alias(kind)) for kind, rows in kinds.items())
     totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
     totals.append(F.max("load_dt").alias("load_dt"))
-    late = events.where(month_key("load_dt") > F.col("month_id"))
-    per_number = late.groupBy("cpz", "month_id").agg(*totals)
-    owned = spread_join(per_number, number_owners(sources, period.as_of), "cpz")
-    return owned.groupBy("customerid", "month_id").agg(*totals).withColumnRenamed("load_dt", "last_loaded")
+    per_number = events.where(F.col("load_dt") > end).groupBy("cpz").agg(*totals)
+    per_customer = spread_join(per_number, number_owners(sources, end), "cpz").groupBy("customerid").agg(*totals)
+    return per_customer.selectExpr("customerid", f"{month} AS month_id", *kinds, "load_dt AS last_loaded")

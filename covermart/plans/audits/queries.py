@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermart.operators.copies import expand
 from covermart.operators.reshape import union_all
-from covermart.period import DEFAULT_PERIOD, Period
+from covermart.period import DEFAULT_PERIOD, Period, month_span
 from covermart.plans.audits import cancellations, drift, lineage, numbers, quality
 from covermart.plans.contracts.reconciliation import cancellation_reports
 from covermart.plans.contracts.staging import stage_contracts
@@ -121,9 +121,14 @@ def fact_fanout_audit(spark: SparkSession, folder: str, period: Period = DEFAULT
     return lineage.multiplied_policies(sources, stage_contracts(sources, period), period)
 
 
-def stale_customer_months(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def stale_customer_months(
+    spark: SparkSession,
+    folder: str,
+    first_month: int = DEFAULT_PERIOD.month(-2),
+    last_month: int = DEFAULT_PERIOD.month_id,
+) -> DataFrame:
     """The customers and months whose month-end run missed late feed rows: the months worth restating."""
-    return lineage.late_arrivals(Sources.from_folder(spark, folder), period)
+    return lineage.late_arrivals(Sources.from_folder(spark, folder), month_span(first_month, last_month))
 
 
 def history_feature_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
-"""Plain SQL for the load report, which has one branch per declared source."""
+"""Plain SQL for the audits that have one branch per declared source, or per month."""
 
+from covermart.period import DEFAULT_PERIOD
+from covermart.plain_sql import statement
 from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SourceSchema
 
 
@@ -23,3 +25,7 @@ FROM ({rows})
 
 
 SOURCE_FAULTS_SQL = "UNION ALL".join(map(_source_faults, SCHEMAS.values()))
+
+STALE_MONTHS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({statement('late_feed_rows', DEFAULT_PERIOD.shifted(offset))})" for offset in (-2, -1, 0)
+)

@@ -27,33 +27,39 @@ def open_persons(sources: Sources, day: date) -> DataFrame:
     )
 
 
-def _candidates(sources: Sources, day: date) -> DataFrame:
-    """The customers that each national id could belong to, with their ``standing``; the least is best.
+def _standings(sources: Sources, day: date) -> DataFrame:
+    """The parties that bear each national id, with their ``standing``; the least is best.
 
     The party of the lowest source system stands first, and then the newest person row.
     """
     people = sources["party"].where(f"party_subtp_cd = {rules.PERSON_SUBTYPE}")
-    relations = customer_relations(sources, day)
-    customers = relations.groupBy("party_id").agg(F.min("customerid").alias("customerid"))
-    return spread_join(open_persons(sources, day), people.join(customers, "party_id"), "party_id").selectExpr(
-        "party_indiv_rc", "customerid", "struct(src_syst_cd, -unix_date(start_dt)) AS standing"
+    return spread_join(open_persons(sources, day), people, "party_id").selectExpr(
+        "party_indiv_rc", "party_id", "struct(src_syst_cd, -unix_date(start_dt)) AS standing"
     )
 
 
 def customer_by_national_id(sources: Sources, day: date) -> DataFrame:
-    """One customer per national id: of the candidates with the best standing, the smallest."""
-    winners = best_per_key(_candidates(sources, day), ["party_indiv_rc"], [F.col("standing")], ["customerid"])
+    """One customer per national id: of the customers of the parties that stand best, the smallest."""
+    smallest = customer_relations(sources, day).groupBy("party_id").agg(F.min("customerid").alias("customerid"))
+    candidates = spread_join(_standings(sources, day), smallest, "party_id")
+    winners = best_per_key(candidates, ["party_indiv_rc"], [F.col("standing")], ["customerid"])
     return winners.select("customerid", "party_indiv_rc")
 
 
 def contested_ids(sources: Sources, day: date) -> DataFrame:
     """The national ids whose parties lead to several ``customers``, and the one that is chosen.
 
-    ``arbitrary`` is 1 where another customer stands just as well and loses only by its larger id.
+    Every customer of a party counts, so one party with two customers is a conflict too. ``arbitrary``
+    is 1 where another customer stands just as well and loses only by its larger id.
     """
-    claims = (
-        _candidates(sources, day)
+    bearers = (
+        _standings(sources, day)
         .where("party_indiv_rc IS NOT NULL")
+        .groupBy("party_indiv_rc", "party_id")
+        .agg(F.min("standing").alias("standing"))
+    )
+    claims = (
+        spread_join(bearers, customer_relations(sources, day).distinct(), "party_id")
         .groupBy("party_indiv_rc", "customerid")
         .agg(F.min("standing").alias("standing"))
     )

@@ -10,7 +10,7 @@ import pytest
 from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
 from covermart.period import Period
 from covermart.plain_sql import has_statement, statement
-from covermart.plans.audits.statements import SOURCE_FAULTS_SQL
+from covermart.plans.audits.statements import SOURCE_FAULTS_SQL, STALE_MONTHS_SQL
 from covermart.plans.portfolio.statements import CHANGED_CONTRACTS_SQL
 from covermart.registry import QUERIES
 from tests.support import assert_matches_sql
@@ -20,6 +20,7 @@ STATEMENTS = {
     "month_restatement": RESTATED_VALUES_SQL,
     "contract_changes": CHANGED_CONTRACTS_SQL,
     "source_load_report": SOURCE_FAULTS_SQL,
+    "stale_customer_months": STALE_MONTHS_SQL,
     **{name: statement(name) for name in QUERIES if has_statement(name)},
 }
 

@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job(load_history)
     dated(job(run))
-    dated(job(restate)).add_argument("--report", help="new folder for the changed values")
+    dated(job(restate)).add_argument("--report", help="folder that collects the changed values of each run")
 
     options = job(backfill)
     options.add_argument("--first", type=int, required=True, help="yyyymm")

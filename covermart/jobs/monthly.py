@@ -16,7 +16,7 @@ from covermart.plans.features.history import YEAR, without_copies
 from covermart.sources.catalog import Sources, conform
 from covermart.sources.feature_table import FeatureTable
 from covermart.sources.schemas import AMOUNT, SCHEMAS, TOTAL
-from covermart.sources.scratch import Scratch, store
+from covermart.sources.scratch import Scratch, store_run
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,16 @@ def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] |
 
 
 def earlier_months(sources: Sources, table: FeatureTable, period: Period) -> DataFrame:
-    """The history of a run: from the table for the months published there, else from the source."""
+    """The history of a run: from the table for the months published there, else from the source.
+
+    A month that is unfinished in the table and absent from the source is an error: a run would take it
+    for a month in which nobody held anything.
+    """
     needed = set(range(period.month(1 - YEAR), period.month_id))
-    unfinished = sorted(needed.intersection(table.unfinished_months()))
-    if unfinished:
-        log.warning("months %s of %s are unfinished; the history source stands in", unfinished, table.path)
+    for month in sorted(needed.intersection(table.unfinished_months())):
+        if sources["history"].where(F.col("month_id") == month).isEmpty():
+            raise ValueError(f"month {month} of {table.path} is unfinished; run it again before {period.month_id}")
+        log.warning("month %d of %s is unfinished; the history source stands in", month, table.path)
     published = sorted(needed.intersection(table.months()))
     others = without_copies(sources["history"].where(~F.col("month_id").isin(published)))
     return others.unionByName(table.read(published, HISTORY_COLUMNS)) if published else others
@@ -87,9 +92,10 @@ def restate_month(
     """Rebuild a month from all rows that have arrived by now, replace it, and return what changed.
 
     The result has a row per customer and changed feature, with ``old_value`` and ``new_value``, and
-    is also written to ``report`` if given. If the month has not been published, the version that its
-    month-end run would have seen is published first. Later months keep the history that they were
-    built on until a backfill rebuilds them.
+    is also added to ``report``, if given, as a new ``run``. If the month has not been published, the
+    version that its month-end run would have seen is published first. A month that was loaded from the
+    history source is compared on the features that it stores. Later months keep the history that they
+    were built on until a backfill rebuilds them.
     """
     sources.validate()
     month = [period.month_id]
@@ -100,8 +106,9 @@ def restate_month(
             table.publish(feature_rows(sources.arrived_by(period.as_of), groundwork), month)
         restated = scratch.store(feature_rows(sources, groundwork), "restated")
         published = table.read(month)
-        changes = changed_values(published, restated, "customerid", layout.FEATURES, RESTATEMENT_TOLERANCE)
+        stored = [name for name in layout.FEATURES if name in published.columns]
+        changes = changed_values(published, restated, "customerid", stored, RESTATEMENT_TOLERANCE)
         # The report reads the old month, so it is stored before that month is replaced.
-        changes = store(changes.withColumnRenamed("column", "feature"), "changes", report)
+        changes = store_run(changes.withColumnRenamed("column", "feature"), "changes", report)
         table.publish(restated, month)
     return changes

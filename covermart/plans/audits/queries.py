@@ -11,7 +11,7 @@ from covermart.plans.audits import cancellations, drift, lineage, numbers, quali
 from covermart.plans.contracts.reconciliation import cancellation_reports
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.sources.catalog import Sources
-from covermart.sources.scratch import store
+from covermart.sources.scratch import store, store_run
 
 
 def source_load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +101,12 @@ def join_key_investigation(
 ) -> DataFrame:
     """Whether number formats make the cancellation feeds miss contracts, in one row of counts.
 
-    Sample numbers from the staged contracts and from each feed are written to ``target``.
+    Sample numbers from the staged contracts and from each feed are added to ``target``, as a new ``run``.
     """
     sources = Sources.from_folder(spark, folder)
     staged = stage_contracts(sources, period)
     ledger = store(cancellations.number_ledger(staged, cancellation_reports(sources)), "ledger")
-    store(cancellations.ledger_samples(ledger), "key_samples", target)
+    store_run(cancellations.ledger_samples(ledger), "key_samples", target)
     return cancellations.ledger_summary(ledger)
 
 

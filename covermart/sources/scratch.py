@@ -77,3 +77,15 @@ def store(frame: DataFrame, label: str, target: str | None = None, mode: str = "
     path = target or Scratch(spark).path(label)
     frame.write.mode(mode).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def store_run(frame: DataFrame, label: str, target: str | None = None) -> DataFrame:
+    """Like ``store``, but as the next partition ``run=1``, ``run=2``, ... of ``target``.
+
+    A job that reports this way can be repeated, and the reports of its earlier runs stay.
+    """
+    if target is None:
+        return store(frame, label)
+    runs = files.matching(frame.sparkSession, f"{target}/run=*")
+    latest = max((int(folder.rpartition("=")[2]) for folder in runs), default=0)
+    return store(frame, label, f"{target}/run={latest + 1}")

@@ -6,16 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 
 from covermart.jobs import monthly, queries
-from covermart.jobs.statements import BACKFILLED_MONTHS_SQL
+from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
-from covermart.plans.audits.queries import join_key_investigation
+from covermart.plans.audits.queries import join_key_investigation, stale_customer_months
 from covermart.plans.facts.layout import FACT_COLUMNS
 from covermart.plans.facts.queries import contract_facts
 from covermart.plans.features import layout
 from covermart.plans.identity.queries import assured_links_direct
 from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
+from covermart.sources.schemas import STORED_FEATURES
 from tests.support import Tables, assert_matches_sql, bag, database, frame
 
 
@@ -90,16 +91,56 @@ def test_a_stopped_backfill_skips_finished_months_and_redoes_the_unfinished_one(
     assert_matches_sql(table.read(table.months()), BACKFILLED_MONTHS_SQL, tangled)
 
 
+def test_a_run_over_an_unfinished_month_stops_unless_the_source_holds_that_month(spark, tangled, table):
+    sources = Sources.from_folder(spark, tangled)
+    sources = sources.replace(history=sources["history"].where("month_id < 202504"))
+    for month in (202503, 202504):
+        spark.range(1).toDF("customerid").write.parquet(f"{table.path}/month_id={month}")
+    assert not monthly.earlier_months(sources, table, DEFAULT_PERIOD).where("month_id = 202503").isEmpty()
+    with pytest.raises(ValueError, match="month 202504 .* is unfinished"):
+        monthly.run_month(sources, DEFAULT_PERIOD.shifted(1), table)
+    assert table.months() == [] and table.unfinished_months() == [202503, 202504]
+
+
 def test_a_restatement_replaces_one_month_and_a_second_finds_nothing(spark, tangled, table):
     sources = Sources.from_folder(spark, tangled)
     monthly.load_history(sources, table, [202503])
     untouched = files_of(table, 202503)
-    assert not monthly.restate_month(sources, DEFAULT_PERIOD, table).isEmpty()
+    restated = bag(monthly.restate_month(sources, DEFAULT_PERIOD, table).select("customerid"))
+    stale = bag(stale_customer_months(spark, tangled, 202504, 202504).select("customerid"))
+    assert restated and restated.keys() <= stale.keys()
     assert_matches_sql(table.read([202504]), statement("customer_features"), tangled)
     assert monthly.restate_month(sources, DEFAULT_PERIOD, table).isEmpty()
     assert files_of(table, 202503) == untouched
 
 
+def test_every_customer_that_a_restatement_changes_is_listed_as_stale(spark, medium):
+    restated = database(medium).sql(f"SELECT DISTINCT customerid FROM ({RESTATED_VALUES_SQL})").fetchall()
+    stale = bag(stale_customer_months(spark, medium, 202504, 202504).select("customerid"))
+    assert restated and set(restated) <= stale.keys()
+
+
+def test_a_stopped_restatement_of_a_loaded_month_can_be_repeated(spark, table, tmp_path, monkeypatch):
+    tables = Tables()
+    tables.add("customer_base", customerid=1, month_id=202503)
+    tables.add("history", customerid=1, month_id=202503, **dict.fromkeys(STORED_FEATURES, 0) | {"c_active_ins": 2})
+    sources = Sources.from_folder(spark, tables.write(tmp_path / "sources"))
+    monthly.load_history(sources, table)
+
+    def restate():
+        return monthly.restate_month(sources, DEFAULT_PERIOD.shifted(-1), table, f"{tmp_path}/report")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(table, "publish", stop)
+        restate()
+    assert restate().collect() == [(1, "c_active_ins", 2, 0)]
+    assert sorted(bag(spark.read.parquet(f"{tmp_path}/report").select("run"))) == [(1,), (2,)]
+    assert len(table.read([202503]).columns) == 141
+
+
 def test_empty_sources_publish_an_empty_month(spark, tmp_path):
     folder = Tables().write(tmp_path)
     assert queries.monthly_run(spark, folder).collect() == []
@@ -125,7 +166,7 @@ def test_links_are_appended_to_those_already_stored(spark, small, tmp_path):
 
 def test_the_investigation_leaves_sample_numbers_of_each_origin(spark, medium, tmp_path):
     join_key_investigation(spark, medium, target=f"{tmp_path}/samples")
-    samples = spark.read.parquet(f"{tmp_path}/samples")
+    samples = spark.read.parquet(f"{tmp_path}/samples/run=1")
     numbers = f"SELECT 'staged_contracts', cont_acct FROM ({statement('staged_contracts')})"
     present = database(medium).sql(f"{numbers} UNION SELECT src_name, cpz FROM cancellation").fetchall()
     assert len(bag(samples)) == 80 and bag(samples).keys() <= set(present)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from covermart.functions.identifiers import normalize_number
 from covermart.jobs import monthly
 from covermart.period import DEFAULT_PERIOD, HORIZON_YEARS, Period
-from covermart.protection.numbers import with_normalized_tokens
 from covermart.protection.tokens import Tokenizer
 from covermart.registry import QUERIES
 from covermart.session import build_session
@@ -54,11 +53,16 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     function = QUERIES[options.name]
     dated = options.as_of or options.horizon
     arguments = {"period": _period(options) if dated else None, "target": options.target}
-    given = {name: value for name, value in arguments.items() if value is not None}
-    refused = given.keys() - inspect.signature(function).parameters.keys()
-    if refused:
+    given = {name: value for name, value in arguments.items() if value is not None} | dict(options.set)
+    accepted = inspect.signature(function).parameters.keys()
+    if refused := given.keys() - accepted:
         raise ValueError(f"{options.name} takes no {' or '.join(sorted(refused))}")
-    result: DataFrame = function(spark, options.sources, **given)
+    if "tables" in accepted:
+        result: DataFrame = function(spark, _sources(spark, options), **given)
+    elif options.format == "parquet" and not options.secret_file:
+        result = function(spark, options.sources, **given)
+    else:
+        raise ValueError(f"{options.name} watches a folder of Parquet files, and takes no format or secret")
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -85,7 +89,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
         sources = Sources.from_tables(lambda table: spark.table(f"{options.sources}.{table}"))
     else:
         sources = Sources.from_folder(spark, options.sources, options.format)
-    return with_normalized_tokens(sources, _tokenizer(spark, options)) if options.secret_file else sources
+    return sources.protected_by(_tokenizer(spark, options)) if options.secret_file else sources
 
 
 def _period(options: argparse.Namespace) -> Period:
@@ -93,6 +97,11 @@ def _period(options: argparse.Namespace) -> Period:
     return Period(as_of, options.horizon) if options.horizon else Period.ending(as_of)
 
 
+def _setting(text: str) -> tuple[str, int]:
+    name, _, number = text.partition("=")
+    return name.replace("-", "_"), int(number)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="covermart", description="Monthly insurance features per customer.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -103,14 +112,18 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=action)
         return options
 
-    def job(action: Command) -> argparse.ArgumentParser:
+    def reading(action: Command) -> argparse.ArgumentParser:
         options = command(action)
         options.add_argument("--sources", required=True, help="folder, or database, of the twelve tables")
         options.add_argument("--format", default="parquet", choices=("parquet", "orc", "catalog"))
-        options.add_argument("--target", required=True, help="folder of the feature table")
         options.add_argument("--secret-file", type=Path, help="the secret, if contract numbers are tokens")
         return options
 
+    def job(action: Command) -> argparse.ArgumentParser:
+        options = reading(action)
+        options.add_argument("--target", required=True, help="folder of the feature table")
+        return options
+
     def dated(options: argparse.ArgumentParser, required: bool = True) -> argparse.ArgumentParser:
         options.add_argument("--as-of", type=date.fromisoformat, required=required, help="yyyy-mm-dd")
         options.add_argument("--horizon", type=date.fromisoformat, help="default: five years before --as-of")
@@ -126,9 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--horizon-years", type=int, default=HORIZON_YEARS)
     options.add_argument("--rebuild", action="store_true", help="build published months again")
 
-    options = dated(command(query), required=False)
+    options = dated(reading(query), required=False)
     options.add_argument("name", choices=QUERIES, metavar="name")
-    options.add_argument("--sources", required=True, help="folder of the twelve Parquet tables")
+    options.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=N", help="a number that the query takes"
+    )
     options.add_argument("--target", help="where a query that keeps a table of its own keeps it")
     options.add_argument("--output", help="new folder for the result")
 

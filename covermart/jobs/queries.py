@@ -23,40 +23,40 @@ def _table(spark: SparkSession, target: str | None) -> FeatureTable:
 
 
 def monthly_run(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Turn the 33 sources into 139 features per customer, publish the month, and show its headlines."""
     table = _table(spark, target)
-    monthly.run_month(Sources.from_folder(spark, folder), period, table)
+    monthly.run_month(Sources.of(spark, tables), period, table)
     return table.read([period.month_id]).select(layout.HEADLINES)
 
 
 def monthly_backfill(
     spark: SparkSession,
-    folder: str,
+    tables: str | Sources,
     first_month: int = DEFAULT_PERIOD.month_id,
     last_month: int = DEFAULT_PERIOD.month(2),
     target: str | None = None,
 ) -> DataFrame:
     """Publish consecutive months in order, resuming after a stop, and show their headlines."""
     table = _table(spark, target)
-    monthly.backfill(Sources.from_folder(spark, folder), first_month, last_month, table)
+    monthly.backfill(Sources.of(spark, tables), first_month, last_month, table)
     return table.read(month_span(first_month, last_month)).select(layout.HEADLINES)
 
 
 def month_restatement(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Replace a published month after late feed rows have arrived, and list the values that changed."""
-    return monthly.restate_month(Sources.from_folder(spark, folder), period, _table(spark, target))
+    return monthly.restate_month(Sources.of(spark, tables), period, _table(spark, target))
 
 
-def history_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def history_publish(spark: SparkSession, tables: str | Sources, target: str | None = None) -> DataFrame:
     """Load the stored months into the feature table, publish the latest again, and total each month.
 
     The second publishing is the acceptance check of a new table: it must replace, not add.
     """
-    sources, table = Sources.from_folder(spark, folder), _table(spark, target)
+    sources, table = Sources.of(spark, tables), _table(spark, target)
     months = monthly.load_history(sources, table)
     monthly.load_history(sources, table, months[-1:])
     return (

@@ -12,20 +12,24 @@ from covermart.sources.catalog import Sources
 
 
 def lapse_propensity(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, training_dates: int = TRAINING_DATES
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, training_dates: int = TRAINING_DATES
 ) -> DataFrame:
     """Each running policy's chance of being cancelled within two months of the as-of date.
 
     It is learned from the policies that ran on ``training_dates`` earlier dates, two months apart.
     """
-    return score_lapses(Sources.from_folder(spark, folder), period, training_dates)
+    return score_lapses(Sources.of(spark, tables), period, training_dates)
 
 
-def arrears_propensity(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def arrears_propensity(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each customer's chance of owing premium in the last stored month, as seen a month before it."""
-    return score_arrears(Sources.from_folder(spark, folder)["history"], period.month(-2))
+    return score_arrears(Sources.of(spark, tables)["history"], period.month(-2))
 
 
-def customer_segments(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Five segments of customers with similar holdings, from the last stored month."""
-    return segment_customers(Sources.from_folder(spark, folder)["history"], period.month(-1))
+    return segment_customers(Sources.of(spark, tables)["history"], period.month(-1))

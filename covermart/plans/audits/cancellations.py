@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.functions.flags import flag
-from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import COPIES, join_counted
 from covermart.operators.joins import spread_join
 from covermart.operators.ranking import distinct_sample
 from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.audits.numbers import SAMPLE_SIZE
-from covermart.plans.contracts.reconciliation import feed_verdicts, verdict_counts
+from covermart.plans.contracts.reconciliation import cancellation_reports, feed_verdicts, verdict_counts
 from covermart.rules import CANCELLATION_FEEDS
+from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
 
 # The prefix of each feed's columns in the investigation report.
@@ -67,11 +67,12 @@ def fill_rates(staged: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def rescued_by_normalizing(staged: DataFrame, reports: DataFrame, period: Period) -> DataFrame:
+def rescued_by_normalizing(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
     """The contracts, with ``copies``, whose number gets a cancel date only from normalised feeds."""
+    reports = cancellation_reports(sources)
     already_dated = reports.where("reported IS NOT NULL").selectExpr("cpz AS cont_acct").distinct()
     new_verdicts = (
-        feed_verdicts(reports.withColumn("cpz", normalize_number("cpz")))
+        feed_verdicts(sources.normalized(reports, "cpz"))
         .where("reported IS NOT NULL")
         .join(already_dated, "cont_acct", "left_anti")
     )
@@ -88,14 +89,15 @@ def rescued_by_normalizing(staged: DataFrame, reports: DataFrame, period: Period
     )
 
 
-def number_ledger(staged: DataFrame, reports: DataFrame) -> DataFrame:
+def number_ledger(sources: Sources, staged: DataFrame) -> DataFrame:
     """One row per ``number``: its staged and feed rows, and its verdicts with raw and normalised feeds.
 
     Both what-if runs of the investigation follow from these counts, so it takes one aggregate and
     no reconciliation at all.
     """
+    reports = sources.normalized(cancellation_reports(sources).withColumn("raw", F.col("cpz")), "cpz")
     # Every report appears twice: under its raw number (form 0) and under its normalised one (form 1).
-    forms = F.posexplode(F.array("cpz", normalize_number("cpz"))).alias("form", "number")
+    forms = F.posexplode(F.array("raw", "cpz")).alias("form", "number")
     contracts = staged.selectExpr("cont_acct AS number", "dt_canceled_ins", COPIES)
     evidence = union_all([contracts, reports.select("src_name", "reported", forms)])
     verdicts, dated = verdict_counts("form = 0")
@@ -104,7 +106,7 @@ def number_ledger(staged: DataFrame, reports: DataFrame) -> DataFrame:
         F.expr(f"count_if(form = 0 AND src_name = '{feed}') AS {prefix}")
         for feed, prefix in FEED_PREFIXES.items()
     )
-    return evidence.groupBy("number").agg(
+    ledger = evidence.groupBy("number").agg(
         F.expr(f"coalesce(sum({COPIES}), 0) AS staged"),
         F.expr(f"sum(nvl2(dt_canceled_ins, {COPIES}, 0)) AS filled"),
         *feed_rows,
@@ -113,6 +115,7 @@ def number_ledger(staged: DataFrame, reports: DataFrame) -> DataFrame:
         alt_verdicts.alias("alt_verdicts"),
         alt_dated.alias("alt_dated"),
     )
+    return sources.with_dashed(ledger, "number")
 
 
 def ledger_samples(ledger: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -128,7 +131,7 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
     counts = {}
     for name in ("staged", *FEED_PREFIXES.values()):
         counts[f"{name}_keys"] = f"nvl2(number, {name}, 0)"
-        counts[f"{name}_dashed"] = f"IF(contains(number, '-'), {name}, 0)"
+        counts[f"{name}_dashed"] = f"IF(dashed, {name}, 0)"
     unfilled = "(staged - filled)"
     reconciled = f"(filled * verdicts + {unfilled} * dated)"
     alternative = f"(filled * alt_verdicts + {unfilled} * alt_dated)"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.functions.identifiers import normalize_number
 from covermart.operators.ranking import distinct_sample
 from covermart.operators.reshape import totals_by_label, union_all
 from covermart.plans.contracts.holders import warehouse_numbers
@@ -27,9 +26,9 @@ def sample_numbers(sources: Sources, size: int = SAMPLE_SIZE) -> DataFrame:
 
 def profile_formats(sources: Sources) -> DataFrame:
     """For the warehouse and each feed: its rows, those with a number, and those with and without a dash."""
-    dashed = F.col("contract_number").contains("-")
+    dashed = F.col("dashed")
     return totals_by_label(
-        _all_numbers(sources),
+        sources.with_dashed(_all_numbers(sources), "contract_number"),
         "src_name",
         ["contract", *FEEDS],
         row_count=F.lit(1),
@@ -53,7 +52,7 @@ def match_rates(sources: Sources) -> DataFrame:
     Known numbers are normalised already, so a raw number matches exactly when normalising leaves it
     alone and the normalised one matches. One join answers both questions.
     """
-    normalized = _feed_numbers(sources).withColumns({"raw": F.col("cpz"), "cpz": normalize_number("cpz")})
+    normalized = sources.normalized(_feed_numbers(sources).withColumn("raw", F.col("cpz")), "cpz")
     per_number = normalized.groupBy("src_name", "cpz").agg(
         F.expr("count(*) AS feed_rows"), F.expr("count_if(raw = cpz) AS unchanged")
     )

@@ -14,128 +14,134 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store, store_run
 
 
-def source_load_report(spark: SparkSession, folder: str) -> DataFrame:
+def source_load_report(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The size and faults of each of the 33 sources. Fails if a table or column is missing."""
-    return quality.load_report(Sources.from_folder(spark, folder))
+    return quality.load_report(Sources.of(spark, tables))
 
 
-def unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_labels(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Feed labels that no rule recognises: misspellings and new values that would count as 0."""
-    return quality.unknown_labels(Sources.from_folder(spark, folder))
+    return quality.unknown_labels(Sources.of(spark, tables))
 
 
-def version_interval_audit(spark: SparkSession, folder: str) -> DataFrame:
+def version_interval_audit(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Contracts whose versions overlap or leave gaps, so that an as-of read finds several or none."""
-    return quality.faulty_versions(Sources.from_folder(spark, folder))
+    return quality.faulty_versions(Sources.of(spark, tables))
 
 
-def card_cover_periods(spark: SparkSession, folder: str) -> DataFrame:
+def card_cover_periods(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Unbroken periods of cover on each card, with the gaps that an overall span hides."""
-    return quality.cover_periods(Sources.from_folder(spark, folder))
+    return quality.cover_periods(Sources.of(spark, tables))
 
 
-def uncounted_claims(spark: SparkSession, folder: str) -> DataFrame:
+def uncounted_claims(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Per month, the claims that its run counted and those reviewed or delivered too late for it."""
-    return quality.claim_timeliness(Sources.from_folder(spark, folder))
+    return quality.claim_timeliness(Sources.of(spark, tables))
 
 
-def heavy_join_keys(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_join_keys(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The contracts, parties and numbers that hold about 1% or more of a large table."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return union_all(
         quality.heavy_keys(sources.table(table), key).selectExpr(f"'{table}' AS table_name", "*")
         for table, key in quality.JOIN_KEYS.items()
     )
 
 
-def approx_distinct_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_numbers(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Estimates of the different numbers that each event feed delivers per month, and so far."""
-    return quality.numbers_delivered(Sources.from_folder(spark, folder))
+    return quality.numbers_delivered(Sources.of(spark, tables))
 
 
-def key_sample(spark: SparkSession, folder: str) -> DataFrame:
+def key_sample(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Twenty numbers from the warehouse and from each feed, for comparing their formats by eye."""
-    return numbers.sample_numbers(Sources.from_folder(spark, folder))
+    return numbers.sample_numbers(Sources.of(spark, tables))
 
 
-def key_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+def key_format_profile(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """How many numbers are filled, and how many have a dash, in the warehouse and in each feed."""
-    return numbers.profile_formats(Sources.from_folder(spark, folder))
+    return numbers.profile_formats(Sources.of(spark, tables))
 
 
-def normalization_impact(spark: SparkSession, folder: str) -> DataFrame:
+def normalization_impact(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """How many rows of each feed find a contract with raw numbers, and with normalised ones."""
-    return numbers.match_rates(Sources.from_folder(spark, folder))
+    return numbers.match_rates(Sources.of(spark, tables))
 
 
-def orphan_feed_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_feed_numbers(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Feed numbers that match no contract, so that their rows can never reach a customer."""
-    return numbers.orphans(Sources.from_folder(spark, folder))
+    return numbers.orphans(Sources.of(spark, tables))
 
 
-def number_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def number_collisions(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Different warehouse numbers that normalising makes equal, so that they share feed rows."""
-    return numbers.collisions(Sources.from_folder(spark, folder))
+    return numbers.collisions(Sources.of(spark, tables))
 
 
-def cancellation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def cancellation_conflicts(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Numbers for which the cancellation feeds give different dates."""
-    return cancellations.conflicts(cancellation_reports(Sources.from_folder(spark, folder)))
+    return cancellations.conflicts(cancellation_reports(Sources.of(spark, tables)))
 
 
-def fill_rate_report(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def fill_rate_report(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Per product, the cancel dates that the feeds add and the rows that their repeats add."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return cancellations.fill_rates(stage_contracts(sources, period), cancellation_reports(sources))
 
 
-def newly_cancelled_contracts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def newly_cancelled_contracts(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Contracts that would get a cancel date only if the feeds' numbers were normalised."""
-    sources = Sources.from_folder(spark, folder)
-    staged = stage_contracts(sources, period)
-    return expand(cancellations.rescued_by_normalizing(staged, cancellation_reports(sources), period))
+    sources = Sources.of(spark, tables)
+    return expand(cancellations.rescued_by_normalizing(sources, stage_contracts(sources, period), period))
 
 
 def join_key_investigation(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Whether number formats make the cancellation feeds miss contracts, in one row of counts.
 
     Sample numbers from the staged contracts and from each feed are added to ``target``, as a new ``run``.
     """
-    sources = Sources.from_folder(spark, folder)
-    staged = stage_contracts(sources, period)
-    ledger = store(cancellations.number_ledger(staged, cancellation_reports(sources)), "ledger")
+    sources = Sources.of(spark, tables)
+    ledger = store(cancellations.number_ledger(sources, stage_contracts(sources, period)), "ledger")
     store_run(cancellations.ledger_samples(ledger), "key_samples", target)
     return cancellations.ledger_summary(ledger)
 
 
-def staging_drop_reasons(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def staging_drop_reasons(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """For every insurance contract, whether it reaches the staged contracts, and if not, why."""
-    return lineage.staging_outcomes(Sources.from_folder(spark, folder), period)
+    return lineage.staging_outcomes(Sources.of(spark, tables), period)
 
 
-def fact_fanout_audit(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def fact_fanout_audit(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Policies that claims, reminders or details multiply, and how much premium that overstates."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return lineage.multiplied_policies(sources, stage_contracts(sources, period), period)
 
 
 def stale_customer_months(
     spark: SparkSession,
-    folder: str,
+    tables: str | Sources,
     first_month: int = DEFAULT_PERIOD.month(-2),
     last_month: int = DEFAULT_PERIOD.month_id,
 ) -> DataFrame:
     """The customers and months whose month-end run missed late feed rows: the months worth restating."""
-    return lineage.late_arrivals(Sources.from_folder(spark, folder), month_span(first_month, last_month))
+    return lineage.late_arrivals(Sources.of(spark, tables), month_span(first_month, last_month))
 
 
-def history_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+def history_feature_profile(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Fill rate, range and mean of every stored feature in every month."""
-    return drift.profile_features(Sources.from_folder(spark, folder)["history"])
+    return drift.profile_features(Sources.of(spark, tables)["history"])
 
 
-def approx_premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_premium_quantiles(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Estimated quantiles of annual premium per paying customer in every stored month."""
-    return drift.premium_quantiles(Sources.from_folder(spark, folder)["history"])
+    return drift.premium_quantiles(Sources.of(spark, tables)["history"])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.functions.dates import valid_on
-from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import COPIES, collapse, join_counted
 from covermart.operators.joins import Side, spread_join, star_join
 from covermart.sources.catalog import Sources
@@ -48,8 +47,8 @@ def insurance_contracts(sources: Sources) -> DataFrame:
 
 def warehouse_numbers(sources: Sources) -> DataFrame:
     """Every contract's own number, as stored and as ``normalized`` for the feeds."""
-    normalized = normalize_number("cont_acct")
-    return sources["contract"].select("cont_id", "cont_acct", normalized.alias("normalized"))
+    numbers = sources["contract"].selectExpr("cont_id", "cont_acct", "cont_acct AS normalized")
+    return sources.normalized(numbers, "normalized")
 
 
 def child_numbers(sources: Sources) -> DataFrame:
@@ -94,7 +93,7 @@ def join_holders(
         *parts,
     ]
     joined = star_join(customer_holdings(sources, day), "cont_id", sides, scratch)
-    return joined.withColumn("cont_acct", normalize_number(F.coalesce("child_acct", "cont_acct")))
+    return sources.normalized(joined.withColumn("cont_acct", F.coalesce("child_acct", "cont_acct")), "cont_acct")
 
 
 def holders(sources: Sources, day: date) -> DataFrame:

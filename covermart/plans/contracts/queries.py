@@ -14,49 +14,59 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import Scratch
 
 
-def party_customers(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def party_customers(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The insurer's parties with the bank customer that each belongs to."""
-    return holders.insurer_parties(Sources.from_folder(spark, folder), period.as_of)
+    return holders.insurer_parties(Sources.of(spark, tables), period.as_of)
 
 
-def contract_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def contract_numbers(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The numbers that parent contracts carry on their child contracts."""
-    return holders.child_numbers(Sources.from_folder(spark, folder))
+    return holders.child_numbers(Sources.of(spark, tables))
 
 
-def normalized_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_numbers(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Every contract's number, as stored and in the form that the feeds use."""
-    return holders.warehouse_numbers(Sources.from_folder(spark, folder))
+    return holders.warehouse_numbers(Sources.of(spark, tables))
 
 
-def contract_holders(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contract_holders(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The customer who holds each insurance contract, and the number that the feeds know it by."""
-    return expand(holders.holders(Sources.from_folder(spark, folder), period.as_of))
+    return expand(holders.holders(Sources.of(spark, tables), period.as_of))
 
 
-def contract_status_flags(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contract_status_flags(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each contract's status on the as-of date, and whether it counts as open."""
-    return repeat_in_place(versions.statuses_on(Sources.from_folder(spark, folder), period.as_of))
+    return repeat_in_place(versions.statuses_on(Sources.of(spark, tables), period.as_of))
 
 
-def contract_measures(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contract_measures(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Instalment, premium, capital, first-payment and entry date of every insurance contract."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     contracts = holders.insurance_contracts(sources).select("cont_id")
     amounts, dates = versions.measures_on(sources, period.as_of)
     return contracts.join(amounts, "cont_id", "left").join(dates, "cont_id", "left")
 
 
-def staged_contracts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def staged_contracts(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Insurance contracts as the warehouse knew them on the as-of date."""
-    return expand(stage_contracts(Sources.from_folder(spark, folder), period))
+    return expand(stage_contracts(Sources.of(spark, tables), period))
 
 
-def reconciled_contracts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def reconciled_contracts(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Staged contracts with missing cancel dates filled in from the insurer's feeds."""
-    return expand(reconcile_contracts(Sources.from_folder(spark, folder), period))
+    return expand(reconcile_contracts(Sources.of(spark, tables), period))
 
 
-def contract_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+def contract_chain_roots(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The original contract behind each renewal or child, however many relations lie between."""
-    return chain_roots(Sources.from_folder(spark, folder), Scratch(spark))
+    return chain_roots(Sources.of(spark, tables), Scratch(spark))

@@ -20,81 +20,85 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store
 
 
-def contract_lines(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contract_lines(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The insurance lines that each contract's product belongs to."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return with_lines(products_on(sources, period.as_of).drop(COPIES).distinct(), sources)
 
 
-def policy_terms(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def policy_terms(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Day counts, recent cancellation, payment frequency and trip days of every started policy."""
-    reconciled = reconcile_contracts(Sources.from_folder(spark, folder), period)
+    reconciled = reconcile_contracts(Sources.of(spark, tables), period)
     return expand(policies.derive_terms(reconciled, period))
 
 
-def travel_details(spark: SparkSession, folder: str) -> DataFrame:
+def travel_details(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The distinct variants of each travel policy, flagged by territory, risk and tier."""
-    return details.travel_flags(Sources.from_folder(spark, folder)["travel_detail"].distinct())
+    return details.travel_flags(Sources.of(spark, tables)["travel_detail"].distinct())
 
 
-def insured_counts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def insured_counts(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The insured travellers of each policy, counted by age band."""
-    return details.count_insured(Sources.from_folder(spark, folder), period.as_of.year)
+    return details.count_insured(Sources.of(spark, tables), period.as_of.year)
 
 
-def property_details(spark: SparkSession, folder: str) -> DataFrame:
+def property_details(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The type and region of each insured property."""
-    return repeat_in_place(details.property_flags(Sources.from_folder(spark, folder)))
+    return repeat_in_place(details.property_flags(Sources.of(spark, tables)))
 
 
-def property_areas(spark: SparkSession, folder: str) -> DataFrame:
+def property_areas(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The square metres of each property policy, by kind of space."""
-    return details.areas_by_space(Sources.from_folder(spark, folder))
+    return details.areas_by_space(Sources.of(spark, tables))
 
 
-def recent_reminders(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def recent_reminders(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The payment reminders printed in the last month."""
-    return events.month_reminders(Sources.from_folder(spark, folder), period)
+    return events.month_reminders(Sources.of(spark, tables), period)
 
 
-def recent_claims(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def recent_claims(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The claims that occurred and were reviewed in the last month, by outcome and type."""
-    return events.month_claims(Sources.from_folder(spark, folder), period)
+    return events.month_claims(Sources.of(spark, tables), period)
 
 
-def card_services(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def card_services(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The insurance services of each payment card, with the overall span of each."""
-    return cards.service_spans(Sources.from_folder(spark, folder), period.as_of)
+    return cards.service_spans(Sources.of(spark, tables), period.as_of)
 
 
-def card_tier_prices(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def card_tier_prices(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The price of each tier of card cover, inferred from the card policies sold in the month."""
-    return cards.tier_prices(stage_contracts(Sources.from_folder(spark, folder), period), period)
+    return cards.tier_prices(stage_contracts(Sources.of(spark, tables), period), period)
 
 
 def card_facts(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """The travel cover on payment cards, as priced facts."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     facts = cards.build_card_facts(sources, stage_contracts(sources, period), period)
     return store(facts, "card_facts", target).select(HEADLINE_COLUMNS)
 
 
 def policy_facts(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Every started policy with its line, travel, property, claim and reminder details."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     facts = policies.build_policy_facts(sources, stage_contracts(sources, period), period)
     return store(facts, "policy_facts", target).select(HEADLINE_COLUMNS)
 
 
 def contract_facts(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Card covers and policies together: the fact table that the customer features describe."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     staged = store(core_contracts(sources, period), "staged")
     covers = cards.build_card_facts(sources, staged, period)
     facts = covers.unionByName(policies.build_policy_facts(sources, staged, period))

@@ -14,81 +14,101 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import Scratch, store
 
 
-def features_portfolio(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_portfolio(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Policies held and cancelled, and how recently one started, ended, was cancelled or paid out."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.portfolio(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.portfolio(period))
 
 
-def features_line_counts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_line_counts(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Running, closed and newly opened policies in each product line."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.line_counts(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.line_counts(period))
 
 
-def features_premiums(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_premiums(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Annual premium in total and by line, capital, and payment frequencies of active policies."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.premiums(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.premiums(period))
 
 
-def features_line_timing(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_line_timing(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Per product line, the days until a policy next ends and since one last started."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.line_timing(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.line_timing(period))
 
 
-def features_property(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_property(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Insured properties by region and type, their floor areas, and pool and liability cover."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.properties(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.properties(period))
 
 
-def features_claims_arrears(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_claims_arrears(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The month's claims, denials, payouts, reminders and premium owed."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.claims_arrears(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.claims_arrears(period))
 
 
-def features_travel(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_travel(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Size and ages of travelling parties, luggage cover, days travelled and kinds of travel cover."""
-    return selected_features(Sources.from_folder(spark, folder), period, definitions.travel(period))
+    return selected_features(Sources.of(spark, tables), period, definitions.travel(period))
 
 
 def customer_month(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Write all 113 features of the current month to ``target``, and return the headline ones."""
     declared = definitions.current_features(period)
     in_order = [declared[name] for name in layout.CURRENT_FEATURES]
-    rows = selected_features(Sources.from_folder(spark, folder), period, in_order)
+    rows = selected_features(Sources.of(spark, tables), period, in_order)
     stored = store(rows.selectExpr(f"{period.month_id} AS month_id", "*"), "customer_month", target)
     return stored.select(layout.CURRENT_HEADLINES)
 
 
-def features_change(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_change(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The rise in active policies since last month, and the change in premium over a quarter."""
-    return selected_history_features(Sources.from_folder(spark, folder), period, history.change(period))
+    return selected_history_features(Sources.of(spark, tables), period, history.change(period))
 
 
-def features_trailing(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_trailing(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Payouts, claims, denials, travel, reminders and debt over the last quarter and year."""
-    return selected_history_features(Sources.from_folder(spark, folder), period, history.trailing(period))
+    return selected_history_features(Sources.of(spark, tables), period, history.trailing(period))
 
 
-def features_life_mix(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_life_mix(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Whether life and non-life cover was held or opened during the last quarter and year."""
-    return selected_history_features(Sources.from_folder(spark, folder), period, history.life_mix(period))
+    return selected_history_features(Sources.of(spark, tables), period, history.life_mix(period))
 
 
-def features_life_roles(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def features_life_roles(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Whether the customer is life-assured on a policy in force, and whether a company pays for one."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     roles = life_roles(sources, stage_contracts(sources, period), period.as_of)
     customers = month_customers(sources, period).join(roles, "customerid", "left")
     return customers.selectExpr("customerid", *ROLE_FORMULAS.values())
 
 
-def customer_features(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def customer_features(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """All 141 columns of the month's feature rows, as a dry run that publishes nothing."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return build_features(sources, history.without_copies(sources["history"]), period, Scratch(spark))
 
 
-def history_rolling_windows(spark: SparkSession, folder: str) -> DataFrame:
+def history_rolling_windows(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """Quarterly and yearly roll-ups, and changes, for each customer in every stored month."""
-    return history.rolling_windows(Sources.from_folder(spark, folder)["history"])
+    return history.rolling_windows(Sources.of(spark, tables)["history"])

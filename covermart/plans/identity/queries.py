@@ -12,43 +12,53 @@ from covermart.sources.catalog import Sources
 from covermart.sources.scratch import Scratch, store
 
 
-def identity_map(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def identity_map(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One bank customer for each national id."""
-    return links.customer_by_national_id(Sources.from_folder(spark, folder), period.as_of)
+    return links.customer_by_national_id(Sources.of(spark, tables), period.as_of)
 
 
-def identity_conflicts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def identity_conflicts(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """National ids that several customers share, so that life cover may be credited to the wrong one."""
-    return links.contested_ids(Sources.from_folder(spark, folder), period.as_of)
+    return links.contested_ids(Sources.of(spark, tables), period.as_of)
 
 
-def assured_links(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def assured_links(spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Life-assured persons, linked to customers through their national id."""
-    return links.matched_links(Sources.from_folder(spark, folder), period.as_of)
+    return links.matched_links(Sources.of(spark, tables), period.as_of)
 
 
-def company_assured_links(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def company_assured_links(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The national-id links of policies that a company pays for, once per company payer."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return expand(links.company_paid(links.matched_links(sources, period.as_of), sources))
 
 
-def assured_links_direct(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def assured_links_direct(spark: SparkSession, tables: str | Sources, target: str | None = None) -> DataFrame:
     """Append the links that the feed itself states to the table ``target``, and return the table."""
-    return store(links.stated_links(Sources.from_folder(spark, folder)), "links", target, "append")
+    return store(links.stated_links(Sources.of(spark, tables)), "links", target, "append")
 
 
-def company_assured_links_direct(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def company_assured_links_direct(
+    spark: SparkSession, tables: str | Sources, target: str | None = None
+) -> DataFrame:
     """Append the stated links of company-paid policies to the table ``target``, and return the table."""
-    sources = Sources.from_folder(spark, folder)
+    sources = Sources.of(spark, tables)
     return store(expand(links.company_paid(links.stated_links(sources), sources)), "links", target, "append")
 
 
-def assured_link_comparison(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def assured_link_comparison(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Where the customer stated in the feed and the one found by national id agree, and where not."""
-    return links.compare_links(Sources.from_folder(spark, folder), period.as_of)
+    return links.compare_links(Sources.of(spark, tables), period.as_of)
 
 
-def identity_clusters(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def identity_clusters(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Parties grouped into one person or company by customer relations and shared national ids."""
-    return cluster_parties(Sources.from_folder(spark, folder), period.as_of, Scratch(spark))
+    return cluster_parties(Sources.of(spark, tables), period.as_of, Scratch(spark))

@@ -9,37 +9,49 @@ from covermart.plans.portfolio import holdings, timeline
 from covermart.sources.catalog import Sources
 
 
-def customer_active_portfolio(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def customer_active_portfolio(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each customer's active policies, premium and days since the latest start, each contract once."""
-    return holdings.active_portfolios(Sources.from_folder(spark, folder), period)
+    return holdings.active_portfolios(Sources.of(spark, tables), period)
 
 
-def expiring_policies(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def expiring_policies(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Running policies that end within 60 days, with recent reminders and claims, for renewal offers."""
-    return holdings.due_for_renewal(Sources.from_folder(spark, folder), period)
+    return holdings.due_for_renewal(Sources.of(spark, tables), period)
 
 
-def loss_ratio_by_product(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def loss_ratio_by_product(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """A year of claim payouts against annual premium, for the active policies of each product."""
-    return holdings.loss_ratios(Sources.from_folder(spark, folder), period)
+    return holdings.loss_ratios(Sources.of(spark, tables), period)
 
 
-def regional_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def regional_exposure(spark: SparkSession, tables: str | Sources) -> DataFrame:
     """The insured properties, floor area and claim payouts of each region."""
-    return holdings.exposure_by_region(Sources.from_folder(spark, folder))
+    return holdings.exposure_by_region(Sources.of(spark, tables))
 
 
-def portfolio_by_month(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def portfolio_by_month(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Contracts in force and their premium by product, as known at each of the last twelve month ends."""
     months = month_span(period.month(-11), period.month_id)
-    return timeline.in_force_by_month(Sources.from_folder(spark, folder), months)
+    return timeline.in_force_by_month(Sources.of(spark, tables), months)
 
 
-def contract_changes(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contract_changes(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The staged contracts that came, went, or changed status or premium since the month before."""
-    return timeline.changes_between(Sources.from_folder(spark, folder), period.shifted(-1), period)
+    return timeline.changes_between(Sources.of(spark, tables), period.shifted(-1), period)
 
 
-def claims_at_occurrence(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def claims_at_occurrence(
+    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each claim's policy as it stood on the day of the event: in term or not, and at what premium."""
-    return timeline.cover_on_claim_days(Sources.from_folder(spark, folder), period)
+    return timeline.cover_on_claim_days(Sources.of(spark, tables), period)

@@ -45,18 +45,7 @@ def normalize_protected(
     return _with_sharers(pairs.selectExpr("*", "IF(old_token != new_token, 1, 0) AS changed"), "new_token")
 
 
-def with_normalized_tokens(sources: Sources, tokenizer: Tokenizer) -> Sources:
-    """Prepare sources whose contract numbers are all tokens, so that any job can run on them.
-
-    Jobs only compare numbers, except that they normalise those of the warehouse. That step is done
-    here, under the secret, and stored; tokens hold no dash, so staging then leaves them alone. The
-    feeds' tokens are never opened.
-    """
-    normalized = tokenizer.rekey(sources["contract"], "cont_acct", normalize_number)
-    return sources.replace(contract=store(normalized, "normalized_contract"))
-
-
 def reconcile_protected(sources: Sources, tokenizer: Tokenizer, period: Period) -> DataFrame:
     """Reconciled contracts, under their ``token``, from sources whose contract numbers are tokens."""
-    reconciled = reconcile_contracts(with_normalized_tokens(sources, tokenizer), period)
+    reconciled = reconcile_contracts(sources.protected_by(tokenizer), period)
     return expand(reconciled).withColumnRenamed("cont_acct", "token")

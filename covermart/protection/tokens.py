@@ -23,6 +23,19 @@ NONCE_BYTES = 12
 HMAC_BLOCK, HMAC_INNER_PAD, HMAC_OUTER_PAD = 64, 0x36, 0x5C
 
 
+class ClearText:
+    """Takes the place of a ``Tokenizer`` where values are stored as they are."""
+
+    def protect(self, frame: DataFrame, column: str) -> DataFrame:
+        return frame
+
+    def unprotect(self, frame: DataFrame, column: str) -> DataFrame:
+        return frame
+
+    def rekey(self, frame: DataFrame, column: str, change: Callable[[Column], Column]) -> DataFrame:
+        return frame.withColumn(column, change(F.col(column)))
+
+
 class Tokenizer:
     """Protects and recovers columns under one secret.
 

@@ -1,4 +1,7 @@
-"""The named queries: every public function of a ``queries`` module, taking a session and a folder."""
+"""The named queries: every public function of a ``queries`` module, taking a session and the tables.
+
+The tables are a folder of Parquet files or, except for the streams, any ``Sources``.
+"""
 
 from __future__ import annotations
 

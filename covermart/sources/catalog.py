@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.flags import is_one_of
+from covermart.functions.identifiers import normalize_number
 from covermart.operators.copies import collapse
 from covermart.operators.reshape import union_all
+from covermart.protection.tokens import ClearText, Tokenizer
 from covermart.sources.schemas import (
     CODE_BOOK,
     SCHEMAS,
@@ -52,13 +54,20 @@ def conform(frame: DataFrame, columns: Mapping[str, str], owner: str) -> DataFra
 class Sources:
     """The inputs of a run, by name: ``sources["contract_terms"]``.
 
-    Tables are opened on first use, so a query needs only the tables that it reads.
+    Tables are opened on first use, so a query needs only the tables that it reads. ``numbers`` is the
+    form in which the tables store contract numbers: in clear, or as tokens.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], frames: Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self,
+        table: Callable[[str], DataFrame],
+        frames: Mapping[str, DataFrame],
+        numbers: ClearText | Tokenizer = ClearText(),
+    ) -> None:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise SourceError(f"there is no source named {', '.join(unknown)}")
+        self.numbers = numbers
         self._table = table
         self._frames = dict(frames)
         self._bound: dict[str, DataFrame] = {}
@@ -85,6 +94,11 @@ class Sources:
 
         return cls.from_tables(open_table)
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: str | Sources) -> Sources:
+        """What a named query reads: sources that are bound already, or else a folder of Parquet tables."""
+        return tables if isinstance(tables, Sources) else cls.from_folder(spark, tables)
+
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
         """Sources handed over as one DataFrame per source name."""
@@ -97,7 +111,24 @@ class Sources:
 
     def replace(self, **frames: DataFrame) -> Sources:
         """These sources with some of them swapped for other DataFrames."""
-        return Sources(self._table, self._frames | frames)
+        return Sources(self._table, self._frames | frames, self.numbers)
+
+    def protected_by(self, tokenizer: Tokenizer) -> Sources:
+        """These sources, given that the warehouse and all feeds store contract numbers as tokens.
+
+        Jobs join on the tokens. Where one has to read a number's format, it opens the token within a
+        task, and no clear number is shuffled or written.
+        """
+        return Sources(self._table, self._frames, tokenizer)
+
+    def normalized(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with the contract numbers in ``column`` as the feeds write them, still in stored form."""
+        return self.numbers.rekey(rows, column, normalize_number)
+
+    def with_dashed(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with ``dashed``: whether the contract number in ``column`` holds a dash."""
+        opened = self.numbers.unprotect(rows.withColumn("dashed", F.col(column)), "dashed")
+        return opened.withColumn("dashed", F.col("dashed").contains("-"))
 
     def arrived_by(self, day: date) -> Sources:
         """These sources without the feed rows that were loaded after ``day``."""

@@ -5,7 +5,9 @@ import pytest
 from covermart.cli import main
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
+from covermart.plans.audits.statements import SOURCE_FAULTS_SQL
 from covermart.registry import QUERIES
+from covermart.sources.schemas import SOURCES_BY_TABLE
 from tests.support import assert_matches_sql, bag
 
 
@@ -29,6 +31,20 @@ def test_a_query_is_written_as_of_the_date_given(spark, small, tmp_path):
     assert assert_matches_sql(spark.read.parquet(output), may, small) > 0
 
 
+def test_a_query_reads_catalog_tables(spark, small, tmp_path):
+    for name in SOURCES_BY_TABLE:
+        spark.read.parquet(f"{small}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    options = ["--sources", "global_temp", "--format", "catalog", "--output", f"{tmp_path}/report"]
+    assert main(["query", "source_load_report", *options]) == 0
+    assert assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), SOURCE_FAULTS_SQL, small) == 33
+
+
+def test_a_query_takes_its_own_numbers(spark, small, tmp_path):
+    months = ["--set", "first-month=202503", "--set", "last-month=202503"]
+    assert main(["query", "stale_customer_months", "--sources", small, *months, "--output", f"{tmp_path}/out"]) == 0
+    assert set(bag(spark.read.parquet(f"{tmp_path}/out").select("month_id"))) == {(202503,)}
+
+
 def test_a_column_is_protected_and_recovered(spark, small, tmp_path):
     # The secret is made up for this test.
     (tmp_path / "secret").write_text("not a real secret\n")
@@ -45,6 +61,8 @@ def test_a_column_is_protected_and_recovered(spark, small, tmp_path):
     [
         (["query", "source_load_report"], "table party cannot be read"),
         (["query", "key_sample", "--as-of", "2025-04-30"], "key_sample takes no period"),
+        (["query", "key_sample", "--set", "buckets=4"], "key_sample takes no buckets"),
+        (["query", "stream_claim_totals", "--format", "orc"], "takes no format or secret"),
     ],
 )
 def test_faults_end_with_a_message(spark, tmp_path, capsys, arguments, message):

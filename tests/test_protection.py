@@ -13,11 +13,12 @@ from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 from covermart.protection import numbers, tokens
 from covermart.protection.tokens import Tokenizer
+from covermart.registry import QUERIES
 from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
 from covermart.sources.schemas import FEEDS
 from covermart.sources.scratch import store
-from tests.support import assert_matches_sql, bag, database, frame
+from tests.support import Tables, assert_matches_sql, bag, database, frame
 
 SECRET = "a made-up test secret"
 VALUES = ["0123456789", "123456789", "123456789 ", "", "čísło", "čís", "9" * 500, "a\0b", None]
@@ -103,8 +104,29 @@ def test_reconciling_on_tokens_gives_the_rows_of_reconciling_in_clear(spark, tok
     assert assert_matches_sql(opened, statement("reconciled_contracts"), tangled) > 0
 
 
-def test_features_from_tokens_are_the_features_from_clear_numbers(spark, tokenizer, small, tmp_path):
-    sources = numbers.with_normalized_tokens(protected_sources(spark, tokenizer, small), tokenizer)
+def test_features_from_tokens_are_the_features_from_clear_numbers(spark, tokenizer, tangled, tmp_path):
+    sources = protected_sources(spark, tokenizer, tangled).protected_by(tokenizer)
     table = FeatureTable(spark, f"{tmp_path}/features")
     run_month(sources, DEFAULT_PERIOD, table)
-    assert assert_matches_sql(table.read(table.months()), statement("customer_features"), small) > 0
+    assert assert_matches_sql(table.read(table.months()), statement("customer_features"), tangled) > 0
+
+
+def test_a_card_shares_its_stand_in_number_with_a_policy_under_protection_too(spark, tokenizer, tmp_path):
+    tables = Tables()
+    tables.product(411, 3200, 3220)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    tables.add("customer_base", customerid=1, month_id=202504)
+    tables.policy(1, 411, number="-1")
+    tables.add("product", prod_id=31, prod_type_cd=16)
+    tables.add("product_name", prod_id=31, prod_nm_cz="Standard")
+    tables.add("product_hierarchy", prod_id=31, child_prod_id=31)
+    tables.add("card", card_id=1, month_id=202504, account_owner=1)
+    tables.add("card_service", card_id=1, prod_id=31)
+    sources = protected_sources(spark, tokenizer, tables.write(tmp_path)).protected_by(tokenizer)
+    assert QUERIES["features_portfolio"](spark, sources).select("c_active_ins", "c_total_ins").collect() == [(2, 1)]
+
+
+@pytest.mark.parametrize("name", ["join_key_investigation", "key_format_profile", "normalization_impact"])
+def test_audits_of_number_formats_count_the_same_on_tokens(spark, tokenizer, tangled, name):
+    sources = protected_sources(spark, tokenizer, tangled).protected_by(tokenizer)
+    assert assert_matches_sql(QUERIES[name](spark, sources), statement(name), tangled) > 0

@@ -15,6 +15,8 @@ from covermart.sources.scratch import Scratch
 
 # A depth is a 32-bit integer. Only a route that keeps doubling around a cycle outgrows that.
 _MAX_DEPTH = 2**31 - 1
+# A route takes over this many routes of its end at most. At a wider fork it waits for the end's answer.
+_WIDEST_JUMP = 8
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -65,8 +67,9 @@ def nearest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For directed ``links`` (``node``, ``parent``): each node's nearest ``root`` and its ``depth``.
 
     A root has no parent and gets no row. Ties go to the smallest root, and a node that reaches none
-    gets nulls. Each node keeps routes to ancestors. A route that ends at a node with one way on
-    jumps along it, so a chain of length n takes log n passes, plus one for each fork on the way.
+    gets nulls. Each node keeps routes to ancestors, and in each pass a route jumps along the routes of
+    its end, so a chain of length n takes log n passes. A pass writes only the nodes that are still
+    open and the ancestors that they lead to; a settled node stays in the pass that found its root.
     """
     links = scratch.store(links.where("node != parent").select("node", "parent").distinct(), "links")
     children = links.select("node").distinct()
@@ -74,12 +77,12 @@ def nearest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     routes = spread_join(links, inner_parents, "parent", "left").selectExpr(
         "node", "parent AS ancestor", "1L AS steps", "coalesce(rooted, true) AS rooted", "true AS fresh"
     )
-    routes = scratch.store(_shortest(routes), "routes")
+    passes = [scratch.store(_shortest(routes), "routes")]
     # Once a pass improves no route to a root, no later pass can: what is left open runs in cycles.
-    while routes.selectExpr("any(rooted AND fresh) AND any(NOT rooted)").first()[0]:
-        routes = scratch.store(_shortest(_extend(routes)), "routes")
-    found = routes.where("rooted").selectExpr("node", "ancestor AS root", "int(steps) AS depth")
-    return children.join(found, "node", "left")
+    while passes[-1].selectExpr("any(rooted AND fresh) AND any(NOT rooted)").first()[0]:
+        passes.append(scratch.store(_shortest(_extend(passes[-1])), "routes"))
+    found = _shortest(union_all(passes).where("rooted AND fresh"))
+    return children.join(found.selectExpr("node", "ancestor AS root", "int(steps) AS depth"), "node", "left")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -90,21 +93,16 @@ def _shortest(routes: DataFrame) -> DataFrame:
 
 
 def _extend(routes: DataFrame) -> DataFrame:
-    """Continue every open route by what its end knows: a route to a root, and a single way on."""
-    ends = routes.groupBy(F.col("node").alias("ancestor")).agg(
-        F.expr("max(ancestor) FILTER (WHERE rooted) AS root"),
-        F.expr("max(steps) FILTER (WHERE rooted) AS root_steps"),
-        F.expr("count_if(NOT rooted) AS ways_on"),
-        F.expr("max(ancestor) FILTER (WHERE NOT rooted) AS next"),
-        F.expr("max(steps) FILTER (WHERE NOT rooted) AS next_steps"),
-    )
-    to_root = "root, steps + root_steps, true"
-    onward = "CASE WHEN ways_on = 1 THEN next WHEN ways_on > 1 THEN ancestor END"
-    still_open = f"{onward}, steps + IF(ways_on = 1, next_steps, 0), false"
-    both = f"stack(2, {to_root}, {still_open}) AS (ancestor, steps, rooted)"
+    """Continue every open route by the routes of its end, and keep the roots that are still needed."""
+    rooted, still_open = routes.where("rooted"), routes.where("NOT rooted")
+    forks = still_open.groupBy("node").count().where(f"count > {_WIDEST_JUMP}")
+    waits = forks.selectExpr("node", "node AS ancestor", "0L AS steps", "false AS rooted")
+    onward = union_all([rooted, spread_join(still_open, forks, "node", "left_anti"), waits])
+    reached = still_open.selectExpr("node AS start", "ancestor AS node", "steps AS steps_before")
     extended = (
-        spread_join(routes.where("NOT rooted"), ends, "ancestor")
-        .selectExpr("node", both, "true AS fresh")
+        spread_join(reached, onward, "node")
+        .selectExpr("start AS node", "ancestor", "steps_before + steps AS steps", "rooted", "true AS fresh")
         .where(f"ancestor != node AND steps <= {_MAX_DEPTH}")
     )
-    return union_all([routes.where("rooted").withColumn("fresh", F.lit(False)), extended])
+    involved = still_open.selectExpr("stack(2, node, ancestor) AS node").distinct()
+    return union_all([rooted.join(involved, "node", "left_semi").withColumn("fresh", F.lit(False)), extended])

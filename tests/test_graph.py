@@ -26,16 +26,19 @@ GRAPHS = {
     "long chain and hub": chain(0, 1_500) + [(leaf, -7) for leaf in range(5_000, 5_400)],
     "cycles": [*chain(0, 6), (0, 6), (9, 3), *chain(20, 2), (20, 22), (21, 30), (40, 40), (41, 40), (41, 40)],
     "short cut and tie": [*chain(0, 40), (30, 100), (50, 61), (50, 60), (35, 50), (20, 2)],
-    "ladder": [(node, node - step) for node in range(2, 30) for step in (1, 2)],
+    "ladder": [(node, node - step) for node in range(2, 120) for step in (1, 2)],
+    "wide forks": [(node, node - step) for node in range(12, 60) for step in range(1, 13)],
 }
 
 
 class CountingScratch(Scratch):
-    tables = 0
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.tables = []
 
     def store(self, frame, label):
-        self.tables += 1
-        return super().store(frame, label)
+        self.tables.append(super().store(frame, label))
+        return self.tables[-1]
 
 
 def groups_by_walking(links):
@@ -73,7 +76,7 @@ def test_components_are_found_in_few_passes(spark, name):
         members[component].add(node)
     assert {frozenset(group) for group in members.values()} == groups_by_walking(GRAPHS[name])
     assert len(labels) == len({node for node, _ in labels})
-    assert scratch.tables < 50
+    assert len(scratch.tables) < 50
 
 
 @pytest.mark.parametrize("name", GRAPHS)
@@ -82,4 +85,12 @@ def test_nearest_roots_are_found_in_few_passes(spark, name):
         rows = nearest_roots(frame(spark, GRAPHS[name], node="bigint", parent="bigint"), scratch).collect()
     expected = [(node, *answer) for node, answer in roots_by_walking(GRAPHS[name]).items()]
     assert sorted(rows) == sorted(expected)
-    assert scratch.tables < 20
+    assert len(scratch.tables) < 20
+
+
+def test_later_passes_do_not_write_settled_nodes_again(spark):
+    settled_at_once = [(node, -1) for node in range(1_000, 3_000)]
+    with CountingScratch(spark) as scratch:
+        nearest_roots(frame(spark, chain(0, 20) + settled_at_once, node="bigint", parent="bigint"), scratch)
+        _, first, *later = (table.count() for table in scratch.tables)
+    assert first == 2_020 and len(later) > 3 and max(later) <= 20

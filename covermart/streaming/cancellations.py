@@ -9,17 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from covermart.functions.dates import compact_date
 from covermart.operators.ranking import best_per_key
 from covermart.rules import CANCELLATION_FEEDS
+from covermart.sources import files
 from covermart.sources.schemas import DATE, INT, TEXT
 from covermart.streaming import feeds
 from covermart.streaming.upsert import PartitionedTable, journal_of
 
 DEFAULT_BUCKETS = 16
+# Followed by the count, this names an empty file in the table's folder. Parquet readers skip it.
+BUCKETS_MARKER = "_BUCKETS_"
 
 
 def cancel_dates_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table with the winning report of each number."""
     columns = dict(cpz=TEXT, src_name=TEXT, dt_canceled=DATE, load_dt=DATE, bucket=INT)
-    return PartitionedTable(spark, path, columns, "bucket")
+    return PartitionedTable(spark, path, columns, ["cpz", "bucket"], "bucket")
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
@@ -38,10 +41,12 @@ def start_cancel_dates(
 ) -> StreamingQuery:
     """Stream cancellations into the table at ``target``, which is the query's only state.
 
-    Numbers are hashed into ``buckets`` partitions, and a batch rewrites only those it touches. The
-    count must stay the same for the life of a table.
+    Numbers are hashed into ``buckets`` partitions, and a batch rewrites only those in which it beats a
+    stored report; choose enough that one is quick to rewrite. The table records the count and refuses
+    any other, under which its numbers would be stored twice.
     """
     table = cancel_dates_table(cancellations.sparkSession, target)
+    _record_buckets(table, buckets)
     reports = (
         cancellations.where(F.col("src_name").isin(*CANCELLATION_FEEDS))
         .select("cpz", "src_name", compact_date("dat_storna").alias("dt_canceled"), "load_dt")
@@ -53,3 +58,11 @@ def start_cancel_dates(
         table.upsert(batch, winning_reports, journal_of(checkpoint, batch_id))
 
     return feeds.start(table.spark, reports.writeStream.foreachBatch(merge), checkpoint, interval)
+
+
+def _record_buckets(table: PartitionedTable, buckets: int) -> None:
+    marker = f"{table.path}/{BUCKETS_MARKER}"
+    recorded = {int(path.rpartition("_")[2]) for path in files.matching(table.spark, f"{marker}*")}
+    if recorded - {buckets}:
+        raise ValueError(f"{table.path} has {max(recorded)} buckets, not {buckets}")
+    files.touch(table.spark, f"{marker}{buckets}")

@@ -18,7 +18,7 @@ from covermart.streaming.upsert import PartitionedTable, journal_of
 def claim_totals_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table with one row of totals per number and month."""
     columns = dict(cpz=TEXT, month_id=INT, claims=COUNT, paid=COUNT, denied=COUNT, payouts=TOTAL)
-    return PartitionedTable(spark, path, columns, "month_id")
+    return PartitionedTable(spark, path, columns, ["cpz", "month_id"], "month_id")
 
 
 def monthly_claim_totals(claims: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _latest_totals(totals: DataFrame) -> DataFrame:
 def start_claim_totals(
     claims: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Stream claims into the totals table at ``target``. A batch rewrites only the months it touches."""
+    """Stream claims into the totals table at ``target``. A batch rewrites only the months it changes."""
     table = claim_totals_table(claims.sparkSession, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

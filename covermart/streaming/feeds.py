@@ -18,9 +18,11 @@ STATE_SETTINGS = {
     # Counting the rows in state for the progress report would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A backlog is taken in as several batches of at most this many files, each of which is committed.
+FILES_PER_BATCH = 1_000
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A feed table as a stream of its Parquet files, under its declared schema."""
     path = table_path(folder, table)
     if not files.exists(spark, path):
@@ -33,9 +35,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
         # Under a declared schema a missing column would silently read as null, so the table is checked.
         Sources.from_folder(spark, folder).table(table)
     reader = spark.readStream.schema(ddl(table_columns(table)))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def start(

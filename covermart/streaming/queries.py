@@ -15,7 +15,7 @@ from covermart.sources.catalog import Sources
 from covermart.sources.schemas import ddl
 from covermart.sources.scratch import Scratch
 from covermart.streaming import cancellations, claims, reminders
-from covermart.streaming.feeds import read_feed
+from covermart.streaming.feeds import FILES_PER_BATCH, read_feed
 
 
 def _locations(spark: SparkSession, target: str | None) -> tuple[str, str]:
@@ -23,27 +23,40 @@ def _locations(spark: SparkSession, target: str | None) -> tuple[str, str]:
     return f"{home}/table", f"{home}/checkpoint"
 
 
-def stream_claim_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_claim_totals(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Monthly claim totals per contract number, updated by every claim however late it arrives."""
     table, checkpoint = _locations(spark, target)
-    claims.start_claim_totals(read_feed(spark, folder, "claim"), table, checkpoint).awaitTermination()
+    feed = read_feed(spark, folder, "claim", files_per_batch)
+    claims.start_claim_totals(feed, table, checkpoint).awaitTermination()
     return claims.claim_totals_table(spark, table).read()
 
 
-def stream_cancellation_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_cancellation_upsert(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = cancellations.DEFAULT_BUCKETS,
+) -> DataFrame:
     """The current cancel date of each contract number, merged from the three arriving feeds."""
     table, checkpoint = _locations(spark, target)
-    feed = read_feed(spark, folder, "cancellation")
-    cancellations.start_cancel_dates(feed, table, checkpoint).awaitTermination()
+    feed = read_feed(spark, folder, "cancellation", files_per_batch)
+    cancellations.start_cancel_dates(feed, table, checkpoint, buckets=buckets).awaitTermination()
     return cancellations.cancel_dates_table(spark, table).read().drop("bucket")
 
 
 def stream_reminder_arrears(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each customer's monthly reminders and arrears, with redelivered reminders counted once."""
     table, checkpoint = _locations(spark, target)
-    feed = read_feed(spark, folder, "reminder")
+    feed = read_feed(spark, folder, "reminder", files_per_batch)
     with Scratch(spark) as scratch:
         owners = scratch.store(number_owners(Sources.from_folder(spark, folder), period.as_of), "owners")
         reminders.start_arrears(feed, owners, table, checkpoint).awaitTermination()
@@ -51,10 +64,10 @@ def stream_reminder_arrears(
 
 
 def stream_reminders_before_cancellation(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The cancellations that followed a payment reminder within 90 days, matched across two streams."""
     table, checkpoint = _locations(spark, target)
-    streams = read_feed(spark, folder, "reminder"), read_feed(spark, folder, "cancellation")
+    streams = (read_feed(spark, folder, feed, files_per_batch) for feed in ("reminder", "cancellation"))
     reminders.start_reminded_cancellations(*streams, table, checkpoint).awaitTermination()
     return spark.read.schema(ddl(reminders.PAIR_COLUMNS)).parquet(table)

@@ -24,7 +24,7 @@ PAIR_COLUMNS = dict(cpz=TEXT, dt_canceled=DATE, printed=DATE, days_between=INT)
 
 def arrears_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table with one row of arrears per customer and month."""
-    return PartitionedTable(spark, path, ARREARS_COLUMNS, "month_id")
+    return PartitionedTable(spark, path, ARREARS_COLUMNS, ["customerid", "month_id"], "month_id")
 
 
 def _printed(reminders: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def start_arrears(
     """Stream reminders into monthly arrears per customer; a reminder delivered again counts once.
 
     ``owners`` holds distinct pairs of ``cpz`` and ``customerid``. The state is a ledger of distinct
-    reminders, by month, beside the checkpoint. A batch is merged into its months, which drops copies
-    before they are shuffled, and only those months' arrears are worked out again.
+    reminders, by month, beside the checkpoint. A batch drops its copies before they are shuffled and
+    appends what is new, and only its own months' arrears are worked out again.
     """
     spark = reminders.sparkSession
     arrears = arrears_table(spark, target)
-    ledger = PartitionedTable(spark, f"{checkpoint}/ledger", LEDGER_COLUMNS, "month_id")
+    ledger = PartitionedTable(spark, f"{checkpoint}/ledger", LEDGER_COLUMNS, list(LEDGER_COLUMNS), "month_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         months = ledger.upsert(batch, lambda rows: rows.distinct(), journal_of(checkpoint, batch_id))

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from covermart.operators.reshape import no_rows, union_all
 from covermart.sources import files
 from covermart.sources.schemas import ddl
-from covermart.sources.scratch import OwnFolder
+from covermart.sources.scratch import OwnFolder, Scratch
 
 # Marks a saved copy of merged partitions as complete.
 COMPLETE_MARKER = "_COMPLETE"
@@ -21,11 +22,12 @@ Resolver = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table at ``path``, partitioned by one of its ``columns`` that has few values."""
+    """A Parquet table with one row per value of ``keys``, partitioned by one of them that has few values."""
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
+    keys: Sequence[str]
     partition: str
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -40,25 +42,53 @@ class PartitionedTable:
         writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files, and leave the stored ones alone."""
+        rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+
     def upsert(self, batch: DataFrame, resolve: Resolver, journal: str) -> list[int]:
-        """Merge ``batch`` into the partitions that it touches, and return those. A replay is harmless.
+        """Merge ``batch`` into the table, and return the partitions that it has rows for.
 
-        Partitions are swapped one by one, so their new content is first saved under ``journal``, a
-        path for this batch alone. If a run stops in mid-swap, the replay finds there whatever the
-        table lost.
+        Rows that lose to a stored row are dropped, and rows with new keys are appended. Only a partition
+        in which a stored row loses is rewritten, so a replay or a batch of copies writes nothing.
+        Partitions are swapped one by one, so their new content is first saved under ``journal``, a path
+        for this batch alone. If a run stops in mid-swap, the replay finishes the swap from there.
         """
-        batch.persist()
-        try:
-            touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
-            saved = files.folders_holding(self.spark, f"{journal}-*/*/{COMPLETE_MARKER}")
-            merged = resolve(union_all([self.read(touched), *map(self._reader().parquet, saved), batch]))
-            if saved or self._stored_folders(touched):
-                self._replace_safely(merged, journal)
+        for saved in files.folders_holding(self.spark, f"{journal}-*/*/{COMPLETE_MARKER}"):
+            self.replace(self._reader().parquet(saved))
+        with Scratch(self.spark) as scratch:
+            offered = scratch.store(resolve(batch).select(*self.columns), "offered")
+            touched = self._partitions_of(offered)
+            if self._stored_folders(touched):
+                self._apply(scratch.store(self._changes(offered, touched, resolve), "changes"), journal)
             elif touched:
-                self.replace(merged)
-            return touched
-        finally:
-            batch.unpersist()
+                self.append(offered)
+        return touched
+
+    def _changes(self, offered: DataFrame, touched: Sequence[int], resolve: Resolver) -> DataFrame:
+        """The offered rows that the table lacks and would keep, and whether each ``replaces`` a stored one."""
+        rivals = self._keyed(self.read(touched)).join(self._keyed(offered), "key", "left_semi")
+        winners = resolve(union_all([rivals.select("row.*"), offered]))
+        compared = self._keyed(winners).join(rivals.withColumnRenamed("row", "stored"), "key", "left")
+        return compared.where("NOT row <=> stored").selectExpr("row.*", "stored IS NOT NULL AS replaces")
+
+    def _apply(self, changes: DataFrame, journal: str) -> None:
+        outdated = self._partitions_of(changes.where("replaces"))
+        is_outdated = F.col(self.partition).isin(outdated)
+        if outdated:
+            kept = self._keyed(self.read(outdated)).join(self._keyed(changes), "key", "left_anti")
+            merged = union_all([kept.select("row.*"), changes.where(is_outdated).drop("replaces")])
+            self._replace_safely(merged, journal)
+        additions = changes.where(~is_outdated).drop("replaces")
+        if not additions.isEmpty():
+            self.append(additions)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Each ``row`` under its ``key``. Within a struct, nulls match each other."""
+        return rows.select(F.struct(*self.keys).alias("key"), F.struct(*self.columns).alias("row"))
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def _replace_safely(self, rows: DataFrame, journal: str) -> None:
         parent, _, prefix = journal.rpartition("/")

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from covermart.plain_sql import statement
 from covermart.registry import QUERIES
 from covermart.sources.catalog import SourceError
+from covermart.sources.schemas import table_columns
 from covermart.streaming import claims, feeds
 from covermart.streaming.upsert import PartitionedTable
-from tests.support import Tables, assert_matches_sql
+from tests.support import Tables, arrow_table, assert_matches_sql
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 STREAMED_TABLES = ("claim", "reminder", "cancellation")
@@ -73,6 +74,28 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, deliveries, tmp_pat
     assert_matches_sql(run(), statement(name), deliveries.folder)
 
 
+def test_only_a_report_that_beats_a_stored_one_rewrites_its_bucket(spark, tmp_path):
+    feed, table = tmp_path / "cancellation.parquet", tmp_path / "out" / "table"
+    feed.mkdir()
+
+    def deliver(source, numbers, **options):
+        rows = [dict(src_name=source, cpz=str(n), dat_storna="20250401", load_dt="2025-04-02") for n in numbers]
+        delivery = feed / f"{len(list(feed.iterdir()))}.parquet"
+        pq.write_table(arrow_table(rows, table_columns("cancellation")), delivery)
+        QUERIES["stream_cancellation_upsert"](spark, str(tmp_path), target=f"{tmp_path}/out", **options)
+        return set(table.rglob("*.parquet"))
+
+    stored = deliver("pending_cancellation", range(200))
+    assert deliver("pending_cancellation", range(200)) == stored
+    assert deliver("policy_register", range(200)) == stored
+    extended = deliver("policy_register", [200])
+    assert stored < extended
+    assert len({path.parent for path in extended - deliver("motor_cancellation", [7])}) == 1
+    assert spark.read.parquet(str(table)).count() == 201
+    with pytest.raises(ValueError, match="has 16 buckets, not 4"):
+        deliver("motor_cancellation", [8], buckets=4)
+
+
 def test_small_batches_give_the_same_totals_from_state_on_disk(spark, deliveries, tmp_path):
     stream = feeds.read_feed(spark, deliveries.deliver(0, 1, 2), "claim", files_per_batch=1)
     query = claims.start_claim_totals(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,7 @@ from covermart.operators.intervals import interval_coverage, merge_intervals
 from covermart.operators.reshape import totals_by_label, union_all
 from covermart.plans.facts.events import with_claim_dates
 from covermart.sources.catalog import Sources
-from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SOURCES_BY_TABLE, SourceSchema
+from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SOURCES_BY_TABLE, source_columns
 
 # The labels that some rule recognises, by source and column.
 KNOWN_LABELS = {
@@ -48,16 +48,18 @@ def load_report(sources: Sources) -> DataFrame:
     """For each source: its rows, and how many are repeats, are never valid, or hold a malformed date."""
     sources.validate()
 
-    def distinct_rows(source: SourceSchema) -> DataFrame:
-        never_valid = ~has_days().eqNullSafe(True) if source.versioned else F.lit(False)
-        malformed = F.lit(False)
-        for column in sorted(source.columns.keys() & COMPACT_DATES):
+    def distinct_rows(names: Sequence[str]) -> DataFrame:
+        columns = source_columns(names)
+        never_valid = malformed = F.lit(False)
+        if versioned := [name for name in names if SCHEMAS[name].versioned]:
+            never_valid = F.col("src_name").isin(versioned) & ~has_days().eqNullSafe(True)
+        for column in sorted(columns.keys() & COMPACT_DATES):
             malformed |= F.col(column).isNotNull() & compact_date(column).isNull()
-        return collapse(sources[source.name]).select(F.lit(source.name), COPIES, never_valid, malformed)
+        rows = collapse(sources.stack(names, list(columns)))
+        return rows.select("src_name", COPIES, never_valid.alias("never_valid"), malformed.alias("malformed"))
 
-    rows = reduce(lambda some, more: some.union(more), map(distinct_rows, SCHEMAS.values()))
     return totals_by_label(
-        rows.toDF("src_name", COPIES, "never_valid", "malformed"),
+        union_all(map(distinct_rows, SOURCES_BY_TABLE.values())),
         "src_name",
         SCHEMAS,
         row_count=F.col(COPIES),

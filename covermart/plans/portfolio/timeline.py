@@ -91,13 +91,8 @@ def changes_between(sources: Sources, old: Period, new: Period) -> DataFrame:
 
 def cover_on_claim_days(sources: Sources, period: Period) -> DataFrame:
     """For each number and day with claims: whether a contract was in term that day, and its premium."""
-    claim_days = (
-        sources["claim"]
-        .select("cpz", compact_date("d_vzniku_pu").alias("occurred"))
-        .dropna()
-        .groupBy("cpz", "occurred")
-        .agg(F.count("*").alias("claims"))
-    )
+    claims = sources["claim"].select("cpz", compact_date("d_vzniku_pu").alias("occurred")).dropna()
+    claim_days = store(claims.groupBy("cpz", "occurred").agg(F.count("*").alias("claims")), "claim_days")
     claimed = claim_days.select("cpz").distinct()
     held = holders(sources, period.as_of).selectExpr("cont_id", "cont_acct AS cpz")
     contracts = store(spread_join(held, claimed, "cpz", "left_semi").distinct(), "claimed_contracts")

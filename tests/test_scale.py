@@ -10,8 +10,10 @@ from covermart.plans.contracts.holders import customer_holdings
 from covermart.plans.contracts.staging import core_contracts, stage_contracts
 from covermart.plans.facts.policies import build_policy_facts
 from covermart.plans.features.queries import customer_features
+from covermart.plans.portfolio import timeline
 from covermart.registry import QUERIES
 from covermart.sources.catalog import Sources
+from covermart.sources.scratch import store
 from tests.support import Tables, assert_matches_sql, physical_plan, settings
 
 FORBIDDEN_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD")
@@ -57,6 +59,22 @@ def test_filters_reach_the_scans_of_the_holdings(spark, small):
     assert "EqualTo(src_name,party_contract)" in plan and "party_src_val" not in plan
 
 
+def test_the_load_report_scans_each_table_once(spark, small):
+    assert plan_of(spark, small, "source_load_report").count("FileScan") == 12
+
+
+def test_claims_are_scanned_once_for_their_cover(spark, small, monkeypatch):
+    plans = []
+
+    def recording_store(rows, label):
+        plans.append(physical_plan(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(timeline, "store", recording_store)
+    plans.append(plan_of(spark, small, "claims_at_occurrence"))
+    assert "".join(plans).count("/claim.parquet") == 1
+
+
 def test_a_contract_is_one_row_however_often_its_parts_repeat(spark, tmp_path):
     tables, repeats = motor_code_book(), (2, 60, 200, 3_000)
     for times in repeats:

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covermart.llm.frames import attach, document_key
+from covermart.llm.frames import attach, document_key, with_fields
 from covermart.llm.ordering import running_total
 from covermart.llm.suffix_array import suffix_array
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import unused_name
 from covermart.sources.scratch import Scratch, store
 
+# A repeated run is deleted from this many characters, or from this many lines.
+MIN_CHARS = 50
+MIN_LINES = 3
+
 _BLANKS = " \t\r\n"
 # A line feed that is followed by a line that is not blank. Blank lines so stay with the line before.
 _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
@@ -25,8 +29,8 @@ _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 
 def remove_repeated_lines(
     docs: DataFrame,
-    min_chars: int = 50,
-    min_lines: int = 3,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = MIN_LINES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,6 +47,28 @@ def remove_repeated_lines(
     lines, and a text that loses every line is left blank. Repeated rows, equal in id and text, are one
     document, and each gets its result. An empty table gives an empty result.
     """
+    report = unused_name("report", docs)
+    cleaned = _cleaned(docs, report, min_chars, min_lines, id_column, text_column)
+    return with_fields(cleaned, F.col(report)).drop(report)
+
+
+def keep_original_lines(
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = MIN_LINES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``remove_repeated_lines`` as a filter: it adds no column, and drops the rows that lose every line."""
+    name = unused_name("report", docs)
+    cleaned, report = _cleaned(docs, name, min_chars, min_lines, id_column, text_column), F.col(name)
+    return cleaned.where((report["n_removed"] == 0) | (report["n_removed"] < report["n_lines"])).drop(name)
+
+
+def _cleaned(
+    docs: DataFrame, report: str, min_chars: int, min_lines: int, id_column: str, text_column: str
+) -> DataFrame:
+    """``docs`` with shortened texts, and what each lost in the column ``report``."""
     key = document_key(id_column, text_column)
     lines = F.split(text_column, _LINE_BREAK)
     with Scratch(docs.sparkSession) as scratch:
@@ -56,7 +82,7 @@ def remove_repeated_lines(
             whole_copies.selectExpr("doc", "start", "start + size(symbols) AS end")
         )
         runs = store(_merged(copies), "runs")
-    return _without_runs(attach(docs, key, runs), lines, text_column)
+    return _without_runs(attach(docs, key, runs.toDF("key", report)), report, lines, text_column)
 
 
 def _line_ids(docs: DataFrame, key: Column, lines: Column) -> DataFrame:
@@ -132,16 +158,16 @@ def _merged(copies: DataFrame) -> DataFrame:
         .groupBy("doc", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("lines"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list("lines")).alias("removed_runs"))
-        .withColumnRenamed("doc", "key")
+        .agg(F.sort_array(F.collect_list("lines")).alias("runs"))
     )
 
 
-def _without_runs(docs: DataFrame, split_text: Column, text_column: str) -> DataFrame:
+def _without_runs(docs: DataFrame, report: str, split_text: Column, text_column: str) -> DataFrame:
+    """Cut the runs that are listed in the column ``report``, and put the full report in their place."""
     # Coming from a generator, the lines are split once per row and not once per line that is kept.
     name = unused_name("lines", docs)
     docs = docs.withColumn(name, F.explode(F.array(split_text)))
-    lines, runs = F.col(name), F.coalesce("removed_runs", F.array())
+    lines, runs = F.col(name), F.coalesce(report, F.array())
     removed = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
     blank_lead = (F.btrim(lines[0], F.lit(_BLANKS)) == "").cast("int")
@@ -149,14 +175,13 @@ def _without_runs(docs: DataFrame, split_text: Column, text_column: str) -> Data
     def counted(run: Column) -> Column:
         return F.struct(*((run[bound] - blank_lead).alias(bound) for bound in ("start", "end")))
 
-    return docs.withColumns(
-        {
-            text_column: F.array_join(F.transform(kept, lambda line: lines[line]), "\n"),
-            "n_lines": F.coalesce(F.array_size(lines) - blank_lead, F.lit(0)).cast("bigint"),
-            "n_removed": F.size(removed).cast("bigint"),
-            "removed_runs": F.transform(runs, counted),
-        }
-    ).drop(name)
+    shortened = F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+    losses = F.struct(
+        F.coalesce(F.array_size(lines) - blank_lead, F.lit(0)).cast("bigint").alias("n_lines"),
+        F.size(removed).cast("bigint").alias("n_removed"),
+        F.transform(runs, counted).alias("removed_runs"),
+    )
+    return docs.withColumns({text_column: shortened, report: losses}).drop(name)
 
 
 def _sum(values: Column) -> Column:

@@ -3,6 +3,9 @@
 A stage takes a session, the documents so far and the folder of the tables. All but the last return the
 columns of ``documents``. Every result is written to the shared folder and read again, so a lost executor
 costs part of one stage at most.
+
+Every stage reads texts whole, carries extra columns along whatever their names, and turns an empty table
+into an empty table. Ties are settled as the operators describe, in the same way on every run.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from covermart.llm.frames import read_table
 from covermart.llm.language import fit_language_model, keep_identified
-from covermart.llm.line_dedup import remove_repeated_lines
+from covermart.llm.line_dedup import keep_original_lines
 from covermart.llm.mixing import cycled_weights, plan_mix
 from covermart.llm.pieces import encode
 from covermart.llm.queries import SOURCE_WEIGHTS, piece_vocabulary
@@ -31,28 +34,29 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents that this leaves without a line.
 
-    ``n_chars`` follows a text that changed. Null and blank texts, and all other columns, stay as they are.
+    ``n_chars`` follows the text. Null and blank texts, and all other columns, stay as they are.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("row")))
-    changed = F.col("n_removed") > 0
-    row = F.col("row").withField("text", F.col("text"))
-    row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
-    kept = cleaned.where(~changed | (F.col("n_removed") < F.col("n_lines")))
-    return kept.select(*(row[name].alias(name) for name in docs.columns))
+    return keep_original_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of SimHash near duplicates."""
+    """Keep one document, that with the smallest id, of each group of SimHash near duplicates.
+
+    Repeated rows are such a group, and so are all null and blank texts. Null ids lose to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweigh the sources at the corpus's size. Each document appears 0 to 3 times, in mixed order."""
+    """Reweigh the sources at the corpus's size. Each document appears 0 to 3 times, in mixed order.
+
+    A null source counts as a source, and null and blank texts are never taken.
+    """
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, and check that they decode to it."""
+    """Replace each text by its SentencePiece ``ids``, null for a null text, and check that they decode to it."""
     return encode(docs, piece_vocabulary()).drop("text")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.llm.arrays import list_array
+from covermart.llm.shipping import ship_package
 from covermart.llm.vectors import as_matrix, directions, usable_vectors
 from covermart.operators.graph import connected_components
 from covermart.operators.joins import spread_join
@@ -112,6 +113,7 @@ def embedding_groups(
     with one id are one vector, and each gets its result. A null id has no links and no component, and is
     not kept. Other columns are ignored, and an empty table gives an empty result.
     """
+    ship_package(rows.sparkSession)
     with Scratch(rows.sparkSession) as scratch:
         vectors = scratch.store(usable_vectors(rows, id_column, vector_column), "vectors")
         plan = calibrate(threshold, recall, vectors.count())

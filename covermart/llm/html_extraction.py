@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 from covermart.llm.article import Evidence, article_slots, title_slots
 from covermart.llm.frames import attach, text_of
 from covermart.llm.markup import read_page
+from covermart.llm.shipping import ship_package
 from covermart.llm.url_filter import location
 from covermart.llm.wrappers import Term, bind, infer, read_expression
 from covermart.operators.reshape import union_all, unused_name
@@ -75,6 +76,7 @@ def _host(url_column: str) -> Column:
 
 def _layouts(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
     """Each host's distinct layouts, with their ``expression``, ``evidence`` and ``lane``."""
+    ship_package(pages.sparkSession)
     slots = "array<struct<chars:bigint, linked:bigint, digest:bigint>>"
     survey = _row_function(_survey, f"layout bigint, expression string, page bigint, slots {slots}")
     surveyed = pages.select(_host(url_column).alias("host"), survey(text_of(html_column)).alias("survey"))

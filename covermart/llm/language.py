@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from covermart.llm.arrays import list_array, offsets, portions
 from covermart.llm.frames import text_of, with_fields
 from covermart.llm.scripts import GRAM_BUCKETS, NO_LETTER, SCRIPTS, Words, split_words
+from covermart.llm.shipping import ship_package
 from covermart.operators.reshape import unused_name
 
 UNDETERMINED = "und"
@@ -54,6 +55,7 @@ def fit_language_model(
     Texts are chosen by their hash, so reruns agree. Rows without a label or a letter teach nothing,
     and a table without others gives a model that knows no language.
     """
+    ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -94,6 +96,7 @@ def label_languages(
     no letter is ``und`` with score 0 and no spans, as is any text if the model knows no language. An
     empty table gives an empty result.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     limit = _PORTION_CELLS // max(len(model.languages), 4)
 
@@ -113,7 +116,7 @@ def label_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", min_score: float = 0.65
 ) -> DataFrame:
     """The unchanged rows of ``docs`` that ``label_languages`` gives a language with at least ``min_score``.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from covermart.llm.arrays import list_array, offsets
 from covermart.llm.router import Router, fit_router
+from covermart.llm.shipping import ship_package
 from covermart.llm.vectors import as_matrix, usable_vectors
 from covermart.operators.reshape import no_rows
 from covermart.sources.scratch import store
@@ -101,6 +102,7 @@ def build_index(vectors: DataFrame, sample_size: int) -> PartitionIndex | None:
 
     The router is fitted on at most ``sample_size`` of them, which are the only ones collected.
     """
+    ship_package(vectors.sparkSession)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     common = lengths.orderBy(F.desc("count"), "length").first()
     if common is None:

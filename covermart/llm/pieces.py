@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from covermart.llm.arrays import code_points, list_array, offsets, portions
 from covermart.llm.frames import with_fields
 from covermart.llm.piece_vocabulary import HASH_BASE, NO_PIECE, Vocabulary
+from covermart.llm.shipping import ship_package
 
 # A task works on texts of about this many bytes at once.
 _PORTION_BYTES = 3_000_000
@@ -37,6 +38,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     with the longer last piece wins. Repeated rows get equal ids. Other columns pass through, unless they
     are named like a result, and an empty table gives an empty result.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(texts: pa.Array) -> pa.StructArray:
@@ -67,6 +69,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") ->
     Null ids give a null text and no ids an empty one. Control pieces and null elements give nothing, and
     bytes that are not UTF-8 give U+FFFD, as does an id that the model does not have.
     """
+    ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")

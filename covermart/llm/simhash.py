@@ -15,10 +15,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm.frames import document_key, fetch, text_of
+from covermart.llm.shipping import ship_package
 from covermart.operators.graph import connected_components
 from covermart.operators.joins import spread_join
 from covermart.sources.scratch import Scratch, store
@@ -47,6 +48,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     ``shingle_words`` words votes with its XXH64, repeats included, and a bit is set by a strict
     majority. A shorter text is one shingle, and a text without words has fingerprint 0.
     """
+    ship_package(SparkSession.active())
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:

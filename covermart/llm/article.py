@@ -18,7 +18,8 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
 CONTAINER_TAGS = ARTICLE_TAGS | {"center", "div", "form", "section", "table", "td", "tr"}
-PROSE_TAGS = frozenset("blockquote h2 h3 h4 h5 h6 p pre".split()) | {GROUP}
+HEADING_TAGS = frozenset("caption dt h2 h3 h4 h5 h6 th".split())
+PROSE_TAGS = HEADING_TAGS | {"blockquote", "p", "pre", GROUP}
 
 # A text belongs to the template once it is all that a slot held on this many pages.
 TEMPLATE_PAGES = 3
@@ -89,7 +90,8 @@ def _without_furniture(term: Term, page_weight: float, in_article: bool) -> Term
     if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and not _wraps_article(term, page_weight)):
         titles = [slot for slot in title_slots(term) if in_article or slot.seen.varies]
         return Term("h1", titles) if titles and "header" in words else None
-    kept = (_without_furniture(child, page_weight, in_article or tag in ARTICLE_TAGS) for child in term.children)
+    in_article |= tag in ARTICLE_TAGS
+    kept = (_without_furniture(child, page_weight, in_article) for child in term.children)
     children = [child for child in kept if child]
     return Term(term.label, children, repeated=term.repeated) if children else None
 
@@ -126,9 +128,21 @@ def _article(region: Term) -> Iterator[Term]:
             yield from (slot for slot in title_slots(region) if not slot.seen.fixed)
         region = best
 
-    for parent in region.walk():
-        tag = tag_of(parent)
-        for slot in (child for child in parent.children if child.label == TEXT):
-            is_link_list = 2 * slot.seen.linked > slot.seen.chars and tag not in PROSE_TAGS
-            if tag == "h1" or not (slot.seen.fixed or is_link_list):
-                yield slot
+    # A heading that every page has, such as "Ingredients", stays unless nothing of the article follows it.
+    kept = list(_contents(region))
+    while kept and kept[-1].seen.fixed and kept[-1] not in title_slots(region):
+        kept.pop()
+    yield from kept
+
+
+def _contents(term: Term) -> Iterator[Term]:
+    """The slots below ``term``, in order, except for lists of links and the template's own notices."""
+    tag = tag_of(term)
+    for child in term.children:
+        if child.label != TEXT:
+            yield from _contents(child)
+            continue
+        is_notice = child.seen.fixed and tag not in HEADING_TAGS
+        is_link_list = 2 * child.seen.linked > child.seen.chars and tag not in PROSE_TAGS
+        if tag == "h1" or not (is_notice or is_link_list):
+            yield child

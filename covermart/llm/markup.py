@@ -31,7 +31,8 @@ MAX_DEPTH = 60
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|template|iframe|svg)"
+    rf"(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -136,8 +137,9 @@ class _Reader:
 @lru_cache(maxsize=1024)
 def _label(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role, such as ``div.ad.top``. Numbers are left out."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    words = set(re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = {word.lower() for pattern in ("[A-Za-z]+", "[A-Z]?[a-z]+") for word in re.findall(pattern, names)}
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
         words.add("hidden")
     return ".".join([tag, *sorted(words)])

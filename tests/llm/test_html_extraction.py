@@ -18,9 +18,11 @@ from tests.support import bag
 
 PAGES = "url string, html string"
 TEMPLATES = {
-    "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>
+    "semantic": """<header><h1>Site</h1></header><nav>{links}</nav>
+        <main><article><header><h1>{title}</h1></header>
         {body}<div class="ad-slot">{other}</div><form><p>Sign up</p></form></article>
-        <section id="comments"><p>{chatter}</p></section></main><aside>{other}</aside><footer>{other}</footer>""",
+        <section id="comments"><p>{chatter}</p></section></main>
+        <aside>{other}</aside><footer>{other}</footer>""",
     "named": """<div class="page has-sidebar"><div id="menu">{links}</div><div class="post"><h1>{title}</h1>
         <div class="entry">{body}</div></div><div class="sidebar"><p>{other}</p></div></div>""",
     "bare": """<div>{links}</div><div>{other}</div><div><h1>{title}</h1>{body}<div>Tell a friend!</div></div>
@@ -28,7 +30,7 @@ TEMPLATES = {
         <div><p>{terms}</p></div>""",
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>{terms}</table>",
 }
-FRAGMENTS = ["<p>", "</p>", "<div class=a>", "</div>", "<li>", "<h2>", "<br>", "<!--", "-->", "<", ">", '"', "x", "&"]
+FRAGMENTS = '<p>|</p>|<div class=a>|</div>|<li>|<h2>|<br>|<!--|-->|<|>|"|x|&'.split("|")
 
 
 def site(name, draw, count=6):
@@ -85,10 +87,20 @@ def test_articles_are_found_whatever_the_template(spark):
     draw = random.Random(1)
     pages = [page for name in TEMPLATES for page in site(name, draw)]
     pages += [(f"https://mixed.example/{at}", *page[1:]) for at, page in enumerate(pages[:12])]
-    found = dict(extract_main_text(table(spark, [page[:2] for page in pages], PAGES)).select("url", "text").collect())
+    extracted = extract_main_text(table(spark, [page[:2] for page in pages], PAGES))
+    found = dict(extracted.select("url", "text").collect())
     assert found == {url: text for url, _, text in pages}
 
 
+def test_headings_of_the_template_stay_where_the_article_goes_on_below_them(spark):
+    page = """<article><h1>Dish {0}</h1><div class="cookieBar">No. {0}</div><h2>Ingredients</h2>
+        <ul><li>{0} eggs<li>salt</ul><p><a href="/{0}">See also {0}</a></p>
+        <h3>Share</h3><nav>{0}</nav></article>"""
+    pages = [(f"https://recipes.example/{number}", page.format(number)) for number in range(3)]
+    expected = [(f"Dish {n}\nIngredients\n{n} eggs\nsalt\nSee also {n}",) for n in range(3)]
+    assert bag(extract_main_text(table(spark, pages, PAGES)).select("text")) == Counter(expected)
+
+
 def test_odd_pages_have_defined_texts(spark):
     paragraphs = [f"paragraph {number}" for number in range(20_000)]
     cases = [
@@ -106,15 +118,18 @@ def test_odd_pages_have_defined_texts(spark):
 
 
 def test_a_wrapper_counts_every_page_of_its_host(spark):
-    pages = [(f"https://big.example/{at}", "<h1>t</h1>" * (at % 2) + "<p>x" * (1 + at % 3)) for at in range(300)]
+    bodies = ["<h1>t</h1>" * (at % 2) + "<p>x" * (1 + at % 3) for at in range(300)]
+    pages = [(f"https://big.example/{at}", body) for at, body in enumerate(bodies)]
     (wrapper,) = infer_wrappers(table(spark, pages, PAGES).repartition(4)).collect()
-    assert wrapper.expression == "body(h1(#)?p(#)+)" and [seen.pages for seen in wrapper.evidence] == [150, 300]
+    assert wrapper.expression == "body(h1(#)?p(#)+)"
+    assert [seen.pages for seen in wrapper.evidence] == [150, 300]
 
 
 def test_the_query_returns_the_article_of_every_page(spark, medium):
     def article(page):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     pages = spark.read.parquet(f"{medium}/pages.parquet").collect()
     expected = Counter((row.page_id, row.url, article(row.html), len(article(row.html))) for row in pages)

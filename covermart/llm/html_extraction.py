@@ -90,7 +90,8 @@ def _layouts(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
         F.max("page").alias("greatest_page"),
     )
     return (
-        surveyed.select("host", "survey.layout", "survey.expression", "survey.page", F.posexplode("survey.slots"))
+        surveyed.select("host", "survey.*")
+        .select("host", "layout", "expression", "page", F.posexplode("slots"))
         .withColumn("expression", F.when(F.col("pos") == 0, F.col("expression")))
         .groupBy("host", "layout", "pos")
         .agg(F.max("expression").alias("expression"), evidence.alias("seen"))
@@ -114,13 +115,14 @@ def _per_lane(rows: DataFrame, step: Callable[..., Iterable[dict]], schema: str)
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        pieces = (piece for batch in batches for piece in pa.table(batch).to_batches(_ROWS_AT_ONCE))
         lanes = groupby((row for piece in pieces for row in piece.to_pylist()), itemgetter("host", "lane"))
         results = (result for key, lane in lanes for result in step(*key, lane))
         for some in batched(results, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return rows.repartition("host", "lane").sortWithinPartitions("host", "lane", "layout").mapInArrow(run, schema)
+    in_order = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", "layout")
+    return in_order.mapInArrow(run, schema)
 
 
 def _row_function(function: Callable[[str], dict], schema: str) -> Callable[[Column], Column]:
@@ -155,7 +157,8 @@ def _survey(html: str) -> dict:
 def _blocks(html: str) -> dict:
     page, blocks = read_page(html)
     slot_of = {at: number for number, slot in enumerate(page.slots()) for at in slot.seen}
-    return {"layout": _digest(str(page)), "blocks": [(slot_of[at], text) for at, (text, _) in enumerate(blocks)]}
+    placed = [(slot_of[at], block.text) for at, block in enumerate(blocks)]
+    return {"layout": _digest(str(page)), "blocks": placed}
 
 
 def _term(row: dict) -> Term:

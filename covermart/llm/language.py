@@ -56,7 +56,7 @@ def fit_language_model(
     and a table without others gives a model that knows no language.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
+    rows = labelled.select(F.col(label_column).cast("string"), text_of(text_column)).toDF("lang", "text")
     rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -176,7 +176,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     counts += np.bincount(features, minlength=len(counts))
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"language": np.full(len(seen), language), "feature": seen, "count": counts[seen]})
+        yield pa.record_batch({"language": [language] * len(seen), "feature": seen, "count": counts[seen]})
 
 
 def _word_scores(words: Words, candidates: np.ndarray, model: LanguageModel) -> np.ndarray:

@@ -89,7 +89,10 @@ def _line_ids(docs: DataFrame, key: Column, lines: Column) -> DataFrame:
     exploded = docs.select(key.alias("doc"), lines.alias("lines")).select("doc", F.posexplode("lines"))
     content = F.btrim("col", F.lit(_BLANKS))
     return exploded.select(
-        "doc", F.col("pos").alias("line"), F.xxhash64(content).alias("symbol"), F.length(content).alias("chars")
+        "doc",
+        F.col("pos").alias("line"),
+        F.xxhash64(content).alias("symbol"),
+        F.length(content).alias("chars"),
     )
 
 
@@ -137,7 +140,8 @@ def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> Data
         f"explode(sequence(needed, least(remaining, {min_lines}))) AS depth",
     )
     opens = F.col("lcp") < F.col("depth")
-    members = running_total(scratch.store(nested, "nested"), "interval", opens.cast("int"), ["index"], ["depth"])
+    nested = scratch.store(nested, "nested")
+    members = running_total(nested, "interval", opens.cast("int"), ["index"], by=["depth"])
     intervals = members.groupBy("interval", "depth").agg(
         F.min("occurrence").alias("earliest"), F.min(F.when(~opens, F.col("lcp"))).alias("length")
     )

@@ -177,7 +177,8 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             found.append((query + start, row, score))
     query, row, score = map(np.concatenate, zip(*found))
     return pa.table(
-        {"query_id": query_ids[query], "id": ids[row], "score": score, "partition": rows["partition"].take(row)}
+        [query_ids[query], ids[row], score, rows["partition"].take(row)],
+        names=["query_id", "id", "score", "partition"],
     )
 
 

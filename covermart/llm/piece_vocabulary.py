@@ -121,7 +121,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     by_hash: dict[int, int] = {}
     for text, at in ids.items():
         *prefixes, whole = accumulate(
-            (ord(character) + 1 for character in text), lambda hashed, code: (hashed * HASH_BASE + code) % 2**64
+            (ord(character) + 1 for character in text),
+            lambda hashed, code: (hashed * HASH_BASE + code) % 2**64,
         )
         by_hash |= {prefix: NO_PIECE for prefix in prefixes if prefix not in by_hash}
         by_hash[whole], sizes[at], hashes[at] = at, len(text), whole
@@ -188,7 +189,8 @@ def _merge_histories(ids: dict[str, int], scores: list[float]) -> MergeHistories
             first[at, step], last[at, step] = ids[parts[0]], ids[parts[-1]]
             if len(parts) == 1:
                 break
-            gains = [scores[ids[one + other]] if one + other in ids else -np.inf for one, other in pairwise(parts)]
+            merged = (one + other for one, other in pairwise(parts))
+            gains = [scores[ids[piece]] if piece in ids else -np.inf for piece in merged]
             if max(gains) == -np.inf:
                 raise ValueError(f"no merges lead to the piece {text!r}")
             next_score[at, step] = max(gains)

@@ -115,7 +115,9 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
     return [text.decode(errors="replace").removeprefix(lead) for text in joined.to_pylist()]
 
 
-def _encode_words(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+def _encode_words(
+    codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary
+) -> pa.ListArray:
     """The ids of each word, as a list array."""
     order = np.argsort(sizes, kind="stable")
     ids, counts = [np.empty(0, np.int32)], np.zeros(len(sizes), np.intp)

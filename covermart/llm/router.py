@@ -78,7 +78,8 @@ def balanced_partition(points: np.ndarray, graph: np.ndarray, parts: int) -> np.
         for node, neighbours in enumerate(graph):
             own, edges = labels[node], np.bincount(labels[neighbours], minlength=parts)
             best = np.argmax(edges * (sizes < math.ceil(share * MAX_IMBALANCE)))
-            if edges[best] > edges[own] and sizes[best] < share * MAX_IMBALANCE < sizes[own] * MAX_IMBALANCE**2:
+            stays_balanced = sizes[best] < share * MAX_IMBALANCE and sizes[own] > share / MAX_IMBALANCE
+            if edges[best] > edges[own] and stays_balanced:
                 labels[node] = best
                 sizes[own], sizes[best] = sizes[own] - 1, sizes[best] + 1
     return labels

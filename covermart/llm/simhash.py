@@ -183,6 +183,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     hashes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
     votes = np.zeros(BITS, np.int64)
     while digests := b"".join(islice(hashes, _HASHES_AT_ONCE)):
-        votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
+        votes += bits.sum(axis=0, dtype=np.min_scalar_type(_HASHES_AT_ONCE))
     majority = 2 * votes > len(words) - width + 1
     return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)

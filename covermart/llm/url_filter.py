@@ -91,7 +91,11 @@ def judge_captures(
     )
     verdicts = covered.groupBy("key").agg(F.min(choice).alias("best"))
     verdicts = verdicts.selectExpr(
-        "key", "NOT best.allowed AS blocked", "best.list_name", "best.entry", "best.valid_from AS listed_since"
+        "key",
+        "NOT best.allowed AS blocked",
+        "best.list_name",
+        "best.entry",
+        "best.valid_from AS listed_since",
     )
     return attach(captures, key, verdicts).withColumn("blocked", F.coalesce("blocked", F.lit(False)))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The names of working columns and of results, for checking that a caller's own columns do no harm.
-CLASHING_NAMES = """key _key _lane _fields _row _lines _page _position _report blob row lines pos col part rank size
+CLASHING_NAMES = """key _key _lane _fields _row _lines _page _position _report
+    blob row lines pos col part rank size
     id vector node host layout entry score spans secrets fingerprint n_removed ids partition""".split()
 
 SYLLABLES = {

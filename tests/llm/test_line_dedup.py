@@ -28,7 +28,8 @@ def by_trying_every_run(rows, min_chars, min_lines):
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     gone.update(range(start, end))
                 seen.add(run)
-        cleaned.append((number, "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)))
+        kept = [line for at, line in enumerate(lines) if at not in gone]
+        cleaned.append((number, "\n".join(kept), len(gone)))
     return Counter(cleaned)
 
 
@@ -44,7 +45,8 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark, doublings):
     ]
     stored = frame(spark, symbols, sequence="int", position="int", symbol="bigint", remaining="int")
     with settings(spark, MANY_RANGES), Scratch(spark) as scratch:
-        found = sorted(suffix_array(stored, scratch, doublings).select("index", "sequence", "position", "lcp").collect())
+        ordered = suffix_array(stored, scratch, doublings)
+        found = sorted(ordered.select("index", "sequence", "position", "lcp").collect())
     suffixes = [sequences[row.sequence][row.position :] for row in found]
     assert [row["index"] for row in found] == list(range(len(symbols))) and suffixes == sorted(suffixes)
     assert [row.lcp for row in found] == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
@@ -54,7 +56,7 @@ def test_random_documents_lose_exactly_their_later_runs(spark):
     draw = random.Random(3)
     pool = ["a", "b", "cc", "ddd", "eeeeeeee", "ffffffffff"]
     rows = [
-        (number, "\n".join(draw.choice([*pool, f"only in {number} at {at}"]) for at in range(draw.randint(1, 14))))
+        (number, "\n".join(draw.choice([*pool, f"own {number} {at}"]) for at in range(draw.randint(1, 14))))
         for number in range(60)
     ]
     rows += [(100 + number, text) for number, text in rows[:5]]
@@ -78,7 +80,7 @@ def test_odd_rows_have_defined_results(spark):
         (8, f"{long_text}\ntail", "tail", 30_001, ((0, 30_000),)),
     ]
     cleaned = remove_repeated_lines(texts(spark, [case[:2] for case in cases])).collect()
-    found = Counter((row.doc_id, row.text, row.n_lines, tuple(map(tuple, row.removed_runs))) for row in cleaned)
+    found = Counter((row.doc_id, row.text, row.n_lines, tuple(row.removed_runs)) for row in cleaned)
     assert found == Counter((number, *result) for number, _, *result in cases)
     assert {(row.key, row.lines, row["_lines"]) for row in cleaned} == {("junk",) * 3}
 

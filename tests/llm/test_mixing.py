@@ -49,7 +49,8 @@ def test_every_prefix_of_the_mix_is_in_proportion(docs, mix):
     mixed = mix.documents()
     rows, shares = mixed.collect(), mix.shares().collect()
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in rows) == sum((Counter({row.id: row.copies}) for row in shares), Counter())
+    planned = Counter(row.id for row in shares for _ in range(row.copies))
+    assert Counter(row.doc_id for row in rows) == planned
     targets, seen = {row.source: row.target for row in shares}, Counter()
     for count, row in enumerate(rows, start=1):
         seen[row.source] += 1
@@ -63,7 +64,8 @@ def test_the_mix_does_not_depend_on_partitioning(spark, docs, mix):
 
 
 def test_a_smaller_budget_takes_whole_documents_of_the_weighted_sources_only(spark):
-    rows = [(number, "word " * 10, "ab"[number % 2]) for number in range(40)] + [(99, "word " * 200_000, "long")]
+    rows = [(number, "word " * 10, "ab"[number % 2]) for number in range(40)]
+    rows.append((99, "word " * 200_000, "long"))
     weights = frame(spark, [("a", 1), ("long", 1), ("absent", 9)], source="string", weight="int")
     shares = plan_mix(table(spark, rows, SCHEMA), weights, budget_share=0.001, max_repeats=1).shares()
     assert dict(shares.groupBy("source").sum("taken").collect()) == {"a": 200, "b": 0, "long": 0}

@@ -54,7 +54,8 @@ def test_few_probes_suffice_on_clustered_data_and_tiling_changes_nothing(spark,
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0]), (2, [-1.0, 0.0])]
-    rows += [(4, None), (5, [0.0, 0.0]), (6, [9.0, None]), (7, [float("inf"), 0.0]), (8, [9.0]), (None, [9.0, 9.0])]
+    rows += [(4, None), (5, [0.0, 0.0]), (6, [9.0, None]), (7, [float("inf"), 0.0])]
+    rows += [(8, [9.0]), (None, [9.0, 9.0])]
     stored = vectors(spark, rows)
     found = nearest_neighbours(stored, stored.where("vec_id = 0 OR vec_id > 3"))
     assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 3, 2.0), (0, 3, 2, -1.0)]

@@ -52,7 +52,8 @@ def test_each_filter_drops_its_cases_and_nothing_else(results):
 
 def test_only_the_text_with_a_repeated_line_changes(results, corpus):
     changed = [row for row in results["line_dedup"] if row.text != corpus[row.doc_id]]
-    assert [(row.doc_id, row.text, row.n_chars, row.n_removed) for row in changed] == [(44, "kaki tuna", 9, "junk")]
+    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(44, "kaki tuna", 9)]
+    assert changed[0].n_removed == "junk"
 
 
 def test_the_mix_repeats_documents_and_every_one_is_encoded(results):

@@ -73,7 +73,8 @@ def test_verdicts_match_a_replay_of_the_log(spark):
         return str(date(2023, 1, 1) + timedelta(draw.randrange(700)))
 
     lists = [("one", "block"), ("two", "block"), ("good", "allow")]
-    log = [(*draw.choice(lists), draw.choice(places), draw.choice(["add", "remove"]), day()) for _ in range(90)]
+    actions = ["add", "remove"]
+    log = [(*draw.choice(lists), draw.choice(places), draw.choice(actions), day()) for _ in range(90)]
     captures = [(draw.choice(places), day()) for _ in range(400)]
 
     def replayed(url, fetched):

@@ -20,7 +20,7 @@ from covermart.llm.mixing import cycled_weights, plan_mix
 from covermart.llm.pieces import encode
 from covermart.llm.queries import SOURCE_WEIGHTS, piece_vocabulary
 from covermart.llm.simhash import drop_near_duplicates
-from covermart.sources.scratch import store
+from covermart.sources.scratch import Scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, null for a null text, and check that they decode to it."""
+    """Replace each text by its SentencePiece ``ids`` (null for null), and check that they decode to it."""
     return encode(docs, piece_vocabulary()).drop("text")
 
 
@@ -70,8 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage in turn to the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply every stage in turn to the table ``documents`` in ``sf_dir``.
+
+    A stage's table is removed once the next is written, so two copies of the corpus exist at most.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = Scratch(spark)
+        docs = folder.store(stage(spark, docs, sf_dir), name)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

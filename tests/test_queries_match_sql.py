@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -25,13 +27,21 @@ STATEMENTS = {
 }
 
 
+def pinned_columns(name: str) -> list[tuple[str, ...]]:
+    pins = ConfigParser()
+    pins.read(Path(__file__).with_name("result_columns.ini"))
+    return [tuple(column.split(":")) for column in pins["columns"][name].split()]
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, medium, tangled):
     """The selected comparisons, started four at a time: on small tables, planning is most of the work."""
     folders = {"medium": medium, "tangled": tangled}
 
     def compare(name: str, tables: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
+        result = QUERIES[name](spark, folders[tables])
+        assert result.dtypes == pinned_columns(name)
+        return assert_matches_sql(result, STATEMENTS[name], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
@@ -45,6 +55,11 @@ def test_query_returns_the_rows_of_its_sql(comparisons, name, tables):
     assert comparisons[name, tables].result() > 0
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_a_query_without_sql_keeps_its_columns(spark, small, name):
+    assert QUERIES[name](spark, small).dtypes == pinned_columns(name)
+
+
 def test_features_follow_a_mid_month_date_and_a_short_horizon(spark, tangled):
     period = Period(as_of=date(2025, 4, 15), horizon=date(2025, 2, 1))
     features = QUERIES["customer_features"](spark, tangled, period)

@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     options = dated(reading(query), required=False)
     options.add_argument("name", choices=QUERIES, metavar="name")
     options.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=N", help="a number that the query takes"
+        "--set", type=_setting, action="append", default=[], metavar="NAME=N", help="a number for the query"
     )
     options.add_argument("--target", help="where a query that keeps a table of its own keeps it")
     options.add_argument("--output", help="new folder for the result")

@@ -48,7 +48,7 @@ def earlier_months(sources: Sources, table: FeatureTable, period: Period) -> Dat
     needed = set(range(period.month(1 - YEAR), period.month_id))
     for month in sorted(needed.intersection(table.unfinished_months())):
         if sources["history"].where(F.col("month_id") == month).isEmpty():
-            raise ValueError(f"month {month} of {table.path} is unfinished; run it again before {period.month_id}")
+            raise ValueError(f"month {month} of {table.path} is unfinished; run it before any later month")
         log.warning("month %d of %s is unfinished; the history source stands in", month, table.path)
     published = sorted(needed.intersection(table.months()))
     others = without_copies(sources["history"].where(~F.col("month_id").isin(published)))

@@ -12,7 +12,10 @@ from covermart.sources.catalog import Sources
 
 
 def lapse_propensity(
-    spark: SparkSession, tables: str | Sources, period: Period = DEFAULT_PERIOD, training_dates: int = TRAINING_DATES
+    spark: SparkSession,
+    tables: str | Sources,
+    period: Period = DEFAULT_PERIOD,
+    training_dates: int = TRAINING_DATES,
 ) -> DataFrame:
     """Each running policy's chance of being cancelled within two months of the as-of date.
 

@@ -92,7 +92,8 @@ def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> Da
         struct(double({rows_per_salt}) AS room, {inputs} AS inputs, 1D AS rows),
         (state, size) -> struct(state.room / least(size, {root}), state.inputs - 1, {root}),
         state -> state.rows)"""
-    strides = "aggregate(sizes, array(1L), (all, size) -> array_append(all, array_max(all) * ceil(size / rows)))"
+    strides = """aggregate(
+        sizes, array(1L), (so_far, size) -> array_append(so_far, array_max(so_far) * ceil(size / rows)))"""
     return (
         stacked.groupBy(key)
         .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"1D * {' * '.join(sizes)} AS joined"))
@@ -103,7 +104,9 @@ def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> Da
     )
 
 
-def _salted_chain(inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame) -> DataFrame:
+def _salted_chain(
+    inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame
+) -> DataFrame:
     """Join on the key and a salt. Salts follow from row content, so a retried task repeats them."""
 
     def stride(position: int) -> str:

@@ -115,5 +115,6 @@ def _late_for(sources: Sources, month: int) -> DataFrame:
     totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
     totals.append(F.max("load_dt").alias("load_dt"))
     per_number = events.where(F.col("load_dt") > end).groupBy("cpz").agg(*totals)
-    per_customer = spread_join(per_number, number_owners(sources, end), "cpz").groupBy("customerid").agg(*totals)
+    owned = spread_join(per_number, number_owners(sources, end), "cpz")
+    per_customer = owned.groupBy("customerid").agg(*totals)
     return per_customer.selectExpr("customerid", f"{month} AS month_id", *kinds, "load_dt AS last_loaded")

@@ -93,7 +93,8 @@ def join_holders(
         *parts,
     ]
     joined = star_join(customer_holdings(sources, day), "cont_id", sides, scratch)
-    return sources.normalized(joined.withColumn("cont_acct", F.coalesce("child_acct", "cont_acct")), "cont_acct")
+    numbered = joined.withColumn("cont_acct", F.coalesce("child_acct", "cont_acct"))
+    return sources.normalized(numbered, "cont_acct")
 
 
 def holders(sources: Sources, day: date) -> DataFrame:

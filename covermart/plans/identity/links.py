@@ -40,7 +40,8 @@ def _standings(sources: Sources, day: date) -> DataFrame:
 
 def customer_by_national_id(sources: Sources, day: date) -> DataFrame:
     """One customer per national id: of the customers of the parties that stand best, the smallest."""
-    smallest = customer_relations(sources, day).groupBy("party_id").agg(F.min("customerid").alias("customerid"))
+    relations = customer_relations(sources, day)
+    smallest = relations.groupBy("party_id").agg(F.min("customerid").alias("customerid"))
     candidates = spread_join(_standings(sources, day), smallest, "party_id")
     winners = best_per_key(candidates, ["party_indiv_rc"], [F.col("standing")], ["customerid"])
     return winners.select("customerid", "party_indiv_rc")

@@ -22,7 +22,9 @@ STATE_SETTINGS = {
 FILES_PER_BATCH = 1_000
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A feed table as a stream of its Parquet files, under its declared schema."""
     path = table_path(folder, table)
     if not files.exists(spark, path):

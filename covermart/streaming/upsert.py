@@ -44,7 +44,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, and leave the stored ones alone."""
-        rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+        writer = rows.hint("rebalance", self.partition).write.mode("append")
+        writer.partitionBy(self.partition).parquet(self.path)
 
     def upsert(self, batch: DataFrame, resolve: Resolver, journal: str) -> list[int]:
         """Merge ``batch`` into the table, and return the partitions that it has rows for.
@@ -66,7 +67,7 @@ class PartitionedTable:
         return touched
 
     def _changes(self, offered: DataFrame, touched: Sequence[int], resolve: Resolver) -> DataFrame:
-        """The offered rows that the table lacks and would keep, and whether each ``replaces`` a stored one."""
+        """The offered rows that the table lacks and would keep, and whether each ``replaces`` a row."""
         rivals = self._keyed(self.read(touched)).join(self._keyed(offered), "key", "left_semi")
         winners = resolve(union_all([rivals.select("row.*"), offered]))
         compared = self._keyed(winners).join(rivals.withColumnRenamed("row", "stored"), "key", "left")

@@ -41,7 +41,8 @@ def test_a_query_reads_catalog_tables(spark, small, tmp_path):
 
 def test_a_query_takes_its_own_numbers(spark, small, tmp_path):
     months = ["--set", "first-month=202503", "--set", "last-month=202503"]
-    assert main(["query", "stale_customer_months", "--sources", small, *months, "--output", f"{tmp_path}/out"]) == 0
+    options = ["--sources", small, *months, "--output", f"{tmp_path}/out"]
+    assert main(["query", "stale_customer_months", *options]) == 0
     assert set(bag(spark.read.parquet(f"{tmp_path}/out").select("month_id"))) == {(202503,)}
 
 

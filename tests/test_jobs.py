@@ -123,7 +123,8 @@ def test_every_customer_that_a_restatement_changes_is_listed_as_stale(spark, med
 def test_a_stopped_restatement_of_a_loaded_month_can_be_repeated(spark, table, tmp_path, monkeypatch):
     tables = Tables()
     tables.add("customer_base", customerid=1, month_id=202503)
-    tables.add("history", customerid=1, month_id=202503, **dict.fromkeys(STORED_FEATURES, 0) | {"c_active_ins": 2})
+    stored = dict.fromkeys(STORED_FEATURES, 0) | {"c_active_ins": 2}
+    tables.add("history", customerid=1, month_id=202503, **stored)
     sources = Sources.from_folder(spark, tables.write(tmp_path / "sources"))
     monthly.load_history(sources, table)
 

@@ -116,7 +116,8 @@ def test_a_star_join_splits_a_key_with_a_few_dozen_distinct_rows_on_each_side(sp
 def test_a_star_join_splits_any_number_of_keys(spark):
     hub, side = (spark.range(24_000).selectExpr("id % 1200 AS key", f"id AS {name}") for name in "ab")
     tasks = star_join(hub, "key", [Side(side)], rows_per_salt=25).withColumn("task", F.spark_partition_id())
-    assert tasks.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 1_200
+    per_key = tasks.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    assert per_key.where("tasks > 1").count() == 1_200
 
 
 def test_a_star_join_scatters_rows_without_a_key(spark):

@@ -123,7 +123,8 @@ def test_a_card_shares_its_stand_in_number_with_a_policy_under_protection_too(sp
     tables.add("card", card_id=1, month_id=202504, account_owner=1)
     tables.add("card_service", card_id=1, prod_id=31)
     sources = protected_sources(spark, tokenizer, tables.write(tmp_path)).protected_by(tokenizer)
-    assert QUERIES["features_portfolio"](spark, sources).select("c_active_ins", "c_total_ins").collect() == [(2, 1)]
+    (features,) = QUERIES["features_portfolio"](spark, sources).collect()
+    assert (features.c_active_ins, features.c_total_ins) == (2, 1)
 
 
 @pytest.mark.parametrize("name", ["join_key_investigation", "key_format_profile", "normalization_impact"])

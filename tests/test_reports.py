@@ -38,6 +38,10 @@ def person(tables, customer, national_id, system=790):
     return party
 
 
+def in_january(start, end):
+    return {"start_dt": date(2025, 1, start), "end_dt": date(2025, 1, end)}
+
+
 def with_zero_rows(rows, names):
     return rows + [(name, 0, 0, 0, 0) for name in names if name not in {row[0] for row in rows}]
 
@@ -86,7 +90,8 @@ def join_key_investigation(tables):
 @case
 def newly_cancelled_contracts(tables):
     for customer in (1, 2, 3, 4):
-        tables.policy(customer, MOTOR, number=f"{customer}" * 9, canceled="2025-01-01" if customer == 4 else None)
+        in_warehouse = "2025-01-01" if customer == 4 else None
+        tables.policy(customer, MOTOR, number=f"{customer}" * 9, canceled=in_warehouse)
     reports = {"111111111-01": "20250430", "222-222222": "20250331", "444444444-01": "20250401"}
     for number, day in (reports | {"333333333-01": "20250401", "333333333": "20250402"}).items():
         tables.add("motor_cancellation", cpz=number, dat_storna=day)
@@ -142,14 +147,14 @@ def unmatched_labels(tables):
 @case
 def version_interval_audit(tables):
     for contract, start, end in [(1, 1, 10), (1, 8, 15), (1, 20, 25), (2, 1, 10), (2, 10, 20), (2, 25, 22)]:
-        tables.add("contract_terms", cont_id=contract, start_dt=date(2025, 1, start), end_dt=date(2025, 1, end))
+        tables.add("contract_terms", cont_id=contract, **in_january(start, end))
     return [("contract_terms", 1, None, 3, 2, 5)]
 
 
 @case
 def card_cover_periods(tables):
     for start, end in [(1, 10), (10, 15), (16, 20)]:
-        tables.add("card_service", card_id=1, prod_id=31, start_dt=date(2025, 1, start), end_dt=date(2025, 1, end))
+        tables.add("card_service", card_id=1, prod_id=31, **in_january(start, end))
     return [(1, 31, "2025-01-01", "2025-01-15", 2, None), (1, 31, "2025-01-16", "2025-01-20", 1, 1)]
 
 
@@ -190,17 +195,20 @@ def fact_fanout_audit(tables):
 @case
 def stale_customer_months(tables):
     tables.policy(1, MOTOR, number="a")
-    tables.add("party_contract", cont_id=1000, party_id=tables.party(2), party_role_cd=168, start_dt="2025-03-01")
+    partner = tables.party(2)
+    tables.add("party_contract", cont_id=1000, party_id=partner, party_role_cd=168, start_dt="2025-03-01")
     tables.add("policy_register", cpz="a", load_dt="2025-03-31")
     claim(tables, "a", "20250405", 1, "20250410", load_dt="2025-05-01")
     claim(tables, "a", "20250305", 1, "20250410", load_dt="2025-05-02")
     tables.add("reminder", cpz="a", d_tlac_upom="20250430", load_dt="2025-04-30")
-    return [(1, 202502, 0, 0, 1, "2025-03-31"), *((holder, 202504, 1, 0, 0, "2025-05-01") for holder in (1, 2))]
+    april = [(holder, 202504, 1, 0, 0, "2025-05-01") for holder in (1, 2)]
+    return [(1, 202502, 0, 0, 1, "2025-03-31"), *april]
 
 
 @case
 def identity_conflicts(tables):
-    tables.add("party_relation", party_id=2, child_party_id=person(tables, 1, "one party"), party_rltd_rsn_cd=4)
+    shared = person(tables, 1, "one party")
+    tables.add("party_relation", party_id=2, child_party_id=shared, party_rltd_rsn_cd=4)
     person(tables, 3, "two systems")
     person(tables, 4, "two systems", system=100)
     for _ in range(2):
@@ -210,10 +218,10 @@ def identity_conflicts(tables):
 
 @case
 def assured_link_comparison(tables):
-    person(tables, 1, "known")
-    for number, national_id, stated in [("a", "known", 1), ("a", "known", None), ("b", "known", 2), (None, "known", 1)]:
-        tables.add("life_person", cpz=number, person_type="Life Assured", ni_number=national_id, customerid=stated)
-    tables.add("life_person", cpz="c", person_type="Payer", ni_number="known", customerid=1)
+    person(tables, 1, "id")
+    for number, stated in [("a", 1), ("a", None), ("b", 2), (None, 1)]:
+        tables.add("life_person", cpz=number, person_type="Life Assured", ni_number="id", customerid=stated)
+    tables.add("life_person", cpz="c", person_type="Payer", ni_number="id", customerid=1)
     return [("a", 1, 1, 2, "both"), ("b", 1, 0, 1, "matched_only"), ("b", 2, 1, 0, "direct_only")]
 
 
@@ -293,15 +301,25 @@ def contract_changes(tables):
 def claims_at_occurrence(tables):
     tables.policy(1, MOTOR, number="a", start="2024-01-01", end="2025-01-01")
     tables.add("contract_value", cont_id=1000, meas_cd=30655, cont_val_am=120, start_dt="2025-01-01")
-    for number, occurred in [("a", "20240101"), ("a", "20240101"), ("a", "20250101"), ("b", "20250101"), ("a", "")]:
+    claim(tables, "a", "20240101", times=2)
+    for number, occurred in [("a", "20250101"), ("b", "20250101"), ("a", "")]:
         claim(tables, number, occurred)
-    return [("a", "2024-01-01", 2, 1, 1, 100), ("a", "2025-01-01", 1, 1, 0, 120), ("b", "2025-01-01", 1, 0, 0, None)]
+    return [
+        ("a", "2024-01-01", 2, 1, 1, 100),
+        ("a", "2025-01-01", 1, 1, 0, 120),
+        ("b", "2025-01-01", 1, 0, 0, None),
+    ]
 
 
 @case
 def history_rolling_windows(tables):
     names = ("sum_payout_ins_m", "c_claim_ins_m", "i_owed_ins_m", "c_active_ins", "sum_payment_year_ins")
-    months = {202404: (1, 1, 1, 1, 100), 202407: (2, 0, 0, 2, 150), 202408: (4, 0, 0, 3, 0), 202504: (8, 0, 0, 0, 0)}
+    months = {
+        202404: (1, 1, 1, 1, 100),
+        202407: (2, 0, 0, 2, 150),
+        202408: (4, 0, 0, 3, 0),
+        202504: (8, 0, 0, 0, 0),
+    }
     for month, values in months.items():
         tables.add("history", 2, customerid=1, month_id=month, **dict(zip(names, values)))
     return [
@@ -317,7 +335,8 @@ def month_restatement(tables):
     for customer, loaded in {1: "2025-05-01", 2: "2025-04-30"}.items():
         tables.add("customer_base", customerid=customer, month_id=202504)
         number = tables.policy(customer, MOTOR)
-        tables.add("reminder", cpz=number, d_tlac_upom="20250415", typ_upom="U1", dlzne_poistne=30, load_dt=loaded)
+        reminder = dict(d_tlac_upom="20250415", typ_upom="U1", dlzne_poistne=30)
+        tables.add("reminder", cpz=number, load_dt=loaded, **reminder)
     flags = [(1, f"i_{kind}_ins_{span}", 0, 1) for kind in ("reminder", "owed") for span in "mqy"]
     return [(1, "sum_owed_ins_m", 0, 30), *flags]
 
@@ -373,9 +392,11 @@ def outcomes(request, spark, tmp_path_factory):
             tables.add("status_type", cont_stat_type_cd=code, cont_stat_type_ds=status)
         expected = CASES[name](tables)
         rows = QUERIES[name](spark, tables.write(root / name)).collect()
-        return [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows], expected
+        plain = [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows]
+        return plain, expected
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    items = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in items]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)

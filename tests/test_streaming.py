@@ -79,7 +79,8 @@ def test_only_a_report_that_beats_a_stored_one_rewrites_its_bucket(spark, tmp_pa
     feed.mkdir()
 
     def deliver(source, numbers, **options):
-        rows = [dict(src_name=source, cpz=str(n), dat_storna="20250401", load_dt="2025-04-02") for n in numbers]
+        report = dict(src_name=source, dat_storna="20250401", load_dt="2025-04-02")
+        rows = [report | {"cpz": str(number)} for number in numbers]
         delivery = feed / f"{len(list(feed.iterdir()))}.parquet"
         pq.write_table(arrow_table(rows, table_columns("cancellation")), delivery)
         QUERIES["stream_cancellation_upsert"](spark, str(tmp_path), target=f"{tmp_path}/out", **options)

@@ -49,6 +49,8 @@ def fetch(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Rows that share a key are reduced to one before the shuffle, which the join then uses again.
     """
     name = unused_name("key", rows, wanted)
+    # If the keys differed in type, even in nullability, the join would cast one and shuffle the rows again.
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = rows.withColumn(name, key).drop(*wanted.drop("key").columns).dropDuplicates([name])
     return keyed.join(wanted.withColumnRenamed("key", name), name).drop(name)
 

@@ -13,7 +13,7 @@ from covermart.llm.queries import simhash_dedup
 from covermart.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from covermart.sources.scratch import Scratch
 from tests.llm.support import prose, smallest_reachable, texts
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan, settings
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -75,6 +75,12 @@ def test_one_unchanged_row_of_each_group_stays(spark, rows):
     assert bag(kept.select("doc_id", "text")) == Counter(keepers)
 
 
+def test_the_texts_are_shuffled_once(spark, small):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(drop_near_duplicates(spark.read.parquet(f"{small}/documents.parquet")))
+    assert plan.count("Exchange") == plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3, 4])
 def test_no_link_is_missed(spark, distance):
     draw = random.Random(distance)

@@ -1,98 +1,30 @@
 """Groups near-duplicate embeddings by counting collisions on sorted one-dimensional projections.
 
-Close vectors stay close on almost every random line. Each vector centres a window on its own place in
-each sorted projection, and collides with the vectors inside it (Huang, Feng, Zhang, Fang and Ng, 2015).
-Only the pairs that collide as often as a true link all but surely would have their cosine computed.
-
-A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. The
-counting therefore runs within cells, which the signs of further projections cut out, in several
-independent tables. A crowded cell is tiled over many tasks. A task returns one row per vector, with its
-count of links and a vector that they lead to, and never the pairs.
+Only small sketches are dealt to the cells in which collisions are counted, and a crowded cell is tiled
+over many tasks. The vectors that have a candidate are then fetched, and the candidates' cosines computed.
+A task returns one row per vector, with its count of links and a vector that they lead to, and never the
+pairs.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.llm.arrays import list_array
+from covermart.llm.collisions import PROJECTIONS, SIGN_BITS, Calibration, calibrate
+from covermart.llm.frames import with_fields
 from covermart.llm.shipping import ship_package
 from covermart.llm.vectors import as_matrix, directions, usable_vectors
 from covermart.operators.graph import connected_components
 from covermart.operators.joins import spread_join
 from covermart.sources.scratch import Scratch, store
 
-PROJECTIONS = 32
-# Half the width of a window, in standard deviations of the projected distance of a pair at the threshold.
-WINDOW_DEVIATIONS = 1.8
-# There are enough cells for about this many vectors each, and never fewer than two to the power below.
-CELL_ROWS = 256
-MIN_CELL_BITS = 3
-
 _TILE = ("dimension", "table", "cell", "low_block", "high_block")
 
 
-@dataclass(frozen=True)
-class Calibration:
-    """The settings under which a pair at ``threshold`` is found with the wanted probability."""
-
-    threshold: float
-    window: float
-    min_collisions: int
-    cell_bits: int
-    tables: int
-    seed: int
-
-    def cells(self, unit: np.ndarray) -> np.ndarray:
-        """Each vector's cell in each table."""
-        signs = self._project(unit, self.tables * self.cell_bits, stream=0) > 0
-        return signs.reshape(len(unit), self.tables, -1) @ (1 << np.arange(self.cell_bits))
-
-    def collisions(self, unit: np.ndarray, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """On how many projections each of ``others`` lies in the window around each of ``queries``."""
-        values = self._project(unit, PROJECTIONS, stream=1).T
-        order = np.argsort(values, axis=1)
-        kind = np.min_scalar_type(len(unit))
-        counts = np.zeros((len(queries), len(others)), np.uint8)
-        for line, sorter, place in zip(values, order, np.argsort(order, axis=1).astype(kind)):
-            low = np.searchsorted(line[sorter], line[queries] - self.window, "left").astype(kind)
-            high = np.searchsorted(line[sorter], line[queries] + self.window, "right").astype(kind)
-            # Places below the window wrap around, so one comparison checks both ends.
-            counts += (place[others] - low[:, None] < (high - low)[:, None]).view(np.uint8)
-        return counts
-
-    def _project(self, unit: np.ndarray, count: int, stream: int) -> np.ndarray:
-        return unit @ np.random.default_rng([self.seed, stream]).standard_normal((unit.shape[1], count))
-
-
-def calibrate(threshold: float, recall: float, vectors: int, seed: int = 0) -> Calibration:
-    """Share the allowed misses equally between the cells and the count. Closer pairs are missed less."""
-    if not (0 < threshold < 1 and 0 < recall < 1):
-        raise ValueError("threshold and recall must lie strictly between 0 and 1")
-    allowed = (1 - recall) / 2
-    inside = math.erf(WINDOW_DEVIATIONS / math.sqrt(2))
-    at_most = accumulate(
-        math.comb(PROJECTIONS, hits) * inside**hits * (1 - inside) ** (PROJECTIONS - hits)
-        for hits in range(PROJECTIONS)
-    )
-    cell_bits = max((vectors // CELL_ROWS).bit_length(), MIN_CELL_BITS)
-    same_cell = (1 - math.acos(threshold) / math.pi) ** cell_bits
-    return Calibration(
-        threshold=threshold,
-        window=WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold),
-        min_collisions=sum(chance <= allowed for chance in at_most),
-        cell_bits=cell_bits,
-        tables=math.ceil(math.log(allowed) / math.log1p(-same_cell)),
-        seed=seed,
-    )
-
-
 def embedding_groups(
     rows: DataFrame,
     threshold: float = 0.9,
@@ -118,13 +50,11 @@ def embedding_groups(
         vectors = scratch.store(usable_vectors(rows, id_column, vector_column), "vectors")
         plan = calibrate(threshold, recall, vectors.count())
         classes = vectors.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        classes = scratch.store(_with_cells(classes, plan), "classes")
-
-        def link_tile(tile: pa.Table) -> pa.Table:
-            return _links_in_tile(tile, plan)
+        classes = scratch.store(_sketched(classes, plan), "classes")
+        shortlist = _shortlisted(_tiled(classes, block_rows, scratch), plan)
+        fetched = spread_join(shortlist, classes.select("node", "copies", "vector"), "node")
+        found = scratch.store(_verified(fetched, plan, threshold), "links")
 
-        tiles = _tiled(classes, block_rows, scratch).groupBy(*_TILE)
-        found = scratch.store(tiles.applyInArrow(link_tile, "node bigint, links bigint, root bigint"), "links")
         components = connected_components(found.selectExpr("node AS a", "root AS b"), scratch)
         linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
         linked = scratch.store(linked, "linked")
@@ -132,7 +62,8 @@ def embedding_groups(
         labelled = classes.join(spread_join(linked, smallest, "component"), "node", "left").selectExpr(
             "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, node) AS component_id"
         )
-        results = store(spread_join(vectors, labelled.where("n_links > 0"), "vector").drop("vector"), "groups")
+        members = spread_join(vectors, labelled.where("n_links > 0"), "vector")
+        results = store(members.drop("vector"), "groups")
 
     ids = rows.select(F.col(id_column).cast("bigint").alias("id"))
     component = F.coalesce("component_id", "id")
@@ -144,21 +75,23 @@ def embedding_groups(
     )
 
 
-def _with_cells(classes: DataFrame, plan: Calibration) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
+def _sketched(classes: DataFrame, plan: Calibration) -> DataFrame:
+    @F.arrow_udf("sketch binary, cells array<bigint>, dimension int")
+    def sketch(vectors: pa.Array) -> pa.Array:
         dimensions = vectors.value_lengths().to_numpy()
-        cells = np.empty((len(vectors), plan.tables), np.int64)
+        sketches = np.empty((len(vectors), PROJECTIONS + SIGN_BITS // 8), np.uint8)
         for dimension in np.unique(dimensions):
             alike = dimensions == dimension
-            cells[alike] = plan.cells(directions(as_matrix(vectors.filter(alike))))
-        return list_array(np.arange(len(vectors) + 1) * plan.tables, cells.ravel())
+            sketches[alike] = plan.sketches(directions(as_matrix(vectors.filter(alike))))
+        cells = list_array(np.arange(len(vectors) + 1) * len(plan.table_bits), plan.cells(sketches).ravel())
+        columns = [pa.array([row.tobytes() for row in sketches]), cells, dimensions]
+        return pa.StructArray.from_arrays(columns, ["sketch", "cells", "dimension"])
 
-    return classes.withColumns({"cells": cells_of("vector"), "dimension": F.size("vector")})
+    return with_fields(classes, sketch("vector"))
 
 
 def _tiled(classes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each vector once per table; in a crowded cell, once for each block that its own has to meet."""
+    """Each sketch once per table; in a crowded cell, once for each block that its own has to meet."""
     cell = ["cell", "table", "dimension"]
     entries = classes.select("*", F.posexplode("cells").alias("table", "cell"))
     sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
@@ -168,30 +101,50 @@ def _tiled(classes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "node", "copies", "vector", F.slice("cells", 1, F.col("table")).alias("earlier"))
+        .select(*_TILE, "block", "node", "sketch")
     )
 
 
-def _links_in_tile(tile: pa.Table, plan: Calibration) -> pa.Table:
-    node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = (tile[name][0].as_py() for name in ("low_block", "high_block"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    unit = directions(as_matrix(tile["vector"]))
-    passed = plan.collisions(unit, left, right) >= plan.min_collisions
-    if low == high:
-        passed = np.triu(passed, 1)
-
-    in_left, in_right = passed.any(axis=1), passed.any(axis=0)
-    left, right, passed = left[in_left], right[in_right], passed[in_left][:, in_right]
-    # A pair belongs to the first table in which it shares a cell, so that it is counted once.
-    for cells in as_matrix(tile["earlier"]).T:
-        passed &= cells[left][:, None] != cells[right]
-    rows, columns = np.nonzero(passed & (unit[left] @ unit[right].T >= plan.threshold))
-    one, other = np.concatenate((left[rows], right[columns])), np.concatenate((right[columns], left[rows]))
-
-    links = np.bincount(one, copies[other], len(node)).astype(np.int64)
-    root = np.arange(len(node))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, root[one], root[other])
+def _shortlisted(tiles: DataFrame, plan: Calibration) -> DataFrame:
+    """The rows of ``tiles`` that have a candidate in their tile."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        left, right, _ = _candidates(tile, plan)
+        return tile.take(np.union1d(left, right))
+
+    return tiles.groupBy(*_TILE).applyInArrow(shortlist, tiles.schema)
+
+
+def _verified(tiles: DataFrame, plan: Calibration, threshold: float) -> DataFrame:
+    """Per tile and linked ``node``: its ``links`` there, and the ``root`` of what they connect it to."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        left, right, passed = _candidates(tile, plan)
+        unit = directions(as_matrix(tile["vector"]))
+        linked = passed & (unit[left] @ unit[right].T >= threshold)
+        links = np.zeros(len(node), np.int64)
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        roots = node[_roots(len(node), left, right, linked)]
+        return pa.table({"node": node, "links": links, "root": roots}).filter(links > 0)
+
+    return tiles.groupBy(*_TILE).applyInArrow(verify, "node bigint, links bigint, root bigint")
+
+
+def _candidates(tile: pa.Table, plan: Calibration) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    table, low, high = (tile[name][0].as_py() for name in ("table", "low_block", "high_block"))
+    rows_of = {block: np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high)}
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    return plan.candidates(sketches, rows_of[low], rows_of[high], table)
+
+
+def _roots(size: int, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each row of a tile, the first row that its links reach."""
+    root, before = np.arange(size, dtype=np.int32), None
+    while not np.array_equal(root, before):
+        before = root.copy()
+        for own, other, pairs in ((left, right, linked), (right, left, linked.T)):
+            np.minimum.at(root, root[own], np.where(pairs, root[other], size).min(axis=1, initial=size))
         root = root[root]
-    return pa.table({"node": node, "links": links, "root": node[root]}).filter(links > 0)
+    return root

@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from covermart.llm.embedding_dedup import calibrate, embedding_groups
+from covermart.llm.collisions import calibrate
+from covermart.llm.embedding_dedup import embedding_groups
 from covermart.llm.queries import embedding_dedup
 from covermart.llm.vectors import directions
 from tests.llm.support import smallest_reachable, vectors
@@ -38,8 +39,9 @@ def test_pairs_at_the_threshold_pass_as_often_as_calibrated_and_random_pairs_har
     across = directions(noise - (noise * one).sum(axis=1, keepdims=True) * one)
     other = 0.9 * one + np.sqrt(1 - 0.9**2) * across
     plan = calibrate(threshold=0.9, recall=0.99, vectors=1_000_000)
-    passed = plan.collisions(np.vstack([one, other]), np.arange(count), np.arange(count) + count) >= plan.min_collisions
-    share_a_cell = (plan.cells(one) == plan.cells(other)).any(axis=1)
+    sketches = plan.sketches(np.vstack([one, other]))
+    passed = plan.collisions(sketches, np.arange(count), np.arange(count) + count) >= plan.min_collisions
+    share_a_cell = (plan.cells(sketches[:count]) == plan.cells(sketches[count:])).any(axis=1)
     assert (passed.diagonal() & share_a_cell).mean() > 0.985 and passed.mean() < 0.01
 
 

@@ -78,8 +78,8 @@ def _layouts(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
     """Each host's distinct layouts, with their ``expression``, ``evidence`` and ``lane``."""
     ship_package(pages.sparkSession)
     slots = "array<struct<chars:bigint, linked:bigint, digest:bigint>>"
-    survey = _row_function(_survey, f"layout bigint, expression string, page bigint, slots {slots}")
-    surveyed = pages.select(_host(url_column).alias("host"), survey(text_of(html_column)).alias("survey"))
+    summary = _row_function(_summary, f"layout bigint, expression string, page bigint, slots {slots}")
+    summaries = pages.select(_host(url_column).alias("host"), summary(text_of(html_column)).alias("summary"))
     evidence = F.struct(
         F.count("*").alias("pages"),
         F.sum("col.chars").alias("chars"),
@@ -90,7 +90,7 @@ def _layouts(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
         F.max("page").alias("greatest_page"),
     )
     return (
-        surveyed.select("host", "survey.*")
+        summaries.select("host", "summary.*")
         .select("host", "layout", "expression", "page", F.posexplode("slots"))
         .withColumn("expression", F.when(F.col("pos") == 0, F.col("expression")))
         .groupBy("host", "layout", "pos")
@@ -141,7 +141,7 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _survey(html: str) -> dict:
+def _summary(html: str) -> dict:
     """A page's layout and the contents of its slots. Its title and longest block tell it from others."""
     page, blocks = read_page(html)
     slots = []

@@ -108,6 +108,9 @@ def _salted_chain(
     inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame
 ) -> DataFrame:
     """Join on the key and a salt. Salts follow from row content, so a retried task repeats them."""
+    settings = splits.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or settings.get("spark.sql.shuffle.partitions"))
 
     def stride(position: int) -> str:
         return f"coalesce(_strides[{position}], 1)"
@@ -122,12 +125,12 @@ def _salted_chain(
         others = f"explode(sequence(0L, {stride(len(inputs))} DIV {shares(position)} - 1)) AS _others"
         salt = f"(_others DIV {low} * {shares(position)} + {own}) * {low} + _others % {low} AS _salt"
         split = spread_join(rows.withColumn("_key", F.struct(key)), splits, "_key", "left")
-        return split.selectExpr("*", others).selectExpr(*rows.columns, "_strides", salt)
+        repeated = split.selectExpr("*", others).selectExpr(*rows.columns, "_strides", salt)
+        # The inputs may be small, so Spark may broadcast any of them, and would merge their partitions
+        # unless given a count. Dealing out every input keeps the salts apart in either case.
+        return repeated.repartition(tasks, key, "_salt")
 
-    # The count is given, or adaptive execution would merge the salts again because their inputs are small.
-    settings = splits.sparkSession.conf
-    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    joined = salted(0).repartition(int(tasks or settings.get("spark.sql.shuffle.partitions")), key, "_salt")
+    joined = salted(0)
     for position, side in enumerate(sides, start=1):
         rows = salted(position).drop("_strides").withColumn("_found", F.lit(True))
         joined = join_counted(joined, rows, [key, "_salt"], side.how)

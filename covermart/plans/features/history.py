@@ -146,9 +146,13 @@ def history_formulas(features: Sequence[Feature]) -> dict[str, str]:
 def rolling_windows(history: DataFrame) -> DataFrame:
     """Quarterly and yearly roll-ups and changes for every stored month of every customer at once.
 
-    Copies are removed first, so a customer's window holds one row per month at most.
+    Copies are removed before the one shuffle, by gathering each customer's distinct rows. The calendar
+    bounds these, so a customer's window holds one row per month at most.
     """
-    months = without_copies(history).withColumn("month", month_number("month_id")).where("month IS NOT NULL")
+    features = ("sum_payout_ins_m", "c_claim_ins_m", "i_owed_ins_m", "c_active_ins", "sum_payment_year_ins")
+    gathered = history.groupBy("customerid").agg(F.collect_set(F.struct("month_id", *features)).alias("rows"))
+    months = without_copies(gathered.select("customerid", F.inline("rows")))
+    months = months.withColumn("month", month_number("month_id")).where("month IS NOT NULL")
 
     def over(aggregate_sql: str, first: int, last: int) -> str:
         """The aggregate over the customer's months from ``first`` to ``last`` months ago, or 0."""

@@ -63,6 +63,10 @@ def test_the_load_report_scans_each_table_once(spark, small):
     assert plan_of(spark, small, "source_load_report").count("FileScan") == 12
 
 
+def test_rolling_windows_shuffle_the_history_once(spark, small):
+    assert plan_of(spark, small, "history_rolling_windows").count("Exchange") == 1
+
+
 def test_claims_are_scanned_once_for_their_cover(spark, small, monkeypatch):
     plans = []
 

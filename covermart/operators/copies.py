@@ -53,7 +53,12 @@ def repeat_in_place(frame: DataFrame) -> DataFrame:
 
 
 def expand(frame: DataFrame, least_chunk: int = LEAST_CHUNK) -> DataFrame:
-    """Write every row out ``copies`` times, dealing large counts over all tasks in chunks.
+    """Write every row out ``copies`` times, dealing large counts over all tasks in chunks."""
+    return number_copies(frame, "_copy", least_chunk).drop("_copy")
+
+
+def number_copies(frame: DataFrame, name: str, least_chunk: int = LEAST_CHUNK) -> DataFrame:
+    """Write every row out ``copies`` times, with each copy's number, from 0, in the column ``name``.
 
     Chunks grow with the square root of the count, so neither their number nor their size gets large.
     Under adaptive execution the one shuffle becomes a rebalance, which also splits a heap of equal
@@ -61,9 +66,10 @@ def expand(frame: DataFrame, least_chunk: int = LEAST_CHUNK) -> DataFrame:
     """
     chunk = f"greatest({least_chunk}L, bigint(sqrt({COPIES})))"
     piece = [*value_columns(frame), "_done"]
-    return repeat_in_place(
+    numbers = f"sequence(_done, least(_done + {chunk}, {COPIES}) - 1)"
+    return (
         frame.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk})) AS _done")
         .repartition(*piece)
         .hint("rebalance", *piece)
-        .selectExpr(*value_columns(frame), f"least({COPIES} - _done, {chunk}) AS {COPIES}")
+        .selectExpr(*value_columns(frame), f"explode({numbers}) AS {name}")
     )

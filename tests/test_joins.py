@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from covermart.operators.copies import collapse, expand, join_counted
+from covermart.operators.copies import collapse, expand, join_counted, number_copies
 from covermart.operators.joins import Side, spread_join, star_join
 from tests.support import bag, frame, physical_plan, settings
 
@@ -40,6 +40,12 @@ def test_collapsing_and_expanding_restores_the_rows(spark):
     assert bag(expand(collapse(collapse(rows)), least_chunk=3)) == bag(rows)
 
 
+def test_the_copies_of_each_row_are_numbered_across_its_chunks(spark):
+    rows = frame(spark, [(7, 10), (None, 1)], value="int", copies="bigint")
+    expected = [(None, 0), *((7, number) for number in range(10))]
+    assert bag(number_copies(rows, "copy", least_chunk=3)) == dict.fromkeys(expected, 1)
+
+
 def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
     one_row = frame(spark, [(7, 100_000)], value="int", copies="bigint")
     with settings(spark, FIXED_PARTITIONS):

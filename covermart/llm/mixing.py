@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from covermart.llm.frames import document_key, fetch, text_of
 from covermart.llm.ordering import in_ranges, numbered, running_total
+from covermart.operators.copies import collapse, number_copies
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import unused_name
 from covermart.sources.scratch import Scratch, store
@@ -94,7 +95,7 @@ def plan_mix(
             F.struct(F.col(source_column).alias("source")).alias("origin"),
             F.regexp_count(text_of(text_column), F.lit(_WORD)).cast("bigint").alias("size"),
         )
-        sized = scratch.store(sized, "sizes")
+        sized = scratch.store(number_copies(collapse(sized), "copy"), "sizes")
         sources = scratch.store(_weighed_sources(sized, weights, max_repeats), "sources")
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
         target = F.least("ceiling", F.col("weight") * _water_level(sources, budget))
@@ -136,9 +137,12 @@ def _water_level(sources: DataFrame, budget: float) -> float:
 
 
 def _queued(sized: DataFrame, seed: int) -> DataFrame:
-    """Shuffle each source by a hash, and add the words ``reached`` in it at the end of each document."""
+    """Shuffle each source by a hash, and add the words ``reached`` in it at the end of each document.
+
+    Each ``copy`` of a repeated row draws its own place, so the copies spread over the queue and the tasks.
+    """
     pieces = _PIECES_PER_PARTITION * int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = sized.withColumn("draw", F.xxhash64("key", F.lit(seed)))
+    drawn = sized.withColumn("draw", F.xxhash64("key", "copy", F.lit(seed))).drop("copy")
     drawn = drawn.withColumn("part", F.shiftright("draw", 64 - pieces.bit_length()))
     return running_total(drawn, "reached", F.col("size"), ["draw", "key"], by=["origin"]).drop("draw", "part")
 

@@ -71,6 +71,13 @@ def test_a_smaller_budget_takes_whole_documents_of_the_weighted_sources_only(spa
     assert dict(shares.groupBy("source").sum("taken").collect()) == {"a": 200, "b": 0, "long": 0}
 
 
+def test_the_copies_of_a_repeated_row_spread_over_the_queue(spark):
+    docs = table(spark, [(0, "same", "a")] * 300 + [(number, "own", "a") for number in range(1, 601)], SCHEMA)
+    shares = plan_mix(docs, cycled_weights(docs, (1,)), budget_share=0.2).shares()
+    taken = Counter(row.id for row in shares.collect() if row.taken)
+    assert taken.total() == 180 and 40 < taken[0] < 80
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], SCHEMA)
     mix = plan_mix(docs, cycled_weights(docs, (1,)))

@@ -99,12 +99,14 @@ def _line_ids(docs: DataFrame, key: Column, lines: Column) -> DataFrame:
 def _repeated_stretches(line_ids: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The unbroken stretches of recurring lines that are large enough to hold a run worth deleting."""
     recurring = line_ids.where("chars > 0").groupBy("symbol").count().where("count > 1")
-    gaps_before = F.col("line") - F.dense_rank().over(Window.partitionBy("doc").orderBy("line"))
     return (
         spread_join(line_ids, recurring, "symbol", "left_semi")
-        .withColumn("gaps_before", gaps_before)
-        .groupBy("doc", "gaps_before")
+        # The lines of a row that repeats are merged before the shuffle, so a task gets one document's worth.
+        .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("line", "symbol", "chars"))).alias("lines"))
+        .select("doc", F.posexplode("lines"))
+        .groupBy("doc", F.expr("col.line - pos AS gaps_before"))
+        .agg(F.sort_array(F.collect_list("col")).alias("lines"))
         .selectExpr("doc", "lines[0].line AS start", "lines.symbol AS symbols", "lines.chars AS chars")
         .where((F.size("symbols") >= min_lines) | (_sum(F.col("chars")) >= min_chars))
     )
@@ -112,17 +114,25 @@ def _repeated_stretches(line_ids: DataFrame, min_chars: int, min_lines: int) ->
 
 def _symbols(stretches: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The input of the suffix array, with the lines ``needed`` from each one on to make a run count."""
-    too_short = F.filter(
-        F.sequence(F.lit(1), F.lit(min_lines)),
-        lambda count: (count < min_lines) & (_sum(F.slice("chars", F.col("pos") + 1, count)) < min_chars),
-    )
-    sized = stretches.withColumn("length", F.size("symbols"))
-    return sized.select("doc", "start", "chars", "length", F.posexplode("symbols")).select(
+
+    def run_chars(first: Column, count: Column) -> Column:
+        lines = F.sequence(first, F.least(first + count, F.size("chars")) - 1)
+        return _sum(F.transform(lines, lambda line: F.col("chars")[line]))
+
+    def needed(_: Column, first: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.lit(min_lines))
+        too_short = F.filter(counts, lambda count: run_chars(first, count) < min_chars)
+        return F.least(F.size(too_short) + 1, F.lit(min_lines))
+
+    # Slicing the lengths, or carrying them into the rows, would copy the whole stretch for each line.
+    lines = F.arrays_zip("symbols", F.transform("chars", needed).alias("needed"))
+    sized = stretches.select("doc", "start", F.size("symbols").alias("length"), lines.alias("lines"))
+    return sized.select("doc", "start", "length", F.posexplode_outer("lines")).select(
         F.struct("doc", "start").alias("sequence"),
         (F.col("start") + F.col("pos")).alias("position"),
-        F.col("col").alias("symbol"),
+        F.col("col.symbols").alias("symbol"),
         (F.col("length") - F.col("pos")).alias("remaining"),
-        (F.size(too_short) + 1).alias("needed"),
+        "col.needed",
     )
 
 

@@ -24,7 +24,7 @@ from covermart.llm.article import Evidence, article_slots, title_slots
 from covermart.llm.frames import attach, text_of
 from covermart.llm.markup import read_page
 from covermart.llm.shipping import ship_package
-from covermart.llm.url_filter import location
+from covermart.llm.url_filter import host_of
 from covermart.llm.wrappers import Term, bind, infer, read_expression
 from covermart.operators.reshape import union_all, unused_name
 from covermart.sources.scratch import Scratch, store
@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
 
 def _host(url_column: str) -> Column:
-    return F.coalesce(F.substring_index(location(F.col(url_column)), "/", 1), F.lit(""))
+    return F.coalesce(host_of(F.col(url_column)), F.lit(""))
 
 
 def _layouts(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:

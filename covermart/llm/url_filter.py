@@ -21,15 +21,26 @@ _URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//+)?(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^/?#:
 _PERIOD_DAYS = 64
 
 
+def host_of(url: Column) -> Column:
+    """The host of a URL or list entry, in lower case and without outer dots, or null if it names none."""
+    return F.nullif(F.btrim(_part(url, 1), F.lit(".")), F.lit(""))
+
+
 def location(url: Column) -> Column:
     """A URL or list entry as ``host/segment/...`` in lower case, or null if it names no host.
 
-    Scheme, user, port, query, fragment, empty segments and a dot after the host are left out.
+    Scheme, user, port, query, fragment and empty segments are left out. Percent escapes are decoded and
+    the segments ``.`` and ``..`` resolved, so that no other spelling of a path slips past a list.
     """
-    text = F.lower(F.translate(url, "\\", "/"))
-    host = F.btrim(F.regexp_extract(text, _URL, 1), F.lit("."))
-    segments = F.array_remove(F.split(F.regexp_extract(text, _URL, 2), "/"), "")
-    return F.when(host != "", F.concat_ws("/", host, segments))
+    # The decoder would read a plus as a space, and refuse a percent sign that starts no escape.
+    escaped = F.regexp_replace(F.regexp_replace(_part(url, 2), "%(?![0-9a-f]{2})", "%25"), r"\+", "%2b")
+    path = F.concat(F.lit("/"), F.lower(F.url_decode(escaped)))
+    descents = F.split(F.regexp_replace(path, r"/\.?(?=/|\z)", ""), r"/\.\.(?=/|\z)")
+
+    def up_and_down(place: Column, descent: Column) -> Column:
+        return F.concat(F.regexp_replace(place, r"/[^/]*+\z", ""), descent)
+
+    return F.aggregate(descents, host_of(url), up_and_down)
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -100,6 +111,10 @@ def judge_captures(
     return attach(captures, key, verdicts).withColumn("blocked", F.coalesce("blocked", F.lit(False)))
 
 
+def _part(url: Column, group: int) -> Column:
+    return F.regexp_extract(F.lower(F.translate(url, "\\", "/")), _URL, group)
+
+
 def _lookups(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each visit with every ``entry`` that would cover it, down to the depth of the deepest one listed."""
 

@@ -50,6 +50,10 @@ def test_each_capture_is_judged_by_the_lists_of_its_day(spark):
         ("https://bad.example/docs/a", "2024-02-29", True, "spam"),
         ("https://bad.example//docs/a#top", "2024-03-01", False, "reviewed"),
         ("https://bad.example/docsearch", "2024-03-01", True, "spam"),
+        ("https://bad.example/docs/../shop", "2024-03-01", True, "spam"),
+        ("https://bad.example/docs/%2E%2e/shop", "2024-03-01", True, "spam"),
+        ("https://bad.example/../.././docs", "2024-03-01", False, "reviewed"),
+        ("https://bad.example/%44ocs/c++/100%/%ff", "2024-03-01", False, "reviewed"),
         ("tie.example", "2024-03-01", True, "spam"),
         ("https://" + "a." * 20_000 + "bad.example" + "/b" * 20_000, "2024-03-01", True, "spam"),
         ("https://never.example/", "2024-03-01", False, None),

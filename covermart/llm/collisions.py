@@ -62,13 +62,15 @@ class Calibration:
         return counts
 
     def candidates(
-        self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray, table: int
+        self, sketches: np.ndarray, cliques: np.ndarray, left: np.ndarray, right: np.ndarray, table: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of two blocks of a cell: the rows of each that have candidates, and a matrix of those pairs.
 
         A pair belongs to the first table in which it shares a cell, so it is a candidate only once.
+        Rows that agree in ``cliques`` are known to link, and are no candidates.
         """
         passed = self.collisions(sketches, left, right) >= self.min_collisions
+        passed &= cliques[left, None] != cliques[right]
         left, right, passed = _in_use(left, right, np.triu(passed, 1) if left is right else passed)
         for own, other in zip(self.cells(sketches[left]).T[:table], self.cells(sketches[right]).T):
             passed &= own[:, None] != other

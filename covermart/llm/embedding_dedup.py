@@ -1,9 +1,9 @@
 """Groups near-duplicate embeddings by counting collisions on sorted one-dimensional projections.
 
-Only small sketches are dealt to the cells in which collisions are counted, and a crowded cell is tiled
-over many tasks. The vectors that have a candidate are then fetched, and the candidates' cosines computed.
-A task returns one row per vector, with its count of links and a vector that they lead to, and never the
-pairs.
+Only small sketches are dealt to the cells in which collisions are counted. A crowded cell is tiled over
+many tasks, and the near copies that crowd it are not compared with each other. The vectors that have a
+candidate are then fetched, and the candidates' cosines computed. A task returns one row per vector, with
+its count of links and a vector that they lead to, and never the pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from covermart.llm.arrays import list_array
 from covermart.llm.collisions import PROJECTIONS, SIGN_BITS, Calibration, calibrate
+from covermart.llm.crowds import TILE, crowded_cells, find_cliques, tiled
 from covermart.llm.frames import with_fields
 from covermart.llm.shipping import ship_package
 from covermart.llm.vectors import as_matrix, directions, usable_vectors
@@ -22,8 +23,6 @@ from covermart.operators.graph import connected_components
 from covermart.operators.joins import spread_join
 from covermart.sources.scratch import Scratch, store
 
-_TILE = ("dimension", "table", "cell", "low_block", "high_block")
-
 
 def embedding_groups(
     rows: DataFrame,
@@ -51,9 +50,12 @@ def embedding_groups(
         plan = calibrate(threshold, recall, vectors.count())
         classes = vectors.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
         classes = scratch.store(_sketched(classes, plan), "classes")
-        shortlist = _shortlisted(_tiled(classes, block_rows, scratch), plan)
+        crowded = scratch.store(crowded_cells(classes, block_rows), "crowded")
+        cliques = find_cliques(classes, crowded, threshold, scratch)
+        shortlist = _shortlisted(tiled(classes, crowded, cliques, block_rows), plan)
         fetched = spread_join(shortlist, classes.select("node", "copies", "vector"), "node")
         found = scratch.store(_verified(fetched, plan, threshold), "links")
+        found = found.unionByName(cliques.withColumnRenamed("clique", "root"))
 
         components = connected_components(found.selectExpr("node AS a", "root AS b"), scratch)
         linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
@@ -90,21 +92,6 @@ def _sketched(classes: DataFrame, plan: Calibration) -> DataFrame:
     return with_fields(classes, sketch("vector"))
 
 
-def _tiled(classes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each sketch once per table; in a crowded cell, once for each block that its own has to meet."""
-    cell = ["cell", "table", "dimension"]
-    entries = classes.select("*", F.posexplode("cells").alias("table", "cell"))
-    sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        spread_join(entries, scratch.store(sizes.where("blocks > 1"), "crowded"), cell, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "node", "sketch")
-    )
-
-
 def _shortlisted(tiles: DataFrame, plan: Calibration) -> DataFrame:
     """The rows of ``tiles`` that have a candidate in their tile."""
 
@@ -112,7 +99,7 @@ def _shortlisted(tiles: DataFrame, plan: Calibration) -> DataFrame:
         left, right, _ = _candidates(tile, plan)
         return tile.take(np.union1d(left, right))
 
-    return tiles.groupBy(*_TILE).applyInArrow(shortlist, tiles.schema)
+    return tiles.groupBy(*TILE).applyInArrow(shortlist, tiles.schema)
 
 
 def _verified(tiles: DataFrame, plan: Calibration, threshold: float) -> DataFrame:
@@ -129,14 +116,14 @@ def _verified(tiles: DataFrame, plan: Calibration, threshold: float) -> DataFram
         roots = node[_roots(len(node), left, right, linked)]
         return pa.table({"node": node, "links": links, "root": roots}).filter(links > 0)
 
-    return tiles.groupBy(*_TILE).applyInArrow(verify, "node bigint, links bigint, root bigint")
+    return tiles.groupBy(*TILE).applyInArrow(verify, "node bigint, links bigint, root bigint")
 
 
 def _candidates(tile: pa.Table, plan: Calibration) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     table, low, high = (tile[name][0].as_py() for name in ("table", "low_block", "high_block"))
     rows_of = {block: np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high)}
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    return plan.candidates(sketches, rows_of[low], rows_of[high], table)
+    return plan.candidates(sketches, tile["clique"].to_numpy(), rows_of[low], rows_of[high], table)
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from covermart.llm.collisions import calibrate
+from covermart.llm.crowds import crowded_cells, find_cliques, tiled
 from covermart.llm.embedding_dedup import embedding_groups
 from covermart.llm.queries import embedding_dedup
+from covermart.llm.shipping import ship_package
 from covermart.llm.vectors import directions
+from covermart.sources.scratch import Scratch
 from tests.llm.support import smallest_reachable, vectors
 from tests.support import bag
 
@@ -33,6 +36,33 @@ def test_groups_match_all_pairs_whether_or_not_cells_are_tiled(spark, block_rows
     assert bag(found) == by_all_pairs(matrix)
 
 
+def test_a_crowd_keeps_its_links_with_a_fringe_that_only_some_of_it_reaches(spark):
+    draw = np.random.default_rng(3)
+    angles = np.concatenate([draw.normal(size=400) * 0.05, np.linspace(0.15, 0.7, 40)])[:, None]
+    matrix = (np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[1]).astype(np.float32)
+    matrix = draw.permutation(np.vstack([matrix, matrix[:30]]))
+    rows = vectors(spark, list(enumerate(matrix.tolist())))
+    assert bag(embedding_groups(rows, recall=0.999_999, block_rows=100)) == by_all_pairs(matrix)
+
+
+def test_the_tiles_of_a_crowd_grow_with_its_size_and_not_with_its_square(spark):
+    classes = spark.range(2_010).selectExpr(
+        "id AS node",
+        "1L AS copies",
+        "IF(id < 2000, array(1D, id / 20000), array(0D, 1D)) AS vector",
+        "binary('') AS sketch",
+        "2 AS dimension",
+        "array(0L) AS cells",
+    )
+    ship_package(spark)
+    with Scratch(spark) as scratch:
+        crowded = crowded_cells(classes, block_rows=20)
+        cliques = find_cliques(classes, crowded, 0.9, scratch)
+        assert bag(cliques.select("clique", "links")) == {(0, 1_999): 2_000}
+        # The crowd's 100 blocks each meet the one block of the other 10, which also meets itself.
+        assert tiled(classes, crowded, cliques, block_rows=20).count() == 2_000 + 10 * 101
+
+
 def test_pairs_at_the_threshold_pass_as_often_as_calibrated_and_random_pairs_hardly_ever():
     draw, count = np.random.default_rng(2), 2_000
     one, noise = directions(draw.normal(size=(count, 64))), draw.normal(size=(count, 64))

@@ -18,9 +18,9 @@ from covermart.operators.joins import spread_join
 from covermart.operators.reshape import unused_name
 from covermart.sources.scratch import Scratch, store
 
-# A repeated run is deleted from this many characters, or from this many lines.
-MIN_CHARS = 50
-MIN_LINES = 3
+# A repeated run is deleted from this many characters, or from this many lines: by default, at any size.
+MIN_CHARS = 1
+MIN_LINES = 1
 
 _BLANKS = " \t\r\n"
 # A line feed that is followed by a line that is not blank. Blank lines so stay with the line before.
@@ -36,8 +36,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row of ``docs``, without the runs of lines that occur earlier in the corpus.
 
-    A repeated run goes if it has at least ``min_chars`` characters or ``min_lines`` lines, so a short
-    line that recurs on its own stays. Earlier means a smaller id, then higher up in the text. Null ids
+    Every later copy goes, however short. A caller who raises both ``min_chars`` and ``min_lines`` keeps
+    the runs that reach neither. Earlier means a smaller id, then higher up in the text. Null ids
     come last, and rows that tie on the id are ordered by a digest of their text. Lines are compared
     whole, by a 64-bit hash, without the blanks around them. Blank lines are not counted, and go or stay
     with the line before them.

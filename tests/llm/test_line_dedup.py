@@ -6,7 +6,7 @@ from os.path import commonprefix
 
 import pytest
 
-from covermart.llm.line_dedup import remove_repeated_lines
+from covermart.llm.line_dedup import keep_original_lines, remove_repeated_lines
 from covermart.llm.queries import line_dedup
 from covermart.llm.suffix_array import suffix_array
 from covermart.sources.scratch import Scratch
@@ -71,7 +71,7 @@ def test_odd_rows_have_defined_results(spark):
         (1, f"{NOTICE}\nok\nfirst", f"{NOTICE}\nok\nfirst", 3, ()),
         (1, f"{NOTICE}\nok\nfirst", f"{NOTICE}\nok\nfirst", 3, ()),
         (2, f"\nown\n\n  {NOTICE}\r\n\nok\nend\n", "\nown\n\nend\n", 4, ((1, 3),)),
-        (3, "ok\nshort lines stay", "ok\nshort lines stay", 2, ()),
+        (3, "ok\nshort lines go", "short lines go", 2, ((0, 1),)),
         (None, NOTICE, "", 1, ((0, 1),)),
         (4, None, None, 0, ()),
         (5, "", "", 0, ()),
@@ -85,6 +85,14 @@ def test_odd_rows_have_defined_results(spark):
     assert {(row.key, row.lines, row["_lines"]) for row in cleaned} == {("junk",) * 3}
 
 
+def test_short_runs_keep_only_their_first_copy(spark):
+    rows = [(number, f"own {number}\nShare this page.") for number in range(12)]
+    rows += [(20, "a\nb\nfirst"), (21, "second\na\nb"), (22, "x\nthird\nx"), (23, "Share this page.")]
+    expected = [rows[0], *((number, f"own {number}") for number in range(1, 12))]
+    expected += [(20, "a\nb\nfirst"), (21, "second"), (22, "x\nthird")]
+    assert bag(keep_original_lines(texts(spark, rows)).select("doc_id", "text")) == Counter(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(texts(spark, [])).isEmpty()
 
@@ -92,4 +100,4 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_cleans_the_documents(spark, small):
     documents = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()
     cleaned = bag(line_dedup(spark, small).select("doc_id", "text", "n_removed"))
-    assert cleaned == by_trying_every_run(documents, min_chars=50, min_lines=3)
+    assert cleaned == by_trying_every_run(documents, min_chars=1, min_lines=1)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.dates import compact_date_between
+from covermart.functions.dates import compact_date, month_key, month_number
 from covermart.operators.aggregates import MAX, SUM, Measure, Star
 from covermart.operators.copies import COPIES
 from covermart.operators.joins import spread_join
 from covermart.operators.reshape import union_all
 from covermart.period import Period, month_end
 from covermart.plans.contracts import versions
-from covermart.plans.contracts.holders import holders, insurance_contracts, number_owners
+from covermart.plans.contracts.holders import holders, insurance_contracts, number_owner_versions
 from covermart.plans.facts import policies
 from covermart.sources.catalog import Sources
 from covermart.sources.schemas import AMOUNT, TOTAL
@@ -89,32 +89,47 @@ def multiplied_policies(sources: Sources, staged: DataFrame, period: Period) ->
     )
 
 
+def months_through(sources: Sources, last_month: int) -> list[int]:
+    """Every stored month before ``last_month``, and that month. Ids that name no month are skipped."""
+    stored = sources["history"].select("month_id").where(month_number("month_id").isNotNull())
+    earlier = stored.where(F.col("month_id") < last_month).distinct()
+    return [*sorted(row.month_id for row in earlier.collect()), last_month]
+
+
 def late_arrivals(sources: Sources, months: Sequence[int]) -> DataFrame:
     """Per customer and month: the feed rows that the month's run would read, but that came after its end.
 
     Those are the claims and reminders of the month, and cancellation rows of any date or none, because
     reconciliation reads them all. A row concerns whoever held its number at the month's end.
     """
-    return union_all(_late_for(sources, month) for month in sorted(set(months)))
-
-
-def _late_for(sources: Sources, month: int) -> DataFrame:
-    end = month_end(month)
+    ends = sorted(set(map(month_end, months)))
+    all_ends = F.array(*map(F.lit, ends))
 
-    def in_month(rows: DataFrame, *dates: str) -> DataFrame:
-        for column in dates:
-            rows = rows.where(compact_date_between(column, end.replace(day=1), end))
-        return rows
+    def in_own_month(rows: DataFrame, first: str, *others: str) -> DataFrame:
+        rows = rows.withColumn("as_of", F.last_day(compact_date(first)))
+        for column in others:
+            rows = rows.where(F.last_day(compact_date(column)) == F.col("as_of"))
+        return rows.where(F.col("as_of").isin(ends))
 
+    cancellations = sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "load_dt"])
     kinds = {
-        "late_claims": in_month(sources["claim"], "d_vzniku_pu", "d_revidacie"),
-        "late_reminders": in_month(sources["reminder"], "d_tlac_upom"),
-        "late_cancellations": sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "load_dt"]),
+        "late_claims": in_own_month(sources["claim"], "d_vzniku_pu", "d_revidacie"),
+        "late_reminders": in_own_month(sources["reminder"], "d_tlac_upom"),
+        "late_cancellations": cancellations.withColumn("as_of", F.explode(all_ends)),
     }
-    events = union_all(rows.select("cpz", "load_dt", F.lit(1).alias(kind)) for kind, rows in kinds.items())
+    events = union_all(
+        rows.select("cpz", "as_of", "load_dt", F.lit(1).alias(kind)) for kind, rows in kinds.items()
+    )
     totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
     totals.append(F.max("load_dt").alias("load_dt"))
-    per_number = events.where(F.col("load_dt") > end).groupBy("cpz").agg(*totals)
-    owned = spread_join(per_number, number_owners(sources, end), "cpz")
-    per_customer = owned.groupBy("customerid").agg(*totals)
-    return per_customer.selectExpr("customerid", f"{month} AS month_id", *kinds, "load_dt AS last_loaded")
+    per_number = events.where("load_dt > as_of").groupBy("cpz", "as_of").agg(*totals)
+    return (
+        spread_join(per_number, number_owner_versions(sources, ends[0], ends[-1]), "cpz")
+        .where("start_dt <= as_of AND as_of < end_dt")
+        # A customer who holds a number through several versions at once counts its rows once.
+        .select("customerid", *per_number.columns)
+        .distinct()
+        .groupBy("customerid", month_key("as_of").alias("month_id"))
+        .agg(*totals)
+        .withColumnRenamed("load_dt", "last_loaded")
+    )

@@ -130,11 +130,17 @@ def fact_fanout_audit(
 def stale_customer_months(
     spark: SparkSession,
     tables: str | Sources,
-    first_month: int = DEFAULT_PERIOD.month(-2),
+    first_month: int | None = None,
     last_month: int = DEFAULT_PERIOD.month_id,
 ) -> DataFrame:
-    """The customers and months whose month-end run missed late feed rows: the months worth restating."""
-    return lineage.late_arrivals(Sources.of(spark, tables), month_span(first_month, last_month))
+    """The customers and months whose month-end run missed late feed rows: the months worth restating.
+
+    Without ``first_month``, it covers ``last_month`` and every stored month before it.
+    """
+    sources = Sources.of(spark, tables)
+    if first_month is None:
+        return lineage.late_arrivals(sources, lineage.months_through(sources, last_month))
+    return lineage.late_arrivals(sources, month_span(first_month, last_month))
 
 
 def history_feature_profile(spark: SparkSession, tables: str | Sources) -> DataFrame:

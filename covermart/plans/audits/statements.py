@@ -1,6 +1,5 @@
-"""Plain SQL for the audits that have one branch per declared source, or per month."""
+"""Plain SQL for the audits that have one branch per declared source, or span the stored months."""
 
-from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 from covermart.sources.schemas import COMPACT_DATES, SCHEMAS, SourceSchema
 
@@ -26,6 +25,4 @@ FROM ({rows})
 
 SOURCE_FAULTS_SQL = "UNION ALL".join(map(_source_faults, SCHEMAS.values()))
 
-STALE_MONTHS_SQL = " UNION ALL ".join(
-    f"SELECT * FROM ({statement('late_feed_rows', DEFAULT_PERIOD.shifted(offset))})" for offset in (-2, -1, 0)
-)
+STALE_MONTHS_SQL = statement("late_feed_rows")

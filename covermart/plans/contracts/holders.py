@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.dates import valid_on
+from covermart.functions.dates import has_days, valid_on
 from covermart.operators.copies import COPIES, collapse, join_counted
 from covermart.operators.joins import Side, spread_join, star_join
 from covermart.sources.catalog import Sources
@@ -87,12 +87,18 @@ def join_holders(
     large share of all contracts (the bank does), and a group policy can have any number of holders
     and children.
     """
+    return _numbered(sources, customer_holdings(sources, day), parts, scratch)
+
+
+def _numbered(
+    sources: Sources, holdings: DataFrame, parts: Sequence[Side] = (), scratch: Scratch | None = None
+) -> DataFrame:
     sides = [
         Side(insurance_contracts(sources), unique=True),
         Side(child_numbers(sources).withColumnRenamed("cont_acct", "child_acct"), "left"),
         *parts,
     ]
-    joined = star_join(customer_holdings(sources, day), "cont_id", sides, scratch)
+    joined = star_join(holdings, "cont_id", sides, scratch)
     numbered = joined.withColumn("cont_acct", F.coalesce("child_acct", "cont_acct"))
     return sources.normalized(numbered, "cont_acct")
 
@@ -106,3 +112,29 @@ def number_owners(sources: Sources, day: date) -> DataFrame:
     """The distinct pairs of ``cpz`` and ``customerid``: whom a feed row with that number concerns."""
     held = holders(sources, day).where("cont_acct IS NOT NULL")
     return held.selectExpr("cont_acct AS cpz", "customerid").distinct()
+
+
+def number_owner_versions(sources: Sources, first: date, last: date) -> DataFrame:
+    """``number_owners`` for all days from ``first`` to ``last``, as versions, which may overlap."""
+
+    def in_range(source: str) -> DataFrame:
+        return sources[source].where(f"start_dt <= DATE'{last}' AND end_dt > DATE'{first}'")
+
+    relations = (
+        in_range("party_relation")
+        .where(f"party_rltd_rsn_cd = {rules.CUSTOMER_RELATION}")
+        .select("party_id", "child_party_id", "start_dt", "end_dt")
+        .toDF("customerid", "party_id", "since", "until")
+    )
+    holdings = (
+        in_range("party_contract")
+        .where(f"party_role_cd = {rules.HOLDER_ROLE}")
+        .select("party_id", "cont_id", "start_dt", "end_dt")
+    )
+    parties = sources["party"].where(f"src_syst_cd = {rules.INSURER_SYSTEM}").select("party_id")
+    customers = spread_join(relations.distinct(), parties, "party_id", "left_semi")
+    shared = spread_join(holdings.distinct(), customers, "party_id").selectExpr(
+        "cont_id", "customerid", "greatest(start_dt, since) AS start_dt", "least(end_dt, until) AS end_dt"
+    )
+    held = _numbered(sources, shared.where(has_days())).where("cont_acct IS NOT NULL")
+    return held.selectExpr("cont_acct AS cpz", "customerid", "start_dt", "end_dt").distinct()

@@ -201,8 +201,18 @@ def stale_customer_months(tables):
     claim(tables, "a", "20250405", 1, "20250410", load_dt="2025-05-01")
     claim(tables, "a", "20250305", 1, "20250410", load_dt="2025-05-02")
     tables.add("reminder", cpz="a", d_tlac_upom="20250430", load_dt="2025-04-30")
+    for month in (202301, 202404, 202404, 202413, None, 202502, 202503, 202505):
+        tables.add("history", customerid=1, month_id=month)
+    former = dict(cont_id=1000, party_id=tables.party(3), party_role_cd=168, end_dt="2024-04-30")
+    for start in ("2022-01-01", "2023-01-31"):
+        tables.add("party_contract", start_dt=start, **former)
+    claim(tables, "a", "20230105", 1, "20230110", load_dt="2023-02-01")
+    for printed in ("20240430", "20240531", "20250531"):
+        tables.add("reminder", cpz="a", d_tlac_upom=printed, load_dt="2025-06-01")
+    earlier = [(holder, 202301, 1, 0, 1, "2025-03-31") for holder in (1, 3)]
+    earlier.append((1, 202404, 0, 1, 1, "2025-06-01"))
     april = [(holder, 202504, 1, 0, 0, "2025-05-01") for holder in (1, 2)]
-    return [(1, 202502, 0, 0, 1, "2025-03-31"), *april]
+    return [*earlier, (1, 202502, 0, 0, 1, "2025-03-31"), *april]
 
 
 @case

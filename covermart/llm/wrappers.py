@@ -20,8 +20,6 @@ from typing import Any
 TEXT, GROUP = "#", ""
 # The most neighbouring elements that are tried as one repeating unit. Longer ones stay as they are.
 MAX_GROUP = 4
-# A wrapper of this many terms takes no new ones. What it then fails to match is judged on its own.
-MAX_TERMS = 4_000
 
 _QUANTIFIERS = ("", "?", "+", "*")
 _TOKEN = re.compile(r"([^()#?+*]*)\(|([#)])([?+*]?)")
@@ -86,7 +84,7 @@ def fold_repeats(terms: Sequence[Term]) -> list[Term]:
                 continue
             unit, *others = (_unit(terms[start : start + size]) for start in range(at, end, size))
             for other in others:
-                _absorb(unit, other, grow=True)
+                _absorb(unit, other)
             unit.repeated = True
             folded.append(unit)
             at = end
@@ -99,7 +97,7 @@ def infer(expressions: Iterable[Term]) -> Term:
     rest = iter(expressions)
     wrapper = next(rest)
     for expression in rest:
-        _absorb(wrapper, expression, grow=sum(1 for _ in wrapper.walk()) < MAX_TERMS)
+        _absorb(wrapper, expression)
     return wrapper
 
 
@@ -112,7 +110,7 @@ def bind(wrapper: Term, page: Term) -> None:
             bind(known, own)
 
 
-def _absorb(term: Term, other: Term, grow: bool) -> None:
+def _absorb(term: Term, other: Term) -> None:
     """Generalise ``term`` until it also matches ``other``, which has the same label."""
     term.optional |= other.optional
     term.repeated |= other.repeated
@@ -123,11 +121,10 @@ def _absorb(term: Term, other: Term, grow: bool) -> None:
     merged = []
     for known, new in _align(ours, _grouped_like(other.children, ours)):
         if known and new:
-            _absorb(known, new, grow)
+            _absorb(known, new)
         else:
             (known or new).optional = True
-        if known or grow:
-            merged.append(known or new)
+        merged.append(known or new)
     term.children = fold_repeats(merged) if len(merged) > len(ours) else merged
 
 

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from covermart.llm.html_extraction import extract_main_text, infer_wrappers
 from covermart.llm.markup import read_page
 from covermart.llm.queries import html_extraction
-from covermart.llm.wrappers import infer, read_expression
+from covermart.llm.wrappers import bind, infer, read_expression
 from tests.llm.support import prose, table
 from tests.support import bag
 
@@ -83,6 +84,16 @@ def test_no_block_is_lost_on_the_way_into_a_wrapper(pages):
     assert sum(len(slot.seen) for slot in wrapper.slots()) == sum(len(blocks) for _, blocks in read)
 
 
+def test_a_large_wrapper_still_pools_the_slots_of_later_layouts():
+    names = map("".join, product("abcdefghijklm", repeat=3))
+    large = "".join(f"<div class={name}>text</div>" for name in names)
+    later = [f"<section><{tag}>own</{tag}><pre>shared</pre></section>" for tag in ("h1", "h2", "h3")]
+    wrapper = infer(read_page(page)[0] for page in [large, *later])
+    page = read_page(later[0])[0]
+    bind(wrapper, page)
+    assert [len(slot.seen) for slot in page.slots()] == [1, 3]
+
+
 def test_articles_are_found_whatever_the_template(spark):
     draw = random.Random(1)
     pages = [page for name in TEMPLATES for page in site(name, draw)]

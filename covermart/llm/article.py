@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from covermart.llm.markup import tag_of
+from covermart.llm.recursion import Call, result_of
 from covermart.llm.wrappers import GROUP, TEXT, Term
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
@@ -62,60 +64,84 @@ class Evidence:
         return not self.varies and self.pages >= TEMPLATE_PAGES and self.least_page != self.greatest_page
 
 
+class _Totals(NamedTuple):
+    """What a term holds, with all that is below it."""
+
+    # The characters per page that are neither template nor links.
+    weight: float
+    # The weight, less that of repeated records such as comments and teasers.
+    promise: float
+    # Those of the article tags and ``h1`` that occur.
+    hints: frozenset[str]
+
+
 def article_slots(page: Term) -> list[bool]:
     """For each slot of a page that is bound to its host's wrapper: whether its text is the article's."""
-    body = _without_furniture(page, _weight(page), in_article=False)
+    totals = _totals(page)
+    body = result_of(_without_furniture(page, totals, totals[page].weight, in_article=False))
     chosen = set(_article(body)) if body else set()
     return [slot in chosen for slot in page.slots()]
 
 
 def title_slots(term: Term) -> list[Term]:
-    return [slot for inner in term.walk() if tag_of(inner) == "h1" for slot in inner.slots()]
-
-
-def _weight(term: Term) -> float:
-    """The characters per page that are neither template nor links."""
-    contents = (slot.seen for slot in term.slots() if not slot.seen.fixed)
-    return sum((seen.chars - seen.linked) / seen.pages for seen in contents)
-
-
-def _tags_within(term: Term) -> set[str]:
-    return {tag_of(inner) for inner in term.walk()}
+    titles, pending = [], [term]
+    while pending:
+        inner = pending.pop()
+        if tag_of(inner) == "h1":
+            titles += inner.slots()
+        else:
+            pending += reversed(inner.children)
+    return titles
+
+
+def _totals(root: Term) -> dict[Term, _Totals]:
+    """The totals of every term, each from those of its children, so that depth costs nothing extra."""
+    totals = {}
+    for term in reversed(list(root.walk())):
+        if term.label == TEXT:
+            weight = 0 if term.seen.fixed else (term.seen.chars - term.seen.linked) / term.seen.pages
+            totals[term] = _Totals(weight, weight, frozenset())
+            continue
+        tag, parts = tag_of(term), [totals[child] for child in term.children]
+        is_record = term.repeated and tag in CONTAINER_TAGS | {"li"}
+        totals[term] = _Totals(
+            sum(part.weight for part in parts),
+            sum(part.promise for part in parts) / (HINT_FACTOR if is_record else 1),
+            ((ARTICLE_TAGS | {"h1"}) & {tag}).union(*(part.hints for part in parts)),
+        )
+    return totals
 
 
-def _without_furniture(term: Term, page_weight: float, in_article: bool) -> Term | None:
+def _without_furniture(
+    term: Term, totals: dict[Term, _Totals], page_weight: float, in_article: bool
+) -> Call[Term | None]:
     if term.label == TEXT:
         return term
     tag, words = tag_of(term), set(term.label.split("."))
-    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and not _wraps_article(term, page_weight)):
+    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and not _wraps_article(totals[term], page_weight)):
         titles = [slot for slot in title_slots(term) if in_article or slot.seen.varies]
         return Term("h1", titles) if titles and "header" in words else None
     in_article |= tag in ARTICLE_TAGS
-    kept = (_without_furniture(child, page_weight, in_article) for child in term.children)
-    children = [child for child in kept if child]
+    children = []
+    for child in term.children:
+        if kept := (yield _without_furniture(child, totals, page_weight, in_article)):
+            children.append(kept)
     return Term(term.label, children, repeated=term.repeated) if children else None
 
 
-def _wraps_article(term: Term, page_weight: float) -> bool:
+def _wraps_article(held: _Totals, page_weight: float) -> bool:
     """Tells a frame with a name like ``has-sidebar`` from the sidebar itself."""
-    tags = _tags_within(term)
-    return "main" in tags or ("h1" in tags and ("article" in tags or 2 * _weight(term) > page_weight))
-
-
-def _promise(term: Term) -> float:
-    """The weight of a term, less that of repeated records such as comments and teasers."""
-    if term.label == TEXT:
-        return _weight(term)
-    is_record = term.repeated and tag_of(term) in CONTAINER_TAGS | {"li"}
-    return sum(map(_promise, term.children)) / (HINT_FACTOR if is_record else 1)
+    tags = held.hints
+    return "main" in tags or ("h1" in tags and ("article" in tags or 2 * held.weight > page_weight))
 
 
 def _article(region: Term) -> Iterator[Term]:
     """Walk down to the smallest container that holds the article, keeping the titles passed on the way."""
+    totals, passed, nest = _totals(region), {}, None
     while tag_of(region) != "article":
-        tags = {child: _tags_within(child) for child in region.children}
+        tags = {child: totals[child].hints for child in region.children}
         scores = {
-            child: _promise(child) * HINT_FACTOR ** (bool(within & ARTICLE_TAGS) + ("h1" in within))
+            child: totals[child].promise * HINT_FACTOR ** (bool(within & ARTICLE_TAGS) + ("h1" in within))
             for child, within in tags.items()
         }
         best = max(scores, key=scores.get)
@@ -124,25 +150,30 @@ def _article(region: Term) -> Iterator[Term]:
             break
         if (beside_prose or best.repeated) and not tags[best] & ARTICLE_TAGS:
             break
-        if "h1" not in tags[best]:
+        # Blocks that are never closed repeat by nesting, and walking on would shed their texts one by one.
+        if not tags[best] and scores[best] < sum(scores.values()):
+            first = passed.setdefault(region.outline(), region)
+            nest = nest or (first if first is not region else None)
+            if nest and totals[best].promise < DOMINANT_SHARE * totals[nest].promise:
+                region = nest
+                break
+        if "h1" in totals[region].hints - tags[best]:
             yield from (slot for slot in title_slots(region) if not slot.seen.fixed)
         region = best
 
     # A heading that every page has, such as "Ingredients", stays unless nothing of the article follows it.
-    kept = list(_contents(region))
-    while kept and kept[-1].seen.fixed and kept[-1] not in title_slots(region):
+    kept, titles = list(_contents(region)), set(title_slots(region))
+    while kept and kept[-1].seen.fixed and kept[-1] not in titles:
         kept.pop()
     yield from kept
 
 
 def _contents(term: Term) -> Iterator[Term]:
     """The slots below ``term``, in order, except for lists of links and the template's own notices."""
-    tag = tag_of(term)
-    for child in term.children:
-        if child.label != TEXT:
-            yield from _contents(child)
-            continue
-        is_notice = child.seen.fixed and tag not in HEADING_TAGS
-        is_link_list = 2 * child.seen.linked > child.seen.chars and tag not in PROSE_TAGS
+    parents = {child: inner for inner in term.walk() for child in inner.children}
+    for slot in term.slots():
+        tag = tag_of(parents[slot])
+        is_notice = slot.seen.fixed and tag not in HEADING_TAGS
+        is_link_list = 2 * slot.seen.linked > slot.seen.chars and tag not in PROSE_TAGS
         if tag == "h1" or not (is_notice or is_link_list):
-            yield child
+            yield slot

@@ -25,8 +25,6 @@ IMPLIED_ENDS = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-# Elements below this depth only separate their texts, which then belong to the element at this depth.
-MAX_DEPTH = 60
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -72,9 +70,10 @@ def read_page(html: str) -> tuple[Term, list[Block]]:
 class _Reader:
     def __init__(self) -> None:
         self._open, self._tags = [Term("body")], ["body"]
+        self._times_open = dict.fromkeys(BLOCK_TAGS, 0)
         self._blocks: list[Block] = []
         self._pending: list[str] = []
-        self._linked = self._too_deep = 0
+        self._linked = 0
         self._in_link = False
 
     def add_text(self, text: str) -> None:
@@ -111,17 +110,13 @@ class _Reader:
     def _start_element(self, tag: str, attributes: str) -> None:
         while self._tags[-1] in IMPLIED_ENDS.get(tag, ("p",)):
             self._close()
-        if len(self._open) < MAX_DEPTH:
-            self._open.append(Term(_label(tag, attributes) if attributes else tag))
-            self._tags.append(tag)
-        else:
-            self._too_deep += 1
+        self._open.append(Term(_label(tag, attributes) if attributes else tag))
+        self._tags.append(tag)
+        self._times_open[tag] += 1
 
     def _end_element(self, tag: str) -> None:
         self._in_link = False
-        if self._too_deep:
-            self._too_deep -= 1
-        elif tag in self._tags:
+        if self._times_open[tag]:
             while self._close() != tag:
                 pass
 
@@ -131,6 +126,7 @@ class _Reader:
             element.children = fold_repeats(element.children)
         if element.children:
             self._open[-1].children.append(element)
+        self._times_open[self._tags[-1]] -= 1
         return self._tags.pop()
 
 

@@ -17,6 +17,8 @@ from difflib import SequenceMatcher
 from operator import attrgetter
 from typing import Any
 
+from covermart.llm.recursion import Call, result_of
+
 TEXT, GROUP = "#", ""
 # The most neighbouring elements that are tried as one repeating unit. Longer ones stay as they are.
 MAX_GROUP = 4
@@ -51,8 +53,19 @@ class Term:
         return self.label, frozenset(inner)
 
     def __str__(self) -> str:
-        body = TEXT if self.label == TEXT else f"{self.label}({''.join(map(str, self.children))})"
-        return body + _QUANTIFIERS[self.optional + 2 * self.repeated]
+        parts, pending = [], [self]
+        while pending:
+            term = pending.pop()
+            if isinstance(term, str):
+                parts.append(term)
+                continue
+            quantifier = _QUANTIFIERS[term.optional + 2 * term.repeated]
+            if term.label == TEXT:
+                parts.append(TEXT + quantifier)
+            else:
+                parts.append(f"{term.label}(")
+                pending += [f"){quantifier}", *reversed(term.children)]
+        return "".join(parts)
 
 
 def read_expression(expression: str, seen: Iterable[Any]) -> Term:
@@ -70,6 +83,10 @@ def read_expression(expression: str, seen: Iterable[Any]) -> Term:
 
 def fold_repeats(terms: Sequence[Term]) -> list[Term]:
     """Merge each stretch that repeats the one before it into that one, as a repeated term."""
+    return result_of(_folded(terms))
+
+
+def _folded(terms: Sequence[Term]) -> Call[list[Term]]:
     for size in range(1, MAX_GROUP + 1):
         if len(terms) < 2 * size:
             break
@@ -84,7 +101,7 @@ def fold_repeats(terms: Sequence[Term]) -> list[Term]:
                 continue
             unit, *others = (_unit(terms[start : start + size]) for start in range(at, end, size))
             for other in others:
-                _absorb(unit, other)
+                yield _absorb(unit, other)
             unit.repeated = True
             folded.append(unit)
             at = end
@@ -97,20 +114,21 @@ def infer(expressions: Iterable[Term]) -> Term:
     rest = iter(expressions)
     wrapper = next(rest)
     for expression in rest:
-        _absorb(wrapper, expression)
+        result_of(_absorb(wrapper, expression))
     return wrapper
 
 
 def bind(wrapper: Term, page: Term) -> None:
     """Give each slot of ``page`` what the ``wrapper`` has seen in the slot that matches it."""
-    if page.label == TEXT:
-        page.seen = wrapper.seen
-    for known, own in _align(_ungrouped(wrapper.children), _ungrouped(page.children)):
-        if known and own:
-            bind(known, own)
+    pending = [(wrapper, page)]
+    while pending:
+        known, own = pending.pop()
+        if own.label == TEXT:
+            own.seen = known.seen
+        pending += filter(all, _align(_ungrouped(known.children), _ungrouped(own.children)))
 
 
-def _absorb(term: Term, other: Term) -> None:
+def _absorb(term: Term, other: Term) -> Call[None]:
     """Generalise ``term`` until it also matches ``other``, which has the same label."""
     term.optional |= other.optional
     term.repeated |= other.repeated
@@ -121,11 +139,11 @@ def _absorb(term: Term, other: Term) -> None:
     merged = []
     for known, new in _align(ours, _grouped_like(other.children, ours)):
         if known and new:
-            _absorb(known, new)
+            yield _absorb(known, new)
         else:
             (known or new).optional = True
         merged.append(known or new)
-    term.children = fold_repeats(merged) if len(merged) > len(ours) else merged
+    term.children = (yield _folded(merged)) if len(merged) > len(ours) else merged
 
 
 def _align(

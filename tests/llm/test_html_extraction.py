@@ -128,6 +128,23 @@ def test_odd_pages_have_defined_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).isEmpty()
 
 
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    page = """<nav>Menu {0}</nav><article><h1>Title {0}</h1><p>Story {0}</p><div class=ad>Buy {0}</div>
+        </article><div class=comments>Reply {0}</div><footer>Foot {0}</footer>"""
+    cases = [
+        (f"https://deep{depth}.example/{n}", "<div>" * depth + page.format(n), f"Title {n}\nStory {n}")
+        for depth in (0, 60, 5_000)
+        for n in range(2)
+    ]
+    cases.append(("https://deep5000.example/other", "<div>" * 5_000 + "<nav>Menu</nav><p>Plain", "Plain"))
+    parts = [f"part {number}" for number in range(3_000)]
+    unclosed = "".join(f"<div class={'ab'[at % 2]}>{part}" for at, part in enumerate(parts))
+    cases.append(("https://unclosed.example/", unclosed + "<footer>Foot", "\n".join(parts)))
+    extracted = extract_main_text(table(spark, [case[:2] for case in cases], PAGES))
+    found = dict(extracted.select("url", "text").collect())
+    assert [url for url, _, text in cases if found[url] != text] == []
+
+
 def test_a_wrapper_counts_every_page_of_its_host(spark):
     bodies = ["<h1>t</h1>" * (at % 2) + "<p>x" * (1 + at % 3) for at in range(300)]
     pages = [(f"https://big.example/{at}", body) for at, body in enumerate(bodies)]

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from covermart.operators.copies import collapse, counted, join_counted, value_columns
+from covermart.operators.copies import COPIES, collapse, counted, join_counted, value_columns
+from covermart.operators.partitions import deal, reduce_by, tasks_for
 from covermart.operators.reshape import union_all, unused_name
 from covermart.sources.scratch import Scratch
 
@@ -56,10 +57,11 @@ def star_join(
 ) -> DataFrame:
     """Join each of ``sides`` to ``hub``, giving rows with ``copies``. Inputs share no column but ``key``.
 
-    The inputs that can multiply rows are read once, into one table in ``scratch``. On the way, the
-    copies of every row are collapsed, unless these are ``distinct_inputs`` already. Where the product of
-    a key's row counts is large, its inputs are cut into shares, and each combination of shares is a
-    salt (Afrati and Ullman, 2010). The counts are exact, and any number of keys can be split.
+    The inputs that can multiply rows are read once, into one table in ``scratch``, and counted by key.
+    If they would join to more rows than they have, or one key to very many, the copies of every row are
+    collapsed, unless these are ``distinct_inputs`` already. Where the product of a key's row counts is
+    still large, its inputs are cut into shares, and each combination of shares is a salt (Afrati and
+    Ullman, 2010). The counts are exact, and any number of keys can be split.
     """
     scratch = scratch or Scratch(hub.sparkSession)
     multiplying = {0: counted(hub)}
@@ -67,24 +69,58 @@ def star_join(
         if not side.unique:
             multiplying[position] = counted(side.rows).where(f"{key} IS NOT NULL")
     stacked = union_all(rows.selectExpr("*", f"{at} AS _input") for at, rows in multiplying.items())
-    stacked = scratch.store(stacked if distinct_inputs else collapse(stacked), "inputs")
+    stacked = scratch.store(stacked, "inputs")
+    sizes, load = _measure(stacked, key, sides)
+    if not distinct_inputs and (load.joined > load.rows or load.largest > rows_per_salt):
+        stacked = scratch.store(reduce_by(stacked, value_columns(stacked), collapse), "collapsed")
+        sizes, load = _measure(stacked, key, sides)
     inputs = [
         stacked.where(f"_input = {at}").select(multiplying[at].columns) if at in multiplying else rows
         for at, rows in enumerate([hub, *(side.rows for side in sides)])
     ]
 
-    splits = _splits(stacked, key, len(inputs), rows_per_salt)
-    if not splits.isEmpty():
-        return _salted_chain(inputs, sides, key, scratch.store(splits, "splits"))
-    joined = inputs[0]
-    for rows, side in zip(inputs[1:], sides):
-        joined = join_counted(joined, rows, key, side.how)
-    return joined
+    if load.largest > rows_per_salt:
+        splits = scratch.store(_splits(sizes, key, len(inputs), rows_per_salt), "splits")
+        return _salted_chain(inputs, sides, key, splits, tasks_for(hub.sparkSession, load.rows))
+    return _hashed_chain(inputs, sides, key, load.rows)
+
+
+def _measure(stacked: DataFrame, key: str, sides: Sequence[Side]) -> tuple[DataFrame, Row]:
+    """Each key's input ``sizes`` and ``joined`` rows, and in all: ``rows``, ``joined``, ``largest``."""
+    unique = [False, *(side.unique for side in sides)]
+    counts = {at: f"_rows{at}" for at, single in enumerate(unique) if not single}
+    ones = stacked.selectExpr(key, *(f"IF(_input = {at}, 1L, 0L) AS {name}" for at, name in counts.items()))
+    sums = [F.sum(name).alias(name) for name in counts.values()]
+    sizes = ["1L" if single else f"greatest({counts[at]}, 1)" for at, single in enumerate(unique)]
+    per_key = reduce_by(ones, [key], lambda rows: rows.groupBy(key).agg(*sums)).selectExpr(
+        key,
+        f"array({', '.join(sizes)}) AS sizes",
+        f"1D * {' * '.join(sizes)} AS joined",
+        f"{' + '.join(counts.values())} AS rows",
+    )
+    totals = {"rows": "sum(rows)", "joined": "sum(joined)", "largest": "max(joined)"}
+    load = per_key.selectExpr(*(f"coalesce({total}, 0) AS {name}" for name, total in totals.items()))
+    return per_key, load.first()
+
 
+def _hashed_chain(inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, size: int) -> DataFrame:
+    """Join without sorting, in tasks for the ``size`` rows that were counted. Only those are hashed.
 
-def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> DataFrame:
+    Unique sides are not counted, so they come first and stream past the hub, which they cannot enlarge.
+    """
+    joined = deal(counted(inputs[0]), size, key)
+    for rows, side in sorted(zip(inputs[1:], sides), key=lambda pair: not pair[1].unique):
+        dealt = deal(rows, size, key)
+        if side.unique:
+            joined = join_counted(joined.hint("shuffle_hash"), dealt, key, side.how)
+        else:
+            joined = join_counted(joined, dealt.hint("shuffle_hash"), key, side.how)
+    values = (name for rows in inputs for name in value_columns(rows) if name != key)
+    return joined.select(key, *values, COPIES)
+
+
+def _splits(sizes: DataFrame, key: str, inputs: int, rows_per_salt: int) -> DataFrame:
     """Each ``_key`` with too many joined rows, and the running products of its shares as ``_strides``."""
-    sizes = [f"greatest(count_if(_input = {at}), 1)" for at in range(inputs)]
     # Inputs that are small stay whole, and the others get equally large shares of what that leaves.
     root = "pow(state.room, 1 / state.inputs)"
     share_rows = f"""aggregate(
@@ -95,9 +131,7 @@ def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> Da
     strides = """aggregate(
         sizes, array(1L), (so_far, size) -> array_append(so_far, array_max(so_far) * ceil(size / rows)))"""
     return (
-        stacked.groupBy(key)
-        .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"1D * {' * '.join(sizes)} AS joined"))
-        .where(f"joined > {rows_per_salt}")
+        sizes.where(f"joined > {rows_per_salt}")
         # Within a struct, the null key of unmatched hub rows is split like any other.
         .selectExpr(f"struct({key}) AS _key", "sizes", f"{share_rows} AS rows")
         .selectExpr("_key", f"{strides} AS _strides")
@@ -105,12 +139,12 @@ def _splits(stacked: DataFrame, key: str, inputs: int, rows_per_salt: int) -> Da
 
 
 def _salted_chain(
-    inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame
+    inputs: Sequence[DataFrame], sides: Sequence[Side], key: str, splits: DataFrame, least_tasks: int
 ) -> DataFrame:
     """Join on the key and a salt. Salts follow from row content, so a retried task repeats them."""
     settings = splits.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, int(initial or settings.get("spark.sql.shuffle.partitions")))
 
     def stride(position: int) -> str:
         return f"coalesce(_strides[{position}], 1)"

@@ -12,6 +12,7 @@ from covermart.functions.dates import compact_date, month_key, month_number
 from covermart.operators.aggregates import MAX, SUM, Measure, Star
 from covermart.operators.copies import COPIES
 from covermart.operators.joins import spread_join
+from covermart.operators.partitions import reduce_by
 from covermart.operators.reshape import union_all
 from covermart.period import Period, month_end
 from covermart.plans.contracts import versions
@@ -101,33 +102,45 @@ def late_arrivals(sources: Sources, months: Sequence[int]) -> DataFrame:
 
     Those are the claims and reminders of the month, and cancellation rows of any date or none, because
     reconciliation reads them all. A row concerns whoever held its number at the month's end.
+
+    A cancellation row is late for every month before its arrival, so it is repeated per month only
+    after it has met its holders, and is shuffled just for the months in which someone held its number.
     """
     ends = sorted(set(map(month_end, months)))
     all_ends = F.array(*map(F.lit, ends))
 
     def in_own_month(rows: DataFrame, first: str, *others: str) -> DataFrame:
-        rows = rows.withColumn("as_of", F.last_day(compact_date(first)))
+        rows = rows.withColumn("own_end", F.last_day(compact_date(first)))
         for column in others:
-            rows = rows.where(F.last_day(compact_date(column)) == F.col("as_of"))
-        return rows.where(F.col("as_of").isin(ends))
+            rows = rows.where(F.last_day(compact_date(column)) == F.col("own_end"))
+        return rows.where(F.col("own_end").isin(ends)).where("load_dt > own_end")
 
     cancellations = sources.stack(rules.CANCELLATION_FEEDS, ["cpz", "load_dt"])
+    in_any_month = cancellations.selectExpr("*", "date(NULL) AS own_end").where(f"load_dt > DATE'{ends[0]}'")
     kinds = {
         "late_claims": in_own_month(sources["claim"], "d_vzniku_pu", "d_revidacie"),
         "late_reminders": in_own_month(sources["reminder"], "d_tlac_upom"),
-        "late_cancellations": cancellations.withColumn("as_of", F.explode(all_ends)),
+        "late_cancellations": in_any_month,
     }
     events = union_all(
-        rows.select("cpz", "as_of", "load_dt", F.lit(1).alias(kind)) for kind, rows in kinds.items()
+        rows.selectExpr("cpz", "own_end", "last_day(load_dt) AS arrival_end", "load_dt", f"1L AS {kind}")
+        for kind, rows in kinds.items()
     )
     totals = [F.expr(f"coalesce(sum({kind}), 0) AS {kind}") for kind in kinds]
     totals.append(F.max("load_dt").alias("load_dt"))
-    per_number = events.where("load_dt > as_of").groupBy("cpz", "as_of").agg(*totals)
+
+    def by_arrival(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cpz", "own_end", "arrival_end").agg(*totals)
+
+    per_number = reduce_by(events, ["cpz"], by_arrival)
     return (
         spread_join(per_number, number_owner_versions(sources, ends[0], ends[-1]), "cpz")
+        .where("start_dt < load_dt")
+        .withColumn("as_of", F.explode(all_ends))
+        .where("as_of = coalesce(own_end, as_of) AND as_of < load_dt")
         .where("start_dt <= as_of AND as_of < end_dt")
         # A customer who holds a number through several versions at once counts its rows once.
-        .select("customerid", *per_number.columns)
+        .select("customerid", "as_of", *per_number.columns)
         .distinct()
         .groupBy("customerid", month_key("as_of").alias("month_id"))
         .agg(*totals)

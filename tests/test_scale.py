@@ -142,3 +142,15 @@ def test_the_facts_of_a_policy_with_very_many_claims_are_salted_and_whole(spark,
     facts = build_policy_facts(sources, stage_contracts(sources, DEFAULT_PERIOD), DEFAULT_PERIOD)
     assert "_salt" in physical_plan(facts)
     assert assert_matches_sql(facts, statement("policy_facts"), folder) == 12_001
+
+
+def test_cancellations_are_repeated_per_month_only_after_meeting_their_holders(spark, tmp_path):
+    tables = motor_code_book()
+    held = tables.policy(1, MOTOR, times=2)
+    for number in (held, "unknown"):
+        for day in ("2025-02-28", "2025-03-01", "2025-03-31", "2025-04-01"):
+            tables.add("policy_register", cpz=number, load_dt=day)
+    stale = QUERIES["stale_customer_months"](spark, tables.write(tmp_path), 202501)
+    plan = physical_plan(stale)
+    assert plan.rindex("Generate explode") < plan.index("Join [cpz")
+    assert dict(stale.select("month_id", "late_cancellations").collect()) == {202501: 4, 202502: 3, 202503: 1}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from covermart.functions.arithmetic import ratio_or_zero
 from covermart.functions.dates import month_number
 from covermart.operators.aggregates import MAX, SUM, Feature, Measure, aggregate, name_measures
+from covermart.operators.partitions import reduce_by
 from covermart.period import Period
 from covermart.plans.features.definitions import LIFE_LINES, NONLIFE_LINES
 from covermart.plans.features.layout import KEY_COLUMNS
@@ -121,13 +122,15 @@ def _either(name: str, now: Excess, before: Excess, months: str) -> Feature:
 GROUPS = (change, trailing, life_mix)
 
 
-def without_copies(history: DataFrame) -> DataFrame:
+def without_copies(history: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per customer and stored month. Rows that share these two are copies.
 
-    Unlike ``distinct``, grouping by the key lets Spark read only the features that are used later.
+    Unlike ``distinct``, grouping by the key lets Spark read only the features that are used later. A
+    task gets all months of a bounded number of customers or, ``by_month``, a stretch of a month or two.
     """
-    features = (F.expr(f"max({name}) AS {name}") for name in history.columns if name not in KEY_COLUMNS)
-    return history.groupBy(*KEY_COLUMNS).agg(*features)
+    features = [F.expr(f"max({name}) AS {name}") for name in history.columns if name not in KEY_COLUMNS]
+    keys = KEY_COLUMNS if by_month else ["customerid"]
+    return reduce_by(history, keys, lambda rows: rows.groupBy(*KEY_COLUMNS).agg(*features), by_month)
 
 
 def summarize_history(stored: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -146,12 +149,11 @@ def history_formulas(features: Sequence[Feature]) -> dict[str, str]:
 def rolling_windows(history: DataFrame) -> DataFrame:
     """Quarterly and yearly roll-ups and changes for every stored month of every customer at once.
 
-    Copies are removed before the one shuffle, by gathering each customer's distinct rows. The calendar
-    bounds these, so a customer's window holds one row per month at most.
+    One shuffle by customer serves both the removal of copies and the windows. A customer's window then
+    holds one row per month at most, and the number of tasks follows the number of rows.
     """
     features = ("sum_payout_ins_m", "c_claim_ins_m", "i_owed_ins_m", "c_active_ins", "sum_payment_year_ins")
-    gathered = history.groupBy("customerid").agg(F.collect_set(F.struct("month_id", *features)).alias("rows"))
-    months = without_copies(gathered.select("customerid", F.inline("rows")))
+    months = without_copies(history.select(*KEY_COLUMNS, *features))
     months = months.withColumn("month", month_number("month_id")).where("month IS NOT NULL")
 
     def over(aggregate_sql: str, first: int, last: int) -> str:

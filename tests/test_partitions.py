@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from covermart.operators import partitions
 from covermart.operators.copies import collapse, counted
 from covermart.operators.joins import Side, star_join
-from tests.support import bag, physical_plan, settings
+from covermart.registry import QUERIES
+from tests.support import Tables, bag, physical_plan, settings
 
 TASK_ROWS = 100
 
@@ -46,3 +47,18 @@ def test_a_star_join_sorts_nothing_and_has_tasks_for_its_rows(spark):
         assert bag(joined) == {(key, key, key, key, 1): 1 for key in range(1_000)}
         assert max(task_sizes(joined)) <= TASK_ROWS
     assert "Sort" not in physical_plan(joined)
+
+
+def stored_history(customers, months):
+    tables = Tables()
+    for customer in range(customers):
+        for month in months:
+            tables.add("history", 2, customerid=customer, month_id=month, c_claim_ins_m=1)
+    return tables
+
+
+def test_rolling_windows_have_tasks_for_their_rows(spark, tmp_path):
+    folder = stored_history(400, [202501, 202502]).write(tmp_path)
+    rolled = QUERIES["history_rolling_windows"](spark, folder)
+    assert bag(rolled.select("month_id", "claims_q")) == {(202501, 1): 400, (202502, 2): 400}
+    assert max(task_sizes(rolled)) <= TASK_ROWS

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from covermart.functions.dates import has_days
 from covermart.operators.joins import spread_join
+from covermart.operators.partitions import reduce_by
 
 
 def _boundaries(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``day`` on which intervals start or end: how many ``opened``, and the ``depth`` from then on."""
-    ends = "stack(2, start_dt, 1, end_dt, -1) AS (day, step)"
-    steps = (
-        intervals.where(has_days())
-        .selectExpr(*keys, ends)
-        .groupBy(*keys, "day")
-        .agg(F.expr("count_if(step > 0) AS opened"), F.expr("sum(step) AS step"))
-    )
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "day").agg(F.expr("sum(opened) AS opened"), F.expr("sum(step) AS step"))
+
+    ends = "stack(2, start_dt, 1L, 1L, end_dt, 0L, -1L) AS (day, opened, step)"
+    steps = reduce_by(intervals.where(has_days()).selectExpr(*keys, ends), keys, by_day)
     return steps.withColumn("depth", F.sum("step").over(_so_far(keys)))
 
 

@@ -62,3 +62,12 @@ def test_rolling_windows_have_tasks_for_their_rows(spark, tmp_path):
     rolled = QUERIES["history_rolling_windows"](spark, folder)
     assert bag(rolled.select("month_id", "claims_q")) == {(202501, 1): 400, (202502, 2): 400}
     assert max(task_sizes(rolled)) <= TASK_ROWS
+
+
+def test_the_interval_audit_has_tasks_for_its_rows(spark, tmp_path):
+    tables, january = Tables(), {"start_dt": "2025-01-01", "end_dt": "2025-02-01"}
+    for contract in range(300):
+        tables.add("contract_terms", 2 if contract else 200, cont_id=contract, **january)
+    faults = QUERIES["version_interval_audit"](spark, tables.write(tmp_path))
+    assert bag(faults.select("versions", "overlap_days", "gap_days")) == {(2, 31, 0): 299, (200, 31, 0): 1}
+    assert max(task_sizes(faults)) <= TASK_ROWS

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from covermart.operators.aggregates import DISTINCT, SUM, Feature, Star, aggregate, name_measures
 from covermart.operators.copies import COPIES, collapse
+from covermart.operators.partitions import Census, deal
 from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.facts import details, policies
@@ -17,6 +19,8 @@ from covermart.plans.features.definitions import DERIVED_DETAILS
 from covermart.sources.catalog import Sources
 
 PRICE = "payment_year"
+# Rows of features are wide, so a policy counts as this many rows when tasks are sized.
+POLICY_WEIGHT = 3
 
 
 def month_customers(sources: Sources, period: Period) -> DataFrame:
@@ -24,11 +28,6 @@ def month_customers(sources: Sources, period: Period) -> DataFrame:
     return collapse(sources["customer_base"].where(f"month_id = {period.month_id}").select("customerid"))
 
 
-def rereads_staged(features: Sequence[Feature]) -> bool:
-    """Whether ``features`` read the staged contracts more than once, so that storing them pays."""
-    return any(m.function == DISTINCT or m.value == PRICE for feature in features for m in feature.measures)
-
-
 def compute_current(
     sources: Sources,
     staged: DataFrame,
@@ -39,12 +38,21 @@ def compute_current(
     """``customerid`` and ``features`` for every customer of the month, with or without contracts.
 
     The values are those of grouping the fact table by customer, but the facts are never formed:
-    details are aggregated by number and policies by customer, both before their shuffle. A customer
-    who is listed several times has every fact that many times.
+    details are aggregated by number and policies by customer. A customer who is listed several times
+    has every fact that many times.
 
     The columns of the frames ``beside``, which have one row per customer at most, are passed along.
     They are joined first, so that the wide row of features goes through a single join.
+
+    ``staged`` is read several times, so it should be stored. Its size sets the number of tasks.
     """
+    census = Census.of(staged, ["customerid"])
+    size = census.rows * POLICY_WEIGHT
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        """A customer's policies share a task, and so one row of totals, unless there are very many."""
+        return deal(rows, size, "customerid", F.when(census.is_crowded(), F.hash(*rows.columns)))
+
     names = name_measures(features, "current")
     distinct_counts = {measure: name for measure, name in names.items() if measure.function == DISTINCT}
     others = {measure: name for measure, name in names.items() if measure.function != DISTINCT}
@@ -58,11 +66,11 @@ def compute_current(
         blocks.append(aggregate(held, ["customerid"], distinct_counts))
     if others:
         facts = _fact_star(sources, staged, cards, period, {measure.value for measure in others})
-        blocks.append(facts.aggregate(["customerid"], others))
+        blocks.append(facts.aggregate(["customerid"], others, by_customer))
 
-    rows = month_customers(sources, period)
+    rows = deal(month_customers(sources, period), size, "customerid")
     for block in blocks:
-        rows = rows.join(block, "customerid", "left")
+        rows = rows.join(deal(block, size, "customerid"), "customerid", "left")
     values = {m: f"({name} * {COPIES})" if m.function == SUM else name for m, name in names.items()}
     passed_along = [name for block in beside for name in block.columns if name != "customerid"]
     return rows.selectExpr("customerid", *(feature.sql(values) for feature in features), *passed_along)

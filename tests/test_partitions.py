@@ -71,3 +71,23 @@ def test_the_interval_audit_has_tasks_for_its_rows(spark, tmp_path):
     faults = QUERIES["version_interval_audit"](spark, tables.write(tmp_path))
     assert bag(faults.select("versions", "overlap_days", "gap_days")) == {(2, 31, 0): 299, (200, 31, 0): 1}
     assert max(task_sizes(faults)) <= TASK_ROWS
+
+
+@pytest.fixture(scope="module")
+def portfolio(tmp_path_factory):
+    """One customer with 150 policies, and 299 with one each."""
+    tables = stored_history(300, [202503])
+    tables.product(411, 3200, 3220)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    for customer in range(300):
+        tables.add("customer_base", customerid=customer, month_id=202504)
+        for _ in range(1 if customer else 150):
+            tables.policy(customer, 411)
+    return tables.write(tmp_path_factory.mktemp("portfolio"))
+
+
+def test_features_have_tasks_for_their_rows_and_a_large_customer_stays_whole(spark, portfolio):
+    rows = QUERIES["customer_features"](spark, portfolio)
+    totals = rows.select("c_active_ins", "sum_payment_year_ins", "c_claim_ins_y")
+    assert bag(totals) == {(1, 100, 1): 299, (150, 15_000, 1): 1}
+    assert max(task_sizes(rows)) <= TASK_ROWS

@@ -91,3 +91,8 @@ def test_features_have_tasks_for_their_rows_and_a_large_customer_stays_whole(spa
     totals = rows.select("c_active_ins", "sum_payment_year_ins", "c_claim_ins_y")
     assert bag(totals) == {(1, 100, 1): 299, (150, 15_000, 1): 1}
     assert max(task_sizes(rows)) <= TASK_ROWS
+
+
+def test_a_month_is_published_by_tasks_of_bounded_size(spark, portfolio):
+    file_sizes = bag(QUERIES["monthly_run"](spark, portfolio).select(F.input_file_name())).values()
+    assert sum(file_sizes) == 300 and max(file_sizes) <= TASK_ROWS

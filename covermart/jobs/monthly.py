@@ -34,7 +34,7 @@ def load_history(sources: Sources, table: FeatureTable, months: Sequence[int] |
     history = sources["history"]
     if months is None:
         months = [row.month_id for row in history.select("month_id").dropna().distinct().collect()]
-    rows = without_copies(history).hint("rebalance", "month_id")
+    rows = without_copies(history.where(F.col("month_id").isin(list(months))), by_month=True)
     table.publish(conform(rows, HISTORY_COLUMNS, "source history"), months)
     return sorted(months)
 

@@ -96,3 +96,10 @@ def test_features_have_tasks_for_their_rows_and_a_large_customer_stays_whole(spa
 def test_a_month_is_published_by_tasks_of_bounded_size(spark, portfolio):
     file_sizes = bag(QUERIES["monthly_run"](spark, portfolio).select(F.input_file_name())).values()
     assert sum(file_sizes) == 300 and max(file_sizes) <= TASK_ROWS
+
+
+def test_a_stored_month_is_loaded_by_tasks_of_bounded_size(spark, tmp_path):
+    folder, target = stored_history(400, [202501, 202502]).write(tmp_path / "sources"), f"{tmp_path}/table"
+    report = QUERIES["history_publish"](spark, folder, target)
+    assert dict(report.select("month_id", "customers").collect()) == {202501: 400, 202502: 400}
+    assert max(bag(spark.read.parquet(target).select(F.input_file_name())).values()) <= TASK_ROWS

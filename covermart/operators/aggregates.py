@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermart.operators.joins import spread_join
+from covermart.operators.joins import Join, spread_join
+from covermart.operators.partitions import Census
 from covermart.operators.reshape import union_all
 
 SUM, MIN, MAX, DISTINCT = "sum", "min", "max", "count_distinct"
@@ -62,7 +63,9 @@ class Star:
     """The rows of ``hub`` left-joined to all named ``sides`` on ``key``, and the ready rows of ``extras``.
 
     Sides hold no nulls and share no column but the key. Where a side has no match, or an extra row
-    lacks a column, the column takes its value in ``defaults``, or else 0.
+    lacks a column, the column takes its value in ``defaults``, or else 0. With ``distinct_sides``,
+    equal rows of a side count once. A ``census`` of the sides' keys sizes the tasks that total them, and
+    ``join`` brings those totals to the hub.
     """
 
     hub: DataFrame
@@ -70,6 +73,9 @@ class Star:
     key: str
     defaults: Mapping[str, int]
     extras: Sequence[DataFrame] = ()
+    distinct_sides: bool = False
+    census: Census | None = None
+    join: Join = spread_join
 
     def aggregate(
         self,
@@ -112,15 +118,26 @@ class Star:
             others = (f"greatest(_rows_{side}, 1)" for side in sides if side != owner)
             return f"{' * '.join(['1L', *others])} AS _weight_{owner}"
 
-        rows = spread_join(self.hub, self._by_key(sides, partials), self.key, "left") if sides else self.hub
+        rows = self.join(self.hub, self._by_key(sides, partials), self.key, "left") if sides else self.hub
         return union_all([rows, *map(as_folded, self.extras)]).selectExpr("*", *map(weight, ["hub", *sides]))
 
     def _by_key(self, sides: Sequence[str], partials: Mapping[str, Measure]) -> DataFrame:
         """One row per key, with each side's row count and its partial aggregates."""
-        rows = union_all(self.sides[side].selectExpr("*", f"1 AS _of_{side}") for side in sides)
-        measures = {Measure(SUM, f"_of_{side}"): f"_rows_{side}" for side in sides}
-        measures |= {replace(m, where=f"{m.value} IS NOT NULL"): name for name, m in partials.items()}
-        return aggregate(rows.where(f"{self.key} IS NOT NULL"), [self.key], measures)
+        measures = {Measure(SUM, "1", f"_of_{side} IS NOT NULL"): f"_rows_{side}" for side in sides}
+        for name, measure in partials.items():
+            values = f"_of_{self._side_of[measure.value]}"
+            measures[Measure(measure.function, f"{values}.{measure.value}", f"{values} IS NOT NULL")] = name
+
+        def packed(side: str) -> DataFrame:
+            """In a struct, a side's values take no room in the rows of the other sides."""
+            values = ", ".join(name for name, owner in self._side_of.items() if owner == side)
+            return self.sides[side].selectExpr(self.key, f"struct({values}) AS _of_{side}")
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return aggregate(rows.distinct() if self.distinct_sides else rows, [self.key], measures)
+
+        rows = union_all(map(packed, sides)).where(f"{self.key} IS NOT NULL")
+        return self.census.aggregate(rows, totals) if self.census else totals(rows)
 
     def _folded(self, measure: Measure) -> Measure:
         """The measure over folded rows that equals ``measure`` over joined rows."""

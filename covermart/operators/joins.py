@@ -7,20 +7,23 @@ only the small inputs, so ``star_join`` counts the rows itself. Both return the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from covermart.operators.copies import COPIES, collapse, counted, join_counted, value_columns
-from covermart.operators.partitions import deal, reduce_by, tasks_for
+from covermart.operators.partitions import Census, deal, reduce_by, tasks_for
 from covermart.operators.reshape import union_all, unused_name
 from covermart.sources.scratch import Scratch
 
 # A key is split until each of its salts has about this many joined rows, at most.
 ROWS_PER_SALT = 10_000
 
+# A way to join: it takes the left and right input, the key and the kind of join.
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Side:
@@ -47,6 +50,21 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, name], how).drop(name)
 
 
+def sized_join(census: Census) -> Join:
+    """A join of the rows that ``census`` counted to an input with few rows per key, in tasks sized by rows.
+
+    The left rows stay in their task for further joins and aggregates by that key. If a key is crowded,
+    this is ``spread_join``.
+    """
+
+    def join(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
+        # A computed key is always shuffled, so the aggregates behind it never share a task with the join.
+        apart = right.withColumn(on, F.greatest(on, on))
+        return deal(left, census.rows, on).join(deal(apart, census.rows, on), on, how)
+
+    return spread_join if census.crowded else join
+
+
 def star_join(
     hub: DataFrame,
     key: str,

@@ -43,20 +43,34 @@ class Census:
     """The ``rows`` of a frame, and the ``crowded`` buckets: those that exceed their share by a whole task."""
 
     rows: int
-    bucket: Column
+    keys: Sequence[str]
     crowded: Sequence[int]
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str]) -> Census:
         """Count every row of ``frame`` now, reading only its ``keys``."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-        sizes = dict(frame.groupBy(bucket).count().collect())
+        sizes = dict(frame.groupBy(_bucket(keys)).count().collect())
         rows = sum(sizes.values())
-        return cls(rows, bucket, [at for at, size in sizes.items() if size > rows / BUCKETS + ROWS_PER_TASK])
+        return cls(rows, keys, [at for at, size in sizes.items() if size > rows / BUCKETS + ROWS_PER_TASK])
 
     def is_crowded(self) -> Column:
         """True for the rows whose keys fall into a crowded bucket."""
-        return self.bucket.isin(self.crowded)
+        return _bucket(self.keys).isin(self.crowded)
+
+    def aggregate(self, frame: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``aggregate(frame)`` in tasks of bounded size, if its keys are spread like those counted.
+
+        ``aggregate`` treats each key apart, in any number of steps, and one shuffle serves them all.
+        Crowded keys are left to Spark's partial aggregates, so their rows never meet in one task.
+        """
+        if not self.crowded:
+            return aggregate(deal(frame, self.rows, *self.keys))
+        ordinary = aggregate(deal(frame.where(~self.is_crowded()), self.rows, *self.keys))
+        return ordinary.unionByName(deal(aggregate(frame.where(self.is_crowded())), self.rows, *self.keys))
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
 
 
 def reduce_by(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermart import rules
 from covermart.functions.dates import compact_date, month_key, month_number
-from covermart.operators.aggregates import MAX, SUM, Measure, Star
+from covermart.operators.aggregates import MAX, SUM, Measure
 from covermart.operators.copies import COPIES
 from covermart.operators.joins import spread_join
 from covermart.operators.partitions import reduce_by
@@ -65,12 +65,7 @@ def staging_outcomes(sources: Sources, period: Period) -> DataFrame:
 
 def multiplied_policies(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
     """The policies of each customer that have several facts, and the premium that this counts twice."""
-    facts = Star(
-        policies.policy_variants(sources, staged, period).where("cont_acct IS NOT NULL"),
-        policies.multiplying_details(sources, period),
-        "cont_acct",
-        defaults={},
-    )
+    facts = policies.policy_star(sources, staged.where("cont_acct IS NOT NULL"), period)
     premium = "coalesce(payment_year, 0)"
     measures = {
         Measure(SUM, "1"): "fact_rows",

@@ -9,7 +9,7 @@ from covermart.operators.reshape import union_all
 from covermart.period import DEFAULT_PERIOD, Period, month_span
 from covermart.plans.audits import cancellations, drift, lineage, numbers, quality
 from covermart.plans.contracts.reconciliation import cancellation_reports
-from covermart.plans.contracts.staging import stage_contracts
+from covermart.plans.contracts.staging import core_contracts, stage_contracts
 from covermart.sources.catalog import Sources
 from covermart.sources.scratch import store, store_run
 
@@ -124,7 +124,7 @@ def fact_fanout_audit(
 ) -> DataFrame:
     """Policies that claims, reminders or details multiply, and how much premium that overstates."""
     sources = Sources.of(spark, tables)
-    return lineage.multiplied_policies(sources, stage_contracts(sources, period), period)
+    return lineage.multiplied_policies(sources, store(core_contracts(sources, period), "staged"), period)
 
 
 def stale_customer_months(

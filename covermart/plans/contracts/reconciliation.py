@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from covermart.functions.dates import compact_date
 from covermart.operators.copies import COPIES, join_counted
-from covermart.operators.joins import spread_join
+from covermart.operators.joins import Join, spread_join
+from covermart.operators.partitions import Census
 from covermart.period import Period
 from covermart.plans.contracts.staging import stage_contracts
 from covermart.rules import CANCELLATION_FEEDS as FEEDS
@@ -48,6 +49,10 @@ def feed_verdicts(reports: DataFrame) -> DataFrame:
     A row wins together with any undated row of each better feed and any row of each worse one.
     Numbers whose single verdict is "no date" are left out, as they change no contract.
     """
+    return Census.of(reports, ["cpz"]).aggregate(reports, _verdicts)
+
+
+def _verdicts(reports: DataFrame) -> DataFrame:
     # One row per number and date, so the calendar bounds the windows however hot a number is.
     per_date = reports.groupBy("cpz", "reported").agg(
         *(F.expr(f"count_if(src_name = '{feed}') AS {feed}") for feed in FEEDS)
@@ -89,7 +94,12 @@ def still_active(day: date) -> Column:
 
 def reconcile(staged: DataFrame, reports: DataFrame, day: date) -> DataFrame:
     """Staged contracts, once per verdict, with ``copies``. The warehouse's date outranks the feeds."""
-    return join_counted(staged, feed_verdicts(reports), "cont_acct", "left", spread_join).select(
+    return apply_verdicts(staged, feed_verdicts(reports), day)
+
+
+def apply_verdicts(staged: DataFrame, verdicts: DataFrame, day: date, join: Join = spread_join) -> DataFrame:
+    """``reconcile``, given the ``feed_verdicts`` of the reports."""
+    return join_counted(staged, verdicts, "cont_acct", "left", join).select(
         *CORE_COLUMNS,
         still_active(day).alias("active"),
         F.coalesce("dt_canceled_ins", "reported").alias("dt_canceled_ins"),

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from covermart import rules
 from covermart.functions.arithmetic import greatest_strict, least_strict, rounded_quotient
 from covermart.functions.flags import flag
+from covermart.operators.aggregates import Star
 from covermart.operators.copies import COPIES
-from covermart.operators.joins import Side, star_join
+from covermart.operators.joins import Join, Side, sized_join, spread_join, star_join
+from covermart.operators.partitions import Census
 from covermart.period import Period
-from covermart.plans.contracts.reconciliation import cancellation_reports, reconcile
+from covermart.plans.contracts.reconciliation import apply_verdicts, cancellation_reports, feed_verdicts
 from covermart.plans.facts import details, events
-from covermart.plans.facts.layout import as_facts
+from covermart.plans.facts.layout import as_facts, fact_defaults
 from covermart.plans.facts.lines import with_lines
 from covermart.sources.catalog import Sources
+from covermart.sources.schemas import FEEDS
+
+DETAIL_FEEDS = tuple(name for name in FEEDS if name not in (*rules.CANCELLATION_FEEDS, "life_person"))
 
 
 def started(contracts: DataFrame, day: date) -> DataFrame:
@@ -59,9 +64,12 @@ def derive_terms(reconciled: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def policy_variants(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:
+def policy_variants(
+    sources: Sources, staged: DataFrame, period: Period, join: Join = spread_join
+) -> DataFrame:
     """The distinct combinations of terms and product line of each started policy."""
-    terms = derive_terms(reconcile(staged, cancellation_reports(sources), period.as_of), period)
+    verdicts = feed_verdicts(cancellation_reports(sources))
+    terms = derive_terms(apply_verdicts(staged, verdicts, period.as_of, join), period)
     return (
         with_lines(terms.drop("cont_id", COPIES), sources)
         .selectExpr("* EXCEPT (trip_days)", "travel_ins * trip_days AS duration_travel_ins")
@@ -76,13 +84,34 @@ def by_number(feed_rows: DataFrame) -> DataFrame:
 
 def multiplying_details(sources: Sources, period: Period) -> dict[str, DataFrame]:
     """The distinct rows of each kind of detail of which a number can have several."""
+    return {name: rows.distinct() for name, rows in _detail_rows(sources, period).items()}
+
+
+def _detail_rows(sources: Sources, period: Period) -> dict[str, DataFrame]:
     kinds = {
         "trips": details.travel_flags(sources["travel_detail"]),
         "properties": details.property_flags(sources).drop(COPIES),
         "reminders": events.month_reminders(sources, period).drop("printed"),
         "claims": events.month_claims(sources, period).drop("occurred", "reviewed"),
     }
-    return {name: by_number(rows).distinct() for name, rows in kinds.items()}
+    return {name: by_number(rows) for name, rows in kinds.items()}
+
+
+def policy_star(sources: Sources, staged: DataFrame, period: Period) -> Star:
+    """The started policies and the details that multiply them, to be totalled in tasks sized by rows.
+
+    ``staged`` is read more than once, so it should be stored.
+    """
+    join = sized_join(Census.of(staged, ["cont_acct"]))
+    return Star(
+        policy_variants(sources, staged, period, join),
+        _detail_rows(sources, period),
+        "cont_acct",
+        fact_defaults(period),
+        distinct_sides=True,
+        census=Census.of(by_number(sources.stack(DETAIL_FEEDS, ["cpz"])), ["cont_acct"]),
+        join=join,
+    )
 
 
 def build_policy_facts(sources: Sources, staged: DataFrame, period: Period) -> DataFrame:

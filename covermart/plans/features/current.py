@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.facts import details, policies
 from covermart.plans.facts.cards import card_covers, price_covers
-from covermart.plans.facts.layout import fact_defaults
 from covermart.plans.features.definitions import DERIVED_DETAILS
 from covermart.sources.catalog import Sources
 
@@ -85,7 +85,7 @@ def _fact_star(sources: Sources, staged: DataFrame, cards: DataFrame, period: Pe
         "areas": details.areas_by_group(sources),
     }
     sides = {name: policies.by_number(side) for name, side in single.items() if read & set(side.columns)}
-    for name, side in policies.multiplying_details(sources, period).items():
+    star = policies.policy_star(sources, staged, period)
+    for name, side in star.sides.items():
         sides[name] = side.selectExpr("*", *DERIVED_DETAILS.get(name, []))
-    hub = policies.policy_variants(sources, staged, period)
-    return Star(hub, sides, "cont_acct", fact_defaults(period), [cards])
+    return replace(star, sides=sides, extras=[cards])

@@ -4,9 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from covermart.operators import partitions
+from covermart.operators.aggregates import SUM, Measure
 from covermart.operators.copies import collapse, counted
-from covermart.operators.joins import Side, star_join
+from covermart.operators.joins import Side, sized_join, spread_join, star_join
+from covermart.period import DEFAULT_PERIOD
+from covermart.plans.contracts.reconciliation import feed_verdicts
+from covermart.plans.contracts.staging import core_contracts
+from covermart.plans.facts.policies import policy_star
 from covermart.registry import QUERIES
+from covermart.sources.catalog import Sources
+from covermart.sources.scratch import store
 from tests.support import Tables, bag, physical_plan, settings
 
 TASK_ROWS = 100
@@ -49,6 +56,41 @@ def test_a_star_join_sorts_nothing_and_has_tasks_for_its_rows(spark):
     assert "Sort" not in physical_plan(joined)
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_crowded_key_is_aggregated_apart_and_spread_in_joins(spark, hot):
+    rows = spark.range(2_000).selectExpr(f"IF(id % 2 = 0, {hot}, id) AS key", "id % 10 AS value")
+    census = partitions.Census.of(rows, ["key"])
+
+    def values_per_key(frame):
+        return frame.distinct().groupBy("key").count()
+
+    totals = census.aggregate(rows, values_per_key)
+    assert bag(totals) == bag(values_per_key(rows)) and max(task_sizes(totals)) <= TASK_ROWS
+    assert sized_join(census) is spread_join
+
+
+def test_verdicts_have_tasks_for_their_rows(spark):
+    columns = ("'policy_register' AS src_name", "string(id % 500) AS cpz", "DATE'2025-04-01' AS reported")
+    verdicts = feed_verdicts(spark.range(1_000).selectExpr(*columns))
+    assert bag(verdicts.select("copies")) == {(2,): 500} and max(task_sizes(verdicts)) <= TASK_ROWS
+
+
+def test_details_are_totalled_and_joined_in_tasks_sized_by_rows(spark, tmp_path):
+    tables = Tables()
+    tables.product(411, 3200, 3220)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    for customer in range(200):
+        number = tables.policy(customer, 411)
+        for amount in range(2 if customer else 150):
+            tables.add("travel_detail", 2, cpz=number, luggage_ins_amt=amount)
+    sources = Sources.from_folder(spark, tables.write(tmp_path))
+    star = policy_star(sources, store(core_contracts(sources, DEFAULT_PERIOD), "staged"), DEFAULT_PERIOD)
+    measures = {Measure(SUM, "1"): "facts", Measure(SUM, "travel_ins_luggage_amt"): "luggage"}
+    totals = star.aggregate(["cont_acct"], measures)
+    assert bag(totals.drop("cont_acct")) == {(2, 1): 199, (150, sum(range(150))): 1}
+    assert star.census.crowded and max(task_sizes(totals)) <= TASK_ROWS
+
+
 def stored_history(customers, months):
     tables = Tables()
     for customer in range(customers):

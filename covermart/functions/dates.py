@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How the names of the columns made by ``day_bits`` begin.
+DAY_BITS = "_days_of_"
 
-def valid_on(day: date) -> Column:
-    """True for the versions that hold on ``day``. A version with a null bound never does."""
-    return F.expr(f"start_dt <= DATE'{day}' AND end_dt > DATE'{day}'")
+
+def holds_on(day: date) -> str:
+    """SQL that is true for the versions that hold on ``day``. A version with a null bound never does."""
+    return f"start_dt <= DATE'{day}' AND end_dt > DATE'{day}'"
+
+
+def valid_on(*days: date) -> Column:
+    """True for the versions that hold on any of ``days``."""
+    return F.expr(" OR ".join(map(holds_on, days)))
+
+
+def day_bits(name: str, days: Sequence[date]) -> list[str]:
+    """SQL for a column with a bit for each of ``days`` on which a version holds. One day needs no column."""
+    bits = " + ".join(f"IF({holds_on(day)}, {1 << at}, 0)" for at, day in enumerate(days))
+    return [f"{bits} AS {DAY_BITS}{name}"] if len(days) > 1 else []
 
 
 def has_days() -> Column:

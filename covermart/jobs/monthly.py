@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.reshape import changed_values
 from covermart.period import HORIZON_YEARS, Period, month_end, month_span
+from covermart.plans.contracts.reconciliation import cancellation_reports, feed_verdicts
+from covermart.plans.contracts.staging import stored_contracts
 from covermart.plans.features import layout
 from covermart.plans.features.assembly import Groundwork, build_features, feature_rows
 from covermart.plans.features.history import YEAR, without_copies
@@ -23,6 +26,9 @@ log = logging.getLogger(__name__)
 # Ratios and means that differ by no more than this are not reported as restated.
 RESTATEMENT_TOLERANCE = 1e-6
 
+# A backfill stages this many months in one pass over the warehouse.
+MONTHS_PER_PASS = 3
+
 # The history columns as the feature table stores them, with amounts widened to totals.
 HISTORY_COLUMNS = {
     name: TOTAL if kind == AMOUNT else kind for name, kind in SCHEMAS["history"].columns.items()
@@ -75,17 +81,34 @@ def backfill(
     """Build month ends in order, each reading those before it as history; return the months built.
 
     Published months are skipped unless ``rebuild`` is set, so a stopped backfill is simply started
-    again. The ``history`` source counts only for the months before the first.
+    again. The ``history`` source counts only for the months before the first. The cancellation feeds are
+    settled once for all months, and the warehouse is joined once for every few.
     """
     sources = sources.replace(history=sources["history"].where(F.col("month_id") < first_month))
     finished = [] if rebuild else table.months()
     pending = [month for month in month_span(first_month, last_month) if month not in finished]
     log.info("months to build: %s", pending)
-    for month in pending:
-        run_month(sources, Period.ending(month_end(month), horizon_years), table)
+    if pending:
+        sources.validate()
+        periods = [Period.ending(month_end(month), horizon_years) for month in pending]
+        with Scratch(table.spark) as scratch:
+            verdicts = scratch.store(feed_verdicts(cancellation_reports(sources)), "verdicts")
+            for some in batched(periods, MONTHS_PER_PASS):
+                _run_months(sources, some, verdicts, table)
     return pending
 
 
+def _run_months(
+    sources: Sources, periods: Sequence[Period], verdicts: DataFrame, table: FeatureTable
+) -> None:
+    """Stage ``periods`` together, then build and publish one after the other."""
+    with Scratch(table.spark) as scratch:
+        for period, staged in zip(periods, stored_contracts(sources, periods, scratch)):
+            groundwork = Groundwork.around(staged, sources, earlier_months(sources, table, period), period)
+            table.publish(feature_rows(sources, groundwork, verdicts), [period.month_id])
+            log.info("published month %d to %s", period.month_id, table.path)
+
+
 def restate_month(
     sources: Sources, period: Period, table: FeatureTable, report: str | None = None
 ) -> DataFrame:

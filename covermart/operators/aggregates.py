@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -78,10 +78,7 @@ class Star:
     join: Join = spread_join
 
     def aggregate(
-        self,
-        group_by: Sequence[str],
-        measures: Mapping[Measure, str],
-        deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, group_by: Sequence[str], measures: Mapping[Measure, str], groups: Census | None = None
     ) -> DataFrame:
         """Sums, minima and maxima over the joined rows, at the cost of reading each input once.
 
@@ -89,15 +86,20 @@ class Star:
         aggregated by key first, and a sum is then multiplied by the row counts of the other sides.
         A measure's value is a column of one side or an expression over the hub; its condition and
         ``group_by`` read the hub. A sum over a side that no row of the group matched is null.
-        ``deal`` may repartition the rows, by columns of the hub, just before they are grouped.
+        A census of the ``groups`` sizes the tasks that total them, and the totals stay in those tasks.
         """
         on_sides = [measure for measure in measures if measure.value in self._side_of]
         read = {self._side_of[measure.value] for measure in on_sides}
         # Every side multiplies a sum, but an extreme depends only on the side that it reads.
         summed = any(measure.function == SUM for measure in measures)
         sides = [name for name in self.sides if summed or name in read]
-        rows = deal(self._folded_rows(sides, {_partial(measure): measure for measure in on_sides}))
-        return aggregate(rows, group_by, {self._folded(measure): name for measure, name in measures.items()})
+        folded = {self._folded(measure): name for measure, name in measures.items()}
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return aggregate(rows, group_by, folded)
+
+        rows = self._folded_rows(sides, {_partial(measure): measure for measure in on_sides})
+        return groups.aggregate(rows, totals) if groups else totals(rows)
 
     @cached_property
     def _side_of(self) -> dict[str, str]:

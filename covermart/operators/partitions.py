@@ -29,6 +29,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(min(wanted, STREAMED_PARTITIONS), needed, spark.sparkContext.defaultParallelism)
 
 
+def join_size(spark: SparkSession, rows: int) -> int:
+    """The size to ``deal`` a join's inputs by. With fewer partitions than set, Spark deals them anew."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions")) * ROWS_PER_TASK
+    return max(rows, least) if rows > ROWS_PER_TASK else rows
+
+
 def deal(frame: DataFrame, rows: int, *keys: Column | str, in_order: bool = False) -> DataFrame:
     """Partition ``frame`` by ``keys`` as ``rows`` rows need: by hash, or in ranges if ``in_order``.
 

@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
-from covermart.functions.dates import has_days, valid_on
+from covermart.functions.dates import day_bits, has_days, valid_on
 from covermart.operators.copies import COPIES, collapse, join_counted
 from covermart.operators.joins import Side, spread_join, star_join
 from covermart.sources.catalog import Sources
 from covermart.sources.scratch import Scratch
 
 
-def customer_relations(sources: Sources, day: date) -> DataFrame:
+def customer_relations(sources: Sources, *days: date) -> DataFrame:
     """``customerid`` and ``party_id`` of each relation that makes a party belong to a customer."""
     return (
         sources["party_relation"]
-        .where(valid_on(day))
+        .where(valid_on(*days))
         .where(f"party_rltd_rsn_cd = {rules.CUSTOMER_RELATION}")
-        .selectExpr("party_id AS customerid", "child_party_id AS party_id")
+        .selectExpr("party_id AS customerid", "child_party_id AS party_id", *day_bits("relation", days))
     )
 
 
-def insurer_parties(sources: Sources, day: date) -> DataFrame:
+def insurer_parties(sources: Sources, *days: date) -> DataFrame:
     """The insurer's parties, once for each valid relation to a bank customer."""
     parties = sources["party"].where(f"src_syst_cd = {rules.INSURER_SYSTEM}")
-    return spread_join(customer_relations(sources, day), parties, "party_id").selectExpr(
-        "customerid", "party_id", "party_src_val", "party_subtp_cd AS typ"
+    relations = customer_relations(sources, *days)
+    return spread_join(relations, parties, "party_id").selectExpr(
+        *relations.columns, "party_src_val", "party_subtp_cd AS typ"
     )
 
 
@@ -66,28 +67,28 @@ def child_numbers(sources: Sources) -> DataFrame:
     return spread_join(links, children, "child_cont_id").select("cont_id", "cont_acct").distinct()
 
 
-def customer_holdings(sources: Sources, day: date) -> DataFrame:
+def customer_holdings(sources: Sources, *days: date) -> DataFrame:
     """``cont_id``, ``customerid`` and party subtype of each holder of any contract, with ``copies``."""
     holdings = (
         sources["party_contract"]
-        .where(valid_on(day))
+        .where(valid_on(*days))
         .where(f"party_role_cd = {rules.HOLDER_ROLE}")
-        .select("party_id", "cont_id")
+        .selectExpr("party_id", "cont_id", *day_bits("holding", days))
     )
-    customers = collapse(insurer_parties(sources, day).drop("party_src_val"))
+    customers = collapse(insurer_parties(sources, *days).drop("party_src_val"))
     return join_counted(holdings, customers, "party_id", join=spread_join).drop("party_id")
 
 
 def join_holders(
-    sources: Sources, day: date, parts: Sequence[Side] = (), scratch: Scratch | None = None
+    sources: Sources, days: Sequence[date], parts: Sequence[Side] = (), scratch: Scratch | None = None
 ) -> DataFrame:
-    """Every holder of an insurance contract on ``day``, with ``copies``, and further ``parts`` by contract.
+    """Every holder of an insurance contract on ``days``, with ``copies``, and further ``parts`` by contract.
 
     A contract goes by its children's numbers, or else by its own, normalised. One party can hold a
     large share of all contracts (the bank does), and a group policy can have any number of holders
     and children.
     """
-    return _numbered(sources, customer_holdings(sources, day), parts, scratch)
+    return _numbered(sources, customer_holdings(sources, *days), parts, scratch)
 
 
 def _numbered(
@@ -105,7 +106,7 @@ def _numbered(
 
 def holders(sources: Sources, day: date) -> DataFrame:
     """Customer, contract, feed number and party subtype of every holder on ``day``, with ``copies``."""
-    return join_holders(sources, day).select("customerid", "cont_id", "cont_acct", "typ", COPIES)
+    return join_holders(sources, [day]).select("customerid", "cont_id", "cont_acct", "typ", COPIES)
 
 
 def number_owners(sources: Sources, day: date) -> DataFrame:

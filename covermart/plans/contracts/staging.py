@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covermart import rules
+from covermart.functions.dates import DAY_BITS
 from covermart.operators.copies import COPIES
 from covermart.operators.joins import Side
 from covermart.period import Period
@@ -31,6 +33,8 @@ STAGING_SOURCES = (
     "product",
     "status_type",
 )
+# The staged columns that no later step reads.
+UNREAD_COLUMNS = ("status", "dt_first_payment", "typ")
 
 
 def stage_contracts(sources: Sources, period: Period, scratch: Scratch | None = None) -> DataFrame:
@@ -40,16 +44,25 @@ def stage_contracts(sources: Sources, period: Period, scratch: Scratch | None =
     contracts whose status or end dates from before the horizon are left out. A cancel date is kept
     only if it precedes both the as-of date and the contract's end.
     """
+    return _as_of(_combined(sources, [period.as_of], scratch), period)
+
+
+def _combined(sources: Sources, days: Sequence[date], scratch: Scratch | None) -> DataFrame:
+    """Each combination of a contract's holders and versions that are valid on any of ``days``."""
     sources.validate(STAGING_SOURCES)
-    day = period.as_of
     parts = [
-        Side(versions.terms_on(sources, day)),
-        Side(versions.products_on(sources, day)),
-        Side(versions.statuses_on(sources, day).drop("cont_stat_type_cd")),
+        Side(versions.terms_on(sources, *days)),
+        Side(versions.products_on(sources, *days)),
+        Side(versions.statuses_on(sources, *days).drop("cont_stat_type_cd")),
         Side(versions.recorded_cancellations(sources), "left"),
-        *(Side(measures, "left", unique=True) for measures in versions.measures_on(sources, day)),
+        *(Side(measures, "left", unique=True) for measures in versions.measures_on(sources, *days)),
     ]
-    combined = join_holders(sources, day, parts, scratch)
+    return join_holders(sources, days, parts, scratch)
+
+
+def _as_of(combined: DataFrame, period: Period) -> DataFrame:
+    """The staged contracts, from the combinations that are valid on the as-of date."""
+    day = period.as_of
     before_horizon = f"least(status_start, dt_end_ins) < DATE'{period.horizon}'"
     remembered = combined.where(f"NOT (status <=> '{rules.CANCELLED_STATUS}' AND {before_horizon})")
     return remembered.selectExpr(
@@ -75,7 +88,30 @@ def stage_contracts(sources: Sources, period: Period, scratch: Scratch | None =
 
 def core_contracts(sources: Sources, period: Period, scratch: Scratch | None = None) -> DataFrame:
     """The staged contracts without the columns that no later step reads: what is worth storing."""
-    return stage_contracts(sources, period, scratch).drop("status", "dt_first_payment", "typ")
+    return stage_contracts(sources, period, scratch).drop(*UNREAD_COLUMNS)
+
+
+def stored_contracts(sources: Sources, periods: Sequence[Period], scratch: Scratch) -> list[DataFrame]:
+    """The stored ``core_contracts`` of each of a few periods, from one pass over the warehouse.
+
+    A version that lasts through several periods is joined once. Versions that share no as-of date are
+    combined before they are dropped, so the periods should be few.
+    """
+    days = sorted({period.as_of for period in periods})
+    if len(days) == 1:
+        return [scratch.store(core_contracts(sources, period, scratch), "staged") for period in periods]
+    combined = _combined(sources, days, scratch)
+    bits = [name for name in combined.columns if name.startswith(DAY_BITS)]
+    shared = combined.selectExpr("*", f"{' & '.join(bits)} AS days").where("days != 0")
+    stored = scratch.store(shared.drop(*bits), "staged")
+
+    def staged(period: Period) -> DataFrame:
+        measures = rules.AMOUNT_MEASURES | rules.DATE_MEASURES
+        values = {name: F.col(versions.measure_column(name, period.as_of, days)) for name in measures}
+        valid = stored.where(f"getbit(days, {days.index(period.as_of)}) = 1").withColumns(values)
+        return _as_of(valid, period).drop(*UNREAD_COLUMNS)
+
+    return list(map(staged, periods))
 
 
 def in_force(day: date) -> Column:

@@ -1,79 +1,105 @@
-"""Point-in-time reads of the versioned contract sources, one aspect of a contract each."""
+"""Point-in-time reads of the versioned contract sources, one aspect of a contract each.
+
+A read for several days has the versions valid on any of them, and says in ``day_bits`` on which.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from covermart import rules
-from covermart.functions.dates import valid_on
+from covermart.functions.dates import day_bits, holds_on, valid_on
 from covermart.functions.flags import is_one_of
-from covermart.operators.copies import COPIES, join_counted
+from covermart.operators.copies import join_counted
 from covermart.operators.reshape import pivoted
 from covermart.sources.catalog import Sources
 
 
-def terms_on(sources: Sources, day: date) -> DataFrame:
+def terms_on(sources: Sources, *days: date) -> DataFrame:
     """Signing, start and end date of each valid version of a contract's terms."""
     return (
         sources["contract_terms"]
-        .where(valid_on(day))
+        .where(valid_on(*days))
         .selectExpr(
             "cont_id",
             "cont_gen_sign_dt AS dt_negotiated_ins",
             "cont_gen_open_dt AS dt_start_ins",
             "cont_gen_matur_dt AS dt_end_ins",
+            *day_bits("terms", days),
         )
     )
 
 
-def products_on(sources: Sources, day: date) -> DataFrame:
+def products_on(sources: Sources, *days: date) -> DataFrame:
     """The insurer's product code of each valid product link, with ``copies``."""
     codes = sources["product"].where(f"src_syst_cd = {rules.INSURER_SYSTEM}")
-    links = sources["contract_product"].where(valid_on(day))
+    valid = sources["contract_product"].where(valid_on(*days))
+    links = valid.selectExpr("cont_id", "prod_id", *day_bits("product", days))
     coded = join_counted(links, sources.lookup(codes.select("prod_id", "prod_src_val")), "prod_id")
-    return coded.select("cont_id", "prod_src_val", COPIES)
+    return coded.drop("prod_id")
 
 
-def status_types_on(sources: Sources, day: date) -> DataFrame:
+def status_types_on(sources: Sources, *days: date) -> DataFrame:
     """The valid status descriptions. One is ``active`` unless it is a closed status or unknown."""
     closed = is_one_of("cont_stat_type_ds", rules.CLOSED_STATUSES)
     return (
         sources["status_type"]
-        .where(valid_on(day))
-        .selectExpr("cont_stat_type_cd", "cont_stat_type_ds AS status", f"IF(NOT {closed}, 1, 0) AS active")
+        .where(valid_on(*days))
+        .selectExpr(
+            "cont_stat_type_cd",
+            "cont_stat_type_ds AS status",
+            f"IF(NOT {closed}, 1, 0) AS active",
+            *day_bits("status_type", days),
+        )
     )
 
 
-def statuses_on(sources: Sources, day: date) -> DataFrame:
+def statuses_on(sources: Sources, *days: date) -> DataFrame:
     """Each valid contract status with its description and open flag, with ``copies``."""
-    versions = sources["contract_status"].where(valid_on(day))
-    described = join_counted(versions, sources.lookup(status_types_on(sources, day)), "cont_stat_type_cd")
-    return described.selectExpr(
-        "cont_id", "cont_stat_type_cd", "start_dt AS status_start", "status", "active", COPIES
+    versions = (
+        sources["contract_status"]
+        .where(valid_on(*days))
+        .selectExpr("cont_id", "cont_stat_type_cd", "start_dt AS status_start", *day_bits("status", days))
     )
+    described = join_counted(versions, sources.lookup(status_types_on(sources, *days)), "cont_stat_type_cd")
+    return described.selectExpr("cont_id", "* EXCEPT (cont_id)")
 
 
-def measures_on(sources: Sources, day: date) -> list[DataFrame]:
+def measures_on(sources: Sources, *days: date) -> list[DataFrame]:
     """Amounts, and dates, each as one row per contract with the largest valid value of every measure.
 
     The two are kept apart so that Spark can skip a whole source when none of its columns is read.
+    For several days, each measure has a column for each, named by ``measure_column``.
     """
+
+    def largest(value: str, codes: Mapping[str, int]) -> Iterator[Column]:
+        for day in days:
+            named = {measure_column(name, day, days): code for name, code in codes.items()}
+            valid = f"IF({holds_on(day)}, {value}, NULL)" if len(days) > 1 else value
+            yield from pivoted("max", valid, "meas_cd", named)
+
     postings = [
         ("contract_value", "cont_val_am", rules.AMOUNT_MEASURES),
         ("contract_date_history", "cont_dt_hist_dt", rules.DATE_MEASURES),
     ]
     return [
         sources[name]
-        .where(valid_on(day))
+        .where(valid_on(*days))
         .where(is_one_of("meas_cd", codes.values()))
         .groupBy("cont_id")
-        .agg(*pivoted("max", value, "meas_cd", codes))
+        .agg(*largest(value, codes))
         for name, value, codes in postings
     ]
 
 
+def measure_column(name: str, day: date, days: Sequence[date]) -> str:
+    """The column in which ``measures_on`` gives a measure's value on one of its ``days``."""
+    return f"{name}_{day:%Y%m%d}" if len(days) > 1 else name
+
+
 def premium_versions(sources: Sources) -> DataFrame:
     """Every version of every contract's annual premium."""
     return (

@@ -65,10 +65,18 @@ def derive_terms(reconciled: DataFrame, period: Period) -> DataFrame:
 
 
 def policy_variants(
-    sources: Sources, staged: DataFrame, period: Period, join: Join = spread_join
+    sources: Sources,
+    staged: DataFrame,
+    period: Period,
+    join: Join = spread_join,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct combinations of terms and product line of each started policy."""
-    verdicts = feed_verdicts(cancellation_reports(sources))
+    """The distinct combinations of terms and product line of each started policy.
+
+    The feeds' ``verdicts`` are the same for every period, so a caller with several may bring them along.
+    """
+    if verdicts is None:
+        verdicts = feed_verdicts(cancellation_reports(sources))
     terms = derive_terms(apply_verdicts(staged, verdicts, period.as_of, join), period)
     return (
         with_lines(terms.drop("cont_id", COPIES), sources)
@@ -97,14 +105,16 @@ def _detail_rows(sources: Sources, period: Period) -> dict[str, DataFrame]:
     return {name: by_number(rows) for name, rows in kinds.items()}
 
 
-def policy_star(sources: Sources, staged: DataFrame, period: Period) -> Star:
+def policy_star(
+    sources: Sources, staged: DataFrame, period: Period, verdicts: DataFrame | None = None
+) -> Star:
     """The started policies and the details that multiply them, to be totalled in tasks sized by rows.
 
     ``staged`` is read more than once, so it should be stored.
     """
     join = sized_join(Census.of(staged, ["cont_acct"]))
     return Star(
-        policy_variants(sources, staged, period, join),
+        policy_variants(sources, staged, period, join, verdicts),
         _detail_rows(sources, period),
         "cont_acct",
         fact_defaults(period),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from covermart.operators.aggregates import Feature
 from covermart.period import Period
-from covermart.plans.contracts.staging import core_contracts
+from covermart.plans.contracts.staging import core_contracts, stored_contracts
 from covermart.plans.features import history, layout
 from covermart.plans.features.current import compute_current
 from covermart.plans.features.definitions import current_features
@@ -31,7 +31,12 @@ class Groundwork:
     @classmethod
     def prepare(cls, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> Groundwork:
         """Stage and store the contracts, which have several readers, and plan the other parts."""
-        staged = scratch.store(core_contracts(sources, period, scratch), "staged")
+        (staged,) = stored_contracts(sources, [period], scratch)
+        return cls.around(staged, sources, earlier, period)
+
+    @classmethod
+    def around(cls, staged: DataFrame, sources: Sources, earlier: DataFrame, period: Period) -> Groundwork:
+        """Plan the other parts around contracts that are ``staged`` and stored already."""
         summary = history.summarize_history(earlier, _history_features(period))
         return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
 
@@ -41,12 +46,12 @@ class Groundwork:
         return Groundwork(self.period, self.staged, summary, roles)
 
 
-def feature_rows(sources: Sources, groundwork: Groundwork) -> DataFrame:
+def feature_rows(sources: Sources, groundwork: Groundwork, verdicts: DataFrame | None = None) -> DataFrame:
     """The month's rows of the feature table: two keys and 139 features for every customer."""
     period = groundwork.period
     features = list(current_features(period).values())
     beside = [groundwork.roles, groundwork.history_summary]
-    rows = compute_current(sources, groundwork.staged, period, features, beside)
+    rows = compute_current(sources, groundwork.staged, period, features, beside, verdicts)
     formulas = history.history_formulas(_history_features(period)) | ROLE_FORMULAS
     columns = (formulas.get(name, name) for name in layout.FEATURES)
     return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *columns)

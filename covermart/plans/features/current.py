@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from covermart.operators.aggregates import DISTINCT, SUM, Feature, Star, aggregate, name_measures
 from covermart.operators.copies import COPIES, collapse
-from covermart.operators.partitions import Census, deal
+from covermart.operators.partitions import Census, deal, join_size
 from covermart.operators.reshape import union_all
 from covermart.period import Period
 from covermart.plans.facts import details, policies
@@ -34,6 +33,7 @@ def compute_current(
     period: Period,
     features: Sequence[Feature],
     beside: Sequence[DataFrame] = (),
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """``customerid`` and ``features`` for every customer of the month, with or without contracts.
 
@@ -44,14 +44,12 @@ def compute_current(
     The columns of the frames ``beside``, which have one row per customer at most, are passed along.
     They are joined first, so that the wide row of features goes through a single join.
 
-    ``staged`` is read several times, so it should be stored. Its size sets the number of tasks.
+    ``staged`` is read several times, so it should be stored. Its size sets the number of tasks. The
+    task that totals a customer's policies also joins the totals, so the wide row is never shuffled.
     """
-    census = Census.of(staged, ["customerid"])
-    size = census.rows * POLICY_WEIGHT
-
-    def by_customer(rows: DataFrame) -> DataFrame:
-        """A customer's policies share a task, and so one row of totals, unless there are very many."""
-        return deal(rows, size, "customerid", F.when(census.is_crowded(), F.hash(*rows.columns)))
+    owners = sources["card"].where(f"month_id = {period.month_id}").selectExpr("account_owner AS customerid")
+    census = Census.of(staged.select("customerid").union(owners), ["customerid"])
+    size = join_size(staged.sparkSession, census.rows * POLICY_WEIGHT)
 
     names = name_measures(features, "current")
     distinct_counts = {measure: name for measure, name in names.items() if measure.function == DISTINCT}
@@ -65,8 +63,12 @@ def compute_current(
         held = union_all(part.select(columns) for part in (policies.started(staged, period.as_of), cards))
         blocks.append(aggregate(held, ["customerid"], distinct_counts))
     if others:
-        facts = _fact_star(sources, staged, cards, period, {measure.value for measure in others})
-        blocks.append(facts.aggregate(["customerid"], others, by_customer))
+        read = {measure.value for measure in others}
+        covers = price_covers(cards, sources, staged, period) if PRICE in read else cards
+        star = policies.policy_star(sources, staged, period, verdicts)
+        facts = replace(star, sides=_fact_sides(sources, star, period, read), extras=[covers])
+        totals = facts.aggregate(["customerid"], others, replace(census, rows=size))
+        blocks.append(totals.hint("shuffle_hash"))
 
     rows = deal(month_customers(sources, period), size, "customerid")
     for block in blocks:
@@ -76,16 +78,13 @@ def compute_current(
     return rows.selectExpr("customerid", *(feature.sql(values) for feature in features), *passed_along)
 
 
-def _fact_star(sources: Sources, staged: DataFrame, cards: DataFrame, period: Period, read: set[str]) -> Star:
-    """The fact table in its parts. Parts that multiply no row are left out unless they are ``read``."""
-    if PRICE in read:
-        cards = price_covers(cards, sources, staged, period)
+def _fact_sides(sources: Sources, star: Star, period: Period, read: set[str]) -> dict[str, DataFrame]:
+    """The details of the fact table. Those that multiply no row are left out unless they are ``read``."""
     single = {
         "insured": details.count_insured(sources, period.as_of.year),
         "areas": details.areas_by_group(sources),
     }
     sides = {name: policies.by_number(side) for name, side in single.items() if read & set(side.columns)}
-    star = policies.policy_star(sources, staged, period)
     for name, side in star.sides.items():
         sides[name] = side.selectExpr("*", *DERIVED_DETAILS.get(name, []))
-    return replace(star, sides=sides, extras=[cards])
+    return sides

@@ -1,15 +1,18 @@
 """Publishing: what reruns, failures, restarts and restatements leave in the tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
 from covermart.jobs import monthly, queries
 from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
+from covermart.operators.copies import collapse
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 from covermart.plans.audits.queries import join_key_investigation, stale_customer_months
+from covermart.plans.contracts import reconciliation, staging
 from covermart.plans.facts.layout import FACT_COLUMNS
 from covermart.plans.facts.queries import contract_facts
 from covermart.plans.features import layout
@@ -17,6 +20,7 @@ from covermart.plans.identity.queries import assured_links_direct
 from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
 from covermart.sources.schemas import STORED_FEATURES
+from covermart.sources.scratch import Scratch
 from tests.support import Tables, assert_matches_sql, bag, database, frame
 
 
@@ -91,6 +95,21 @@ def test_a_stopped_backfill_skips_finished_months_and_redoes_the_unfinished_one(
     assert_matches_sql(table.read(table.months()), BACKFILLED_MONTHS_SQL, tangled)
 
 
+def test_a_backfill_joins_the_warehouse_and_settles_the_feeds_once(spark, table, tmp_path, monkeypatch):
+    joins, verdicts = Mock(wraps=staging.join_holders), Mock(wraps=reconciliation._verdicts)
+    monkeypatch.setattr(staging, "join_holders", joins)
+    monkeypatch.setattr(reconciliation, "_verdicts", verdicts)
+    monthly.backfill(Sources.from_folder(spark, Tables().write(tmp_path / "sources")), 202504, 202505, table)
+    assert table.months() == [202504, 202505] and joins.call_count == verdicts.call_count == 1
+
+
+def test_months_staged_together_are_the_months_staged_alone(spark, tangled):
+    sources = Sources.from_folder(spark, tangled)
+    periods = [DEFAULT_PERIOD.shifted(months) for months in (0, -3, 1)]
+    for period, staged in zip(periods, staging.stored_contracts(sources, periods, Scratch(spark))):
+        assert bag(collapse(staged)) == bag(collapse(staging.core_contracts(sources, period))) != {}
+
+
 def test_a_run_over_an_unfinished_month_stops_unless_the_source_holds_that_month(spark, tangled, table):
     sources = Sources.from_folder(spark, tangled)
     sources = sources.replace(history=sources["history"].where("month_id < 202504"))

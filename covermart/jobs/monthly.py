@@ -9,12 +9,19 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covermart.operators.partitions import deal
 from covermart.operators.reshape import changed_values
 from covermart.period import HORIZON_YEARS, Period, month_end, month_span
 from covermart.plans.contracts.reconciliation import cancellation_reports, feed_verdicts
 from covermart.plans.contracts.staging import stored_contracts
 from covermart.plans.features import layout
-from covermart.plans.features.assembly import Groundwork, build_features, feature_rows
+from covermart.plans.features.assembly import (
+    Groundwork,
+    build_features,
+    feature_rows,
+    feature_rows_of,
+    holders_of,
+)
 from covermart.plans.features.history import YEAR, without_copies
 from covermart.sources.catalog import Sources, conform
 from covermart.sources.feature_table import FeatureTable
@@ -25,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # Ratios and means that differ by no more than this are not reported as restated.
 RESTATEMENT_TOLERANCE = 1e-6
+# Published rows are wide, so each counts as this many rows when tasks are sized.
+PUBLISHED_WEIGHT = 4
 
 # A backfill stages this many months in one pass over the warehouse.
 MONTHS_PER_PASS = 3
@@ -116,22 +125,32 @@ def restate_month(
 
     The result has a row per customer and changed feature, with ``old_value`` and ``new_value``, and
     is also added to ``report``, if given, as a new ``run``. If the month has not been published, the
-    version that its month-end run would have seen is published first. A month that was loaded from the
-    history source is compared on the features that it stores. Later months keep the history that they
-    were built on until a backfill rebuilds them.
+    version that its month-end run would have seen is published first; the two then differ by the late
+    feed rows alone, so only the holders of those rows' numbers are totalled again. A month that was
+    loaded from the history source is compared on the features that it stores. Later months keep the
+    history that they were built on until a backfill rebuilds them.
     """
     sources.validate()
     month = [period.month_id]
     with Scratch(table.spark) as scratch:
         groundwork = Groundwork.prepare(sources, earlier_months(sources, table, period), period, scratch)
-        if period.month_id not in table.months():
+        if period.month_id in table.months():
+            restated = scratch.store(feature_rows(sources, groundwork), "restated")
+            size = restated.count() * PUBLISHED_WEIGHT
+            outdated, replacement = table.read(month), restated
+        else:
             groundwork = groundwork.stored(scratch)
             table.publish(feature_rows(sources.arrived_by(period.as_of), groundwork), month)
-        restated = scratch.store(feature_rows(sources, groundwork), "restated")
-        published = table.read(month)
-        stored = [name for name in layout.FEATURES if name in published.columns]
-        changes = changed_values(published, restated, "customerid", stored, RESTATEMENT_TOLERANCE)
+            customers = holders_of(sources.late_numbers(period.as_of), groundwork, scratch)
+            restated = scratch.store(feature_rows_of(customers, sources, groundwork, scratch), "restated")
+            size = table.read(month).count() * PUBLISHED_WEIGHT + customers.count()
+            published, listed = (deal(rows, size, "customerid") for rows in (table.read(month), customers))
+            outdated = published.join(listed.hint("shuffle_hash"), "customerid", "left_semi")
+            standing = published.join(listed.hint("shuffle_hash"), "customerid", "left_anti")
+            replacement = restated.unionByName(standing)
+        stored = [name for name in layout.FEATURES if name in outdated.columns]
+        changes = changed_values(outdated, restated, "customerid", stored, RESTATEMENT_TOLERANCE, size)
         # The report reads the old month, so it is stored before that month is replaced.
         changes = store_run(changes.withColumnRenamed("column", "feature"), "changes", report)
-        table.publish(restated, month)
+        table.publish(replacement, month)
     return changes

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.flags import is_one_of
+from covermart.operators.partitions import deal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,12 +51,13 @@ def totals_by_label(rows: DataFrame, label: str, labels: Iterable[str], **counts
 
 
 def changed_values(
-    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], tolerance: float
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], tolerance: float, size: int = 0
 ) -> DataFrame:
     """``key``, ``column``, ``old_value`` and ``new_value`` of each number that differs between two tables.
 
     Both have one row per key; a key that only one has shows nulls on the other side. Doubles must
     differ by more than ``tolerance``. Other types are compared exactly, before they become doubles.
+    The comparison gets tasks for ``size`` rows.
     """
     types = dict(new.dtypes)
 
@@ -68,7 +70,7 @@ def changed_values(
         return f"IF({differs}, {entry}, NULL)"
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(key, f"struct({', '.join(columns)}) AS {name}")
+        return deal(rows.selectExpr(key, f"struct({', '.join(columns)}) AS {name}"), size, key)
 
     return (
         packed(old, "old")

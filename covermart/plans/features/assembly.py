@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from covermart.operators.aggregates import Feature
+from covermart.operators.joins import spread_join
+from covermart.operators.partitions import reduce_by
 from covermart.period import Period
 from covermart.plans.contracts.staging import core_contracts, stored_contracts
 from covermart.plans.features import history, layout
@@ -52,6 +54,39 @@ def feature_rows(sources: Sources, groundwork: Groundwork, verdicts: DataFrame |
     features = list(current_features(period).values())
     beside = [groundwork.roles, groundwork.history_summary]
     rows = compute_current(sources, groundwork.staged, period, features, beside, verdicts)
+    return _table_rows(rows, period)
+
+
+def holders_of(numbers: DataFrame, groundwork: Groundwork, scratch: Scratch) -> DataFrame:
+    """The stored, distinct ``customerid`` of all whose features a feed row with these ``cpz`` can change."""
+    held = spread_join(groundwork.staged, numbers.selectExpr("cpz AS cont_acct").distinct(), "cont_acct")
+    holders = scratch.store(held.select("customerid"), "holders")
+    return scratch.store(reduce_by(holders, ["customerid"], lambda rows: rows.distinct()), "customers")
+
+
+def feature_rows_of(
+    customers: DataFrame, sources: Sources, groundwork: Groundwork, scratch: Scratch
+) -> DataFrame:
+    """The ``feature_rows`` of some ``customers``, without totalling the policies of the others."""
+
+    def theirs(rows: DataFrame, column: str = "customerid") -> DataFrame:
+        return spread_join(rows, customers.toDF(column), column, "left_semi")
+
+    period = groundwork.period
+    base, cards = theirs(sources["customer_base"]), theirs(sources["card"], "account_owner")
+    rows = compute_current(
+        sources.replace(customer_base=base, card=cards),
+        scratch.store(theirs(groundwork.staged), "staged"),
+        period,
+        list(current_features(period).values()),
+        [theirs(groundwork.roles), theirs(groundwork.history_summary)],
+        price_pool=groundwork.staged,
+    )
+    return _table_rows(rows, period)
+
+
+def _table_rows(rows: DataFrame, period: Period) -> DataFrame:
+    """The table's columns, from the current features with the roles and the history summary beside them."""
     formulas = history.history_formulas(_history_features(period)) | ROLE_FORMULAS
     columns = (formulas.get(name, name) for name in layout.FEATURES)
     return rows.selectExpr(f"{period.month_id} AS month_id", "customerid", *columns)

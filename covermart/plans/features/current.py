@@ -34,6 +34,7 @@ def compute_current(
     features: Sequence[Feature],
     beside: Sequence[DataFrame] = (),
     verdicts: DataFrame | None = None,
+    price_pool: DataFrame | None = None,
 ) -> DataFrame:
     """``customerid`` and ``features`` for every customer of the month, with or without contracts.
 
@@ -46,6 +47,9 @@ def compute_current(
 
     ``staged`` is read several times, so it should be stored. Its size sets the number of tasks. The
     task that totals a customer's policies also joins the totals, so the wide row is never shuffled.
+
+    Card covers are priced from everybody's contracts. If ``staged`` has only those of some customers,
+    ``price_pool`` must have them all.
     """
     owners = sources["card"].where(f"month_id = {period.month_id}").selectExpr("account_owner AS customerid")
     census = Census.of(staged.select("customerid").union(owners), ["customerid"])
@@ -64,7 +68,8 @@ def compute_current(
         blocks.append(aggregate(held, ["customerid"], distinct_counts))
     if others:
         read = {measure.value for measure in others}
-        covers = price_covers(cards, sources, staged, period) if PRICE in read else cards
+        pool = staged if price_pool is None else price_pool
+        covers = price_covers(cards, sources, pool, period) if PRICE in read else cards
         star = policies.policy_star(sources, staged, period, verdicts)
         facts = replace(star, sides=_fact_sides(sources, star, period, read), extras=[covers])
         totals = facts.aggregate(["customerid"], others, replace(census, rows=size))

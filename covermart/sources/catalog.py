@@ -19,6 +19,7 @@ from covermart.operators.reshape import union_all
 from covermart.protection.tokens import ClearText, Tokenizer
 from covermart.sources.schemas import (
     CODE_BOOK,
+    DATED_FEEDS,
     SCHEMAS,
     SOURCE_COLUMN,
     SOURCES_BY_TABLE,
@@ -132,8 +133,12 @@ class Sources:
 
     def arrived_by(self, day: date) -> Sources:
         """These sources without the feed rows that were loaded after ``day``."""
-        dated = (name for name, schema in SCHEMAS.items() if "load_dt" in schema.columns)
-        return self.replace(**{name: self[name].where(f"load_dt <= DATE'{day}'") for name in dated})
+        return self.replace(**{name: self[name].where(f"load_dt <= DATE'{day}'") for name in DATED_FEEDS})
+
+    def late_numbers(self, day: date) -> DataFrame:
+        """The ``cpz`` of every feed row that ``arrived_by`` leaves out."""
+        rows = self.stack(DATED_FEEDS, ["cpz", "load_dt"])
+        return rows.where(f"load_dt > DATE'{day}' OR load_dt IS NULL").select("cpz")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._bound:

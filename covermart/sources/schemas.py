@@ -165,6 +165,8 @@ SOURCES_BY_TABLE = {table: tuple(sources) for table, sources in _COLUMNS_BY_TABL
 CODE_BOOK = SOURCES_BY_TABLE["code_book"]
 # What the insurer delivers. Feeds know a contract by its number, cpz, not by its warehouse id.
 FEEDS = tuple(name for name, schema in SCHEMAS.items() if "cpz" in schema.columns)
+# The feeds that say when each row was loaded, and whose rows can so be late for a month.
+DATED_FEEDS = tuple(name for name in FEEDS if "load_dt" in SCHEMAS[name].columns)
 
 
 def source_columns(names: Iterable[str]) -> dict[str, str]:

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from covermart import rules
 from covermart.jobs import monthly, queries
 from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
 from covermart.operators.copies import collapse
@@ -15,7 +16,7 @@ from covermart.plans.audits.queries import join_key_investigation, stale_custome
 from covermart.plans.contracts import reconciliation, staging
 from covermart.plans.facts.layout import FACT_COLUMNS
 from covermart.plans.facts.queries import contract_facts
-from covermart.plans.features import layout
+from covermart.plans.features import assembly, layout
 from covermart.plans.identity.queries import assured_links_direct
 from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
@@ -133,6 +134,37 @@ def test_a_restatement_replaces_one_month_and_a_second_finds_nothing(spark, tang
     assert files_of(table, 202503) == untouched
 
 
+def test_late_rows_have_only_their_holders_totalled_again(spark, table, tmp_path, monkeypatch):
+    tables = Tables()
+    tables.product(411, 3200, 3220)
+    tables.add("product", prod_id=7, prod_src_val=rules.CARD_PRODUCT, src_syst_cd=790)
+    tables.add("status_type", cont_stat_type_cd=1, cont_stat_type_ds="In force")
+    for customer in (1, 2):
+        tables.add("customer_base", customerid=customer, month_id=202504)
+    late = {"d_tlac_upom": "20250405", "load_dt": "2025-05-02"}
+    tables.add("reminder", cpz=tables.policy(1, 411), dlzne_poistne=9, **late)
+    # The first customer's card cover takes its price from the second customer's policy.
+    tables.policy(2, 7, start="2025-04-10", instalment=5)
+    tables.add("product", prod_id=31, prod_type_cd=16)
+    tables.add("product_name", prod_id=31, prod_nm_cz="Standard")
+    tables.add("product_hierarchy", prod_id=31, child_prod_id=31)
+    tables.add("card", card_id=1, month_id=202504, account_owner=1)
+    tables.add("card_service", card_id=1, prod_id=31)
+    totalled, compute = [], assembly.compute_current
+
+    def recording_compute(sources, staged, *arguments, **options):
+        totalled.append({row.customerid for row in staged.collect()})
+        return compute(sources, staged, *arguments, **options)
+
+    monkeypatch.setattr(assembly, "compute_current", recording_compute)
+    sources = Sources.from_folder(spark, tables.write(tmp_path / "sources"))
+    assert (1, "sum_owed_ins_m", 0, 9) in bag(monthly.restate_month(sources, DEFAULT_PERIOD, table))
+    published = table.read([202504])
+    assert totalled == [{1, 2}, {1}] and published.columns == [*layout.KEY_COLUMNS, *layout.FEATURES]
+    amounts = published.select("customerid", "sum_payment_year_ins", "sum_owed_ins_m")
+    assert bag(amounts) == {(1, 105, 9): 1, (2, 100, 0): 1}
+
+
 def test_every_customer_that_a_restatement_changes_is_listed_as_stale(spark, medium):
     restated = database(medium).sql(f"SELECT DISTINCT customerid FROM ({RESTATED_VALUES_SQL})").fetchall()
     stale = bag(stale_customer_months(spark, medium, 202504, 202504).select("customerid"))

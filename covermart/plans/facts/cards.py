@@ -54,9 +54,10 @@ def card_covers(sources: Sources, period: Period) -> DataFrame:
     cards = sources["card"].where(f"month_id = {period.month_id}")
     services = service_spans(sources, period.as_of).where(valid_on(period.as_of))
     flagged = services.select("*", *label_flags("prod_nm_cz", rules.TIER_FLAGS))
-    covers = spread_join(cards, flagged, "card_id").selectExpr(
+    covers = spread_join(cards, flagged, "card_id")
+    return covers.withColumn("cont_acct", sources.numbers.constant(rules.CARD_NUMBER)).selectExpr(
         "account_owner AS customerid",
-        f"'{rules.CARD_NUMBER}' AS cont_acct",
+        "cont_acct",
         f"'{rules.CARD_PRODUCT}' AS prod_src_val",
         "1 AS active",
         "1 AS i_nonlife_ins",
@@ -68,7 +69,6 @@ def card_covers(sources: Sources, period: Period) -> DataFrame:
         "prod_nm_cz AS tier",
         "prod_id_card",
     )
-    return sources.numbers.protect(covers, "cont_acct")
 
 
 def price_covers(covers: DataFrame, sources: Sources, staged: DataFrame, period: Period) -> DataFrame:

@@ -26,6 +26,9 @@ HMAC_BLOCK, HMAC_INNER_PAD, HMAC_OUTER_PAD = 64, 0x36, 0x5C
 class ClearText:
     """Takes the place of a ``Tokenizer`` where values are stored as they are."""
 
+    def constant(self, value: str) -> Column:
+        return F.lit(value)
+
     def protect(self, frame: DataFrame, column: str) -> DataFrame:
         return frame
 
@@ -56,9 +59,13 @@ class Tokenizer:
         }
         self._keys = spark.createDataFrame(pa.Table.from_pylist([keys]))
 
+    def constant(self, value: str) -> Column:
+        """The token of a fixed value, computed once and not for every row. Query plans show the value."""
+        return self._keys.select(_token(F.lit(value), F.col).alias("token")).scalar()
+
     def protect(self, frame: DataFrame, column: str) -> DataFrame:
         """Replace a text column by its tokens. Null stays null."""
-        return frame.withColumn(column, self._token(F.col(column)))
+        return frame.withColumn(column, _token(F.col(column), self._key))
 
     def unprotect(self, frame: DataFrame, column: str) -> DataFrame:
         """Replace a column of tokens by the clear values. A token of another secret fails the job."""
@@ -70,22 +77,23 @@ class Tokenizer:
         return (
             frame.withColumn("_clear", self._value(F.col(column)))
             .withColumn("_changed", change(clear))
-            .withColumn(column, F.when(changed == clear, F.col(column)).otherwise(self._token(changed)))
+            .withColumn(column, F.when(changed == clear, F.col(column)).otherwise(_token(changed, self._key)))
             .drop("_clear", "_changed")
         )
 
     def _key(self, name: str) -> Column:
         return self._keys.select(name).scalar()
 
-    def _token(self, value: Column) -> Column:
-        def sha256(key: str, message: Column) -> Column:
-            return F.unhex(F.sha2(F.concat(self._key(key), message), 256))
-
-        plain = value.cast("binary")
-        nonce = F.substring(sha256("outer", sha256("inner", plain)), 1, NONCE_BYTES)
-        sealed = F.aes_encrypt(plain, self._key("cipher"), F.lit("GCM"), F.lit("DEFAULT"), nonce)
-        # Whether Spark breaks long base64 text into lines is a session setting; tokens must not vary.
-        return F.replace(F.base64(sealed), F.lit("\r\n"))
-
     def _value(self, token: Column) -> Column:
         return F.aes_decrypt(F.unbase64(token), self._key("cipher"), F.lit("GCM")).cast("string")
+
+
+def _token(value: Column, key: Callable[[str], Column]) -> Column:
+    def sha256(name: str, message: Column) -> Column:
+        return F.unhex(F.sha2(F.concat(key(name), message), 256))
+
+    plain = value.cast("binary")
+    nonce = F.substring(sha256("outer", sha256("inner", plain)), 1, NONCE_BYTES)
+    sealed = F.aes_encrypt(plain, key("cipher"), F.lit("GCM"), F.lit("DEFAULT"), nonce)
+    # Whether Spark breaks long base64 text into lines is a session setting; tokens must not vary.
+    return F.replace(F.base64(sealed), F.lit("\r\n"))

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from covermart.jobs.monthly import run_month
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
+from covermart.plans.facts.cards import card_covers
 from covermart.protection import numbers, tokens
 from covermart.protection.tokens import Tokenizer
 from covermart.registry import QUERIES
@@ -18,7 +19,7 @@ from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
 from covermart.sources.schemas import FEEDS
 from covermart.sources.scratch import store
-from tests.support import Tables, assert_matches_sql, bag, database, frame
+from tests.support import Tables, assert_matches_sql, bag, database, frame, physical_plan
 
 SECRET = "a made-up test secret"
 VALUES = ["0123456789", "123456789", "123456789 ", "", "čísło", "čís", "9" * 500, "a\0b", None]
@@ -127,6 +128,13 @@ def test_a_card_shares_its_stand_in_number_with_a_policy_under_protection_too(sp
     assert (features.c_active_ins, features.c_total_ins) == (2, 1)
 
 
+def test_the_stand_in_number_of_cards_is_not_encrypted_row_by_row(spark, tokenizer, tangled):
+    clear = Sources.from_folder(spark, tangled)
+    covers = card_covers(clear.protected_by(tokenizer), DEFAULT_PERIOD)
+    assert "aesencrypt" not in physical_plan(covers).lower()
+    assert bag(covers) == bag(tokenizer.protect(card_covers(clear, DEFAULT_PERIOD), "cont_acct")) != {}
+
+
 @pytest.mark.parametrize("name", ["join_key_investigation", "key_format_profile", "normalization_impact"])
 def test_audits_of_number_formats_count_the_same_on_tokens(spark, tokenizer, tangled, name):
     sources = protected_sources(spark, tokenizer, tangled).protected_by(tokenizer)

@@ -139,7 +139,7 @@ def restate_month(
             size = restated.count() * PUBLISHED_WEIGHT
             outdated, replacement = table.read(month), restated
         else:
-            groundwork = groundwork.stored(scratch)
+            groundwork = groundwork.stored(sources, scratch)
             table.publish(feature_rows(sources.arrived_by(period.as_of), groundwork), month)
             customers = holders_of(sources.late_numbers(period.as_of), groundwork, scratch)
             restated = scratch.store(feature_rows_of(customers, sources, groundwork, scratch), "restated")

@@ -43,13 +43,14 @@ def cancellation_reports(sources: Sources) -> DataFrame:
     return rows.select("src_name", "cpz", compact_date("dat_storna").alias("reported"))
 
 
-def feed_verdicts(reports: DataFrame) -> DataFrame:
+def feed_verdicts(reports: DataFrame, census: Census | None = None) -> DataFrame:
     """The verdicts on each ``cont_acct``, as the date ``reported`` with ``copies``.
 
     A row wins together with any undated row of each better feed and any row of each worse one.
-    Numbers whose single verdict is "no date" are left out, as they change no contract.
+    Numbers whose single verdict is "no date" are left out, as they change no contract. A ``census``
+    by ``cpz`` that covers the reports spares counting them again.
     """
-    return Census.of(reports, ["cpz"]).aggregate(reports, _verdicts)
+    return (census or Census.of(reports, ["cpz"])).aggregate(reports, _verdicts)
 
 
 def _verdicts(reports: DataFrame) -> DataFrame:

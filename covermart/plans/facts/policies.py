@@ -8,6 +8,7 @@ and no step has to shuffle all 79 columns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -105,13 +106,36 @@ def _detail_rows(sources: Sources, period: Period) -> dict[str, DataFrame]:
     return {name: by_number(rows) for name, rows in kinds.items()}
 
 
+@dataclass(frozen=True)
+class FeedCensus:
+    """The cancellation ``reports`` and the ``details``, counted by number. It serves any part of them too."""
+
+    reports: Census
+    details: Census
+
+    @classmethod
+    def of(cls, sources: Sources) -> FeedCensus:
+        """Count the feeds now."""
+        return cls(Census.of(cancellation_reports(sources), ["cpz"]), _count_details(sources))
+
+
+def _count_details(sources: Sources) -> Census:
+    return Census.of(by_number(sources.stack(DETAIL_FEEDS, ["cpz"])), ["cont_acct"])
+
+
 def policy_star(
-    sources: Sources, staged: DataFrame, period: Period, verdicts: DataFrame | None = None
+    sources: Sources,
+    staged: DataFrame,
+    period: Period,
+    verdicts: DataFrame | None = None,
+    feeds: FeedCensus | None = None,
 ) -> Star:
     """The started policies and the details that multiply them, to be totalled in tasks sized by rows.
 
-    ``staged`` is read more than once, so it should be stored.
+    ``staged`` is read more than once, so it should be stored. The ``feeds`` are counted unless given.
     """
+    if feeds and verdicts is None:
+        verdicts = feed_verdicts(cancellation_reports(sources), feeds.reports)
     join = sized_join(Census.of(staged, ["cont_acct"]))
     return Star(
         policy_variants(sources, staged, period, join, verdicts),
@@ -119,7 +143,7 @@ def policy_star(
         "cont_acct",
         fact_defaults(period),
         distinct_sides=True,
-        census=Census.of(by_number(sources.stack(DETAIL_FEEDS, ["cpz"])), ["cont_acct"]),
+        census=feeds.details if feeds else _count_details(sources),
         join=join,
     )
 

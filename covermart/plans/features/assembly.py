@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,8 @@ from covermart.operators.joins import spread_join
 from covermart.operators.partitions import reduce_by
 from covermart.period import Period
 from covermart.plans.contracts.staging import core_contracts, stored_contracts
+from covermart.plans.facts.cards import card_covers, price_covers
+from covermart.plans.facts.policies import FeedCensus
 from covermart.plans.features import history, layout
 from covermart.plans.features.current import compute_current
 from covermart.plans.features.definitions import current_features
@@ -23,12 +25,14 @@ from covermart.sources.scratch import Scratch, store
 
 @dataclass(frozen=True)
 class Groundwork:
-    """The parts of a month that no claim, reminder or cancellation feed row can change."""
+    """The parts of a month that are the same with or without the feed rows that arrived late."""
 
     period: Period
     staged: DataFrame
     history_summary: DataFrame
     roles: DataFrame
+    covers: DataFrame | None = None
+    feeds: FeedCensus | None = None
 
     @classmethod
     def prepare(cls, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> Groundwork:
@@ -42,10 +46,16 @@ class Groundwork:
         summary = history.summarize_history(earlier, _history_features(period))
         return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
 
-    def stored(self, scratch: Scratch) -> Groundwork:
-        """The same parts, all stored, for building the month more than once."""
-        summary, roles = scratch.store(self.history_summary, "history"), scratch.store(self.roles, "roles")
-        return Groundwork(self.period, self.staged, summary, roles)
+    def stored(self, sources: Sources, scratch: Scratch) -> Groundwork:
+        """All parts, worked out now, for building the month more than once from rows of ``sources``."""
+        covers = price_covers(card_covers(sources, self.period), sources, self.staged, self.period)
+        return replace(
+            self,
+            history_summary=scratch.store(self.history_summary, "history"),
+            roles=scratch.store(self.roles, "roles"),
+            covers=scratch.store(covers, "covers"),
+            feeds=FeedCensus.of(sources),
+        )
 
 
 def feature_rows(sources: Sources, groundwork: Groundwork, verdicts: DataFrame | None = None) -> DataFrame:
@@ -53,7 +63,9 @@ def feature_rows(sources: Sources, groundwork: Groundwork, verdicts: DataFrame |
     period = groundwork.period
     features = list(current_features(period).values())
     beside = [groundwork.roles, groundwork.history_summary]
-    rows = compute_current(sources, groundwork.staged, period, features, beside, verdicts)
+    rows = compute_current(
+        sources, groundwork.staged, period, features, beside, verdicts, groundwork.covers, groundwork.feeds
+    )
     return _table_rows(rows, period)
 
 
@@ -67,20 +79,20 @@ def holders_of(numbers: DataFrame, groundwork: Groundwork, scratch: Scratch) ->
 def feature_rows_of(
     customers: DataFrame, sources: Sources, groundwork: Groundwork, scratch: Scratch
 ) -> DataFrame:
-    """The ``feature_rows`` of some ``customers``, without totalling the policies of the others."""
+    """The ``feature_rows`` of some ``customers``, and of no others, from ``stored`` groundwork."""
 
-    def theirs(rows: DataFrame, column: str = "customerid") -> DataFrame:
-        return spread_join(rows, customers.toDF(column), column, "left_semi")
+    def theirs(rows: DataFrame) -> DataFrame:
+        return spread_join(rows, customers, "customerid", "left_semi")
 
     period = groundwork.period
-    base, cards = theirs(sources["customer_base"]), theirs(sources["card"], "account_owner")
     rows = compute_current(
-        sources.replace(customer_base=base, card=cards),
+        sources.replace(customer_base=theirs(sources["customer_base"])),
         scratch.store(theirs(groundwork.staged), "staged"),
         period,
         list(current_features(period).values()),
         [theirs(groundwork.roles), theirs(groundwork.history_summary)],
-        price_pool=groundwork.staged,
+        covers=scratch.store(theirs(groundwork.covers), "covers"),
+        feeds=groundwork.feeds,
     )
     return _table_rows(rows, period)
 

@@ -34,7 +34,8 @@ def compute_current(
     features: Sequence[Feature],
     beside: Sequence[DataFrame] = (),
     verdicts: DataFrame | None = None,
-    price_pool: DataFrame | None = None,
+    covers: DataFrame | None = None,
+    feeds: policies.FeedCensus | None = None,
 ) -> DataFrame:
     """``customerid`` and ``features`` for every customer of the month, with or without contracts.
 
@@ -48,17 +49,18 @@ def compute_current(
     ``staged`` is read several times, so it should be stored. Its size sets the number of tasks. The
     task that totals a customer's policies also joins the totals, so the wide row is never shuffled.
 
-    Card covers are priced from everybody's contracts. If ``staged`` has only those of some customers,
-    ``price_pool`` must have them all.
+    A caller may bring along the stored, priced card ``covers`` and a census of the ``feeds``. Prices come
+    from everybody's contracts, so ``covers`` is needed if ``staged`` has only those of some customers.
     """
-    owners = sources["card"].where(f"month_id = {period.month_id}").selectExpr("account_owner AS customerid")
+    month_cards = sources["card"].where(f"month_id = {period.month_id}")
+    owners = month_cards.select("account_owner") if covers is None else covers.select("customerid")
     census = Census.of(staged.select("customerid").union(owners), ["customerid"])
     size = join_size(staged.sparkSession, census.rows * POLICY_WEIGHT)
 
     names = name_measures(features, "current")
     distinct_counts = {measure: name for measure, name in names.items() if measure.function == DISTINCT}
     others = {measure: name for measure, name in names.items() if measure.function != DISTINCT}
-    cards = card_covers(sources, period)
+    cards = card_covers(sources, period) if covers is None else covers
 
     blocks = list(beside)
     if distinct_counts:
@@ -68,9 +70,9 @@ def compute_current(
         blocks.append(aggregate(held, ["customerid"], distinct_counts))
     if others:
         read = {measure.value for measure in others}
-        pool = staged if price_pool is None else price_pool
-        covers = price_covers(cards, sources, pool, period) if PRICE in read else cards
-        star = policies.policy_star(sources, staged, period, verdicts)
+        if covers is None:
+            covers = price_covers(cards, sources, staged, period) if PRICE in read else cards
+        star = policies.policy_star(sources, staged, period, verdicts, feeds)
         facts = replace(star, sides=_fact_sides(sources, star, period, read), extras=[covers])
         totals = facts.aggregate(["customerid"], others, replace(census, rows=size))
         blocks.append(totals.hint("shuffle_hash"))

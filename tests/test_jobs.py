@@ -10,10 +10,12 @@ from covermart import rules
 from covermart.jobs import monthly, queries
 from covermart.jobs.statements import BACKFILLED_MONTHS_SQL, RESTATED_VALUES_SQL
 from covermart.operators.copies import collapse
+from covermart.operators.partitions import Census
 from covermart.period import DEFAULT_PERIOD
 from covermart.plain_sql import statement
 from covermart.plans.audits.queries import join_key_investigation, stale_customer_months
 from covermart.plans.contracts import reconciliation, staging
+from covermart.plans.facts import cards
 from covermart.plans.facts.layout import FACT_COLUMNS
 from covermart.plans.facts.queries import contract_facts
 from covermart.plans.features import assembly, layout
@@ -165,6 +167,18 @@ def test_late_rows_have_only_their_holders_totalled_again(spark, table, tmp_path
     assert bag(amounts) == {(1, 105, 9): 1, (2, 100, 0): 1}
 
 
+def test_a_restatement_counts_the_feeds_and_prices_the_cards_once(spark, tangled, table, monkeypatch):
+    """The tables are full of null numbers and owners, repeated ids and copies."""
+    counts, prices = Mock(wraps=Census.of), Mock(wraps=cards.tier_prices)
+    monkeypatch.setattr(Census, "of", counts)
+    monkeypatch.setattr(cards, "tier_prices", prices)
+    changes = monthly.restate_month(Sources.from_folder(spark, tangled), DEFAULT_PERIOD, table)
+    assert assert_matches_sql(changes, RESTATED_VALUES_SQL, tangled) > 0
+    counted = [Path(file).stem for call in counts.call_args_list for file in call.args[0].inputFiles()]
+    assert counted.count("cancellation") == counted.count("claim") == prices.call_count == 1
+    assert "card_record" not in counted
+
+
 def test_every_customer_that_a_restatement_changes_is_listed_as_stale(spark, medium):
     restated = database(medium).sql(f"SELECT DISTINCT customerid FROM ({RESTATED_VALUES_SQL})").fetchall()
     stale = bag(stale_customer_months(spark, medium, 202504, 202504).select("customerid"))

source_load_report: compare rows in tasks sized by their count

Symptom: The report spills on large tables, because each scanning task holds every distinct row of its part of a file.
Evidence: On the large input the aggregate before the shuffle held up to 235 MB in a task and removed only 0.4% of the rows (18,970,683 in, 18,904,215 out).
Fix: Each table is counted first and then dealt by whole row into tasks sized by that count. Only large heaps of copies are still collapsed before the shuffle, so they never meet in one task.
Effect: at 1 GB of input CPU 1221 -> 1130 s, shuffle 3.81 -> 3.63 GB, spill 1.69 -> 0.00 GB, read 1.26 -> 2.52 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 5351 -> 3873 s, shuffle 22.85 -> 22.06 GB, spill 15.71 -> 0.00 GB, read 7.57 -> 15.13 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 1778 -> 940 MB; with hot keys, at 1 GB of input CPU 1127 -> 992 s, shuffle 3.98 -> 3.79 GB, spill 1.69 -> 0.00 GB, read 1.26 -> 2.51 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 940 -> 319 MB.

@@ -13,6 +13,7 @@ from covermart.functions.arithmetic import total
 from covermart.functions.dates import compact_date, has_days, month_key
 from covermart.operators.copies import COPIES, collapse
 from covermart.operators.intervals import interval_coverage, merge_intervals
+from covermart.operators.partitions import Census
 from covermart.operators.reshape import totals_by_label, union_all
 from covermart.plans.facts.events import with_claim_dates
 from covermart.sources.catalog import Sources
@@ -45,7 +46,11 @@ HLL_PRECISION = 15
 
 
 def load_report(sources: Sources) -> DataFrame:
-    """For each source: its rows, and how many are repeats, are never valid, or hold a malformed date."""
+    """For each source: its rows, and how many are repeats, are never valid, or hold a malformed date.
+
+    Few rows repeat, so a task that collapsed them before the shuffle would hold its whole part of a file.
+    Each table is therefore counted first, and its rows are compared in tasks sized by that count.
+    """
     sources.validate()
 
     def distinct_rows(names: Sequence[str]) -> DataFrame:
@@ -55,7 +60,8 @@ def load_report(sources: Sources) -> DataFrame:
             never_valid = F.col("src_name").isin(versioned) & ~has_days().eqNullSafe(True)
         for column in sorted(columns.keys() & COMPACT_DATES):
             malformed |= F.col(column).isNotNull() & compact_date(column).isNull()
-        rows = collapse(sources.stack(names, list(columns)))
+        stacked = sources.stack(names, list(columns))
+        rows = Census.of(stacked, list(columns)).aggregate(stacked, collapse)
         return rows.select("src_name", COPIES, never_valid.alias("never_valid"), malformed.alias("malformed"))
 
     return totals_by_label(

@@ -8,6 +8,7 @@ from covermart.operators.aggregates import SUM, Measure
 from covermart.operators.copies import collapse, counted
 from covermart.operators.joins import Side, sized_join, spread_join, star_join
 from covermart.period import DEFAULT_PERIOD
+from covermart.plans.audits import quality
 from covermart.plans.contracts.reconciliation import feed_verdicts
 from covermart.plans.contracts.staging import core_contracts
 from covermart.plans.facts.policies import policy_star
@@ -115,6 +116,34 @@ def test_the_interval_audit_has_tasks_for_its_rows(spark, tmp_path):
     assert max(task_sizes(faults)) <= TASK_ROWS
 
 
+def test_the_load_report_holds_few_distinct_rows_in_a_task(spark, tmp_path, monkeypatch):
+    """One contract has many different amounts, one claim many copies, and the other tables are empty."""
+    tables, given = Tables(), []
+    for amount in range(1_000):
+        tables.add("contract_value", 1 if amount else 2, cont_id=1, cont_val_am=amount)
+    for source in ("contract_terms", "contract_status"):
+        tables.add(source, 3, cont_id=None, start_dt=None, end_dt=None)
+    tables.add("claim", 500, cpz=None, d_vzniku_pu="20250431")
+    for number in ("", " ", None):
+        tables.add("claim", cpz=number)
+
+    def recording_collapse(rows):
+        given.append(rows)
+        return collapse(rows)
+
+    monkeypatch.setattr(quality, "collapse", recording_collapse)
+    report = QUERIES["source_load_report"](spark, tables.write(tmp_path)).collect()
+    assert len(report) == 33 and {row[0]: row[1:] for row in report if row.row_count} == {
+        "contract_value": (1_001, 1, 0, 0),
+        "contract_terms": (3, 2, 3, 0),
+        "contract_status": (3, 2, 3, 0),
+        "claim": (503, 499, 0, 500),
+    }
+    for rows in given:
+        held = bag(rows.withColumn("task", F.spark_partition_id()).distinct().select("task"))
+        assert max(held.values(), default=0) <= 2 * TASK_ROWS
+
+
 @pytest.fixture(scope="module")
 def portfolio(tmp_path_factory):
     """One customer with 150 policies, and 299 with one each."""

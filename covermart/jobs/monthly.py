@@ -113,7 +113,8 @@ def _run_months(
     """Stage ``periods`` together, then build and publish one after the other."""
     with Scratch(table.spark) as scratch:
         for period, staged in zip(periods, stored_contracts(sources, periods, scratch)):
-            groundwork = Groundwork.around(staged, sources, earlier_months(sources, table, period), period)
+            earlier = earlier_months(sources, table, period)
+            groundwork = Groundwork.around(staged, sources, earlier, period, scratch)
             table.publish(feature_rows(sources, groundwork, verdicts), [period.month_id])
             log.info("published month %d to %s", period.month_id, table.path)
 

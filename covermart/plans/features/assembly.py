@@ -31,29 +31,33 @@ class Groundwork:
     staged: DataFrame
     history_summary: DataFrame
     roles: DataFrame
-    covers: DataFrame | None = None
+    covers: DataFrame
     feeds: FeedCensus | None = None
 
     @classmethod
     def prepare(cls, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch) -> Groundwork:
-        """Stage and store the contracts, which have several readers, and plan the other parts."""
+        """Stage and store the contracts, which have several readers, and add the other parts."""
         (staged,) = stored_contracts(sources, [period], scratch)
-        return cls.around(staged, sources, earlier, period)
+        return cls.around(staged, sources, earlier, period, scratch)
 
     @classmethod
-    def around(cls, staged: DataFrame, sources: Sources, earlier: DataFrame, period: Period) -> Groundwork:
-        """Plan the other parts around contracts that are ``staged`` and stored already."""
+    def around(
+        cls, staged: DataFrame, sources: Sources, earlier: DataFrame, period: Period, scratch: Scratch
+    ) -> Groundwork:
+        """Add the other parts to contracts that are ``staged`` and stored already.
+
+        The card covers are read for task sizes, distinct counts and totals, so they are stored too.
+        """
         summary = history.summarize_history(earlier, _history_features(period))
-        return cls(period, staged, summary, life_roles(sources, staged, period.as_of))
+        covers = scratch.store(price_covers(card_covers(sources, period), sources, staged, period), "covers")
+        return cls(period, staged, summary, life_roles(sources, staged, period.as_of), covers)
 
     def stored(self, sources: Sources, scratch: Scratch) -> Groundwork:
         """All parts, worked out now, for building the month more than once from rows of ``sources``."""
-        covers = price_covers(card_covers(sources, self.period), sources, self.staged, self.period)
         return replace(
             self,
             history_summary=scratch.store(self.history_summary, "history"),
             roles=scratch.store(self.roles, "roles"),
-            covers=scratch.store(covers, "covers"),
             feeds=FeedCensus.of(sources),
         )
 
@@ -79,7 +83,7 @@ def holders_of(numbers: DataFrame, groundwork: Groundwork, scratch: Scratch) ->
 def feature_rows_of(
     customers: DataFrame, sources: Sources, groundwork: Groundwork, scratch: Scratch
 ) -> DataFrame:
-    """The ``feature_rows`` of some ``customers``, and of no others, from ``stored`` groundwork."""
+    """The ``feature_rows`` of some ``customers``, without totalling the policies of the others."""
 
     def theirs(rows: DataFrame) -> DataFrame:
         return spread_join(rows, customers, "customerid", "left_semi")

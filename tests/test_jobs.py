@@ -24,7 +24,7 @@ from covermart.sources.catalog import Sources
 from covermart.sources.feature_table import FeatureTable
 from covermart.sources.schemas import STORED_FEATURES
 from covermart.sources.scratch import Scratch
-from tests.support import Tables, assert_matches_sql, bag, database, frame
+from tests.support import Tables, assert_matches_sql, bag, database, frame, physical_plan
 
 
 @pytest.fixture
@@ -87,6 +87,24 @@ def test_a_run_reads_its_history_from_the_table_and_publishes_every_column(spark
     assert_matches_sql(published, statement("customer_features"), tangled)
 
 
+def test_a_month_is_totalled_from_card_covers_that_were_joined_once(spark, tmp_path):
+    tables = Tables()
+    tables.add("product", prod_id=31, prod_type_cd=16)
+    tables.add("product_name", prod_id=31, prod_nm_cz="Standard")
+    tables.add("product_hierarchy", prod_id=31, child_prod_id=31)
+    for card, owner, times in [(1, 1, 2), (2, None, 1), (None, 2, 1)]:
+        tables.add("card", times, card_id=card, month_id=202504, account_owner=owner)
+        tables.add("card_service", times, card_id=card, prod_id=31)
+    for customer in (1, 2):
+        tables.add("customer_base", customerid=customer, month_id=202504)
+    folder = tables.write(tmp_path)
+    sources = Sources.from_folder(spark, folder)
+    with Scratch(spark) as scratch:
+        rows = assembly.build_features(sources, sources["history"], DEFAULT_PERIOD, scratch)
+        assert "card_id" not in physical_plan(rows)
+        assert assert_matches_sql(rows, statement("customer_features"), folder) == 2
+
+
 def test_a_stopped_backfill_skips_finished_months_and_redoes_the_unfinished_one(spark, tangled, table):
     sources = Sources.from_folder(spark, tangled)
     assert monthly.backfill(sources, 202504, 202504, table) == [202504]
